@@ -43,6 +43,10 @@ def any_of(conditions: Iterable[str]) -> str:
     return f"({' OR '.join(conditions) or 'false'})"
 
 
+def is_among(expression: str, values: Sequence) -> str:
+    return f"({expression} IN ({', '.join(map(literal, values))}))" if values else "false"
+
+
 def bind(name: str, value: str, body: str) -> str:
     """`body`, in which `name` stands for `value`, evaluated once. Spark shares nothing inside lambda functions."""
     return f"transform(array({value}), {name} -> {body})[0]"

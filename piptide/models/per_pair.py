@@ -14,7 +14,8 @@ from piptide.models.trees import CLASSES, BoostedTrees, Grower, TreeSettings, le
 PAIR_TREES = TreeSettings(max_depth=3, learning_rate=0.2, rounds=30, input_share=0.1)
 
 
-def _boost(inputs: np.ndarray, y: np.ndarray, settings: TreeSettings) -> BoostedTrees:
+def boost(inputs: np.ndarray, y: np.ndarray, settings: TreeSettings) -> BoostedTrees:
+    """Plain gradient boosting on samples that fit in one task."""
     model, grower, scores = BoostedTrees.blank(settings), Grower(inputs, settings), np.zeros((len(y), CLASSES))
     for tree in range(settings.rounds):
         model.column[tree], model.threshold[tree] = grower.grow(residuals_of(scores, y), tree)
@@ -29,7 +30,7 @@ def fit_per_pair(train: DataFrame, settings: TreeSettings = PAIR_TREES) -> DataF
 
     def fit(samples: pa.Table) -> pa.Table:
         pair = Shard.of(samples.sort_by("target_date"))
-        model = to_bytes(_boost(pair.inputs, pair.column("y"), settings))
+        model = to_bytes(boost(pair.inputs, pair.column("y"), settings))
         return pa.table({"pair": samples["pair"][:1], "train_samples": [len(samples)], "model": [model]})
 
     needed = project(train, "pair", "target_date", "y", features=COMPACT_FEATURES)

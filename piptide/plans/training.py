@@ -6,13 +6,14 @@ from contextlib import contextmanager
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
+from piptide.errors import SettingError
 from piptide.functions.classes import CLASS_NAMES, LABEL_THRESHOLD, MOST_PROBABLE, PROBABILITIES
 from piptide.functions.sql import array, extend, literal, project
 from piptide.models import gaussian, linear, store
 from piptide.models.boosting import Fit, fit_boosted_trees, loss_curves
 from piptide.models.per_pair import PAIR_TREES, fit_per_pair, predict_per_pair
 from piptide.models.recurrent import SequenceSettings, fit_network
-from piptide.models.shards import Shard, Shards, sharded
+from piptide.models.shards import Shard, Shards, predict, sharded
 from piptide.models.trees import TreeSettings
 from piptide.operators import samples, scaling
 from piptide.operators.samples import IN_A_SPLIT, IS_SAMPLE, SAMPLE_KEY, WINDOW
@@ -149,9 +150,9 @@ def train_linear(
 
     classes = [index for index, count in enumerate(counts["train_classes"]) if count]
     with scaled_windows(rows, window) as (scaled, _), cached(scaled):
-        model = linear.fit_linear(scaled.where("split = 'train'"), classes, penalty)
-        table, accuracies = _write_predictions(model.with_probabilities(scaled), output)
-    fit = {"objective": model.objective, "iterations": model.iterations, "converged": model.converged}
+        model, fit = linear.fit_linear(scaled.where("split = 'train'"), window * len(MODEL_FEATURES), classes, penalty)
+        probabilities = predict(scaled, lambda shard: model.probabilities(shard.inputs), PROBABILITIES)
+        table, accuracies = _write_predictions(probabilities, output)
     return finished("train_linear", output, table, **counts, **accuracies, **fit)
 
 

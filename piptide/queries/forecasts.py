@@ -24,26 +24,36 @@ def _stored_features(spark: SparkSession, data_dir: str) -> str:
     return path
 
 
-def model_path(spark: SparkSession, data_dir: str, model_type: str) -> str:
-    """Where this application keeps its model of the folder's data. It moves when that data changes."""
+def _pointer(spark: SparkSession, data_dir: str, model_type: str) -> str:
+    """The file that names this application's latest model of the folder's data. Changed data has none yet."""
     inputs = [files.fingerprint(spark, table_path(data_dir, name)) for name in ("price_bars", "article_logits")]
-    return f"{shared_folder(spark)}/models/{hashlib.sha256(str(inputs).encode()).hexdigest()[:16]}/{model_type}"
+    return f"{shared_folder(spark)}/latest-{model_type}-{hashlib.sha256(str(inputs).encode()).hexdigest()[:16]}.json"
+
+
+def _train(spark: SparkSession, data_dir: str, model_type: str, features: str) -> DataFrame:
+    path = new_folder(spark, model_type)
+    result = _TRAINERS[model_type](spark, features, path)
+    if result.succeeded:
+        files.write_json(spark, _pointer(spark, data_dir, model_type), path)
+    return result.table
 
 
 def _saved_model(spark: SparkSession, data_dir: str, model_type: str, features: str) -> str | None:
     """The path of the saved model, trained first if it is absent; None if there is too little data for one."""
-    path = model_path(spark, data_dir, model_type)
-    return path if has_model(spark, path) or _TRAINERS[model_type](spark, features, path).succeeded else None
+    pointer = _pointer(spark, data_dir, model_type)
+    if files.read_json(spark, pointer) is None:
+        _train(spark, data_dir, model_type, features)
+    return files.read_json(spark, pointer)
 
 
 def train_tree_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save the boosted-tree model; its probabilities and class for every sample."""
-    return training.train_tree(spark, _stored_features(spark, data_dir), model_path(spark, data_dir, TREE)).table
+    return _train(spark, data_dir, TREE, _stored_features(spark, data_dir))
 
 
 def train_sequence_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save the recurrent network; its probabilities and class for every sample."""
-    return training.train_sequence(spark, _stored_features(spark, data_dir), model_path(spark, data_dir, SEQUENCE)).table
+    return _train(spark, data_dir, SEQUENCE, _stored_features(spark, data_dir))
 
 
 def tree_loss_curve(spark: SparkSession, data_dir: str) -> DataFrame:

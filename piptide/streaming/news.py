@@ -96,7 +96,8 @@ def match_downloads(
         cited, downloads = cited.withWatermark("landed", max_delay), downloads.withWatermark("fetched", max_delay)
 
     same_key = "url = page_url AND period = page_period AND salt = page_salt"
-    in_time = f"fetched >= landed AND fetched <= landed + INTERVAL {hours} HOURS"
+    # A plain INTERVAL would be added as calendar days of the session's time zone, which may have 23 or 25 hours.
+    in_time = f"fetched >= landed AND fetched <= landed + make_interval(0, 0, 0, 0, {hours})"
     matches = project(
         cited.join(downloads, F.expr(f"{same_key} AND {in_time}")),
         "record_id",
