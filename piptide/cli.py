@@ -17,6 +17,7 @@ from piptide.plans import (
     articles,
     datasets,
     evaluation,
+    exchange,
     experiments,
     features,
     news,
@@ -69,11 +70,13 @@ JOBS = (
     experiments.ablate_sentiment,
     experiments.walk_forward,
     evaluation.evaluate_model,
+    evaluation.backtest_model,
     evaluation.publish_signals,
     runs.match_outcomes,
     runs.report_classes,
     runs.report_backtests,
     runs.load_histories,
+    exchange.export_csv,
     news_streams.maintain_daily_news,
     news_streams.queue_links,
     news_streams.match_downloads,

@@ -3,12 +3,23 @@
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import types as T
 
 from piptide.functions.classes import PROBABILITIES
-from piptide.functions.sql import extend, project
-from piptide.models.shards import COMPACT_FEATURES, Shard, output_schema
+from piptide.functions.sql import project
+from piptide.models.shards import Shard, output_schema
 from piptide.models.store import from_bytes, to_bytes
-from piptide.models.trees import CLASSES, BoostedTrees, Grower, TreeSettings, leaf_sums, leaves_of, newton_step, residuals_of
+from piptide.models.trees import (
+    CLASSES,
+    BoostedTrees,
+    Grower,
+    TreeSettings,
+    leaf_sums,
+    leaves_of,
+    newton_step,
+    residuals_of,
+)
+from piptide.models.windows import SAMPLE_COLUMNS, for_each_pair
 
 # One pair has a few hundred samples per year, which bear only small trees.
 PAIR_TREES = TreeSettings(max_depth=3, learning_rate=0.2, rounds=30, input_share=0.1)
@@ -25,26 +36,22 @@ def boost(inputs: np.ndarray, y: np.ndarray, settings: TreeSettings) -> BoostedT
     return model
 
 
-def fit_per_pair(train: DataFrame, settings: TreeSettings = PAIR_TREES) -> DataFrame:
-    """One row per pair with its `model`. A class that a pair lacks simply gets a low probability."""
+def fit_per_pair(rows: DataFrame, scaler: DataFrame, window: int, settings: TreeSettings = PAIR_TREES) -> DataFrame:
+    """The scaler with each pair's `model` added. A class that a pair lacks simply gets a low probability."""
 
-    def fit(samples: pa.Table) -> pa.Table:
-        pair = Shard.of(samples.sort_by("target_date"))
-        model = to_bytes(boost(pair.inputs, pair.column("y"), settings))
-        return pa.table({"pair": samples["pair"][:1], "train_samples": [len(samples)], "model": [model]})
+    def fit(train: Shard, own_scaler: pa.Table) -> pa.Table:
+        return own_scaler.append_column("model", [[to_bytes(boost(train.inputs, train.column("y"), settings))]])
 
-    needed = project(train, "pair", "target_date", "y", features=COMPACT_FEATURES)
-    return needed.groupBy("pair").applyInArrow(fit, "pair STRING, train_samples BIGINT, model BINARY")
+    schema = T.StructType([*scaler.schema, T.StructField("model", T.BinaryType())])
+    return for_each_pair(rows, scaler, window, ["train"], fit, schema)
 
 
-def predict_per_pair(samples: DataFrame, models: DataFrame) -> DataFrame:
-    """Replace `features` by the class probabilities of the pair's own model. Pairs without one are left out."""
+def predict_per_pair(rows: DataFrame, models: DataFrame, window: int) -> DataFrame:
+    """Every sample's class probabilities from its pair's own model. Pairs without one are left out."""
 
-    def apply(own_samples: pa.Table, own_model: pa.Table) -> pa.Table:
-        if not len(own_samples) or not len(own_model):
-            return pa.table({})
-        pair, model = Shard.of(own_samples), from_bytes(BoostedTrees, own_model["model"][0].as_py())
-        return pair.with_outputs(model.probabilities(pair.inputs), PROBABILITIES)
+    def apply(samples: Shard, own_model: pa.Table) -> pa.Table:
+        model = from_bytes(BoostedTrees, own_model["model"][0].as_py())
+        return samples.with_outputs(model.probabilities(samples.inputs), PROBABILITIES)
 
-    grouped = extend(samples, features=COMPACT_FEATURES).groupBy("pair").cogroup(models.groupBy("pair"))
-    return grouped.applyInArrow(apply, output_schema(samples.schema, PROBABILITIES))
+    schema = output_schema(project(rows, *SAMPLE_COLUMNS).schema, PROBABILITIES)
+    return for_each_pair(rows, models, window, ["train", "test"], apply, schema)

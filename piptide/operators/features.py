@@ -9,38 +9,32 @@ from piptide.operators.bars import BY_DATE
 from piptide.operators.indicators import LONG_WINDOW, SHORT_WINDOW, SIGNAL_PERIOD, SLOW_PERIOD, rolling
 from piptide.sources.schemas import FEATURE_TABLE
 
-SENTIMENT_FEATURES = (
-    "sentiment",
-    "sentiment_7d_mean",
-    "sentiment_7d_std",
-    "sentiment_delta",
-    "return_x_sentiment",
-    "confluence",
-)
+# The mean of the last log returns has the sign of the whole move, which is free of their rounding errors.
+_PRICE_TREND = f"sign(close - lag(close, {LONG_WINDOW}) OVER ({BY_DATE}))"
+
+# Level, volatility and surprise of the sentiment, and its agreement with prices.
+SENTIMENT_COLUMNS = {
+    "sentiment_7d_mean": rolling("avg(sentiment)", SHORT_WINDOW),
+    "sentiment_7d_std": rolling("stddev_samp(sentiment)", SHORT_WINDOW),
+    "sentiment_delta": "sentiment - sentiment_7d_mean",
+    "return_x_sentiment": "log_return * sentiment",
+    "confluence": f"if({_PRICE_TREND} = sign({rolling('avg(sentiment)', LONG_WINDOW)}), 1, 0)",
+}
+SENTIMENT_FEATURES = ("sentiment", *SENTIMENT_COLUMNS)
 
 # The signal line is the last feature to start.
 WARM_UP_ROWS = SLOW_PERIOD + SIGNAL_PERIOD - 2
 
 
 def with_sentiment_features(series: DataFrame) -> DataFrame:
-    """Level, surprise and volatility of the sentiment, and its agreement with prices, on a series with returns."""
-    # The mean of the last log returns has the sign of the whole move, which is free of their rounding errors.
-    price_trend = f"sign(close - lag(close, {LONG_WINDOW}) OVER ({BY_DATE}))"
-    mood_trend = f"sign({rolling('avg(sentiment)', LONG_WINDOW)})"
-    return extend(
-        series,
-        sentiment_7d_mean=rolling("avg(sentiment)", SHORT_WINDOW),
-        sentiment_7d_std=rolling("stddev_samp(sentiment)", SHORT_WINDOW),
-        sentiment_delta="sentiment - sentiment_7d_mean",
-        confluence=f"if({price_trend} = {mood_trend}, 1, 0)",
-        return_x_sentiment="log_return * sentiment",
-    )
+    return extend(series, **SENTIMENT_COLUMNS)
 
 
 def with_all_features(series: DataFrame, threshold: float = LABEL_THRESHOLD) -> DataFrame:
     """Every feature and the label on every row of a numbered series with sentiment; null where not yet defined."""
-    rows = indicators.with_returns(indicators.with_band(indicators.with_labels(series, threshold)))
-    return indicators.with_smoothed_indicators(with_sentiment_features(rows))
+    # Added in one step, all aggregates over the same frame share one pass.
+    rolled = indicators.RETURN_COLUMNS | indicators.BAND_COLUMNS | SENTIMENT_COLUMNS
+    return indicators.with_smoothed_indicators(extend(series, **rolled, **indicators.label_columns(threshold)))
 
 
 def complete_rows(rows: DataFrame) -> DataFrame:

@@ -20,35 +20,42 @@ FAST_PERIOD, SLOW_PERIOD, SIGNAL_PERIOD = 12, 26, 9
 SMOOTHING_STATE = ("gain_sum", "loss_sum", "gain_share", "range_sum", "fast_average", "slow_average", "signal_average")
 
 
-def numbered(series: DataFrame) -> DataFrame:
-    """Add `bar_index`, counted from 0 within the pair, and `previous_close`. The other steps need both."""
-    return extend(series, bar_index=f"row_number() OVER ({BY_DATE}) - 1", previous_close=f"lag(close) OVER ({BY_DATE})")
-
-
 def rolling(function: str, rows: int, first_index: int = 0) -> str:
     """An aggregate of the last `rows` values of a column that starts at `first_index`; null until all exist."""
     return f"if(bar_index >= {first_index + rows - 1}, {function} OVER ({BY_DATE} ROWS {rows - 1} PRECEDING), NULL)"
 
 
-def with_returns(series: DataFrame) -> DataFrame:
-    """The log return, its short-term mean and volatility, and the moves within the day."""
+RETURN_COLUMNS = {
+    "log_return_7d_mean": rolling("avg(log_return)", SHORT_WINDOW, first_index=1),
+    "log_return_7d_std": rolling("stddev_samp(log_return)", SHORT_WINDOW, first_index=1),
+    "daily_range": "high - low",
+    "open_close_change": "close - open",
+}
+BAND_COLUMNS = {
+    "close_30d_ma": rolling("avg(close)", LONG_WINDOW),
+    "close_30d_std": rolling("stddev_samp(close)", LONG_WINDOW),
+    "bb_pos": "try_divide(close - close_30d_ma, close_30d_std)",
+}
+
+
+def numbered(series: DataFrame) -> DataFrame:
+    """Add what the other steps build on: `bar_index`, from 0 within the pair, `previous_close` and `log_return`."""
     return extend(
-        extend(series, log_return=log_ratio("close", "previous_close")),
-        log_return_7d_mean=rolling("avg(log_return)", SHORT_WINDOW, first_index=1),
-        log_return_7d_std=rolling("stddev_samp(log_return)", SHORT_WINDOW, first_index=1),
-        daily_range="high - low",
-        open_close_change="close - open",
+        series,
+        bar_index=f"row_number() OVER ({BY_DATE}) - 1",
+        previous_close=f"lag(close) OVER ({BY_DATE})",
+        log_return=log_ratio("close", "previous_close"),
     )
 
 
+def with_returns(series: DataFrame) -> DataFrame:
+    """The short-term mean and volatility of the log return, and the moves within the day."""
+    return extend(series, **RETURN_COLUMNS)
+
+
 def with_band(series: DataFrame) -> DataFrame:
     """The close's moving average and deviation, and its distance from the first in units of the second."""
-    return extend(
-        series,
-        close_30d_ma=rolling("avg(close)", LONG_WINDOW),
-        close_30d_std=rolling("stddev_samp(close)", LONG_WINDOW),
-        bb_pos="try_divide(close - close_30d_ma, close_30d_std)",
-    )
+    return extend(series, **BAND_COLUMNS)
 
 
 def _seeded_average(value: str, period: int, first_index: int = 0) -> Decayed:
@@ -97,11 +104,14 @@ def with_smoothed_indicators(
     )
 
 
+def label_columns(threshold: float) -> dict[str, str]:
+    return {
+        "fwd_return": log_ratio(f"lead(close) OVER ({BY_DATE})", "close"),
+        "label": direction("fwd_return", threshold),
+        "label_date": f"lead(bar_date) OVER ({BY_DATE})",
+    }
+
+
 def with_labels(series: DataFrame, threshold: float = LABEL_THRESHOLD) -> DataFrame:
     """The log return to the next bar, its direction as `label`, and that bar's date as `label_date`."""
-    return extend(
-        series,
-        fwd_return=log_ratio(f"lead(close) OVER ({BY_DATE})", "close"),
-        label=direction("fwd_return", threshold),
-        label_date=f"lead(bar_date) OVER ({BY_DATE})",
-    )
+    return extend(series, **label_columns(threshold))

@@ -92,10 +92,11 @@ def daily_candidates(records: DataFrame, interests: Interests = Interests()) ->
 def strongest(candidates: DataFrame, group: Sequence[str], count: int) -> DataFrame:
     """Per group, the first `count` records with their `place`: strongest tone first, no tone last, then lowest id.
 
-    Spark applies the limit in every task before the shuffle, so a busy day sends on only `count` rows per task.
+    Rows of the same record share a place. Spark applies the limit in every task before the shuffle, so a busy day
+    sends on only `count` records per task.
     """
     order = f"PARTITION BY {', '.join(group)} ORDER BY abs(tone_value) DESC NULLS LAST, record_id"
-    return extend(candidates, place=f"row_number() OVER ({order})").where(f"place <= {count}")
+    return extend(candidates, place=f"dense_rank() OVER ({order})").where(f"place <= {count}")
 
 
 def within_limit(placed: DataFrame, group: Sequence[str], limit: int, group_size: str | None = None) -> DataFrame:

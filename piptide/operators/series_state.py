@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from piptide.functions.sql import aggregate, extend, project
 from piptide.operators.bars import BY_DATE
 from piptide.operators.indicators import LONG_WINDOW, SMOOTHING_STATE, numbered
+from piptide.operators.partitioning import spread_by
 
 # The newest row and all the rows that its rolling windows look back on.
 RECENT_ROWS = LONG_WINDOW + 1
@@ -62,5 +63,5 @@ def resume(state: DataFrame, later_rows: DataFrame) -> DataFrame:
         carried="if(n = kept - 1, carried, NULL)",
     )
     fresh = extend(later_rows, settled="false", replayed="false", forgotten="0")
-    rows = numbered(stored.unionByName(fresh, allowMissingColumns=True))
+    rows = numbered(spread_by(stored.unionByName(fresh, allowMissingColumns=True), "pair"))
     return extend(rows, bar_index=f"bar_index + first(forgotten) OVER ({BY_DATE} ROWS UNBOUNDED PRECEDING)")

@@ -5,16 +5,18 @@ day, country and keyword; only those meet the pairs. Nothing is lost: a record t
 also among the strongest of the country and keyword through which it matches.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from piptide.functions.dates import is_business_day
 from piptide.functions.numbers import mean_tone
 from piptide.functions.sql import aggregate, evaluate_once, extend, literal, project
-from piptide.operators.news import DAILY_LIMIT, select_strongest, strongest
+from piptide.operators.news import DAILY_LIMIT, strongest, within_limit
+from piptide.operators.partitioning import spread_by
 
 # A term list up to this size travels inside the plan. A longer one is joined as a table.
 INLINE_TERMS = 1_000
-_INLINE_TERM_LENGTH = 1_000
+_INLINE_TERM_LENGTH = 200
+BROADCAST_COMBINATIONS = 500_000
 _ANCHOR_LENGTH = 4
 
 
@@ -33,14 +35,22 @@ def _join_terms(records: DataFrame, text: str, terms: DataFrame, result: str) ->
     return records.join(aggregate(found, "record_id", **{result: "collect_list(term)"}), "record_id")
 
 
-def _with_terms_found(records: DataFrame, text: str, terms: DataFrame, result: str, inline_terms: int) -> DataFrame:
-    """The records whose `text` column contains some of the terms, with those terms in the array `result`."""
-    terms = terms.distinct()
-    short = project(terms, f"if(length(term) <= {_INLINE_TERM_LENGTH}, term, NULL)")
-    listed = [row[0] for row in short.limit(inline_terms + 1).collect()]
-    if len(listed) > inline_terms or None in listed:
-        return _join_terms(records, text, terms, result)
-    found = f"filter(CAST({literal(sorted(listed))} AS ARRAY<STRING>), term -> contains({text}, term))"
+def _short_term_lists(watched: DataFrame, inline_terms: int) -> list[Row] | None:
+    """Every distinct country and keyword with the number of its `uses`; None if they are too many or too long."""
+    terms = project(watched, "stack(2, 'country', country, 'keyword', keyword) AS (kind, term)")
+    distinct = aggregate(terms, "kind", "term", uses="count(*)")
+    short = extend(distinct, term=f"if(length(term) <= {_INLINE_TERM_LENGTH}, term, NULL)")
+    listed = short.limit(inline_terms + 1).collect()
+    return listed if len(listed) <= inline_terms and all(row.term for row in listed) else None
+
+
+def _with_terms_found(records: DataFrame, text: str, kind: str, watched: DataFrame, listed: list[Row] | None) -> DataFrame:
+    """The records whose `text` column contains watched terms of a kind, with those terms as `<kind>_list`."""
+    result = f"{kind}_list"
+    if listed is None:
+        return _join_terms(records, text, project(watched, term=kind).distinct(), result)
+    terms = literal(sorted(row.term for row in listed if row.kind == kind))
+    found = f"filter(CAST({terms} AS ARRAY<STRING>), term -> contains({text}, term))"
     return evaluate_once(records, **{result: found}).where(f"size({result}) > 0")
 
 
@@ -49,15 +59,21 @@ def selection_per_pair(
 ) -> DataFrame:
     """For every pair and business day, the most strongly worded records that match the pair's own lists."""
     watched = _watched_terms(watchlist)
+    listed = _short_term_lists(watched, inline_terms)
     records = evaluate_once(records.where(is_business_day("file_date")), lowered="lower(themes)")
-    records = _with_terms_found(records, "lowered", project(watched, term="keyword"), "keywords", inline_terms)
-    records = _with_terms_found(records, "locations", project(watched, term="country"), "countries", inline_terms)
+    records = _with_terms_found(records, "lowered", "keyword", watched, listed)
+    records = _with_terms_found(records, "locations", "country", watched, listed)
+    # Spark can't foresee how much the lists grow when they are exploded, so the count decides on the broadcast.
+    few = listed is not None and sum(row.uses for row in listed if row.kind == "country") <= BROADCAST_COMBINATIONS
+    watched = watched.hint("broadcast" if few else "merge")
 
     record = ("record_id", "file_date", "tone_value")
-    matched = project(extend(records, tone_value=mean_tone("tone")), *record, "keywords", country="explode(countries)")
-    matched = project(matched, *record, "country", keyword="explode(keywords)")
-    shortlist = strongest(matched, ("file_date", "country", "keyword"), limit + 1)
-    candidates = project(shortlist.join(watched, ["country", "keyword"]), "pair", *record)
-    # One shuffle serves both the removal of repeats and the ranking. A group is at most a shortlist per combination.
-    per_pair = candidates.repartition("file_date", "pair").dropDuplicates(["file_date", "pair", "record_id"])
-    return select_strongest(per_pair, limit, ("file_date", "pair"))
+    records = extend(records, tone_value=mean_tone("tone"))
+    matched = project(records, *record, "keyword_list", country="explode(country_list)")
+    matched = project(matched, *record, "country", keyword="explode(keyword_list)")
+    shortlists = spread_by(strongest(matched, ("file_date", "country", "keyword"), limit + 1), "file_date")
+    # A day's shortlists now lie together, so most records that a pair won't keep are dropped before the next shuffle.
+    # Sorting by a hash first is much faster than sorting by a date that many rows share.
+    group = ("xxhash64(file_date, pair)", "file_date", "pair")
+    placed = strongest(project(shortlists.join(watched, ["country", "keyword"]), "pair", *record), group, limit + 1)
+    return within_limit(placed.dropDuplicates(["file_date", "pair", "record_id"]), group, limit)

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from piptide.functions.classes import CLASS_NAMES, LABEL_THRESHOLD
-from piptide.functions.sql import literal
+from piptide.functions.sql import literal, project
 from piptide.operators import sentiment, series_state
 from piptide.operators.bars import invalid_bars
 from piptide.operators.features import complete_rows, with_all_features
-from piptide.operators.indicators import numbered
+from piptide.operators.indicators import SMOOTHING_STATE, numbered
 from piptide.plans.reporting import JobResult, finished, measure, observed, write_measured
 from piptide.sources import files, schemas
 from piptide.sources.tables import Source, no_rows, read_table, scan_parquet
@@ -60,7 +60,7 @@ def refresh_features(
         later = arrived.where("is_later").drop("is_later")
         resumed = series_state.resume(state.read().join(later, "pair", "left_semi"), later)
         rows, reach = observed(with_all_features(resumed, threshold), first_date="min(if(settled, NULL, bar_date))")
-        rows = materialize(rows, "refreshed")
+        rows = materialize(project(rows, *schemas.FEATURE_TABLE.names, *SMOOTHING_STATE, "bar_index", "settled"), "refresh")
 
     added = complete_rows(rows.where("NOT settled"))
     if files.exists(spark, path):

@@ -1,7 +1,6 @@
 """Jobs that train direction models on the feature table. Test samples never influence a scaler or a model."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -15,22 +14,27 @@ from piptide.models.per_pair import PAIR_TREES, fit_per_pair, predict_per_pair
 from piptide.models.recurrent import SequenceSettings, fit_network
 from piptide.models.shards import Shard, Shards, predict, sharded
 from piptide.models.trees import TreeSettings
+from piptide.models.windows import SAMPLE_COLUMNS, scaled_samples
 from piptide.operators import samples, scaling
-from piptide.operators.samples import IN_A_SPLIT, IS_SAMPLE, SAMPLE_KEY, WINDOW
+from piptide.operators.samples import IS_SAMPLE, WINDOW
 from piptide.plans.datasets import SPLIT_SIZES, split_rows
 from piptide.plans.reporting import JobResult, finished, measure, skipped, write_measured
 from piptide.sources.histories import SEQUENCE, TREE
 from piptide.sources.schemas import MODEL_FEATURES
-from piptide.sources.tables import Source, no_rows, scan_parquet, small_table, write_table
-from piptide.sources.workspace import cached
+from piptide.sources.tables import Source, no_rows, small_table, write_table
+from piptide.sources.workspace import cached, materialize
 
-PREDICTIONS = "pair STRING, target_date DATE, split STRING, y INT, p_sell DOUBLE, p_hold DOUBLE, p_buy DOUBLE, predicted INT"
+PREDICTIONS = (
+    "pair STRING, target_date DATE, split STRING, y INT, p_sell DOUBLE, p_hold DOUBLE, p_buy DOUBLE, predicted INT"
+)
 LOSS_CURVE = "boosting_round INT, train_samples BIGINT, test_samples BIGINT, train_loss DOUBLE, test_loss DOUBLE"
 FORECASTS = f"{PREDICTIONS}, fwd_return DOUBLE, forecast DOUBLE, forecast_std DOUBLE"
 
 # A sample's `stage` is the position of its part here.
 STAGES = ("train", "val", "test")
-_ACCURACIES = {f"{name}_accuracy": f"avg(if(split = '{name}', double(predicted = y), NULL))" for name in ("train", "test")}
+_ACCURACIES = {
+    f"{name}_accuracy": f"avg(if(split = '{name}', double(predicted = y), NULL))" for name in ("train", "test")
+}
 
 
 def sample_counts(rows: DataFrame) -> dict:
@@ -43,20 +47,18 @@ def untrainable(spark: SparkSession, job: str, counts: dict, schema: str = PREDI
     return skipped(job, "empty_split" if counts["samples"] else "too_few_rows", no_rows(spark, schema), **counts)
 
 
-@contextmanager
-def scaled_windows(rows: DataFrame, window: int) -> Iterator[tuple[DataFrame, DataFrame]]:
-    """The split samples with their standardised flat `features`, and the scaler fitted on their train part."""
-    flat = project(samples.with_flat_windows(rows, window).where(IN_A_SPLIT), *SAMPLE_KEY, "split", "y", "features")
-    with cached(scaling.fit_flat_scaler(flat)) as scaler:
-        yield scaling.scale_flat_windows(flat, scaler), scaler
+def flat_scaler(rows: DataFrame, window: int) -> DataFrame:
+    """The scaler of the train part's flat windows, stored so that every use sees the same values."""
+    return materialize(scaling.fit_flat_scaler(samples.with_flat_windows(rows, window)), "scaler")
 
 
-def staged(split_samples: DataFrame) -> DataFrame:
-    return extend(split_samples, stage=f"array_position({literal(STAGES)}, split) - 1")
+def in_shards(split_samples: DataFrame, counts: dict, seed: int) -> AbstractContextManager[Shards]:
+    staged = extend(split_samples, stage=f"array_position({literal(STAGES)}, split) - 1")
+    return sharded(staged, counts["samples"], seed)
 
 
 def _write_predictions(probabilities: DataFrame, output: str, *other_columns: str) -> tuple[DataFrame, dict]:
-    columns = (*SAMPLE_KEY, "split", "y", *PROBABILITIES, f"{MOST_PROBABLE} AS predicted", *other_columns)
+    columns = (*SAMPLE_COLUMNS, *PROBABILITIES, f"{MOST_PROBABLE} AS predicted", *other_columns)
     return write_measured(project(probabilities, *columns), f"{output}/predictions", **_ACCURACIES)
 
 
@@ -65,7 +67,11 @@ def _probabilities(shards: Shards, classifier: store.Classifier) -> DataFrame:
 
 
 def train_tree(
-    spark: SparkSession, features: Source, model_path: str, window: int = WINDOW, settings: TreeSettings = TreeSettings()
+    spark: SparkSession,
+    features: Source,
+    model_path: str,
+    window: int = WINDOW,
+    settings: TreeSettings = TreeSettings(),
 ) -> JobResult:
     """Train boosted trees on the flattened windows of all pairs, and save them with scaler and settings.
 
@@ -76,22 +82,18 @@ def train_tree(
     if not counts["train_samples"]:
         return untrainable(spark, "train_tree", counts)
 
-    with scaled_windows(rows, window) as (scaled, scaler), sharded(staged(scaled), counts["samples"], settings.seed) as shards:
+    scaler = flat_scaler(rows, window)
+    with in_shards(scaled_samples(rows, scaler, window), counts, settings.seed) as shards:
         [trees] = fit_boosted_trees(shards, [Fit(settings)])
         train_loss, _, test_loss = loss_curves(shards, trees, len(STAGES)).T.tolist()
         table, accuracies = _write_predictions(_probabilities(shards, trees), model_path)
-        sizes = counts["train_samples"], counts["test_samples"]
-        curve = [(number, *sizes, *losses) for number, losses in enumerate(zip(train_loss, test_loss), start=1)]
-        write_table(small_table(spark, curve, LOSS_CURVE), f"{model_path}/loss_curve")
-        history = {"test": {"mlogloss": test_loss}, "train": {"mlogloss": train_loss}}
-        store.save_model(model_path, store.SavedModel(TREE, trees, scaler, window, False), settings, history)
-    return finished("train_tree", model_path, table, **counts, **accuracies, test_loss=test_loss[-1])
-
 
-def saved_loss_curve(spark: SparkSession, model_path: str) -> DataFrame:
-    """The loss curve that `train_tree` left beside a model; no rows if there is no model."""
-    nothing = no_rows(spark, LOSS_CURVE)
-    return scan_parquet(spark, f"{model_path}/loss_curve", nothing.schema) if store.has_model(spark, model_path) else nothing
+    sizes = counts["train_samples"], counts["test_samples"]
+    curve = [(number, *sizes, *losses) for number, losses in enumerate(zip(train_loss, test_loss), start=1)]
+    write_table(small_table(spark, curve, LOSS_CURVE), f"{model_path}/loss_curve")
+    history = {"test": {"mlogloss": test_loss}, "train": {"mlogloss": train_loss}}
+    store.save_model(model_path, store.SavedModel(TREE, trees, scaler, window, False), settings, history)
+    return finished("train_tree", model_path, table, **counts, **accuracies, test_loss=test_loss[-1])
 
 
 def train_sequence(
@@ -112,12 +114,13 @@ def train_sequence(
         return untrainable(spark, "train_sequence", counts)
 
     settings = settings.adapted_to_shards() if adapt_to_cluster else settings
-    with cached(scaling.fit_sequence_scaler(rows, window)) as scaler:
-        sequences = project(scaling.scaled_sequences(rows, scaler, window), *SAMPLE_KEY, "split", "y", features="flatten(inputs)")
-        with sharded(staged(sequences), counts["samples"], settings.seed) as shards:
-            network, history = fit_network(shards, len(MODEL_FEATURES), np.array(counts["train_classes"]), settings)
-            table, accuracies = _write_predictions(_probabilities(shards, network), model_path)
-        store.save_model(model_path, store.SavedModel(SEQUENCE, network, scaler, window, True), settings, history)
+    scaler = materialize(scaling.fit_sequence_scaler(rows, window), "scaler")
+    sequences = project(scaling.scaled_sequences(rows, scaler, window), *SAMPLE_COLUMNS, features="flatten(inputs)")
+    with in_shards(sequences, counts, settings.seed) as shards:
+        network, history = fit_network(shards, len(MODEL_FEATURES), np.array(counts["train_classes"]), settings)
+        table, accuracies = _write_predictions(_probabilities(shards, network), model_path)
+
+    store.save_model(model_path, store.SavedModel(SEQUENCE, network, scaler, window, True), settings, history)
     epochs = {"epochs": len(history["val_loss"]), "best_epoch": int(np.argmin(history["val_loss"])) + 1}
     return finished("train_sequence", model_path, table, **counts, **accuracies, **epochs)
 
@@ -125,16 +128,14 @@ def train_sequence(
 def train_per_pair(
     spark: SparkSession, features: Source, output: str, window: int = WINDOW, settings: TreeSettings = PAIR_TREES
 ) -> JobResult:
-    """Train boosted trees for each pair on its own samples, save them as the table `models`, and apply them.
+    """Train boosted trees for each pair on its own samples, save them with their scalers as `models`, and apply them.
 
     Pairs with too few samples are listed in `left_out`.
     """
     rows = split_rows(spark, features, window, with_val=False)
-    with scaled_windows(rows, window) as (scaled, scaler):
-        write_table(scaler, f"{output}/scaler")
-        fitted = fit_per_pair(scaled.where("split = 'train'"), settings)
-        models, totals = write_measured(fitted, f"{output}/models", models="count(*)")
-        table, accuracies = _write_predictions(predict_per_pair(scaled, models), output)
+    fitted = fit_per_pair(rows, flat_scaler(rows, window), window, settings)
+    models, totals = write_measured(fitted, f"{output}/models", models="count(*)")
+    table, accuracies = _write_predictions(predict_per_pair(rows, models, window), output)
     _, left_out = write_measured(samples.pairs_left_out(rows, models), f"{output}/left_out", pairs_left_out="count(*)")
     return finished("train_per_pair", output, table, **totals, **left_out, **accuracies, settings=vars(settings))
 
@@ -149,7 +150,7 @@ def train_linear(
         return untrainable(spark, "train_linear", counts)
 
     classes = [index for index, count in enumerate(counts["train_classes"]) if count]
-    with scaled_windows(rows, window) as (scaled, _), cached(scaled):
+    with cached(scaled_samples(rows, flat_scaler(rows, window), window)) as scaled:
         model, fit = linear.fit_linear(scaled.where("split = 'train'"), window * len(MODEL_FEATURES), classes, penalty)
         probabilities = predict(scaled, lambda shard: model.probabilities(shard.inputs), PROBABILITIES)
         table, accuracies = _write_predictions(probabilities, output)
@@ -180,9 +181,9 @@ def train_gaussian_process(
     scaler = write_table(scaling.fit_sequence_scaler(rows, window), f"{output}/scaler")
     volatility = project(scaler, "pair", volatility=f"scale[{MODEL_FEATURES.index('log_return')}]")
     recent = scaling.scaled_sequences(rows, scaler, recent_rows).join(volatility, "pair")
-    kept = (*SAMPLE_KEY, "split", "y", "fwd_return", "volatility")
+    kept = (*SAMPLE_COLUMNS, "fwd_return", "volatility")
     regression = project(recent, *kept, target="fwd_return / volatility", features="flatten(inputs)")
-    with sharded(staged(regression), counts["samples"], seed) as shards:
+    with in_shards(regression, counts, seed) as shards:
         process = gaussian.fit_gaussian_process(shards, recent_rows * len(MODEL_FEATURES), seed)
 
         def forecast(shard: Shard) -> np.ndarray:
@@ -196,4 +197,5 @@ def train_gaussian_process(
         test_rmse="sqrt(avg(pow(forecast - fwd_return, 2)))",
         zero_forecast_rmse="sqrt(avg(pow(fwd_return, 2)))",
     )
-    return finished("train_gaussian_process", output, table, **counts, **accuracies, **errors, length_scale=process.length_scale)
+    figures = counts | accuracies | errors
+    return finished("train_gaussian_process", output, table, **figures, length_scale=process.length_scale)

@@ -36,7 +36,7 @@ def rebuild_dataset_from_raw(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sentiment_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rolling level, surprise and volatility of the sentiment, and how it interacts with returns."""
-    rows = features.with_sentiment_features(indicators.with_returns(indicators.numbered(_series(spark, data_dir))))
+    rows = features.with_sentiment_features(indicators.numbered(_series(spark, data_dir)))
     return project(rows, *BAR_KEY, *features.SENTIMENT_FEATURES)
 
 
@@ -52,7 +52,7 @@ def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sentiment_lead_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per pair, whether sentiment leads or follows returns by up to five bars."""
-    return diagnostics.sentiment_lead_lag(indicators.with_returns(indicators.numbered(_series(spark, data_dir))))
+    return diagnostics.sentiment_lead_lag(indicators.numbered(_series(spark, data_dir)))
 
 
 def lookback_samples(spark: SparkSession, data_dir: str) -> DataFrame:

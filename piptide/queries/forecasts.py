@@ -5,8 +5,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from piptide.models.store import has_model
-from piptide.operators import metrics
+from piptide.operators import metrics, outcomes
 from piptide.plans import evaluation, experiments, training
 from piptide.queries.features import feature_rows
 from piptide.sources import files
@@ -15,6 +14,7 @@ from piptide.sources.tables import no_rows, table_path, write_table
 from piptide.sources.workspace import new_folder, shared_folder
 
 _TRAINERS = {TREE: training.train_tree, SEQUENCE: training.train_sequence}
+_HISTORY = "split STRING, metric STRING, step INT, value DOUBLE"
 _SIGNALS = "pair STRING, window_start DATE, window_end DATE, p_sell DOUBLE, p_hold DOUBLE, p_buy DOUBLE, signal STRING"
 
 
@@ -59,8 +59,22 @@ def train_sequence_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 def tree_loss_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The boosted-tree model's train and test log loss after each of its trees."""
     path = new_folder(spark, "tree")
-    training.train_tree(spark, _stored_features(spark, data_dir), path)
-    return training.saved_loss_curve(spark, path)
+    trained = training.train_tree(spark, _stored_features(spark, data_dir), path).succeeded
+    return spark.read.parquet(f"{path}/loss_curve") if trained else no_rows(spark, training.LOSS_CURVE)
+
+
+def sequence_loss_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The saved recurrent network's train and val loss in every epoch."""
+    path = _saved_model(spark, data_dir, SEQUENCE, _stored_features(spark, data_dir))
+    return evaluation.saved_history(spark, path, SEQUENCE).drop("model_type") if path else no_rows(spark, _HISTORY)
+
+
+def saved_tree_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per pair, the profit of trading the saved tree model's decisions over its test period."""
+    features = _stored_features(spark, data_dir)
+    if path := _saved_model(spark, data_dir, TREE, features):
+        return evaluation.backtest_model(spark, path, TREE, features, new_folder(spark, "backtest")).table
+    return outcomes.backtest_summary(no_rows(spark, training.FORECASTS), ["pair"])
 
 
 def evaluate_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,6 +34,13 @@ def country_match_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_profile.country_audit(_records(spark, data_dir))
 
 
+def exact_country_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which records the daily selection would keep, add and remove if countries had to match exactly."""
+    records = _records(spark, data_dir)
+    exact = news.daily_selection(records, interests=news.Interests(exact_countries=True))
+    return news.selection_changes(news.daily_selection(records), exact)
+
+
 def keyword_monthly_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each keyword's monthly volume and tone, and what it misses because theme codes use underscores."""
     return feed_profile.keyword_hits(_records(spark, data_dir))

@@ -50,6 +50,20 @@ FROM (SELECT unnest({list(COUNTRIES)}) AS country) LEFT JOIN (
     SELECT locations, [split_part(b, '#', 3) FOR b IN string_split(locations, ';')] AS codes FROM news_records
 ) ON true GROUP BY country"""
 
+_EXACTLY_RELEVANT = f"""{RELEVANT_RECORDS}
+AND list_has_any([split_part(b, '#', 3) FOR b IN string_split(locations, ';')], {list(COUNTRIES)})"""
+
+
+def selection_changes(candidates_before: str, candidates_after: str) -> str:
+    return f"""
+    WITH a AS ({strongest_five(candidates_before)}), b AS ({strongest_five(candidates_after)})
+    SELECT record_id, file_date,
+        CASE WHEN a.record_id IS NULL THEN 'added' WHEN b.record_id IS NULL THEN 'removed' ELSE 'kept' END AS change
+    FROM a FULL JOIN b USING (record_id, file_date)"""
+
+
+EXACT_COUNTRY_CHANGES = selection_changes(RELEVANT_RECORDS, _EXACTLY_RELEVANT)
+
 KEYWORD_HITS = f"""
 SELECT keyword, date_trunc('month', file_date)::DATE AS month_start,
     count(*) FILTER (contains(lower(themes), keyword)) AS hits,

@@ -42,6 +42,12 @@ def full_text_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     return sentiment.full_text_comparison(cleaning.usable_rows(_archive(spark, data_dir)), _term_model(spark, data_dir))
 
 
+def whole_text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sentiment of every cleaned article from all of its text: every line, and no limit on tokens."""
+    model = TermWeightModel(open_table(spark, data_dir, "term_weights"), max_tokens=None)
+    return sentiment.scored_articles(cleaning.clean(_archive(spark, data_dir), keep_full_text=True), model)
+
+
 def pair_daily_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pair's own daily sentiment, from the archived articles behind the news selected for it."""
     scores = sentiment.scored_articles(cleaning.clean(_archive(spark, data_dir)), _term_model(spark, data_dir))

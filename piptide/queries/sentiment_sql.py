@@ -6,11 +6,11 @@ from piptide.queries.prices_sql import BY_DATE, DISTINCT_BARS, VALID_BARS
 from piptide.queries.shared_sql import TONE_VALUE, correlation, share, trimmed
 
 
-def scored(texts: str) -> str:
+def scored(texts: str, last_token: int = 512) -> str:
     """The rows that have text, with `tokens` and `sentiment_score` from the term weights."""
     return rf"""
     WITH texts AS MATERIALIZED (SELECT * FROM ({texts}) WHERE {trimmed("text")} != ''),
-    split AS (SELECT DISTINCT text, regexp_extract_all(text, '\pL+')[:512] AS words FROM texts),
+    split AS (SELECT DISTINCT text, regexp_extract_all(text, '\pL+')[:{last_token}] AS words FROM texts),
     sums AS (
         SELECT text, [sum(w_positive), sum(w_negative), sum(w_neutral)] AS z
         FROM (SELECT text, lower(unnest(words)) AS term FROM split) JOIN term_weights USING (term)
@@ -23,6 +23,12 @@ def scored(texts: str) -> str:
 ARTICLE_SCORES = f"""
 SELECT article_id, piece, news_date::DATE AS news_date, url, tokens, sentiment_score FROM ({scored(CLEANED_ARTICLES)})"""
 
+_WHOLE_TEXTS = f"""
+SELECT c.* REPLACE (if(contains(r.url, chr(10)), c.text, r.text) AS text)
+FROM ({CLEANED_ARTICLES}) c JOIN raw_articles r USING (article_id)"""
+WHOLE_TEXT_SCORES = f"""
+SELECT article_id, piece, news_date::DATE AS news_date, url, tokens, sentiment_score FROM ({scored(_WHOLE_TEXTS, -1)})"""
+
 
 def merged_with_text_scores(bars: str, cleaned: str) -> str:
     return f"""

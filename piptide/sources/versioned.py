@@ -59,7 +59,7 @@ class VersionedTable:
         """Make `rows` the whole content of the partitions that they fall in."""
         folder = uuid.uuid4().hex
         laid_out = project(rows, *self._schema.names, **{_PARTITION: self._partition})
-        laid_out.write.partitionBy(_PARTITION).parquet(self._folder(folder))
+        laid_out.hint("rebalance", _PARTITION).write.partitionBy(_PARTITION).parquet(self._folder(folder))
         following = {
             "version": self.version + 1,
             "batch_id": self._current["batch_id"] if batch_id is None else batch_id,

@@ -10,7 +10,7 @@ import pytest
 from piptide import cli
 from piptide.errors import InputError, SettingError
 from piptide.models.term_weights import TermWeightModel
-from piptide.plans import articles, datasets, features, prices, rebuild, sentiment
+from piptide.plans import articles, datasets, exchange, features, prices, rebuild, sentiment
 from piptide.sources import schemas
 from piptide.sources.versioned import VersionedTable
 from tests.builders import bars_of, collected, day, logits_of, payload, random_walk, record
@@ -154,6 +154,13 @@ def test_a_restarted_rebuild_skips_finished_stages_and_ignores_half_written_ones
     assert_same_rows(restarted.table.toArrow(), rebuild.rebuild_dataset(spark, *inputs, tables.path("unbroken")).table.toArrow())
 
 
+def test_a_table_exported_per_pair_loads_again(spark, tables):
+    table = tables.land("bars", schemas.BARS, bars_of("EUR/USD", random_walk(5)) + bars_of("GBP/JPY", [150]))
+    assert exchange.export_csv(spark, table, tables.path("csv"), ["pair"]).report["exported"] == 6
+    loaded = prices.load_price_files(spark, tables.path("csv/table.csv"), tables.path("out")).table
+    assert collected(loaded) == collected(spark.read.parquet(table))
+
+
 def test_command_line(spark, tables, monkeypatch, capsys):
     monkeypatch.setattr(cli, "build_session", lambda master: spark)
     records = tables.land("in", schemas.NEWS_RECORDS, [record(n, themes="Weather") for n in range(4)])

@@ -38,6 +38,7 @@ EXPECTED = {
     news.relevant_news: (news_sql.RELEVANT_NEWS, 1e-12),
     news.news_day_coverage: (news_sql.DAY_COVERAGE, 1e-12),
     news.country_match_audit: (news_sql.COUNTRY_AUDIT, 1e-12),
+    news.exact_country_changes: (news_sql.EXACT_COUNTRY_CHANGES, 1e-12),
     news.keyword_monthly_hits: (news_sql.KEYWORD_HITS, 1e-12),
     news.pair_news_selection: (news_sql.PAIR_SELECTION, 1e-12),
     news.frequent_themes: (news_sql.FREQUENT_THEMES, 1e-12),
@@ -55,6 +56,7 @@ EXPECTED = {
     sentiment.pair_daily_sentiment: (sentiment_sql.PAIR_DAILY_SENTIMENT, 1e-12),
     sentiment.score_article_texts: (sentiment_sql.ARTICLE_SCORES, 1e-12),
     sentiment.full_text_sentiment: (sentiment_sql.FULL_TEXT_SENTIMENT, 1e-12),
+    sentiment.whole_text_scores: (sentiment_sql.WHOLE_TEXT_SCORES, 1e-12),
     sentiment.logit_polarity: (sentiment_sql.LOGIT_POLARITY, 1e-12),
     sentiment.daily_sentiment: (sentiment_sql.DAILY_SENTIMENT, 1e-12),
     sentiment.tone_sentiment_agreement: (sentiment_sql.TONE_AGREEMENT, 1e-12),

@@ -3,8 +3,10 @@ import math
 import numpy as np
 import pytest
 
+from piptide.models.windows import scaled_samples
 from piptide.operators import samples, scaling
 from piptide.sources.schemas import FEATURE_TABLE, MODEL_FEATURES
+from piptide.sources.workspace import materialize
 from tests.builders import collected, day
 
 WINDOW = 4
@@ -83,6 +85,16 @@ def test_scalers_equal_those_of_the_expanded_train_windows(rows, values):
     _assert_fits(scaling.fit_sequence_scaler(three_way, WINDOW, include_val=True), np.vstack(windows[:17]))
 
 
+def test_models_get_the_same_windows_as_the_operators_make(rows):
+    split = samples.with_train_test_split(rows)
+    flat = samples.with_flat_windows(split, WINDOW)
+    scaler = materialize(scaling.fit_flat_scaler(flat), "scaler")
+    found = collected(scaled_samples(split, scaler, WINDOW))
+    expected = collected(scaling.scale_flat_windows(flat, scaler), "pair", "target_date", "split", "y", "features")
+    assert [row[:-1] for row in found] == [row[:-1] for row in expected]
+    np.testing.assert_allclose([row[-1] for row in found], [row[-1] for row in expected], rtol=1e-7)
+
+
 def test_readiness_names_the_first_obstacle(tables, values):
     lengths = {"A": 25, "B": WINDOW + 3, "C": WINDOW + 1, "D": WINDOW, "E": 0}
     features = tables.frame(FEATURE_TABLE, [row for pair, n in lengths.items() for row in _feature_rows(pair, values[:n])])

@@ -97,7 +97,7 @@ def test_later_data_has_no_influence(jobs, name):
 
 
 def test_the_loss_curve_ends_at_the_finished_model(spark, folder, jobs):
-    rows, curve = _frame(jobs("tree")), collected(training.saved_loss_curve(spark, folder.path("tree")))
+    rows, curve = _frame(jobs("tree")), collected(spark.read.parquet(folder.path("tree/loss_curve")))
     losses = -np.log(rows[list(PROBABILITIES)].to_numpy()[rows.index, rows.y])
     assert [point[:3] for point in curve] == [(n, 720, 180) for n in range(1, 17)]
     assert curve[-1][3:] == pytest.approx([losses[rows.split == part].mean() for part in ("train", "test")], abs=1e-12)
@@ -169,8 +169,15 @@ def test_signals_follow_the_newest_window(spark, folder, jobs):
     assert signals == [(pair, day(300), day(302), CLASS_NAMES[int(_values(pair)[-1, SENTIMENT]) + 1]) for pair in MOODS]
 
 
+def test_backtest_of_a_saved_model(spark, folder, jobs):
+    test = _frame(jobs("tree")).query("split == 'test'")
+    result = evaluation.backtest_model(spark, folder.path("tree"), "tree", folder.path("features"), folder.path("b"), WINDOW)
+    expected = ((test.predicted - 1) * (test.y - 1) / 100).groupby(test.pair).sum().to_dict()
+    assert dict(collected(result.table, "pair", "total_profit")) == pytest.approx(expected)
+
+
 def test_every_pair_with_enough_samples_gets_a_model(spark, folder, jobs):
-    assert collected(spark.read.parquet(folder.path("pairs/models")), "pair", "train_samples") == [(pair, 240) for pair in MOODS]
+    assert collected(spark.read.parquet(folder.path("pairs/models")), "pair", "observations") == [(pair, 240) for pair in MOODS]
     assert collected(spark.read.parquet(folder.path("pairs/left_out"))) == [("SHORT",)]
 
 
