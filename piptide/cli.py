@@ -53,6 +53,7 @@ JOBS = (
     sentiment.score_and_merge,
     sentiment.train_text_scorer,
     features.build_features,
+    features.build_features_from_merged,
     features.refresh_features,
     rebuild.rebuild_dataset,
     datasets.write_samples,
@@ -118,12 +119,13 @@ def _add_option(parser: argparse.ArgumentParser, name: str, kind: Any, default:
         for field in dataclasses.fields(default):
             _add_option(parser, field.name, field.type, getattr(default, field.name))
         return
-    need = {"required": True} if default is inspect.Parameter.empty else {"default": default, "help": "default: %(default)s"}
+    optional = {"default": default, "help": "default: %(default)s"}
+    need = {"required": True} if default is inspect.Parameter.empty else optional
     parser.add_argument("--" + name.replace("_", "-"), **_OPTION_KINDS.get(kind, {}), **need)
 
 
 def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="piptide", description="Currency prices, news sentiment and forecasts on Spark.")
+    parser = argparse.ArgumentParser(prog="piptide", description="Currency prices, news sentiment and forecasts.")
     parser.add_argument("--master", help="Spark master; by default the one given to spark-submit")
     commands = parser.add_subparsers(required=True, metavar="job")
     for job in JOBS:
@@ -142,7 +144,8 @@ def _argument(spark: SparkSession, parameter: inspect.Parameter, options: dict[s
     if parameter.annotation is DataFrame:
         return read_stream(spark, options[parameter.name], _STREAMED_TABLES[parameter.name])
     if dataclasses.is_dataclass(parameter.default):
-        return parameter.annotation(**{field.name: options[field.name] for field in dataclasses.fields(parameter.default)})
+        fields = dataclasses.fields(parameter.default)
+        return parameter.annotation(**{field.name: options[field.name] for field in fields})
     return options[parameter.name]
 
 

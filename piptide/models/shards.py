@@ -8,6 +8,7 @@ import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -37,7 +38,7 @@ class Shard:
     rows: pa.Table
 
     @classmethod
-    def of(cls, samples: pa.Table, number: int = 0) -> "Shard":
+    def of(cls, samples: pa.Table, number: int = 0) -> Self:
         values = samples["features"].combine_chunks().flatten().to_numpy()
         return cls(number, values.reshape(len(samples), -1), samples.drop_columns("features"))
 

@@ -1,6 +1,7 @@
 """The arithmetic of softmax boosting on one block of samples. Trees are complete and have a score per class."""
 
 from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 
@@ -39,7 +40,7 @@ def log_losses(probabilities: np.ndarray, y: np.ndarray) -> np.ndarray:
 
 
 def leaves_of(inputs: np.ndarray, column: np.ndarray, threshold: np.ndarray) -> np.ndarray:
-    """The leaf of one tree that each sample ends in. Node n has the children 2n + 1 and, above its threshold, 2n + 2."""
+    """Each sample's leaf in one tree. Node n has the children 2n + 1 and, above its threshold, 2n + 2."""
     samples, node = np.arange(len(inputs)), np.zeros(len(inputs), np.intp)
     for _ in range(len(column).bit_length()):
         node = 2 * node + 1 + (inputs[samples, column[node]] > threshold[node])
@@ -55,7 +56,7 @@ class BoostedTrees:
     score: np.ndarray
 
     @classmethod
-    def blank(cls, settings: TreeSettings) -> "BoostedTrees":
+    def blank(cls, settings: TreeSettings) -> Self:
         nodes, leaves = (settings.rounds, 2**settings.max_depth - 1), (settings.rounds, 2**settings.max_depth, CLASSES)
         return cls(np.zeros(nodes, np.int32), np.zeros(nodes, np.float32), np.zeros(leaves, np.float32))
 

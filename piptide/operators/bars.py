@@ -70,7 +70,8 @@ def calendar_gaps(series: DataFrame) -> DataFrame:
 
 def newest_series(good_payloads: DataFrame) -> DataFrame:
     """The bars of each pair's newest payload. Every task sends on only its own newest payload per pair."""
-    ranked = extend(good_payloads, age="row_number() OVER (PARTITION BY pair ORDER BY fetched_at DESC, payload_id DESC)")
+    newest_first = "PARTITION BY pair ORDER BY fetched_at DESC, payload_id DESC"
+    ranked = extend(good_payloads, age=f"row_number() OVER ({newest_first})")
     return project(
         ranked.where("age = 1"),
         "pair",

@@ -90,7 +90,8 @@ def with_smoothed_indicators(
     )
     rows = with_decayed_sums(rows, signal_average=_seeded_average(macd, signal, slow - 1))
     # While the price stands still both sums fade towards zero at one rate, so the share at the last move holds.
-    share = carried_or(rows, "gain_share", "if(close != previous_close, try_divide(gain_sum, gain_sum + loss_sum), NULL)")
+    on_a_move = "if(close != previous_close, try_divide(gain_sum, gain_sum + loss_sum), NULL)"
+    share = carried_or(rows, "gain_share", on_a_move)
     range_weights = f"(1 - pow({literal(wilder)}, bar_index)) * {period}"
     return extend(
         rows,

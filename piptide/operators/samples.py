@@ -91,7 +91,8 @@ def with_test_fold(rows: DataFrame, folds: int = FOLDS) -> DataFrame:
     Each pair ends in `folds` test blocks of equal size. Fold k trains on the samples with a lower test_fold.
     """
     blocks_behind = f"(samples - 1 - sample_index) DIV greatest(samples DIV {folds + 1}, 1)"
-    return extend(rows.where(f"{IS_SAMPLE} AND samples > {folds}"), test_fold=f"int(greatest({folds} - {blocks_behind}, 0))")
+    foldable = rows.where(f"{IS_SAMPLE} AND samples > {folds}")
+    return extend(foldable, test_fold=f"int(greatest({folds} - {blocks_behind}, 0))")
 
 
 def fold_roles(rows: DataFrame, folds: int = FOLDS) -> DataFrame:

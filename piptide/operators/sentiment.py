@@ -18,7 +18,11 @@ from piptide.operators.partitioning import spread_by
 from piptide.sources.schemas import BAR_KEY, PRICES
 
 # Aggregates of one day's article scores.
-DAILY_FIGURES = {"articles": "count(*)", "scored_articles": "count(sentiment_score)", "sentiment": "avg(sentiment_score)"}
+DAILY_FIGURES = {
+    "articles": "count(*)",
+    "scored_articles": "count(sentiment_score)",
+    "sentiment": "avg(sentiment_score)",
+}
 
 
 class TextModel(Protocol):
@@ -44,7 +48,9 @@ def article_probabilities(logged: DataFrame) -> DataFrame:
 def published_scores(logged: DataFrame, **columns: str) -> DataFrame:
     """article_id, `news_date`, `sentiment_score` and further `columns` of the log's published rows; copies stay."""
     published = logged.where("published_at IS NOT NULL")
-    return project(published, "article_id", news_date="date(published_at)", sentiment_score=polarity("logits"), **columns)
+    return project(
+        published, "article_id", news_date="date(published_at)", sentiment_score=polarity("logits"), **columns
+    )
 
 
 def logged_scores(logged: DataFrame, **columns: str) -> DataFrame:
@@ -127,7 +133,8 @@ def full_text_comparison(usable: DataFrame, model: TextModel) -> DataFrame:
 
 def tone_agreement(archive: DataFrame, logged: DataFrame) -> DataFrame:
     """Per month, how often the feed's tone has the sign of the language model's verdict, and their correlation."""
-    verdicts = logged_scores(logged, leaning="sign(get(logits, 0) - get(logits, 1))").where("sentiment_score IS NOT NULL")
+    leaning = "sign(get(logits, 0) - get(logits, 1))"
+    verdicts = logged_scores(logged, leaning=leaning).where("sentiment_score IS NOT NULL")
     tones = evaluate_once(archive, tone_value=mean_tone("tone")).where("tone_value IS NOT NULL")
     return aggregate(
         verdicts.join(project(tones, "article_id", "tone_value"), "article_id"),
@@ -144,4 +151,6 @@ def sentiment_per_pair(selection: DataFrame, records: DataFrame, scores: DataFra
     parts = project(cited, "pair", "file_date", part="explode_outer(split(sourceurls, ';'))")
     links = project(parts, "pair", "file_date", url=f"nullif({strip('part')}, '')").distinct()
     scored = links.join(aggregate(scores, "url", score="avg(sentiment_score)"), "url", "left")
-    return aggregate(scored, "pair", "file_date", links="count(url)", scored_links="count(score)", sentiment="avg(score)")
+    return aggregate(
+        scored, "pair", "file_date", links="count(url)", scored_links="count(score)", sentiment="avg(score)"
+    )

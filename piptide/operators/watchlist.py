@@ -31,7 +31,8 @@ def _join_terms(records: DataFrame, text: str, terms: DataFrame, result: str) ->
     """Find any number of terms by joining their first characters to the short substrings of each text."""
     substrings = (f"regexp_extract_all({text}, '(?s)(?=(.{{{size}}}))', 1)" for size in range(1, _ANCHOR_LENGTH + 1))
     anchors = project(records, "record_id", text, anchor=f"explode(array_distinct(concat({', '.join(substrings)})))")
-    found = anchors.join(extend(terms, anchor=f"left(term, {_ANCHOR_LENGTH})"), "anchor").where(f"contains({text}, term)")
+    anchored_terms = extend(terms, anchor=f"left(term, {_ANCHOR_LENGTH})")
+    found = anchors.join(anchored_terms, "anchor").where(f"contains({text}, term)")
     return records.join(aggregate(found, "record_id", **{result: "collect_list(term)"}), "record_id")
 
 
@@ -44,7 +45,9 @@ def _short_term_lists(watched: DataFrame, inline_terms: int) -> list[Row] | None
     return listed if len(listed) <= inline_terms and all(row.term for row in listed) else None
 
 
-def _with_terms_found(records: DataFrame, text: str, kind: str, watched: DataFrame, listed: list[Row] | None) -> DataFrame:
+def _with_terms_found(
+    records: DataFrame, text: str, kind: str, watched: DataFrame, listed: list[Row] | None
+) -> DataFrame:
     """The records whose `text` column contains watched terms of a kind, with those terms as `<kind>_list`."""
     result = f"{kind}_list"
     if listed is None:

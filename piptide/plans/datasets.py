@@ -8,10 +8,13 @@ from piptide.operators import samples, scaling
 from piptide.operators.partitioning import spread_by
 from piptide.operators.samples import IN_A_SPLIT, SAMPLE_KEY, WINDOW
 from piptide.plans.reporting import JobResult, finished, observed, write_measured
+from piptide.session import configured
 from piptide.sources.schemas import BAR_KEY, BARS, FEATURE_TABLE, MODEL_FEATURES
 from piptide.sources.tables import Source, read_table, write_partitioned, write_table
 
 SPLIT_SIZES = {f"{name}_samples": f"count_if(split = '{name}')" for name in ("train", "val", "test")}
+# Consecutive windows repeat long runs of values, which plain compression packs better and faster than a dictionary.
+_OVERLAPPING_WINDOWS = {"parquet.enable.dictionary": "false"}
 
 
 def read_features(spark: SparkSession, features: Source, *also_required: str) -> DataFrame:
@@ -38,7 +41,8 @@ def write_samples(
     """Write each pair's flattened windows with their target class to `samples`."""
     flat = samples.with_flat_windows(indexed_rows(spark, features, window), window, include_current)
     rows = project(flat, *SAMPLE_KEY, "sample_index", "features", "y")
-    table, totals = write_measured(rows, f"{output}/samples", samples="count(*)")
+    with configured(spark, _OVERLAPPING_WINDOWS):
+        table, totals = write_measured(rows, f"{output}/samples", samples="count(*)")
     return finished("write_samples", output, table, **totals)
 
 
@@ -84,5 +88,6 @@ def export_sequences(spark: SparkSession, features: Source, output: str, window:
     scaler = write_table(scaling.fit_sequence_scaler(rows, window), f"{output}/scaler")
     sequences = project(scaling.scaled_sequences(rows, scaler, window), *SAMPLE_KEY, "split", "y", "inputs")
     sequences, sizes = observed(sequences, **SPLIT_SIZES)
-    table = write_partitioned(sequences, f"{output}/sequences", "split")
+    with configured(spark, _OVERLAPPING_WINDOWS):
+        table = write_partitioned(sequences, f"{output}/sequences", "split")
     return finished("export_sequences", output, table, **sizes.get)

@@ -5,9 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from piptide.functions.classes import CLASS_NAMES, LABEL_THRESHOLD
 from piptide.functions.sql import literal, project
 from piptide.operators import sentiment, series_state
-from piptide.operators.bars import invalid_bars
+from piptide.operators.bars import VALID_PRICES, distinct_bars, invalid_bars
 from piptide.operators.features import complete_rows, with_all_features
 from piptide.operators.indicators import SMOOTHING_STATE, numbered
+from piptide.operators.partitioning import spread_by
 from piptide.plans.reporting import JobResult, finished, measure, observed, write_measured
 from piptide.sources import files, schemas
 from piptide.sources.tables import Source, no_rows, read_table, scan_parquet
@@ -22,23 +23,35 @@ def _daily_sentiment(spark: SparkSession, logits: Source) -> DataFrame:
     return sentiment.daily_means(sentiment.logged_scores(logged))
 
 
+def _write_features(job: str, prices: DataFrame, series: DataFrame, output: str, threshold: float) -> JobResult:
+    _, screening = write_measured(invalid_bars(prices), f"{output}/invalid_bars", invalid_bars="count(*)")
+    per_label = {name: f"count_if(label = {index - 1})" for index, name in enumerate(CLASS_NAMES)}
+    rows, labels = observed(with_all_features(numbered(series), threshold), **per_label)
+    table, totals = write_measured(complete_rows(rows), f"{output}/features", feature_rows="count(*)")
+    counts = labels.get
+    shares = {name: 100 * count / max(sum(counts.values()), 1) for name, count in counts.items()}
+    return finished(job, output, table, **totals, **screening, label_rows=counts, label_pct=shares)
+
+
 def build_features(
     spark: SparkSession, bars: Source, logits: Source, output: str, threshold: float = LABEL_THRESHOLD
 ) -> JobResult:
-    """Write the modelling table to `features`, replacing an earlier one, and the unusable bars to `invalid_bars`.
+    """Write the modelling table of prices and a language model's output log to `features`, replacing an earlier one.
 
-    The reported label distribution includes the rows that are then dropped as incomplete.
+    Unusable bars go to `invalid_bars`. The reported label distribution includes the rows then dropped as incomplete.
     """
     prices = read_table(spark, bars, schemas.BARS)
     series = sentiment.merged_series(prices, _daily_sentiment(spark, logits))
-    _, screening = write_measured(invalid_bars(prices), f"{output}/invalid_bars", invalid_bars="count(*)")
+    return _write_features("build_features", prices, series, output, threshold)
 
-    per_label = {name: f"count_if(label = {index - 1})" for index, name in enumerate(CLASS_NAMES)}
-    rows, labels = observed(with_all_features(numbered(series), threshold), **per_label)
-    table, totals = write_measured(complete_rows(rows), f"{output}/features", feature_rows="count(*)")
-    counts = labels.get
-    shares = {name: 100 * count / max(sum(counts.values()), 1) for name, count in counts.items()}
-    return finished("build_features", output, table, **totals, **screening, label_rows=counts, label_pct=shares)
+
+def build_features_from_merged(
+    spark: SparkSession, merged: Source, output: str, threshold: float = LABEL_THRESHOLD
+) -> JobResult:
+    """As `build_features`, from bars that already have their sentiment, such as the output of `score_and_merge`."""
+    prices = read_table(spark, merged, schemas.MERGED_SERIES)
+    series = distinct_bars(prices.where(VALID_PRICES).fillna(0.0, "sentiment"), "sentiment")
+    return _write_features("build_features_from_merged", prices, spread_by(series, "pair"), output, threshold)
 
 
 def refresh_features(
@@ -60,11 +73,13 @@ def refresh_features(
         later = arrived.where("is_later").drop("is_later")
         resumed = series_state.resume(state.read().join(later, "pair", "left_semi"), later)
         rows, reach = observed(with_all_features(resumed, threshold), first_date="min(if(settled, NULL, bar_date))")
-        rows = materialize(project(rows, *schemas.FEATURE_TABLE.names, *SMOOTHING_STATE, "bar_index", "settled"), "refresh")
+        needed = (*schemas.FEATURE_TABLE.names, *SMOOTHING_STATE, "bar_index", "settled")
+        rows = materialize(project(rows, *needed), "refresh")
 
     added = complete_rows(rows.where("NOT settled"))
     if files.exists(spark, path):
-        stored = scan_parquet(spark, path, schemas.FEATURE_TABLE).where(f"bar_date >= {literal(reach.get['first_date'])}")
+        recent = f"bar_date >= {literal(reach.get['first_date'])}"
+        stored = scan_parquet(spark, path, schemas.FEATURE_TABLE).where(recent)
         added = materialize(added.join(stored, list(schemas.BAR_KEY), "left_anti"), "added")
     appended, written = observed(added, added_rows="count(*)")
     appended.write.mode("append").parquet(path)

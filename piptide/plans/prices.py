@@ -36,7 +36,8 @@ def ingest_payloads(spark: SparkSession, payloads: Source, output: str) -> JobRe
         in_order = series.sortWithinPartitions("pair_name", "pair", "bar_date")
         table = write_partitioned(in_order, f"{output}/bars", "pair_name", keep_others=True)
         per_pair = aggregate(series, "pair", written="count(*)")
-        _, totals = write_measured(per_pair, f"{output}/rows_per_pair", pairs="count(*)", bars="coalesce(sum(written), 0)")
+        figures = {"pairs": "count(*)", "bars": "coalesce(sum(written), 0)"}
+        _, totals = write_measured(per_pair, f"{output}/rows_per_pair", **figures)
     return finished("ingest_payloads", output, table.drop("pair_name"), **totals, **screening)
 
 

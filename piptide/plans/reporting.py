@@ -49,7 +49,8 @@ def measure(rows: DataFrame, /, **aggregates: str) -> dict[str, Any]:
 def observed(rows: DataFrame, /, **aggregates: str) -> tuple[DataFrame, Observation]:
     """Rows that gather these aggregates as a side effect of the first action on them."""
     observation = Observation()
-    return rows.observe(observation, *(F.expr(f"{value} AS `{name}`") for name, value in aggregates.items())), observation
+    columns = (F.expr(f"{value} AS `{name}`") for name, value in aggregates.items())
+    return rows.observe(observation, *columns), observation
 
 
 def write_measured(rows: DataFrame, path: str, /, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:

@@ -58,5 +58,6 @@ def load_histories(spark: SparkSession, runs: Source, output: str) -> JobResult:
     """Write all loss curves to `history`, and the runs that have none, with the reason, to `unreadable`."""
     logged = read_table(spark, runs, schemas.MODEL_RUNS, ("run_id", "model_type", "history"))
     table, totals = write_measured(history_rows(logged), f"{output}/history", steps="count(*)")
-    _, problems = write_measured(runs_without_history(logged, table), f"{output}/unreadable", unreadable_runs="count(*)")
+    unreadable = runs_without_history(logged, table)
+    _, problems = write_measured(unreadable, f"{output}/unreadable", unreadable_runs="count(*)")
     return finished("load_histories", output, table, **totals, **problems)

@@ -1,11 +1,19 @@
 """The results of `articles`, in DuckDB SQL. Of HTML's character references, it knows only the common ones."""
 
-from functools import reduce
-
 from piptide.queries.shared_sql import HOST, NEWS_DATE, exact_date, trimmed
 
 # Code points by reference; the ampersand comes last so that nothing is decoded twice.
-_CHARACTERS = {"lt": 60, "gt": 62, "quot": 34, "nbsp": 160, "euro": 8364, "copy": 169, "#39": 39, "#x2013": 8211, "amp": 38}
+_CHARACTERS = {
+    "lt": 60,
+    "gt": 62,
+    "quot": 34,
+    "nbsp": 160,
+    "euro": 8364,
+    "copy": 169,
+    "#39": 39,
+    "#x2013": 8211,
+    "amp": 38,
+}
 
 
 def citations(records: str = "news_records") -> str:
@@ -36,14 +44,18 @@ WITH tries AS (
     UNION ALL
     SELECT unnest(list_distinct([{trimmed("u")} FOR u IN string_split(url, chr(10))])), coalesce(success, false)
     FROM raw_articles
-), cited AS (SELECT url, min(file_date) AS first_file_date FROM ({citations()}) WHERE starts_with(url, 'http') GROUP BY url)
+), cited AS (
+    SELECT url, min(file_date) AS first_file_date FROM ({citations()}) WHERE starts_with(url, 'http') GROUP BY url
+)
 SELECT url, first_file_date, count(worked) AS attempts, if(attempts = 0, 'new', 'retry') AS status
 FROM cited LEFT JOIN tries USING (url) GROUP BY url, first_file_date HAVING NOT coalesce(bool_or(worked), false)"""
 
 
 def _text(markup: str) -> str:
-    untagged = f"regexp_replace({markup}, '<[^>]*(>|$)', '', 'g')"
-    return trimmed(reduce(lambda text, name: f"replace({text}, '&{name};', chr({_CHARACTERS[name]}))", _CHARACTERS, untagged))
+    text = f"regexp_replace({markup}, '<[^>]*(>|$)', '', 'g')"
+    for name, code in _CHARACTERS.items():
+        text = f"replace({text}, '&{name};', chr({code}))"
+    return trimmed(text)
 
 
 def _inside(markup: str, tag: str) -> str:
@@ -85,7 +97,8 @@ def article_content(records: str = "news_records") -> str:
     return f"""
     SELECT url, record_id, news_date, coalesce(p.title, '') AS title, coalesce(p.text, '') AS text,
         coalesce(p.title || p.text != '', false) AS success,
-        CASE WHEN NOT starts_with(url, 'http') THEN 'Invalid URL' WHEN NOT success THEN 'Both extraction methods failed' END
+        CASE WHEN NOT starts_with(url, 'http') THEN 'Invalid URL'
+            WHEN NOT success THEN 'Both extraction methods failed' END
             AS error,
         raw_date, numarts, themes, locations, tone
     FROM ({_first_citations(records)}) LEFT JOIN (
@@ -106,7 +119,9 @@ ARCHIVE_DATE = f"coalesce({', '.join(exact_date(trimmed('raw_date'), form) for f
 
 
 def cleaned(archive: str = "raw_articles") -> str:
-    pieces = (trimmed(f"coalesce(split_part({name}, chr(10), n), '')") + f" AS {name}" for name in ("url", "title", "text"))
+    pieces = (
+        trimmed(f"coalesce(split_part({name}, chr(10), n), '')") + f" AS {name}" for name in ("url", "title", "text")
+    )
     return f"""
     SELECT article_id, (n - 1)::INT AS piece, strftime(day, '%Y-%m-%d') AS news_date, {", ".join(pieces)}
     FROM (SELECT *, {ARCHIVE_DATE} AS day, generate_subscripts(string_split(url, chr(10)), 1) AS n FROM {archive})

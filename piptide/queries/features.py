@@ -78,7 +78,8 @@ def split_train_val_test(spark: SparkSession, data_dir: str) -> DataFrame:
 def flat_scaler(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean and scale of each of the flattened inputs over a pair's train samples."""
     scaler = datasets.fit_flat_scaler(spark, feature_rows(spark, data_dir), new_folder(spark, "scaler")).table
-    return project(scaling.by_position(scaler), "pair", "feature_index", "observations AS train_samples", "mean", "scale")
+    positions = scaling.by_position(scaler)
+    return project(positions, "pair", "feature_index", "observations AS train_samples", "mean", "scale")
 
 
 def sequence_scaler(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,30 +15,35 @@ def _with_sentiment_features(series: str) -> str:
     return f"""
     SELECT *, {rolling("avg", "sentiment", 7)} AS sentiment_7d_mean,
         {rolling("stddev_samp", "sentiment", 7)} AS sentiment_7d_std,
-        sentiment - sentiment_7d_mean AS sentiment_delta, ln(close / lag(close) OVER w) * sentiment AS return_x_sentiment,
-        coalesce(sign(close - lag(close, 30) OVER w) = sign({rolling("avg", "sentiment", 30)}), false)::INT AS confluence
+        sentiment - sentiment_7d_mean AS sentiment_delta,
+        ln(close / lag(close) OVER w) * sentiment AS return_x_sentiment,
+        coalesce(sign(close - lag(close, 30) OVER w) = sign({rolling("avg", "sentiment", 30)}), false)::INT
+            AS confluence
     FROM ({series}) WINDOW {BY_DATE}"""
 
 
 def _feature_table(series: str) -> str:
     columns = ", ".join(name for name in STORED_COLUMNS.names if name != "label_date")
-    return f"FROM (SELECT {columns} FROM ({with_indicators(_with_sentiment_features(series))})) WHERE COLUMNS(*) IS NOT NULL"
+    rows = with_indicators(_with_sentiment_features(series))
+    return f"SELECT * FROM (SELECT {columns} FROM ({rows})) WHERE COLUMNS(*) IS NOT NULL"
 
 
 SENTIMENT_FEATURES = f"SELECT * EXCLUDE (open, high, low, close) FROM ({_with_sentiment_features(MERGED_SERIES)})"
-FEATURE_TABLE = f"SELECT * {_feature_table(MERGED_SERIES)}"
+FEATURE_TABLE = _feature_table(MERGED_SERIES)
 
 _REBUILT_BARS = f"""
 SELECT * EXCLUDE (payload_id, change) FROM ({UPSERTED_BARS})
 WHERE isfinite(open + high + low + close) AND least(open, high, low, close) > 0"""
 _REBUILT_ARTICLES = f"(SELECT *, url AS article_id FROM ({article_content(f'({strongest_five(RELEVANT_RECORDS)})')}))"
-REBUILT_FEATURE_TABLE = f"SELECT * {_feature_table(merged_with_text_scores(_REBUILT_BARS, cleaned(_REBUILT_ARTICLES)))}"
+REBUILT_FEATURE_TABLE = _feature_table(merged_with_text_scores(_REBUILT_BARS, cleaned(_REBUILT_ARTICLES)))
 
 LABEL_DISTRIBUTION = f"""
 SELECT pair, threshold_bp, wanted AS label,
-    count(*) FILTER (wanted = coalesce(sign(fwd_return) * (abs(fwd_return) > threshold_bp / 10000)::INT, 0)) AS label_rows,
+    count(*) FILTER (wanted = coalesce(sign(fwd_return) * (abs(fwd_return) > threshold_bp / 10000)::INT, 0))
+        AS label_rows,
     100 * label_rows / count(*) AS pct
-FROM (SELECT *, unnest([-1, 0, 1]) AS wanted FROM (SELECT *, unnest([10, 20, 40]) AS threshold_bp FROM ({windowed(MERGED_SERIES)})))
+FROM (SELECT *, unnest([-1, 0, 1]) AS wanted
+    FROM (SELECT *, unnest([10, 20, 40]) AS threshold_bp FROM ({windowed(MERGED_SERIES)})))
 GROUP BY pair, threshold_bp, wanted"""
 
 FEATURE_CORRELATIONS = f"""
@@ -53,7 +58,8 @@ FROM cells a JOIN cells b USING (pair, bar_date) WHERE a.n < b.n GROUP BY pair,
 
 SENTIMENT_LEAD_LAG = f"""
 WITH series AS MATERIALIZED ({windowed(MERGED_SERIES)})
-SELECT s.pair, lead_rows, count(r.log_return) AS observations, {correlation("s.sentiment", "r.log_return")} AS correlation
+SELECT s.pair, lead_rows, count(r.log_return) AS observations,
+    {correlation("s.sentiment", "r.log_return")} AS correlation
 FROM (SELECT *, unnest(range(-5, 6))::INT AS lead_rows FROM series) s
 LEFT JOIN series r ON r.pair = s.pair AND r.n = s.n + lead_rows GROUP BY s.pair, lead_rows"""
 
@@ -95,7 +101,8 @@ SELECT pair, {_NAMES}[feature_index + 1] AS feature, t.mean AS train_mean, t.sca
 FROM ({_TRAIN_STEPS}) t JOIN ({_TRAIN_AND_VAL_STEPS}) r USING (pair, feature_index)"""
 
 SCALED_SEQUENCES = f"""
-SELECT pair, target_date, split, y, [[(step[i] - means[i]) / scales[i] FOR i IN range(1, 20)] FOR step IN steps] AS inputs
+SELECT pair, target_date, split, y,
+    [[(step[i] - means[i]) / scales[i] FOR i IN range(1, 20)] FOR step IN steps] AS inputs
 FROM ({_THREE_WAY}) JOIN (
     SELECT pair, list(mean ORDER BY feature_index) AS means, list(scale ORDER BY feature_index) AS scales
     FROM ({_TRAIN_STEPS}) GROUP BY pair
@@ -107,8 +114,10 @@ FROM (SELECT *, unnest([1, 2, 3, 4, 5]) AS fold FROM ({_SAMPLES}))
 WHERE m >= 6 AND sample_index < m - (5 - fold) * (m // 6)"""
 
 TRAINING_READINESS = f"""
-SELECT pair, count(label) AS feature_rows, count(*) FILTER (n > 0) AS samples, count(*) FILTER (trains) AS train_samples,
-    (count(DISTINCT label) FILTER (n > 0))::INT AS classes, (count(DISTINCT label) FILTER (trains))::INT AS train_classes,
+SELECT pair, count(label) AS feature_rows, count(*) FILTER (n > 0) AS samples,
+    count(*) FILTER (trains) AS train_samples,
+    (count(DISTINCT label) FILTER (n > 0))::INT AS classes,
+    (count(DISTINCT label) FILTER (trains))::INT AS train_classes,
     CASE WHEN samples = 0 THEN 'no_samples' WHEN train_samples = 0 THEN 'empty_split'
         WHEN train_classes < 3 THEN 'missing_class' ELSE 'ok' END AS status
 FROM (SELECT DISTINCT pair FROM price_bars) LEFT JOIN (

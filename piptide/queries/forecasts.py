@@ -131,4 +131,5 @@ def linear_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gaussian_process_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecasts of the next-day return with their uncertainty, and the class probabilities that they imply."""
-    return training.train_gaussian_process(spark, _stored_features(spark, data_dir), new_folder(spark, "gaussian")).table
+    features = _stored_features(spark, data_dir)
+    return training.train_gaussian_process(spark, features, new_folder(spark, "gaussian")).table

@@ -69,9 +69,11 @@ BY_DATE = "w AS (PARTITION BY pair ORDER BY bar_date)"
 
 CALENDAR_GAPS = f"""
 SELECT pair, previous_date, next_date,
-    len([d FOR d IN range(previous_date + 1, next_date, INTERVAL 1 DAY) IF isodow(d) < 6])::INT AS missing_days, log_return
+    len([d FOR d IN range(previous_date + 1, next_date, INTERVAL 1 DAY) IF isodow(d) < 6])::INT AS missing_days,
+    log_return
 FROM (
-    SELECT pair, lag(bar_date) OVER w AS previous_date, bar_date AS next_date, ln(close / lag(close) OVER w) AS log_return
+    SELECT pair, lag(bar_date) OVER w AS previous_date, bar_date AS next_date,
+        ln(close / lag(close) OVER w) AS log_return
     FROM ({VALID_BARS}) WINDOW {BY_DATE}
 ) WHERE missing_days > 0"""
 
@@ -100,7 +102,8 @@ def windowed(series: str) -> str:
 
 def _average(value: str, previous: str, period: int, seen: str) -> str:
     following = f"2 / {period + 1} * {value} + (1 - 2 / {period + 1}) * {previous}"
-    return f"CASE WHEN {seen} < 1 THEN 0 WHEN {seen} <= {period} THEN {previous} + {value} / {period} ELSE {following} END"
+    seeding = f"{previous} + {value} / {period}"
+    return f"CASE WHEN {seen} < 1 THEN 0 WHEN {seen} <= {period} THEN {seeding} ELSE {following} END"
 
 
 def with_indicators(series: str) -> str:

@@ -26,12 +26,15 @@ SELECT run_id, class_name, p AS precision, r AS recall, if(p + r = 0, 0, 2 * p *
 
 SUMMARY_METRICS = f"""
 WITH classes AS (
-    SELECT run_id, support, unnest(['Precision', 'Recall', 'F1-score']) AS name, unnest([precision, recall, f1]) AS value
+    SELECT run_id, support, unnest(['Precision', 'Recall', 'F1-score']) AS name,
+        unnest([precision, recall, f1]) AS value
     FROM ({CLASS_REPORT})
 )
-SELECT run_id, 'Accuracy' AS metric, avg((actual = predicted)::INT) AS score FROM ({PREDICTION_OUTCOMES}) GROUP BY run_id
+SELECT run_id, 'Accuracy' AS metric, avg((actual = predicted)::INT) AS score FROM ({PREDICTION_OUTCOMES})
+GROUP BY run_id
 UNION ALL SELECT run_id, 'Macro_avg_' || name, avg(value) FROM classes GROUP BY run_id, name
-UNION ALL SELECT run_id, 'Weighted_avg_' || name, sum(value * support) / sum(support) FROM classes GROUP BY run_id, name"""
+UNION ALL SELECT run_id, 'Weighted_avg_' || name, sum(value * support) / sum(support) FROM classes
+GROUP BY run_id, name"""
 
 CROSS_ENTROPY = f"""
 SELECT run_id, sum(n)::BIGINT AS outcomes, sum(mean * n) / sum(n) AS mean_loss, avg(mean) AS batch_loss FROM (
@@ -49,10 +52,13 @@ SELECT *, sum(profit) OVER w AS cumulative_profit, sum(fwd_return) OVER w AS buy
 ) WINDOW w AS (PARTITION BY run_id, pair ORDER BY target_date)"""
 
 BACKTEST_SUMMARY = f"""
-SELECT run_id, pair, count(*) AS outcomes, count(*) FILTER ("position" != 0) AS trades, count(*) FILTER (profit > 0) AS wins,
-    sum(profit) AS total_profit, sum(fwd_return) AS buy_and_hold, max(greatest(peak, 0) - cumulative_profit) AS max_drawdown
+SELECT run_id, pair, count(*) AS outcomes, count(*) FILTER ("position" != 0) AS trades,
+    count(*) FILTER (profit > 0) AS wins,
+    sum(profit) AS total_profit, sum(fwd_return) AS buy_and_hold,
+    max(greatest(peak, 0) - cumulative_profit) AS max_drawdown
 FROM (
-    SELECT *, max(cumulative_profit) OVER (PARTITION BY run_id, pair ORDER BY target_date) AS peak FROM ({CUMULATIVE_PROFIT})
+    SELECT *, max(cumulative_profit) OVER (PARTITION BY run_id, pair ORDER BY target_date) AS peak
+    FROM ({CUMULATIVE_PROFIT})
 ) GROUP BY run_id, pair"""
 
 RUN_LEADERBOARD = f"""
@@ -73,7 +79,8 @@ WITH documents AS MATERIALIZED (
         ELSE json_array_length(doc -> 'train_loss') END AS kept
     FROM (SELECT *, unnest(['train', 'val']) AS split FROM documents WHERE model_type = 'sequence')
     UNION ALL
-    SELECT run_id, json_keys(doc)[1] AS split, json_keys(doc -> split)[1] AS metric, (doc -> split) -> metric AS entries,
+    SELECT run_id, json_keys(doc)[1] AS split, json_keys(doc -> split)[1] AS metric,
+        (doc -> split) -> metric AS entries,
         json_array_length(entries)
     FROM documents WHERE model_type = 'tree'
 )
@@ -82,7 +89,8 @@ SELECT run_id, split, metric, e.key::INT + 1 AS step,
 FROM curves, json_each(CASE WHEN json_type(entries) = 'ARRAY' THEN entries END) e WHERE step <= kept"""
 
 BEST_TRAINING_STEP = f"""
-SELECT run_id, model_type, count(*)::INT AS points, first(step ORDER BY value, step) AS best_step, min(value) AS best_loss,
+SELECT run_id, model_type, count(*)::INT AS points, first(step ORDER BY value, step) AS best_step,
+    min(value) AS best_loss,
     last(value ORDER BY step) AS last_loss, min(step) FILTER (stalled) AS stop_step
 FROM (
     SELECT *, min(value) OVER (w ROWS 14 PRECEDING)

@@ -78,7 +78,8 @@ def tone_sentiment_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merged_sentiment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pair's joined sentiment, and how many price days the join loses for lack of news."""
-    return sentiment.merge_summary(valid_bars(open_table(spark, data_dir, "price_bars")), daily_sentiment(spark, data_dir))
+    series = valid_bars(open_table(spark, data_dir, "price_bars"))
+    return sentiment.merge_summary(series, daily_sentiment(spark, data_dir))
 
 
 def sentiment_to_next_bar(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,18 +16,21 @@ def scored(texts: str, last_token: int = 512) -> str:
         FROM (SELECT text, lower(unnest(words)) AS term FROM split) JOIN term_weights USING (term)
         WHERE isfinite(w_positive + w_negative + w_neutral) GROUP BY text
     )
-    SELECT texts.*, len(words)::INT AS tokens, coalesce({share("z[1]", "z")} - {share("z[2]", "z")}, 0) AS sentiment_score
+    SELECT texts.*, len(words)::INT AS tokens,
+        coalesce({share("z[1]", "z")} - {share("z[2]", "z")}, 0) AS sentiment_score
     FROM texts JOIN split USING (text) LEFT JOIN sums USING (text)"""
 
 
 ARTICLE_SCORES = f"""
-SELECT article_id, piece, news_date::DATE AS news_date, url, tokens, sentiment_score FROM ({scored(CLEANED_ARTICLES)})"""
+SELECT article_id, piece, news_date::DATE AS news_date, url, tokens, sentiment_score
+FROM ({scored(CLEANED_ARTICLES)})"""
 
 _WHOLE_TEXTS = f"""
 SELECT c.* REPLACE (if(contains(r.url, chr(10)), c.text, r.text) AS text)
 FROM ({CLEANED_ARTICLES}) c JOIN raw_articles r USING (article_id)"""
 WHOLE_TEXT_SCORES = f"""
-SELECT article_id, piece, news_date::DATE AS news_date, url, tokens, sentiment_score FROM ({scored(_WHOLE_TEXTS, -1)})"""
+SELECT article_id, piece, news_date::DATE AS news_date, url, tokens, sentiment_score
+FROM ({scored(_WHOLE_TEXTS, -1)})"""
 
 
 def merged_with_text_scores(bars: str, cleaned: str) -> str:
@@ -79,7 +82,8 @@ FROM ({LOGGED_SCORES}) JOIN (SELECT article_id, {TONE_VALUE} AS tone_value FROM
 WHERE news_date IS NOT NULL AND tone_value + sentiment_score IS NOT NULL GROUP BY month_start"""
 
 MERGED_SERIES = f"""
-SELECT b.*, coalesce(sentiment, 0) AS sentiment FROM ({VALID_BARS}) b JOIN ({DAILY_SENTIMENT}) ON bar_date = news_date"""
+SELECT b.*, coalesce(sentiment, 0) AS sentiment FROM ({VALID_BARS}) b
+JOIN ({DAILY_SENTIMENT}) ON bar_date = news_date"""
 
 MERGE_SUMMARY = f"""
 SELECT pair, count(*) AS price_days, count(sentiment) AS merged_days, price_days - merged_days AS lost_days,
@@ -89,5 +93,6 @@ FROM ({VALID_BARS}) LEFT JOIN ({MERGED_SERIES}) USING (pair, bar_date) GROUP BY
 
 SENTIMENT_SINCE_LAST_BAR = f"""
 SELECT pair, bar_date, count(sentiment_score) AS articles, coalesce(avg(sentiment_score), 0) AS sentiment
-FROM (SELECT pair, bar_date, coalesce(lag(bar_date) OVER w, bar_date - 1) AS before FROM ({VALID_BARS}) WINDOW {BY_DATE})
+FROM (SELECT pair, bar_date, coalesce(lag(bar_date) OVER w, bar_date - 1) AS before FROM ({VALID_BARS})
+    WINDOW {BY_DATE})
 LEFT JOIN ({LOGGED_SCORES}) ON news_date > before AND news_date <= bar_date GROUP BY pair, bar_date"""

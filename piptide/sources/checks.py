@@ -2,7 +2,9 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from piptide.errors import InputError
 from piptide.sources import files
@@ -18,3 +20,9 @@ def require_columns(present: Iterable[str], required: Iterable[str], source: str
     missing = [name for name in required if name not in present]
     if missing:
         raise InputError(f"{source} lacks the required columns {missing}; it has {present}")
+
+
+def with_absent_columns(rows: DataFrame, schema: T.StructType) -> DataFrame:
+    """Add, as nulls, the columns of a schema that the rows lack."""
+    absent = {field.name: F.lit(None).cast(field.dataType) for field in schema if field.name not in rows.columns}
+    return rows.withColumns(absent) if absent else rows

@@ -4,11 +4,10 @@ import csv
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from piptide.errors import InputError
-from piptide.sources.checks import require_columns, require_path
+from piptide.sources.checks import require_columns, require_path, with_absent_columns
 
 # Quotes are doubled inside values, as in RFC 4180, and padding belongs to the value.
 DIALECT = {
@@ -66,5 +65,4 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType, required: Ite
     header = read_header(spark, path)
     require_columns(header, schema.names if required is None else required, path)
     rows = read_columns(spark, path, header, {field.name: field for field in schema if field.name in header})
-    absent = {field.name: F.lit(None).cast(field.dataType) for field in schema if field.name not in header}
-    return rows.withColumns(absent).select(*schema.names)
+    return with_absent_columns(rows, schema).selectExpr(*schema.names)

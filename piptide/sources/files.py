@@ -26,8 +26,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 def fingerprint(spark: SparkSession, path: str) -> str:
     """A text that changes when the file or folder is rewritten or grows."""
     system, location = _locate(spark, path)
-    content = system.getContentSummary(location)
-    return f"{path}:{content.getFileCount()}:{content.getLength()}:{system.getFileStatus(location).getModificationTime()}"
+    content, changed = system.getContentSummary(location), system.getFileStatus(location).getModificationTime()
+    return f"{path}:{content.getFileCount()}:{content.getLength()}:{changed}"
+
+
+def copy(spark: SparkSession, source: str, target: str) -> None:
+    tools = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil")
+    tools.copy(*_locate(spark, source), *_locate(spark, target), False, spark._jsc.hadoopConfiguration())
 
 
 def read_bytes(spark: SparkSession, path: str) -> bytes:

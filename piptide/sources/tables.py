@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from piptide.errors import InputError
 from piptide.session import configured
-from piptide.sources.checks import require_columns, require_path
+from piptide.sources.checks import require_columns, require_path, with_absent_columns
 from piptide.sources.csv_files import read_csv
 from piptide.sources.schemas import INPUT_TABLES
 
@@ -54,12 +54,12 @@ def read_table(
 ) -> DataFrame:
     """Read and check a job's input: CSV if the path ends in '.csv', else Parquet.
 
-    Columns that the files lack are null unless they are `required`; by default all are.
+    Columns that the input lacks are null unless they are `required`; by default all are.
     """
     required = schema.names if required is None else required
     if isinstance(source, DataFrame):
         require_columns(source.columns, required, "The input")
-        return source
+        return with_absent_columns(source, schema)
     if source.rstrip("/").endswith(".csv"):
         return read_csv(spark, source, schema, required)
     try:

@@ -1,5 +1,6 @@
 """Intermediate results that outlive any executor: tables under the cluster's `spark.checkpoint.dir`."""
 
+import posixpath
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -8,6 +9,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from piptide.errors import SettingError
+from piptide.sources import files
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -35,6 +37,15 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def distribute(spark: SparkSession, path: str) -> str:
+    """Have every executor fetch a file to its own disk once. Returns the name to look it up by in `SparkFiles`."""
+    # Spark knows such files by name alone, so a copy under a new name keeps those of different models apart.
+    copy = new_folder(spark, posixpath.basename(path))
+    files.copy(spark, path, copy)
+    spark.sparkContext.addFile(copy)
+    return posixpath.basename(copy)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache rows for several actions. The lineage stays, so the share of a lost executor is recomputed."""

@@ -91,7 +91,8 @@ def match_downloads(
         page_salt=f"explode(sequence(0, {salts - 1}))",
     )
     # A record that this download can match landed in the same period or the one before.
-    downloads = project(downloads, "*", page_period=f"explode(array({period_of('fetched')}, {period_of('fetched')} - 1))")
+    own_period = period_of("fetched")
+    downloads = project(downloads, "*", page_period=f"explode(array({own_period}, {own_period} - 1))")
     if max_delay:
         cited, downloads = cited.withWatermark("landed", max_delay), downloads.withWatermark("fetched", max_delay)
 

@@ -40,7 +40,8 @@ def maintain_bars(payloads: DataFrame, output: str, interval: str | None = None)
 
 
 def _indicator_table(spark: SparkSession, output: str) -> VersionedTable:
-    return VersionedTable(spark, f"{output}/indicators", series_state.state_schema(PRICES, CURRENT_VALUES), by_hash("pair"))
+    schema = series_state.state_schema(PRICES, CURRENT_VALUES)
+    return VersionedTable(spark, f"{output}/indicators", schema, by_hash("pair"))
 
 
 def current_indicators(spark: SparkSession, output: str) -> DataFrame:
@@ -60,7 +61,8 @@ def maintain_indicators(bars: DataFrame, output: str, interval: str | None = Non
         if table.has_applied(batch_id):
             return
         arrived, state = write_table(valid_bars(batch), f"{output}/history/batch={batch_id}"), table.read()
-        with cached(aggregate(series_state.with_stored_date(arrived, state), "pair", in_order="every(is_later)")) as pairs:
+        dated = series_state.with_stored_date(arrived, state)
+        with cached(aggregate(dated, "pair", in_order="every(is_later)")) as pairs:
             continuing, restarting = pairs.where("in_order"), pairs.where("NOT in_order")
             rows = arrived.join(continuing, "pair", "left_semi")
             if not restarting.isEmpty():

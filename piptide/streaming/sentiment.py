@@ -39,5 +39,6 @@ def maintain_daily_sentiment(logits: DataFrame, output: str, interval: str | Non
     """Keep the mean score per publication day in `daily`. Late articles count, and repeated ones count once."""
     table = daily_table(logits.sparkSession, output)
     scores = published_scores(logits, late=f"scored_at > published_at + INTERVAL {LATE_HOURS} HOURS")
-    days = aggregate(first_occurrences(scores, ["article_id"]), "news_date", **DAILY_FIGURES, late_articles="count_if(late)")
+    articles = first_occurrences(scores, ["article_id"])
+    days = aggregate(articles, "news_date", **DAILY_FIGURES, late_articles="count_if(late)")
     return for_each_batch(days, lambda batch, batch_id: table.upsert(batch, ["news_date"], batch_id), output, interval)

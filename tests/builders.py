@@ -70,7 +70,14 @@ class Tables:
 
 def bars_of(pair: str, closes: Sequence[float], first_day: int = 0) -> list[dict]:
     return [
-        {"pair": pair, "bar_date": day(first_day + n), "open": c * 0.999, "high": c * 1.004, "low": c * 0.997, "close": c}
+        {
+            "pair": pair,
+            "bar_date": day(first_day + n),
+            "open": c * 0.999,
+            "high": c * 1.004,
+            "low": c * 0.997,
+            "close": c,
+        }
         for n, c in enumerate(map(float, closes))
     ]
 
@@ -82,7 +89,12 @@ def random_walk(length: int, seed: int = 0) -> np.ndarray:
 def logits_of(leanings: Sequence[float]) -> list[dict]:
     """One logged article per day."""
     return [
-        {"article_id": n, "published_at": moment(24 * n + 12), "scored_at": moment(24 * n + 13), "logits": [float(x), 0, 0]}
+        {
+            "article_id": n,
+            "published_at": moment(24 * n + 12),
+            "scored_at": moment(24 * n + 13),
+            "logits": [float(x), 0, 0],
+        }
         for n, x in enumerate(leanings)
     ]
 
@@ -90,7 +102,8 @@ def logits_of(leanings: Sequence[float]) -> list[dict]:
 def record(record_id: int, offset: int = 0, tone: str | None = "1,2", **values) -> dict:
     """A relevant news record that landed on its day."""
     dates = {"file_date": day(offset), "landed_at": moment(24 * offset + 1), "raw_date": f"{day(offset):%Y%m%d}"}
-    return {"record_id": record_id, **dates, "themes": "ECON_INFLATION;", "locations": "1#Town#US#", "tone": tone} | values
+    content = {"themes": "ECON_INFLATION;", "locations": "1#Town#US#", "tone": tone}
+    return {"record_id": record_id, **dates, **content, **values}
 
 
 def entry(close: object = "1.5") -> dict:
@@ -99,4 +112,10 @@ def entry(close: object = "1.5") -> dict:
 
 def payload(payload_id: int, closes: Mapping[int, object], pair: str = "EUR/USD", fetched: float = 0) -> dict:
     body = json.dumps({"Meta Data": {}, "Time Series FX": {str(day(n)): entry(close) for n, close in closes.items()}})
-    return {"payload_id": payload_id, "pair": pair, "fetched_at": moment(fetched), "output_size": "compact", "body": body}
+    return {
+        "payload_id": payload_id,
+        "pair": pair,
+        "fetched_at": moment(fetched),
+        "output_size": "compact",
+        "body": body,
+    }

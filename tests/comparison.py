@@ -16,7 +16,9 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
 
 
 def in_key_order(table: pa.Table) -> pa.Table:
-    exact = [field.name for field in table.schema if not (pa.types.is_floating(field.type) or pa.types.is_list(field.type))]
+    exact = [
+        field.name for field in table.schema if not (pa.types.is_floating(field.type) or pa.types.is_list(field.type))
+    ]
     return table.sort_by([(name, "ascending") for name in exact])
 
 

@@ -14,7 +14,10 @@ def _rank_error(values: np.ndarray, found: float, share: float) -> float:
 
 def test_distinct_link_estimates(tables):
     months = [range(0, 40_000), range(30_000, 60_000), range(0), range(3)]
-    rows = [record(n, 32 * n, sourceurls=" ;" + "".join(f"http://{x};" * 2 for x in links)) for n, links in enumerate(months)]
+    rows = [
+        record(n, 32 * n, sourceurls=" ;" + "".join(f"http://{x};" * 2 for x in links))
+        for n, links in enumerate(months)
+    ]
     found = collected(feed_profile.distinct_link_estimates(tables.frame(NEWS_RECORDS, [*rows, record(9)])))
     assert [row[1] for row in found] == [2 * len(links) for links in months]
     exact = [(40_000, 40_000), (30_000, 60_000), (0, 60_000), (3, 60_000)]
@@ -32,7 +35,10 @@ def test_tone_quantiles(tables):
 def test_frequent_themes_ignore_case_and_padding(tables):
     rare = ";".join(f"rare{n}" for n in range(195))
     rows = [record(1, themes=f"Tax; tax ;TAX;;GDP;{rare}"), record(2, themes="gdp; ;"), record(3, themes=None)]
-    assert collected(feed_profile.frequent_themes(tables.frame(NEWS_RECORDS, rows))) == [("gdp", 2, 200), ("tax", 3, 200)]
+    assert collected(feed_profile.frequent_themes(tables.frame(NEWS_RECORDS, rows))) == [
+        ("gdp", 2, 200),
+        ("tax", 3, 200),
+    ]
 
 
 def test_balanced_thresholds(tables):

@@ -13,7 +13,24 @@ from piptide.sources.schemas import BARS, NEWS_RECORDS, RAW_ARTICLES
 from piptide.sources.tables import read_table
 from tests.builders import bars_of, collected, day, record
 
-_TROUBLE = ['"', '""', "\\", '\\"', ",", "\t", "\n", "\r", "\r\n", " ", "#", "NA", "null", "\x00", "市", "\N{BYTE ORDER MARK}"]
+_TROUBLE = [
+    '"',
+    '""',
+    "\\",
+    '\\"',
+    ",",
+    "\t",
+    "\n",
+    "\r",
+    "\r\n",
+    " ",
+    "#",
+    "NA",
+    "null",
+    "\x00",
+    "市",
+    "\N{BYTE ORDER MARK}",
+]
 
 
 def _garbled(count: int) -> list[str]:
@@ -84,5 +101,7 @@ def test_unusable_price_files_fail_clearly(spark, tables):
 def test_exports_use_the_first_known_name_and_skip_absent_filters(spark, tables):
     first = "record_id,file_date,LOCATIONS,V2Locations,tone,TONE\n1,2024-01-01,US,XX,1,2\n2,2024-01-01,XX,FR,3,4\n"
     second = "file_date,record_id,THEMES\n2024-01-01,3,GDP\n2024-01-01,4,SPORT\n"
-    exports = [news_files.read_export(spark, _write(tables.path(f"{n}.csv"), text)) for n, text in enumerate([first, second])]
+    exports = [
+        news_files.read_export(spark, _write(tables.path(f"{n}.csv"), text)) for n, text in enumerate([first, second])
+    ]
     assert collected(news.daily_selection_of_exports(exports), "record_id", "tone_value") == [(2, 4.0), (3, None)]

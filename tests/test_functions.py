@@ -11,13 +11,27 @@ from tests.builders import day
 
 
 def test_literals_reach_spark_unchanged(spark):
-    values = ["it's", "a\\b", "${env:HOME}", "\\u0041", "100%_", "\x00\n\t", "\N{GRINNING FACE}", "", 0.1, -1e-300, -7, day(0)]
+    values = [
+        "it's",
+        "a\\b",
+        "${env:HOME}",
+        "\\u0041",
+        "100%_",
+        "\x00\n\t",
+        "\N{GRINNING FACE}",
+        "",
+        0.1,
+        -1e-300,
+        -7,
+        day(0),
+    ]
     assert list(spark.range(1).selectExpr(*map(literal, values)).first()) == values
 
 
 def test_white_space_is_that_of_unicode(tables):
     separators = "\x1c\x1d\x1e\x1f"
-    assert set(text.WHITE_SPACE) == {chr(code) for code in range(sys.maxunicode) if chr(code).isspace()} - set(separators)
+    spaces_in_python = {chr(code) for code in range(sys.maxunicode) if chr(code).isspace()}
+    assert set(text.WHITE_SPACE) == spaces_in_python - set(separators)
     padded = [text.WHITE_SPACE + "a b" + text.WHITE_SPACE, text.WHITE_SPACE, "\N{ZERO WIDTH SPACE}", "", None]
     assert tables.evaluate(text.strip("x"), padded) == ["a b", "", "\N{ZERO WIDTH SPACE}", "", None]
     assert tables.evaluate(text.has_text("x"), padded) == [True, False, True, False, None]
@@ -35,14 +49,40 @@ def test_host(tables):
 
 def test_tone_is_a_finite_decimal_number(tables):
     good = {"-3.2,1,2": -3.2, " +1.5e+1 ,0": 15.0, ".5": 0.5, "5.": 5.0, "\N{NO-BREAK SPACE}2": 2.0}
-    bad = [None, "", ",1", "n/a", "NaN", "Infinity", "1e999", "1f", "1d", "0x1p3", "1 2", "1_0", "\N{ARABIC-INDIC DIGIT ONE}"]
+    bad = [
+        None,
+        "",
+        ",1",
+        "n/a",
+        "NaN",
+        "Infinity",
+        "1e999",
+        "1f",
+        "1d",
+        "0x1p3",
+        "1 2",
+        "1_0",
+        "\N{ARABIC-INDIC DIGIT ONE}",
+    ]
     assert tables.evaluate(numbers.mean_tone("x"), [*good, *bad]) == [*good.values()] + [None] * len(bad)
 
 
 def test_dates_must_be_real_and_exactly_in_form(tables):
     leap_day = dt.date(2024, 2, 29)
-    bad = [None, "", "20230229", "20241301", "2024029", "202402290", "20240229.0", "00000101", "2024-2-29", "2024-02/29"]
-    assert tables.evaluate(dates.compact_date("x"), ["20240229", "20240229\n", " 20240229", *bad]) == [leap_day] + [None] * 12
+    bad = [
+        None,
+        "",
+        "20230229",
+        "20241301",
+        "2024029",
+        "202402290",
+        "20240229.0",
+        "00000101",
+        "2024-2-29",
+        "2024-02/29",
+    ]
+    padded = ["20240229\n", " 20240229"]
+    assert tables.evaluate(dates.compact_date("x"), ["20240229", *padded, *bad]) == [leap_day] + [None] * 12
     good = [" 20240229\r", "2024-02-29", "2024/02/29", "2024-02-29 23:59:59"]
     bad += ["2024-02-29 24:00:00", "2024-02-29T10:00:00", "2024/02/29 10:00:00"]
     assert tables.evaluate(dates.archive_date("x"), good + bad) == [leap_day] * len(good) + [None] * len(bad)
@@ -53,7 +93,12 @@ def test_business_days_match_numpy(tables):
     expected = [np.busday_count(first + dt.timedelta(1), last) for first, last in spans]
     assert tables.evaluate(dates.business_days_between("x[0]", "x[1]"), spans, "ARRAY<DATE>") == expected
     ranges = [(day(4), day(7)), (day(5), day(6)), (day(1), day(0)), (None, day(0))]
-    assert tables.evaluate(dates.each_business_day("x[0]", "x[1]"), ranges, "ARRAY<DATE>") == [[day(4), day(7)], [], None, None]
+    assert tables.evaluate(dates.each_business_day("x[0]", "x[1]"), ranges, "ARRAY<DATE>") == [
+        [day(4), day(7)],
+        [],
+        None,
+        None,
+    ]
     assert tables.evaluate(dates.request_key("x"), [day(4)], "DATE") == ["2024 Jan 5"]
 
 
@@ -70,7 +115,9 @@ def test_a_return_exactly_at_the_threshold_is_a_hold(tables):
 
 
 def test_ties_prefer_sell_then_hold(tables):
-    rows = tables.frame("p_sell DOUBLE, p_hold DOUBLE, p_buy DOUBLE", [(0, 0, 0), (0.4, 0.2, 0.4), (0.2, 0.4, 0.4), (0, 0, 1)])
+    rows = tables.frame(
+        "p_sell DOUBLE, p_hold DOUBLE, p_buy DOUBLE", [(0, 0, 0), (0.4, 0.2, 0.4), (0.2, 0.4, 0.4), (0, 0, 1)]
+    )
     assert [row[0] for row in rows.selectExpr(classes.MOST_PROBABLE).collect()] == [0, 0, 1, 2]
 
 

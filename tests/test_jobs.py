@@ -10,7 +10,7 @@ import pytest
 from piptide import cli
 from piptide.errors import InputError, SettingError
 from piptide.models.term_weights import TermWeightModel
-from piptide.plans import articles, datasets, exchange, features, prices, rebuild, sentiment
+from piptide.plans import articles, datasets, exchange, features, news, prices, rebuild, sentiment
 from piptide.sources import schemas
 from piptide.sources.versioned import VersionedTable
 from tests.builders import bars_of, collected, day, logits_of, payload, random_walk, record
@@ -31,7 +31,8 @@ def test_ingesting_again_replaces_only_the_pairs_delivered(spark, tables):
     result = prices.ingest_payloads(spark, tables.land("second", schemas.PRICE_PAYLOADS, second), output)
 
     assert collected(result.table, "pair", "close") == [("EUR/USD", 1), ("EUR/USD", 1), ("GBP/JPY", 3)]
-    assert [row.bar_date for row in spark.read.parquet(f"{output}/bars/pair_name=EUR_USD").collect()] == [day(0), day(1)]
+    in_file_order = spark.read.parquet(f"{output}/bars/pair_name=EUR_USD").collect()
+    assert [row.bar_date for row in in_file_order] == [day(0), day(1)]
     assert collected(spark.read.parquet(f"{output}/rows_per_pair")) == [("GBP/JPY", 1)]
     assert collected(spark.read.parquet(f"{output}/quarantine"), "reason", "body") == [("bad_entry", second[1]["body"])]
     assert json.loads(Path(f"{output}/report.json").read_text())["rejected_payloads"] == 1
@@ -56,7 +57,7 @@ def test_content_extraction_checks_samples_and_quarantines(spark, tables):
     records = tables.land("records", "record_id BIGINT, raw_date STRING, sourceurls STRING", rows)
     result = articles.extract_content(spark, records, pages, tables.path("out"), sample_size=2)
     assert collected(result.table, "url", "text", "tone") == [("http://b", "text", None), ("http://c", "", None)]
-    assert (result.report["success_pct"], result.report["undated_records"], result.report["first_date"]) == (50, 1, day(1))
+    assert [result.report[name] for name in ("success_pct", "undated_records", "first_date")] == [50, 1, day(1)]
 
 
 def test_cleaning(spark, tables):
@@ -66,7 +67,9 @@ def test_cleaning(spark, tables):
         (3, "20240101", None, "t", "t"),
         (4, "20240101.0", "e", "t", "t"),
     ]
-    result = articles.clean_archive(spark, tables.frame(schemas.RAW_ARTICLES, rows), tables.path("out"), keep_full_text=True)
+    result = articles.clean_archive(
+        spark, tables.frame(schemas.RAW_ARTICLES, rows), tables.path("out"), keep_full_text=True
+    )
     assert collected(result.table) == [
         (1, 0, "2024-01-02", "a", "T1", "x"),
         (1, 1, "2024-01-02", "", "T2", "y"),
@@ -83,8 +86,15 @@ def test_cleaning(spark, tables):
 
 def test_term_model_reads_words_up_to_its_limit(tables):
     texts = ["GAIN, broken!", "x1СПАД_2", "123", "word " * 512 + "спад"]
-    rows, weights = tables.frame("id INT, text STRING", list(enumerate(texts))), tables.frame(schemas.TERM_WEIGHTS, WEIGHTS)
-    assert collected(TermWeightModel(weights).score(rows)) == [(0, 2, pytest.approx(0.4)), (1, 2, -1), (2, 0, 0), (3, 512, 0)]
+    rows, weights = tables.frame("id INT, text STRING", list(enumerate(texts))), tables.frame(
+        schemas.TERM_WEIGHTS, WEIGHTS
+    )
+    assert collected(TermWeightModel(weights).score(rows)) == [
+        (0, 2, pytest.approx(0.4)),
+        (1, 2, -1),
+        (2, 0, 0),
+        (3, 512, 0),
+    ]
     assert collected(TermWeightModel(weights, max_tokens=None).score(rows))[-1] == (3, 513, -1)
 
 
@@ -108,7 +118,9 @@ def test_merging_sentiment_with_prices(spark, tables):
 
 def test_building_features_reports_labels_and_splitting_reports_short_pairs(spark, tables):
     bars = tables.frame(schemas.BARS, bars_of("UP", 1.01 ** np.arange(70)) + bars_of("BAD", [-1, 1]) * 2)
-    built = features.build_features(spark, bars, tables.frame(schemas.ARTICLE_LOGITS, logits_of([1] * 70)), tables.path("f"))
+    built = features.build_features(
+        spark, bars, tables.frame(schemas.ARTICLE_LOGITS, logits_of([1] * 70)), tables.path("f")
+    )
     assert (built.report["feature_rows"], built.report["invalid_bars"]) == (36, 1)
     assert built.report["label_rows"] == {"SELL": 0, "HOLD": 2, "BUY": 69}
     split = datasets.split_samples(spark, tables.path("f/features"), tables.path("s"), bars=bars)
@@ -118,8 +130,11 @@ def test_building_features_reports_labels_and_splitting_reports_short_pairs(spar
 
 def test_an_interrupted_refresh_ends_as_a_full_build(spark, tables, monkeypatch):
     rows = bars_of("A", random_walk(90)) + bars_of("ENDED", random_walk(50, 1)) + bars_of("NEW", random_walk(40, 2), 55)
-    bars, logits = tables.frame(schemas.BARS, rows), tables.frame(schemas.ARTICLE_LOGITS, logits_of(np.sin(np.arange(99))))
-    earlier, later, output = bars.where(f"bar_date < '{day(52)}'"), bars.where(f"bar_date >= '{day(52)}'"), tables.path("out")
+    bars, logits = tables.frame(schemas.BARS, rows), tables.frame(
+        schemas.ARTICLE_LOGITS, logits_of(np.sin(np.arange(99)))
+    )
+    earlier, later = bars.where(f"bar_date < '{day(52)}'"), bars.where(f"bar_date >= '{day(52)}'")
+    output = tables.path("out")
 
     features.refresh_features(spark, earlier, logits, output)
     with monkeypatch.context() as patched, pytest.raises(RuntimeError, match="crash"):
@@ -151,7 +166,28 @@ def test_a_restarted_rebuild_skips_finished_stages_and_ignores_half_written_ones
     restarted = rebuild.rebuild_dataset(spark, *inputs, tables.path("out"))
     assert restarted.report["reused_stages"] == ["raw/prices", "raw/news", "interim/articles"]
     assert list(restarted.report["rows"].values()) == [68, 50, 50, 50, 50, 50, 16]
-    assert_same_rows(restarted.table.toArrow(), rebuild.rebuild_dataset(spark, *inputs, tables.path("unbroken")).table.toArrow())
+    assert_same_rows(
+        restarted.table.toArrow(), rebuild.rebuild_dataset(spark, *inputs, tables.path("unbroken")).table.toArrow()
+    )
+
+
+def test_each_stage_takes_the_output_of_the_one_before(spark, tables):
+    at, days = tables.path, range(70)
+    lines = [f"{day(n):%Y%m%d}\tGDP\tUS\t1,2\thttp://{n}" for n in days]
+    Path(at("export.csv")).write_text("\n".join(["DATE\tTHEMES\tLOCATIONS\tTONE\tSOURCEURLS", *lines]))
+    pages = [{"fetch_id": n, "url": f"http://{n}", "html": "<p>" + ("спад" if n % 3 else "gain")} for n in days]
+    payloads = [payload(1, {n: f"{close:.5f}" for n, close in enumerate(random_walk(70))})]
+    model = "terms:" + tables.land("terms", schemas.TERM_WEIGHTS, WEIGHTS)
+
+    prices.ingest_payloads(spark, tables.land("payloads", schemas.PRICE_PAYLOADS, payloads), at("1"))
+    news.select_from_exports(spark, [at("export.csv")], at("2"), delimiter="\t")
+    articles.extract_content(spark, at("2/news"), tables.land("pages", schemas.STORED_PAGES, pages), at("3"))
+    articles.clean_archive(spark, at("3/articles"), at("4"))
+    sentiment.score_and_merge(spark, at("4/cleaned.csv"), at("1/bars"), model, at("5"))
+    table = features.build_features_from_merged(spark, at("5/merged"), at("6")).table
+
+    expected = [(day(n), pytest.approx(-1 if n % 3 else 0.4)) for n in days if n % 7 < 5]
+    assert collected(table, "bar_date", "sentiment") == expected[33:-1]
 
 
 def test_a_table_exported_per_pair_loads_again(spark, tables):
@@ -164,7 +200,16 @@ def test_a_table_exported_per_pair_loads_again(spark, tables):
 def test_command_line(spark, tables, monkeypatch, capsys):
     monkeypatch.setattr(cli, "build_session", lambda master: spark)
     records = tables.land("in", schemas.NEWS_RECORDS, [record(n, themes="Weather") for n in range(4)])
-    command = ["extract-daily-news", "--output", tables.path("out"), "--daily-limit", "3", "--keywords", "rain", "weather"]
+    command = [
+        "extract-daily-news",
+        "--output",
+        tables.path("out"),
+        "--daily-limit",
+        "3",
+        "--keywords",
+        "rain",
+        "weather",
+    ]
 
     assert cli.main([*command, "--records", records]) == 0
     assert json.loads(capsys.readouterr().out)["records"] == 3

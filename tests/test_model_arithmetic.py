@@ -39,7 +39,8 @@ def problem():
 def test_a_pass_sees_every_sample_once_also_with_a_hot_pair_and_many_shards(tables, monkeypatch):
     monkeypatch.setattr(shards, "_FAN_IN", 4)
     rows = [("HOT" if n < 900 else f"P{n}", day(n), [float(n), 1.0]) for n in range(1000)]
-    with shards.sharded(tables.frame("pair STRING, target_date DATE, features ARRAY<DOUBLE>", rows), 1000, shard_rows=70) as cut:
+    samples = tables.frame("pair STRING, target_date DATE, features ARRAY<DOUBLE>", rows)
+    with shards.sharded(samples, 1000, shard_rows=70) as cut:
         sums, sizes = cut.total(lambda s: [s.inputs.sum(axis=0), np.eye(16)[s.number] * len(s.inputs)], [(2,), (16,)])
     assert sums.tolist() == [499_500, 1000] and sizes.max() < 100
 
@@ -64,7 +65,9 @@ def test_leaf_scores_are_newton_steps_on_all_shards(problem):
     [model] = fit_boosted_trees(LocalShards(4, inputs, y=y, stage=stage), [Fit(settings)], trees_per_pass=1)
     inputs, y = inputs[stage == 0], y[stage == 0]
     for tree in range(settings.rounds):
-        p, leaf = trees.softmax(model.scores(inputs, tree)), trees.leaves_of(inputs, model.column[tree], model.threshold[tree])
+        p, leaf = trees.softmax(model.scores(inputs, tree)), trees.leaves_of(
+            inputs, model.column[tree], model.threshold[tree]
+        )
         for own in (leaf == number for number in np.unique(leaf)):
             step = 0.1 * (np.eye(3)[y] - p)[own].sum(axis=0) / ((2 * p * (1 - p))[own].sum(axis=0) + 1)
             np.testing.assert_allclose(model.step(inputs[own], tree)[0], step, atol=1e-7)
@@ -74,7 +77,9 @@ def test_one_shard_and_one_tree_per_pass_is_plain_boosting(problem):
     inputs, y, _ = problem
     settings = TreeSettings(max_depth=3, rounds=6, input_share=0.5)
     [model] = fit_boosted_trees(LocalShards(1, inputs, y=y, stage=0 * y), [Fit(settings)], trees_per_pass=1)
-    np.testing.assert_array_equal(model.probabilities(inputs), per_pair.boost(inputs, y, settings).probabilities(inputs))
+    np.testing.assert_array_equal(
+        model.probabilities(inputs), per_pair.boost(inputs, y, settings).probabilities(inputs)
+    )
 
 
 def test_several_trees_per_pass_learn_as_well_as_one(problem):
@@ -111,7 +116,9 @@ def test_network_gradient_equals_finite_differences(sizes):
     def evaluate(at: np.ndarray):
         return Network(np.array(sizes), at).loss_and_gradient(inputs, y, 0.3, np.random.default_rng(7))
 
-    slopes = [(evaluate(weights + step)[0] - evaluate(weights - step)[0]) / 2e-6 for step in np.eye(len(weights)) * 1e-6]
+    slopes = [
+        (evaluate(weights + step)[0] - evaluate(weights - step)[0]) / 2e-6 for step in np.eye(len(weights)) * 1e-6
+    ]
     np.testing.assert_allclose(evaluate(weights)[1], slopes, atol=1e-8)
 
 
@@ -126,7 +133,9 @@ def test_a_stalled_val_loss_halves_the_rate_then_stops_and_the_best_epoch_is_kep
     inputs, y, stage = problem
     contrary = np.where(stage == 1, 2 - y, y)
     settings = recurrent.SequenceSettings(learning_rate=0.02, hidden_size=4)
-    network, history = recurrent.fit_network(LocalShards(2, inputs, y=contrary, stage=stage), 2, np.bincount(y), settings)
+    network, history = recurrent.fit_network(
+        LocalShards(2, inputs, y=contrary, stage=stage), 2, np.bincount(y), settings
+    )
     assert history["learning_rate"] == [0.02] * 7 + [0.01] * 6 + [0.005] * 3
     val_loss = trees.log_losses(network.probabilities(inputs[stage == 1]), contrary[stage == 1]).mean()
     assert val_loss == pytest.approx(history["val_loss"][0]) and np.argmin(history["val_loss"]) == 0

@@ -22,7 +22,9 @@ def test_daily_limit(tables):
         [],
         ["9"],
     ]
-    rows = [record(10 * offset + n, offset, tone) for offset, listed in enumerate(tones) for n, tone in enumerate(listed)]
+    rows = [
+        record(10 * offset + n, offset, tone) for offset, listed in enumerate(tones) for n, tone in enumerate(listed)
+    ]
     records = tables.frame(NEWS_RECORDS, rows)
     assert _ids(news.daily_selection(records)) == [0, 1, 2, 3, 4, 11, 12, 13, 14, 15, 20, 21, 22, 23, 24, 32, 35]
     coverage = collected(feed_profile.day_coverage(records), "file_date", "selected_records", "status")
@@ -51,14 +53,25 @@ def _select_by_hand(rows: list[dict], lists: list[tuple]) -> list[tuple]:
                 and any(keyword and keyword.lower() in (row["themes"] or "").lower() for keyword in keywords or [])
             ]
             toned = sorted((row for row in relevant if row["tone"]), key=lambda row: -abs(float(row["tone"])))
-            selected += [(pair, row["record_id"]) for row in (relevant if len(relevant) <= 5 else (toned or relevant)[:5])]
+            selected += [
+                (pair, row["record_id"]) for row in (relevant if len(relevant) <= 5 else (toned or relevant)[:5])
+            ]
     return sorted(selected)
 
 
 @pytest.mark.parametrize("inline_terms", [watchlist.INLINE_TERMS, 0], ids=["short lists", "long lists"])
 def test_selection_per_pair_equals_testing_every_record_against_every_pair(tables, inline_terms):
     chance = random.Random(5)
-    countries, keywords = ["US", "FR", "us", "X", "", None], ["GDP", "g.p", "[a]", " rate", "it's ${x}", "É\n", "", None]
+    countries, keywords = ["US", "FR", "us", "X", "", None], [
+        "GDP",
+        "g.p",
+        "[a]",
+        " rate",
+        "it's ${x}",
+        "É\n",
+        "",
+        None,
+    ]
 
     def text(terms):
         return chance.choice([None, *[";".join(filter(None, chance.sample(terms, 3)))] * 9])
@@ -116,4 +129,7 @@ def test_backfill_replaces_only_days_with_late_records_and_repairs_itself(spark,
 def test_coverage_names_the_first_three_days_without_data(spark, tables):
     records = tables.frame(NEWS_RECORDS, [record(1, -1), record(2, 1, themes=""), record(3, 8)])
     report = jobs.report_coverage(spark, records, tables.path("out")).report
-    assert (report["days_without_data"], report["first_without_data"]) == (5, ["2024-01-01", "2024-01-03", "2024-01-04"])
+    assert (report["days_without_data"], report["first_without_data"]) == (
+        5,
+        ["2024-01-01", "2024-01-03", "2024-01-04"],
+    )

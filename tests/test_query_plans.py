@@ -32,7 +32,12 @@ def test_the_daily_limit_is_applied_before_the_only_shuffle(spark, data_dir, pla
 
 
 def test_all_feature_windows_share_one_shuffle_that_follows_the_merging_of_copies(spark, data_dir, plan_of):
-    assert _shuffle_keys(plan_of(features.feature_rows(spark, data_dir))) == ["pair", "pair, bar_date", "news_date", "article_id"]
+    assert _shuffle_keys(plan_of(features.feature_rows(spark, data_dir))) == [
+        "pair",
+        "pair, bar_date",
+        "news_date",
+        "article_id",
+    ]
 
 
 def test_unused_indicators_are_not_computed(spark, data_dir, plan_of):

@@ -97,8 +97,12 @@ def test_models_get_the_same_windows_as_the_operators_make(rows):
 
 def test_readiness_names_the_first_obstacle(tables, values):
     lengths = {"A": 25, "B": WINDOW + 3, "C": WINDOW + 1, "D": WINDOW, "E": 0}
-    features = tables.frame(FEATURE_TABLE, [row for pair, n in lengths.items() for row in _feature_rows(pair, values[:n])])
-    assert collected(samples.readiness(tables.frame("pair STRING", [(pair,) for pair in lengths]), features, WINDOW)) == [
+    features = tables.frame(
+        FEATURE_TABLE, [row for pair, n in lengths.items() for row in _feature_rows(pair, values[:n])]
+    )
+    assert collected(
+        samples.readiness(tables.frame("pair STRING", [(pair,) for pair in lengths]), features, WINDOW)
+    ) == [
         ("A", 25, 21, 16, 3, 3, "ok"),
         ("B", 7, 3, 2, 3, 2, "missing_class"),
         ("C", 5, 1, 0, 1, 0, "empty_split"),

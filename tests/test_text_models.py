@@ -18,9 +18,19 @@ _FLOAT, _INT64 = 1, 7
 
 def test_the_distilled_model_imitates_its_teacher_on_later_days(spark, tables):
     chance = random.Random(0)
-    texts = [" ".join(chance.choices(["Gain", "loss", "bank", "rate", "рост"], k=chance.randint(3, 12))) for _ in range(400)]
-    logged = [(n, moment(24 * (n % 10)), moment(0), [t.count("Gain") / 2, t.count("loss") / 2, 0]) for n, t in enumerate(texts)]
-    logged += [logged[0], (400, moment(0), moment(0), [1, 0, 0]), (401, None, moment(0), [1, 0, 0]), (402, moment(0), moment(0))]
+    texts = [
+        " ".join(chance.choices(["Gain", "loss", "bank", "rate", "рост"], k=chance.randint(3, 12))) for _ in range(400)
+    ]
+    logged = [
+        (n, moment(24 * (n % 10)), moment(0), [t.count("Gain") / 2, t.count("loss") / 2, 0])
+        for n, t in enumerate(texts)
+    ]
+    logged += [
+        logged[0],
+        (400, moment(0), moment(0), [1, 0, 0]),
+        (401, None, moment(0), [1, 0, 0]),
+        (402, moment(0), moment(0)),
+    ]
     archive = [{"article_id": n, "text": text} for n, text in enumerate([*texts, " \n", "gain", "gain"])]
 
     inputs = tables.frame(RAW_ARTICLES, archive), tables.frame(ARTICLE_LOGITS, logged)
@@ -38,7 +48,9 @@ def _proto(*fields: tuple) -> bytes:
         return bytes([value]) if value < 128 else bytes([value & 127 | 128]) + varint(value >> 7)
 
     return b"".join(
-        varint(tag << 3) + varint(value) if isinstance(value, int) else varint(tag << 3 | 2) + varint(len(value)) + value
+        varint(tag << 3) + varint(value)
+        if isinstance(value, int)
+        else varint(tag << 3 | 2) + varint(len(value)) + value
         for tag, value in fields
     )
 
@@ -62,14 +74,19 @@ def _summing_network(vectors: np.ndarray) -> bytes:
     return _proto((1, 8), (7, graph), (8, _proto((2, 17))))
 
 
-def test_a_language_model_truncates_and_masks_its_padding(tables):
+def test_a_language_model_truncates_and_masks_its_padding(spark, tables):
     pytest.importorskip("onnxruntime")
     tokenizers = pytest.importorskip("tokenizers")
     folder, vectors = Path(tables.path("network")), np.array([[0, 0, 1], [1, 0, 0], [0, 1, 0]])
-    texts = {"up": [1, 0, 0], "up up down up down down": [3, 1, 0], "": [0, 0, 0], "other down": [0, 1, 1], None: [0, 0, 0]}
-    rows, model = tables.frame("id INT, text STRING", list(enumerate(texts))), LanguageModel(str(folder), 4, batch_size=2)
+    texts = {
+        "up": [1, 0, 0],
+        "up up down up down down": [3, 1, 0],
+        "": [0, 0, 0],
+        "other down": [0, 1, 1],
+        None: [0, 0, 0],
+    }
     with pytest.raises(InputError, match=NETWORK_FILE):
-        model.score(rows)
+        text_model(spark, f"onnx:{folder}")
 
     folder.mkdir()
     tokenizer = tokenizers.Tokenizer(tokenizers.models.WordLevel({"?": 0, "up": 1, "down": 2}, unk_token="?"))
@@ -77,5 +94,8 @@ def test_a_language_model_truncates_and_masks_its_padding(tables):
     tokenizer.save(str(folder / TOKENIZER_FILE))
     (folder / NETWORK_FILE).write_bytes(_summing_network(vectors))
     chances = softmax(np.array(list(texts.values()), float))
-    expected = [(n, sum(counts), pytest.approx(p[0] - p[1])) for n, (counts, p) in enumerate(zip(texts.values(), chances))]
-    assert collected(model.score(rows)) == expected
+    expected = [
+        (n, sum(counts), pytest.approx(p[0] - p[1])) for n, (counts, p) in enumerate(zip(texts.values(), chances))
+    ]
+    model = LanguageModel.load(spark, str(folder), max_tokens=4, batch_size=2)
+    assert collected(model.score(tables.frame("id INT, text STRING", list(enumerate(texts))))) == expected

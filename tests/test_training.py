@@ -33,7 +33,14 @@ def _rows(pair: str, values: np.ndarray) -> list[dict]:
     labels = np.sign(np.roll(values[:, SENTIMENT], 1)).astype(int).tolist()
     return [
         dict(zip(MODEL_FEATURES, line))
-        | {"pair": pair, "bar_date": day(n), "confluence": 1, "label": y, "fwd_return": y / 100, "label_date": day(n + 1)}
+        | {
+            "pair": pair,
+            "bar_date": day(n),
+            "confluence": 1,
+            "label": y,
+            "fwd_return": y / 100,
+            "label_date": day(n + 1),
+        }
         for n, (line, y) in enumerate(zip(values, labels))
     ]
 
@@ -60,7 +67,9 @@ def jobs(spark, folder):
     started = side_by_side(
         {
             "sequence": lambda: training.train_sequence(spark, features, at("sequence"), WINDOW, NETWORK, False),
-            "sequence, other future": lambda: training.train_sequence(spark, other_future, at("s2"), WINDOW, NETWORK, False),
+            "sequence, other future": lambda: training.train_sequence(
+                spark, other_future, at("s2"), WINDOW, NETWORK, False
+            ),
             "linear": lambda: training.train_linear(spark, features, at("linear"), WINDOW),
             "tree": lambda: training.train_tree(spark, features, at("tree"), WINDOW, TREES),
             "tree, other future": lambda: training.train_tree(spark, other_future, at("t2"), WINDOW, TREES),
@@ -70,7 +79,9 @@ def jobs(spark, folder):
             "tune": lambda: experiments.tune(spark, features, at("tuned"), WINDOW, candidates),
             "ablation": lambda: experiments.ablate_sentiment(spark, features, at("ablation"), WINDOW, TREES),
             "walk": lambda: experiments.walk_forward(spark, features, at("walk"), WINDOW, settings=TREES),
-            "walk, other future": lambda: experiments.walk_forward(spark, other_future, at("w2"), WINDOW, settings=TREES),
+            "walk, other future": lambda: experiments.walk_forward(
+                spark, other_future, at("w2"), WINDOW, settings=TREES
+            ),
         }
     )
     return lambda name: started[name].result()
@@ -113,7 +124,8 @@ def test_the_linear_model_is_the_minimiser(jobs):
     weights, intercepts = np.zeros((inputs.shape[1], 3)), np.zeros(3)
     for _ in range(2000):
         errors = (softmax(inputs[train] @ weights + intercepts) - np.eye(3)[rows.y[train]]) / train.sum()
-        weights, intercepts = weights - 0.5 * (inputs[train].T @ errors + 0.1 * weights), intercepts - errors.sum(axis=0)
+        weights -= 0.5 * (inputs[train].T @ errors + 0.1 * weights)
+        intercepts -= errors.sum(axis=0)
     np.testing.assert_allclose(rows[list(PROBABILITIES)], softmax(inputs @ weights + intercepts), atol=1e-4)
     assert jobs("linear").report["converged"]
 
@@ -123,13 +135,16 @@ def test_the_linear_model_gives_absent_classes_no_probability(spark, tables, moo
     values = _values("A")[:20]
     values[:, SENTIMENT] = np.resize(moods, 20)
     rows = _frame(training.train_linear(spark, tables.frame(FEATURE_TABLE, _rows("A", values)), tables.path("out"), 1))
-    assert (rows.p_hold == 0).all() and np.allclose(rows.p_sell + rows.p_buy, 1) and (rows.p_sell > 0).all() == (-1 in moods)
+    assert (rows.p_hold == 0).all() and np.allclose(rows.p_sell + rows.p_buy, 1)
+    assert (rows.p_sell > 0).all() == (-1 in moods)
 
 
 @pytest.mark.parametrize("model_type", ["tree", "sequence"])
 def test_a_reloaded_model_predicts_as_before(spark, folder, jobs, model_type):
     before = _frame(jobs(model_type)).query("split == 'test'")
-    result = evaluation.evaluate_model(spark, folder.path(model_type), model_type, folder.path("features"), folder.path("r"), WINDOW)
+    result = evaluation.evaluate_model(
+        spark, folder.path(model_type), model_type, folder.path("features"), folder.path("r"), WINDOW
+    )
     reports = folder.path(f"r/{model_type}")
     after = spark.read.parquet(f"{reports}/predictions").toArrow().to_pandas().sort_values(["pair", "target_date"])
     np.testing.assert_allclose(after[list(PROBABILITIES)], before[list(PROBABILITIES)], rtol=0, atol=1e-14)
@@ -145,7 +160,9 @@ def test_a_broken_history_only_warns(spark, folder, jobs, caplog):
     accuracy = jobs("tune").report["test_accuracy"]
     Path(folder.path("tuned/history.json")).write_text('{"val": {"mlog')
     Path(folder.path("tuned/.history.json.crc")).unlink()
-    result = evaluation.evaluate_model(spark, folder.path("tuned"), "tree", folder.path("features"), folder.path("r2"), WINDOW)
+    result = evaluation.evaluate_model(
+        spark, folder.path("tuned"), "tree", folder.path("features"), folder.path("r2"), WINDOW
+    )
     assert result.report["Accuracy"] == accuracy and "No usable training history" in caplog.text
 
 
@@ -160,24 +177,32 @@ def test_a_broken_history_only_warns(spark, folder, jobs, caplog):
 )
 def test_an_unfit_model_is_refused(spark, folder, jobs, path, model_type, window, message):
     with pytest.raises(ModelError, match=message):
-        evaluation.evaluate_model(spark, folder.path(path), model_type, folder.path("features"), folder.path("r3"), window)
+        evaluation.evaluate_model(
+            spark, folder.path(path), model_type, folder.path("features"), folder.path("r3"), window
+        )
 
 
 def test_signals_follow_the_newest_window(spark, folder, jobs):
-    result = evaluation.publish_signals(spark, folder.path("tree"), folder.path("features"), folder.path("signals"), WINDOW)
+    result = evaluation.publish_signals(
+        spark, folder.path("tree"), folder.path("features"), folder.path("signals"), WINDOW
+    )
     signals = collected(result.table, "pair", "window_start", "window_end", "signal")
     assert signals == [(pair, day(300), day(302), CLASS_NAMES[int(_values(pair)[-1, SENTIMENT]) + 1]) for pair in MOODS]
 
 
 def test_backtest_of_a_saved_model(spark, folder, jobs):
     test = _frame(jobs("tree")).query("split == 'test'")
-    result = evaluation.backtest_model(spark, folder.path("tree"), "tree", folder.path("features"), folder.path("b"), WINDOW)
+    result = evaluation.backtest_model(
+        spark, folder.path("tree"), "tree", folder.path("features"), folder.path("b"), WINDOW
+    )
     expected = ((test.predicted - 1) * (test.y - 1) / 100).groupby(test.pair).sum().to_dict()
     assert dict(collected(result.table, "pair", "total_profit")) == pytest.approx(expected)
 
 
 def test_every_pair_with_enough_samples_gets_a_model(spark, folder, jobs):
-    assert collected(spark.read.parquet(folder.path("pairs/models")), "pair", "observations") == [(pair, 240) for pair in MOODS]
+    assert collected(spark.read.parquet(folder.path("pairs/models")), "pair", "observations") == [
+        (pair, 240) for pair in MOODS
+    ]
     assert collected(spark.read.parquet(folder.path("pairs/left_out"))) == [("SHORT",)]
 
 
@@ -191,7 +216,8 @@ def test_cross_validation(jobs):
 def test_tuning_tests_only_the_winner(jobs):
     weak, strong = sorted(jobs("tune").table.collect())
     assert (weak.chosen, weak.test_accuracy, strong.chosen) == (False, None, True) and strong.val_loss < weak.val_loss
-    assert (strong.train_samples, strong.val_samples, strong.test_samples) == (630, 135, 135) and strong.test_accuracy > 0.8
+    assert (strong.train_samples, strong.val_samples, strong.test_samples) == (630, 135, 135)
+    assert strong.test_accuracy > 0.8
 
 
 def test_ablation_finds_that_sentiment_matters(jobs):
