@@ -12,11 +12,11 @@ from piptide.models.store import from_bytes, to_bytes
 from piptide.models.trees import (
     CLASSES,
     BoostedTrees,
-    Grower,
     TreeSettings,
+    grow,
     leaf_sums,
-    leaves_of,
     newton_step,
+    offered_columns,
     residuals_of,
 )
 from piptide.models.windows import SAMPLE_COLUMNS, for_each_pair
@@ -27,10 +27,11 @@ PAIR_TREES = TreeSettings(max_depth=3, learning_rate=0.2, rounds=30, input_share
 
 def boost(inputs: np.ndarray, y: np.ndarray, settings: TreeSettings) -> BoostedTrees:
     """Plain gradient boosting on samples that fit in one task."""
-    model, grower, scores = BoostedTrees.blank(settings), Grower(inputs, settings), np.zeros((len(y), CLASSES))
-    for tree in range(settings.rounds):
-        model.column[tree], model.threshold[tree] = grower.grow(residuals_of(scores, y), tree)
-        leaf = leaves_of(inputs, model.column[tree], model.threshold[tree])
+    model, scores = BoostedTrees.blank(settings), np.zeros((len(y), CLASSES))
+    for tree in model.trees:
+        columns = offered_columns(np.arange(inputs.shape[1]), tree, settings)
+        model.column[tree], model.threshold[tree] = grow(inputs, residuals_of(scores, y), columns, settings)
+        [leaf] = model.leaves(inputs, range(tree, tree + 1))
         model.score[tree] = newton_step(leaf_sums(leaf, 2**settings.max_depth, scores, y), settings)
         scores += model.score[tree, leaf]
     return model

@@ -1,5 +1,6 @@
 """The arithmetic of softmax boosting on one block of samples. Trees are complete and have a score per class."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import Self
 
@@ -11,6 +12,7 @@ from piptide.functions.classes import CLASS_NAMES, LEAST_PROBABILITY
 CLASSES = len(CLASS_NAMES)
 # Imaginary samples without residual in every node, which keep a split from chasing a handful of real ones.
 _SPLIT_SMOOTHING = 10
+_CACHED_SAMPLES = 256
 
 
 @dataclass(frozen=True)
@@ -39,17 +41,12 @@ def log_losses(probabilities: np.ndarray, y: np.ndarray) -> np.ndarray:
     return -np.log(np.maximum(probabilities[np.arange(len(y)), y], LEAST_PROBABILITY))
 
 
-def leaves_of(inputs: np.ndarray, column: np.ndarray, threshold: np.ndarray) -> np.ndarray:
-    """Each sample's leaf in one tree. Node n has the children 2n + 1 and, above its threshold, 2n + 2."""
-    samples, node = np.arange(len(inputs)), np.zeros(len(inputs), np.intp)
-    for _ in range(len(column).bit_length()):
-        node = 2 * node + 1 + (inputs[samples, column[node]] > threshold[node])
-    return node - len(column)
-
-
 @dataclass(frozen=True)
 class BoostedTrees:
-    """Per boosting round: the input column and threshold of every inner node, and the class scores of every leaf."""
+    """Per tree: the input column and threshold of every inner node, and the class scores of every leaf.
+
+    Node n has the children 2n + 1 and, for inputs above its threshold, 2n + 2.
+    """
 
     column: np.ndarray
     threshold: np.ndarray
@@ -57,57 +54,79 @@ class BoostedTrees:
 
     @classmethod
     def blank(cls, settings: TreeSettings) -> Self:
-        nodes, leaves = (settings.rounds, 2**settings.max_depth - 1), (settings.rounds, 2**settings.max_depth, CLASSES)
-        return cls(np.zeros(nodes, np.int32), np.zeros(nodes, np.float32), np.zeros(leaves, np.float32))
-
-    def step(self, inputs: np.ndarray, tree: int) -> np.ndarray:
-        """What one tree adds to the class scores of each sample."""
-        return self.score[tree, leaves_of(inputs, self.column[tree], self.threshold[tree])]
-
-    def scores(self, inputs: np.ndarray, rounds: int) -> np.ndarray:
-        return sum((self.step(inputs, tree) for tree in range(rounds)), np.zeros((len(inputs), CLASSES)))
+        trees, leaves = settings.rounds, 2**settings.max_depth
+        column, threshold = np.zeros((trees, leaves - 1), np.int32), np.zeros((trees, leaves - 1), np.float32)
+        return cls(column, threshold, np.zeros((trees, leaves, CLASSES), np.float32))
+
+    @property
+    def trees(self) -> range:
+        return range(len(self.score))
+
+    def leaves(self, inputs: np.ndarray, trees: range) -> np.ndarray:
+        """For each of these trees (lines), the leaf that each sample (columns) ends in."""
+        inner = self.column.shape[1]
+        roots, found = np.array(trees, np.intp) * inner, np.empty((len(trees), len(inputs)), np.int16)
+        # All trees descend together over a few samples at a time, which then stay in the processor's cache.
+        for first in range(0, len(inputs), _CACHED_SAMPLES):
+            block = inputs[first : first + _CACHED_SAMPLES]
+            starts, node = np.arange(len(block))[:, None] * block.shape[1], np.zeros((len(block), len(trees)), np.intp)
+            for _ in range(inner.bit_length()):
+                at = roots + node
+                node = 2 * node + 1 + (block.take(starts + self.column.take(at)) > self.threshold.take(at))
+            found[:, first : first + _CACHED_SAMPLES] = (node - inner).T
+        return found
+
+    def steps(self, inputs: np.ndarray, trees: range) -> Iterator[np.ndarray]:
+        """What each of these trees adds to the class scores of the samples."""
+        return (self.score[tree].take(leaf, axis=0) for tree, leaf in zip(trees, self.leaves(inputs, trees)))
+
+    def scores(self, inputs: np.ndarray, trees: range) -> np.ndarray:
+        return sum(self.steps(inputs, trees), np.zeros((len(inputs), CLASSES)))
 
     def probabilities(self, inputs: np.ndarray) -> np.ndarray:
-        return softmax(self.scores(inputs, len(self.score)))
-
-
-class Grower:
-    """Chooses the splits of trees among the quantiles of a block's inputs."""
-
-    def __init__(self, inputs: np.ndarray, settings: TreeSettings, usable: np.ndarray | None = None):
-        self._settings = settings
-        self._usable = np.arange(inputs.shape[1]) if usable is None else usable
-        lines = np.ascontiguousarray(inputs.T)
-        self._edges = np.sort(lines)[:, np.arange(1, settings.bins) * (len(inputs) - 1) // settings.bins]
-        self._bin = sum((lines > edge[:, None]).view(np.uint8) for edge in self._edges.T)
-
-    def grow(self, residuals: np.ndarray, tree: int) -> tuple[np.ndarray, np.ndarray]:
-        """Columns and thresholds of the tree that, level by level, explains most of the residuals' variance."""
-        settings, usable = self._settings, self._usable
-        offered = max(1, round(settings.input_share * len(usable)))
-        columns = np.sort(np.random.default_rng([settings.seed, tree]).choice(usable, offered, replace=False))
-        bin_of = self._bin[columns].astype(np.intp)
-        # A sample's residuals sum to zero, so those of the last class follow from the others.
-        weights = [None, *(np.tile(line, offered) for line in residuals.T[:-1])]
-        samples, node = np.arange(len(residuals)), np.zeros(len(residuals), np.intp)
-        chosen, thresholds = [], []
-        for nodes in 2 ** np.arange(settings.max_depth):
-            cells = ((bin_of * offered + np.arange(offered)[:, None]) * nodes + node).ravel()
-            histograms = [np.bincount(cells, weight, settings.bins * offered * nodes) for weight in weights]
-            running = np.array(histograms, np.float32).reshape(len(weights), settings.bins, -1).cumsum(axis=1)
-            below, whole = running[:, :-1], running[:, -1:]
-            gain = (self._explained(below) + self._explained(whole - below) - self._explained(whole)).reshape(-1, nodes)
-            edge, line = np.divmod(gain.argmax(axis=0), offered)
-            splits = gain.max(axis=0) > 0
-            chosen.append(columns[line])
-            thresholds.append(np.where(splits, self._edges[columns[line], edge], np.inf))
-            node = 2 * node + (splits[node] & (bin_of[line[node], samples] > edge[node]))
-        return np.concatenate(chosen), np.concatenate(thresholds)
-
-    @staticmethod
-    def _explained(sums: np.ndarray) -> np.ndarray:
-        count, residuals = sums[0], sums[1:]
-        return ((residuals**2).sum(axis=0) + residuals.sum(axis=0) ** 2) / (count + _SPLIT_SMOOTHING)
+        return softmax(self.scores(inputs, self.trees))
+
+
+def offered_columns(usable: np.ndarray, tree: int, settings: TreeSettings) -> np.ndarray:
+    """The random share of the usable input columns that this tree may split on."""
+    count = max(1, round(settings.input_share * len(usable)))
+    return np.sort(np.random.default_rng([settings.seed, tree]).choice(usable, count, replace=False))
+
+
+def _binned(lines: np.ndarray, bins: int) -> tuple[np.ndarray, np.ndarray]:
+    """The quantiles of each line of values, and how many of them each value exceeds."""
+    edges = np.sort(lines)[:, np.arange(1, bins) * (lines.shape[1] - 1) // bins]
+    return edges, sum((lines > edge[:, None]).view(np.uint8) for edge in edges.T)
+
+
+def _explained(sums: np.ndarray) -> np.ndarray:
+    """The squared residuals that a node's means explain. Those of the last class are minus the sum of the others."""
+    count, residuals = sums[0], sums[1:]
+    return ((residuals**2).sum(axis=0) + residuals.sum(axis=0) ** 2) / (count + _SPLIT_SMOOTHING)
+
+
+def grow(
+    inputs: np.ndarray, residuals: np.ndarray, columns: np.ndarray, settings: TreeSettings
+) -> tuple[np.ndarray, np.ndarray]:
+    """Columns and thresholds of the tree that, level by level, explains most of the residuals' variance."""
+    width, samples = len(columns), np.arange(len(inputs))
+    edges, bin_of = _binned(np.ascontiguousarray(inputs.take(columns, axis=1).T), settings.bins)
+    cell = bin_of.astype(np.intp) * width + np.arange(width)[:, None]
+    summed = [None, *(np.tile(line, width) for line in residuals.T[:-1])]
+    node, chosen, thresholds = np.zeros(len(inputs), np.intp), [], []
+    for nodes in 2 ** np.arange(settings.max_depth):
+        # Sample counts and residual sums by bin, column and node; then the same up to and including each bin.
+        cells = (cell * nodes + node).ravel()
+        histograms = [np.bincount(cells, values, settings.bins * width * nodes) for values in summed]
+        running = np.array(histograms, np.float32).reshape(len(summed), settings.bins, -1).cumsum(axis=1)
+        below, whole = running[:, :-1], running[:, -1:]
+        gain = (_explained(below) + _explained(whole - below) - _explained(whole)).reshape(-1, nodes)
+        edge, line = np.divmod(gain.argmax(axis=0), width)
+        splits = gain.max(axis=0) > 0
+        chosen.append(columns[line])
+        thresholds.append(np.where(splits, edges[line, edge], np.inf))
+        node = 2 * node + (splits[node] & (bin_of[line[node], samples] > edge[node]))
+    return np.concatenate(chosen), np.concatenate(thresholds)
 
 
 def residuals_of(scores: np.ndarray, y: np.ndarray) -> np.ndarray:

@@ -4,9 +4,12 @@ from pyspark.sql import DataFrame
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Give every core a share of a scan that is about to be parsed. An input with enough splits isn't shuffled."""
+    """Give every core an equal share of a scan that is about to be parsed.
+
+    Only an input of a few splits per core is shuffled: there, one large file or row group would leave cores idle.
+    """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() * 2 <= cores else rows
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() <= 2 * cores else rows
 
 
 def spread_by(rows: DataFrame, *keys: str) -> DataFrame:

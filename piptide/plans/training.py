@@ -149,9 +149,9 @@ def train_linear(
     if not counts["train_samples"]:
         return untrainable(spark, "train_linear", counts)
 
-    classes = [index for index, count in enumerate(counts["train_classes"]) if count]
+    width = window * len(MODEL_FEATURES)
     with cached(scaled_samples(rows, flat_scaler(rows, window), window)) as scaled:
-        model, fit = linear.fit_linear(scaled.where("split = 'train'"), window * len(MODEL_FEATURES), classes, penalty)
+        model, fit = linear.fit_linear(scaled.where("split = 'train'"), width, counts["train_classes"], penalty)
         probabilities = predict(scaled, lambda shard: model.probabilities(shard.inputs), PROBABILITIES)
         table, accuracies = _write_predictions(probabilities, output)
     return finished("train_linear", output, table, **counts, **accuracies, **fit)

@@ -55,7 +55,7 @@ def test_the_root_split_is_the_best_of_all_candidates(problem):
 
     edges = np.quantile(inputs, np.arange(1, 16) / 16, axis=0, method="lower")
     best = max(((column, edge) for column in range(6) for edge in edges[:, column]), key=lambda split: gain(*split))
-    column, threshold = trees.Grower(inputs, TreeSettings(max_depth=2, input_share=1)).grow(residuals, 0)
+    column, threshold = trees.grow(inputs, residuals, np.arange(6), TreeSettings(max_depth=2))
     assert (column[0], threshold[0]) == best and set(column) == {1, 4}
 
 
@@ -64,13 +64,25 @@ def test_leaf_scores_are_newton_steps_on_all_shards(problem):
     settings = TreeSettings(max_depth=2, rounds=5, input_share=0.5)
     [model] = fit_boosted_trees(LocalShards(4, inputs, y=y, stage=stage), [Fit(settings)], trees_per_pass=1)
     inputs, y = inputs[stage == 0], y[stage == 0]
-    for tree in range(settings.rounds):
-        p, leaf = trees.softmax(model.scores(inputs, tree)), trees.leaves_of(
-            inputs, model.column[tree], model.threshold[tree]
-        )
-        for own in (leaf == number for number in np.unique(leaf)):
+    for tree, leaf in enumerate(model.leaves(inputs, model.trees)):
+        p = trees.softmax(model.scores(inputs, range(tree)))
+        for number in np.unique(leaf):
+            own = leaf == number
             step = 0.1 * (np.eye(3)[y] - p)[own].sum(axis=0) / ((2 * p * (1 - p))[own].sum(axis=0) + 1)
-            np.testing.assert_allclose(model.step(inputs[own], tree)[0], step, atol=1e-7)
+            np.testing.assert_allclose(model.score[tree, number], step, atol=1e-7)
+
+
+def test_scores_equal_walking_each_tree_for_each_sample(problem):
+    inputs, y, _ = problem
+    model = per_pair.boost(inputs, y, TreeSettings(max_depth=3, rounds=4, input_share=0.5))
+
+    def walk(sample: np.ndarray, tree: int, node: int = 0) -> np.ndarray:
+        while node < 7:
+            node = 2 * node + (2 if sample[model.column[tree, node]] > model.threshold[tree, node] else 1)
+        return model.score[tree, node - 7]
+
+    expected = [sum(walk(sample, tree) for tree in model.trees) for sample in inputs]
+    np.testing.assert_allclose(model.scores(inputs, model.trees), expected, atol=1e-6)
 
 
 def test_one_shard_and_one_tree_per_pass_is_plain_boosting(problem):
