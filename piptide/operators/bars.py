@@ -12,6 +12,7 @@ from piptide.functions.sql import aggregate, all_of, extend, project
 from piptide.sources.schemas import BAR_KEY, PRICES
 
 BY_DATE = "PARTITION BY pair ORDER BY bar_date"
+WHOLE_SERIES = f"{BY_DATE} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 
 VALID_PRICES = all_of(f"{price} > 0 AND {price} < {INFINITY}" for price in PRICES)
 INVALID_PRICES = f"({VALID_PRICES} IS NOT TRUE)"

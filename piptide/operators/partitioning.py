@@ -14,6 +14,8 @@ def spread(rows: DataFrame) -> DataFrame:
 
 def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
     """Make the shuffle by key that the next steps need anyway, into partitions that Spark won't merge."""
-    spark = rows.sparkSession
-    partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    return rows.repartition(partitions, *keys)
+    spark, setting = rows.sparkSession, "spark.sql.shuffle.partitions"
+    cores = spark.sparkContext.defaultParallelism
+    # Spark's own default would leave a small machine working through mostly empty partitions.
+    partitions = int(spark.conf.get(setting, None) or min(int(spark.conf.get(setting)), 4 * cores))
+    return rows.repartition(max(partitions, cores), *keys)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from piptide.functions.sql import aggregate, array, extend, literal, project
-from piptide.operators.bars import BY_DATE
+from piptide.operators.bars import BY_DATE, WHOLE_SERIES
 from piptide.sources.schemas import MODEL_FEATURES
 
 WINDOW = 30
@@ -28,7 +28,7 @@ def indexed(features: DataFrame, window: int = WINDOW) -> DataFrame:
         target_date="bar_date",
         y="label + 1",
         sample_index=f"row_number() OVER ({BY_DATE}) - {window + 1}L",
-        samples=f"count(*) OVER ({BY_DATE} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) - {window}",
+        samples=f"count(*) OVER ({WHOLE_SERIES}) - {window}",
     )
 
 

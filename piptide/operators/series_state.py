@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from piptide.functions.sql import aggregate, extend, project
-from piptide.operators.bars import BY_DATE
+from piptide.operators.bars import BY_DATE, WHOLE_SERIES
 from piptide.operators.indicators import LONG_WINDOW, SMOOTHING_STATE, numbered
 from piptide.operators.partitioning import spread_by
 
@@ -41,17 +41,10 @@ def summarise(rows: DataFrame, values: Sequence[str], latest: Sequence[str] = ()
     return project(per_pair, "pair", "newest.*", "recent")
 
 
-def with_stored_date(rows: DataFrame, state: DataFrame) -> DataFrame:
-    """Add `is_later`: whether a row is dated after everything that the state has seen of its pair."""
-    dated = rows.join(project(state, "pair", stored_date="bar_date"), "pair", "left")
-    return extend(dated, is_later="stored_date IS NULL OR bar_date > stored_date").drop("stored_date")
+def after_state(state: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The recent rows in `state`, marked as `replayed`, together with newly arrived rows, partitioned by pair.
 
-
-def resume(state: DataFrame, later_rows: DataFrame) -> DataFrame:
-    """A numbered series of the recent rows in `state` and the later rows. A pair without state starts afresh.
-
-    Indicators computed on it equal those of the whole history from the last stored row on; `settled` marks the
-    stored rows before that one, which only feed the windows.
+    `settled` marks all stored rows but a pair's last; `stale` marks arrived rows that aren't dated after that one.
     """
     stored = project(
         project(state, "pair", "bars", "carried", "size(recent) AS kept", "posexplode(recent) AS (n, bar)"),
@@ -62,6 +55,17 @@ def resume(state: DataFrame, later_rows: DataFrame) -> DataFrame:
         forgotten="int(bars - kept)",
         carried="if(n = kept - 1, carried, NULL)",
     )
-    fresh = extend(later_rows, settled="false", replayed="false", forgotten="0")
-    rows = numbered(spread_by(stored.unionByName(fresh, allowMissingColumns=True), "pair"))
-    return extend(rows, bar_index=f"bar_index + first(forgotten) OVER ({BY_DATE} ROWS UNBOUNDED PRECEDING)")
+    fresh = extend(arrived, settled="false", replayed="false", forgotten="0")
+    both = spread_by(stored.unionByName(fresh, allowMissingColumns=True), "pair")
+    last_stored = f"max(if(replayed, bar_date, NULL)) OVER ({WHOLE_SERIES})"
+    return extend(both, stale=f"NOT replayed AND (bar_date <= {last_stored}) IS TRUE")
+
+
+def resume(rows: DataFrame) -> DataFrame:
+    """Number the rows of `after_state` that aren't stale. A pair without state starts afresh.
+
+    From the last stored row on, indicators computed on the result equal those of the whole history. The settled
+    rows only feed the windows.
+    """
+    offset = f"first(forgotten) OVER ({BY_DATE} ROWS UNBOUNDED PRECEDING)"
+    return extend(numbered(rows.where("NOT stale")), bar_index=f"bar_index + {offset}")

@@ -5,15 +5,15 @@ from pyspark.sql import DataFrame, SparkSession
 from piptide.functions.classes import CLASS_NAMES, LABEL_THRESHOLD
 from piptide.functions.sql import literal, project
 from piptide.operators import sentiment, series_state
-from piptide.operators.bars import VALID_PRICES, distinct_bars, invalid_bars
+from piptide.operators.bars import VALID_PRICES, distinct_bars, invalid_bars, valid_bars
 from piptide.operators.features import complete_rows, with_all_features
 from piptide.operators.indicators import SMOOTHING_STATE, numbered
 from piptide.operators.partitioning import spread_by
-from piptide.plans.reporting import JobResult, finished, measure, observed, write_measured
+from piptide.plans.reporting import JobResult, finished, observed, write_measured
 from piptide.sources import files, schemas
 from piptide.sources.tables import Source, no_rows, read_table, scan_parquet
 from piptide.sources.versioned import VersionedTable, by_hash
-from piptide.sources.workspace import cached, materialize
+from piptide.sources.workspace import materialize
 
 _SERIES_VALUES = (*schemas.PRICES, "sentiment")
 
@@ -60,28 +60,23 @@ def refresh_features(
     """Extend `features` with newly arrived bars, and return the rows added. They equal those of a full rebuild.
 
     A small `state` per pair continues the indicators, so only the first run needs the whole history. Bars that
-    aren't later than a pair's state are counted and skipped; to change the past, rebuild. The state moves on last
+    aren't later than a pair's state are skipped as stale; to change the past, rebuild. The state moves on last
     and stored rows are never added again, so an interrupted refresh can simply be rerun.
     """
     path = f"{output}/features"
     state = VersionedTable(spark, f"{output}/state", series_state.state_schema(_SERIES_VALUES), by_hash("pair"))
-    series = sentiment.merged_series(read_table(spark, bars, schemas.BARS), _daily_sentiment(spark, logits))
-    with cached(series_state.with_stored_date(series, state.read())) as arrived:
-        totals = measure(arrived, new_bars="count_if(is_later)", skipped_bars="count_if(NOT is_later)")
-        if not totals["new_bars"]:
-            return finished("refresh_features", output, no_rows(spark, schemas.FEATURE_TABLE), **totals, added_rows=0)
-        later = arrived.where("is_later").drop("is_later")
-        resumed = series_state.resume(state.read().join(later, "pair", "left_semi"), later)
-        rows, reach = observed(with_all_features(resumed, threshold), first_date="min(if(settled, NULL, bar_date))")
-        needed = (*schemas.FEATURE_TABLE.names, *SMOOTHING_STATE, "bar_index", "settled")
-        rows = materialize(project(rows, *needed), "refresh")
-
-    added = complete_rows(rows.where("NOT settled"))
-    if files.exists(spark, path):
-        recent = f"bar_date >= {literal(reach.get['first_date'])}"
-        stored = scan_parquet(spark, path, schemas.FEATURE_TABLE).where(recent)
-        added = materialize(added.join(stored, list(schemas.BAR_KEY), "left_anti"), "added")
+    prices = valid_bars(read_table(spark, bars, schemas.BARS))
+    arrived = series_state.after_state(state.read(), sentiment.with_sentiment(prices, _daily_sentiment(spark, logits)))
+    arrived, arrivals = observed(arrived, new_bars="count_if(NOT (replayed OR stale))", stale_bars="count_if(stale)")
+    rows = with_all_features(series_state.resume(arrived), threshold)
+    rows, reach = observed(rows, first_date="min(if(settled OR fwd_return IS NULL, NULL, bar_date))")
+    rows = materialize(project(rows, *schemas.FEATURE_TABLE.names, *SMOOTHING_STATE, "bar_index", "settled"), "refresh")
+
+    added, first_date = complete_rows(rows.where("NOT settled")), reach.get["first_date"]
+    if first_date and files.exists(spark, path):
+        recent = scan_parquet(spark, path, schemas.FEATURE_TABLE).where(f"bar_date >= {literal(first_date)}")
+        added = materialize(added.join(recent, list(schemas.BAR_KEY), "left_anti"), "added")
     appended, written = observed(added, added_rows="count(*)")
     appended.write.mode("append").parquet(path)
-    state.upsert(series_state.summarise(rows, _SERIES_VALUES), ["pair"])
-    return finished("refresh_features", output, added, **totals, **written.get)
+    state.replace(series_state.summarise(rows, _SERIES_VALUES))
+    return finished("refresh_features", output, added, **arrivals.get, **written.get)

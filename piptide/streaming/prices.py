@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from piptide.functions.sql import aggregate, project
+from piptide.functions.sql import project
 from piptide.operators import series_state
 from piptide.operators.bars import delivered_bars, distinct_bars, newest_deliveries, valid_bars
 from piptide.operators.indicators import with_band, with_smoothed_indicators
@@ -61,15 +61,15 @@ def maintain_indicators(bars: DataFrame, output: str, interval: str | None = Non
         if table.has_applied(batch_id):
             return
         arrived, state = write_table(valid_bars(batch), f"{output}/history/batch={batch_id}"), table.read()
-        dated = series_state.with_stored_date(arrived, state)
-        with cached(aggregate(dated, "pair", in_order="every(is_later)")) as pairs:
-            continuing, restarting = pairs.where("in_order"), pairs.where("NOT in_order")
-            rows = arrived.join(continuing, "pair", "left_semi")
-            if not restarting.isEmpty():
-                history = scan_parquet(batch.sparkSession, f"{output}/history", BARS)
-                rows = rows.unionByName(distinct_bars(history.join(restarting, "pair", "left_semi")))
-            series = series_state.resume(state.join(continuing, "pair", "left_semi"), rows)
-            changed = series_state.summarise(with_smoothed_indicators(with_band(series)), PRICES, CURRENT_VALUES)
-            table.upsert(changed, ["pair"], batch_id)
+        dated = arrived.join(project(state, "pair", latest_date="bar_date"), "pair")
+        restarting = project(dated.where("bar_date <= latest_date"), "pair")
+        if not restarting.isEmpty():
+            history = scan_parquet(batch.sparkSession, f"{output}/history", BARS).join(restarting, "pair", "left_semi")
+            rows, state = distinct_bars(arrived.unionByName(history)), state.join(restarting, "pair", "left_anti")
+        else:
+            rows = arrived
+        series = series_state.resume(series_state.after_state(state.join(arrived, "pair", "left_semi"), rows))
+        changed = series_state.summarise(with_smoothed_indicators(with_band(series)), PRICES, CURRENT_VALUES)
+        table.upsert(changed, ["pair"], batch_id)
 
     return for_each_batch(bars, advance, output, interval)

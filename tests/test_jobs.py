@@ -143,7 +143,7 @@ def test_an_interrupted_refresh_ends_as_a_full_build(spark, tables, monkeypatch)
     features.refresh_features(spark, later, logits, output)
     repeated = features.refresh_features(spark, later, logits, output)
 
-    assert repeated.table.isEmpty() and repeated.report["skipped_bars"] == 78
+    assert repeated.table.isEmpty() and repeated.report["stale_bars"] == 78
     whole = features.build_features(spark, bars, logits, tables.path("whole")).table
     assert_same_rows(spark.read.parquet(f"{output}/features").toArrow(), whole.toArrow())
 
