@@ -51,6 +51,7 @@ JOBS = (
     articles.clean_archive,
     sentiment.score_articles,
     sentiment.score_and_merge,
+    sentiment.score_pairs,
     sentiment.train_text_scorer,
     features.build_features,
     features.build_features_from_merged,

@@ -145,12 +145,25 @@ def tone_agreement(archive: DataFrame, logged: DataFrame) -> DataFrame:
     )
 
 
-def sentiment_per_pair(selection: DataFrame, records: DataFrame, scores: DataFrame) -> DataFrame:
-    """Per pair and day of a news selection: its distinct links, those with a score, and the mean of these."""
-    cited = selection.join(project(records, "record_id", "sourceurls"), "record_id")
-    parts = project(cited, "pair", "file_date", part="explode_outer(split(sourceurls, ';'))")
-    links = project(parts, "pair", "file_date", url=f"nullif({strip('part')}, '')").distinct()
+def selected_links(selection: DataFrame, records: DataFrame) -> DataFrame:
+    """The trimmed links of the selected records, by record_id. A blank part, or a record without links, gives null."""
+    selected = records.join(project(selection, "record_id").distinct(), "record_id")
+    parts = project(selected, "record_id", part="explode_outer(split(sourceurls, ';'))")
+    return project(parts, "record_id", url=f"nullif({strip('part')}, '')")
+
+
+def sentiment_per_pair(selection: DataFrame, links: DataFrame, scores: DataFrame) -> DataFrame:
+    """Per pair and day of a news selection: its distinct links, those with a score, and the mean of these.
+
+    Links get their score while each record still occurs once, before it is repeated for all the pairs it serves.
+    """
     scored = links.join(aggregate(scores, "url", score="avg(sentiment_score)"), "url", "left")
+    cited = selection.join(scored, "record_id").repartition("pair", "file_date")
     return aggregate(
-        scored, "pair", "file_date", links="count(url)", scored_links="count(score)", sentiment="avg(score)"
+        cited.dropDuplicates(["pair", "file_date", "url"]),
+        "pair",
+        "file_date",
+        links="count(url)",
+        scored_links="count(score)",
+        sentiment="avg(score)",
     )

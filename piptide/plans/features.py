@@ -11,7 +11,8 @@ from piptide.operators.indicators import SMOOTHING_STATE, numbered
 from piptide.operators.partitioning import spread_by
 from piptide.plans.reporting import JobResult, finished, observed, write_measured
 from piptide.sources import files, schemas
-from piptide.sources.tables import Source, no_rows, read_table, scan_parquet
+from piptide.sources.checks import claim_output
+from piptide.sources.tables import Source, read_table, scan_parquet
 from piptide.sources.versioned import VersionedTable, by_hash
 from piptide.sources.workspace import materialize
 
@@ -76,6 +77,7 @@ def refresh_features(
     if first_date and files.exists(spark, path):
         recent = scan_parquet(spark, path, schemas.FEATURE_TABLE).where(f"bar_date >= {literal(first_date)}")
         added = materialize(added.join(recent, list(schemas.BAR_KEY), "left_anti"), "added")
+    claim_output(spark, path)
     appended, written = observed(added, added_rows="count(*)")
     appended.write.mode("append").parquet(path)
     state.replace(series_state.summarise(rows, _SERIES_VALUES))

@@ -2,7 +2,7 @@
 
 from piptide.queries.shared_sql import HOST, NEWS_DATE, exact_date, trimmed
 
-# Code points by reference; the ampersand comes last so that nothing is decoded twice.
+# The code points of common character entities. The ampersand comes last so that nothing is decoded twice.
 _CHARACTERS = {
     "lt": 60,
     "gt": 62,
@@ -131,7 +131,7 @@ def cleaned(archive: str = "raw_articles") -> str:
 CLEANED_ARTICLES = cleaned()
 
 CLEANING_LOSS = f"""
-WITH judged AS (
+WITH classified AS (
     SELECT article_id, text, len(string_split(url, chr(10))) AS k,
         [{trimmed("t")} != '' FOR t IN string_split(coalesce(text, ''), chr(10))] AS filled,
         CASE WHEN {ARCHIVE_DATE} IS NULL THEN 'bad_date' WHEN url IS NULL THEN 'no_url'
@@ -141,7 +141,7 @@ WITH judged AS (
 )
 SELECT outcome, count(article_id) AS articles, coalesce(sum(length(text)), 0)::BIGINT AS text_chars
 FROM (SELECT unnest(['bad_date', 'no_url', 'no_text', 'shortened', 'complete']) AS outcome)
-LEFT JOIN judged USING (outcome) GROUP BY outcome"""
+LEFT JOIN classified USING (outcome) GROUP BY outcome"""
 
 ARCHIVE_WITHOUT_EMPTY_TEXT = """
 SELECT * REPLACE (

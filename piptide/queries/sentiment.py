@@ -7,7 +7,6 @@ from piptide.operators import cleaning, sentiment
 from piptide.operators.bars import valid_bars
 from piptide.operators.partitioning import spread
 from piptide.plans import sentiment as jobs
-from piptide.queries.news import pair_news_selection
 from piptide.queries.prices import valid_series
 from piptide.sources.tables import open_table, table_path
 from piptide.sources.workspace import new_folder
@@ -50,9 +49,11 @@ def whole_text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pair_daily_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pair's own daily sentiment, from the archived articles behind the news selected for it."""
-    scores = sentiment.scored_articles(cleaning.clean(_archive(spark, data_dir)), _term_model(spark, data_dir))
-    records = open_table(spark, data_dir, "news_records")
-    return sentiment.sentiment_per_pair(pair_news_selection(spark, data_dir), records, scores)
+    records, watchlist, archive = (
+        open_table(spark, data_dir, name) for name in ("news_records", "pair_watchlist", "raw_articles")
+    )
+    model, output = _term_model(spark, data_dir), new_folder(spark, "pair-sentiment")
+    return jobs.score_pairs(spark, records, watchlist, cleaning.clean(archive), model, output).table
 
 
 def train_text_scorer(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,12 +1,13 @@
-"""Checks that turn a wrong input into a clear message before any work starts."""
+"""Checks that turn a wrong input or output into a clear message before any work starts."""
 
+import posixpath
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from piptide.errors import InputError
+from piptide.errors import InputError, SettingError
 from piptide.sources import files
 
 
@@ -22,6 +23,16 @@ def require_columns(present: Iterable[str], required: Iterable[str], source: str
         raise InputError(f"{source} lacks the required columns {missing}; it has {present}")
 
 
+def claim_output(spark: SparkSession, path: str) -> None:
+    """Make sure that replacing a table can only ever replace one of our own, which a hidden marker beside it proves."""
+    folder, name = posixpath.split(path.rstrip("/"))
+    marker = posixpath.join(folder, f".{name}.piptide")
+    if not files.exists(spark, marker):
+        if files.list_names(spark, path):
+            raise SettingError(f"{path} holds data that piptide didn't write; choose another output folder")
+        files.write_bytes(spark, marker, b"")
+
+
 def with_absent_columns(rows: DataFrame, schema: T.StructType) -> DataFrame:
     """Add, as nulls, the columns of a schema that the rows lack."""
     absent = {field.name: F.lit(None).cast(field.dataType) for field in schema if field.name not in rows.columns}

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from piptide.errors import InputError
-from piptide.sources.checks import require_columns, require_path, with_absent_columns
+from piptide.sources.checks import claim_output, require_columns, require_path, with_absent_columns
 
 # Quotes are doubled inside values, as in RFC 4180, and padding belongs to the value.
 DIALECT = {
@@ -26,6 +26,7 @@ ROWS_PER_FILE = 250_000
 
 def write_csv(rows: DataFrame, path: str, delimiter: str = ",", partition_by: Sequence[str] = ()) -> None:
     """Write rows, replacing an earlier table. CSV can't tell null from empty text."""
+    claim_output(rows.sparkSession, path)
     writer = rows.write.mode("overwrite").partitionBy(*partition_by)
     writer.options(**DIALECT, sep=delimiter, quoteAll="true", maxRecordsPerFile=ROWS_PER_FILE).csv(path)
 

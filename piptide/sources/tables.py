@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from piptide.errors import InputError
 from piptide.session import configured
-from piptide.sources.checks import require_columns, require_path, with_absent_columns
+from piptide.sources.checks import claim_output, require_columns, require_path, with_absent_columns
 from piptide.sources.csv_files import read_csv
 from piptide.sources.schemas import INPUT_TABLES
 
@@ -74,6 +74,7 @@ def read_table(
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write Parquet, replacing an earlier table, and return the table as stored."""
+    claim_output(rows.sparkSession, path)
     rows.write.mode("overwrite").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
@@ -83,6 +84,7 @@ def write_partitioned(rows: DataFrame, path: str, column: str, keep_others: bool
 
     With `keep_others`, only the folders of the values in `rows` are replaced.
     """
+    claim_output(rows.sparkSession, path)
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic" if keep_others else "static")
     with folder_writing(rows.sparkSession):
         writer.partitionBy(column).parquet(path)

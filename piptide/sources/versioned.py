@@ -20,8 +20,8 @@ _PARTITION = "part"
 
 
 def by_quarter(date_column: str) -> str:
-    """Partitioning for tables whose changes fall on recent dates."""
-    return f"year({date_column}) * 10 + quarter({date_column})"
+    """Partitioning for tables whose changes fall on recent dates. Far-off years share the partitions at the ends."""
+    return f"least(greatest(year({date_column}), 1990), 2090) * 10 + quarter({date_column})"
 
 
 def by_hash(key: str, buckets: int = 8) -> str:

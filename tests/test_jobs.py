@@ -158,8 +158,8 @@ def test_a_restarted_rebuild_skips_finished_stages_and_ignores_half_written_ones
         tables.land("pages", schemas.STORED_PAGES, pages),
         "terms:" + tables.land("terms", schemas.TERM_WEIGHTS, WEIGHTS),
     )
-    with monkeypatch.context() as patched, pytest.raises(RuntimeError, match="crash"):
-        patched.setattr(rebuild.cleaning, "clean", _crash)
+    with monkeypatch.context() as patched, pytest.raises(Exception, match="crash"):
+        patched.setattr(rebuild.cleaning, "clean", lambda rows: rows.selectExpr("string(raise_error('crash')) AS url"))
         rebuild.rebuild_dataset(spark, *inputs, tables.path("out"))
     tables.land("out/interim/cleaned", schemas.CLEANED_ARTICLES, [(1, 0, "2024-01-01", "", "", "half-written")])
 
