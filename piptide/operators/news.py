@@ -29,6 +29,8 @@ KEYWORDS = (
     "economic growth",
 )
 DAILY_LIMIT = 5
+# Spark applies a limit per group within each task only up to this size. Beyond it, groups are salted instead.
+_LARGEST_PUSHED_LIMIT, _SALTS = 1000, 256
 
 # Whether a record landed after the day whose file holds it.
 IS_LATE = "(date(landed_at) > file_date)"
@@ -95,8 +97,14 @@ def strongest(candidates: DataFrame, group: Sequence[str], count: int) -> DataFr
     Rows of the same record share a place. Spark applies the limit in every task before the shuffle, so a busy day
     sends on only `count` records per task.
     """
-    order = f"PARTITION BY {', '.join(group)} ORDER BY abs(tone_value) DESC NULLS LAST, record_id"
-    return extend(candidates, place=f"dense_rank() OVER ({order})").where(f"place <= {count}")
+
+    def first_of(rows: DataFrame, *keys: str) -> DataFrame:
+        order = f"PARTITION BY {', '.join(keys)} ORDER BY abs(tone_value) DESC NULLS LAST, record_id"
+        return extend(rows, place=f"dense_rank() OVER ({order})").where(f"place <= {count}")
+
+    if count > _LARGEST_PUSHED_LIMIT:
+        candidates = first_of(candidates, *group, f"pmod(xxhash64(record_id), {_SALTS})")
+    return first_of(candidates, *group)
 
 
 def within_limit(placed: DataFrame, group: Sequence[str], limit: int, group_size: str | None = None) -> DataFrame:
@@ -110,9 +118,9 @@ def within_limit(placed: DataFrame, group: Sequence[str], limit: int, group_size
     return extend(placed, kept=kept).where("kept").drop("kept", "place")
 
 
-def select_strongest(candidates: DataFrame, limit: int, group: Sequence[str] = ("file_date",)) -> DataFrame:
-    """Apply the limit to each group. One record beyond the limit is enough to show that a group exceeds it."""
-    return within_limit(strongest(candidates, group, limit + 1), group, limit)
+def select_strongest(candidates: DataFrame, limit: int) -> DataFrame:
+    """Apply the limit to each day. One record beyond the limit is enough to show that a day exceeds it."""
+    return within_limit(strongest(candidates, ["file_date"], limit + 1), ["file_date"], limit)
 
 
 def daily_selection(records: DataFrame, limit: int = DAILY_LIMIT, interests: Interests = Interests()) -> DataFrame:

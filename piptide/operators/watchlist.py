@@ -6,6 +6,7 @@ also among the strongest of the country and keyword through which it matches.
 """
 
 from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
 from piptide.functions.dates import is_business_day
 from piptide.functions.numbers import mean_tone
@@ -13,11 +14,12 @@ from piptide.functions.sql import aggregate, evaluate_once, extend, literal, pro
 from piptide.operators.news import DAILY_LIMIT, strongest, within_limit
 from piptide.operators.partitioning import spread_by
 
-# A term list up to this size travels inside the plan. A longer one is joined as a table.
-INLINE_TERMS = 1_000
-_INLINE_TERM_LENGTH = 200
-BROADCAST_COMBINATIONS = 500_000
+# A term list up to this size travels inside the plan. A longer one is joined as a table, on each term's start.
+INLINE_TERMS, _INLINE_TERM_LENGTH = 1_000, 200
 _ANCHOR_LENGTH = 4
+# Up to this many combinations of pair, country and keyword are broadcast. More are shuffled, once per salt.
+BROADCAST_COMBINATIONS = 500_000
+_SALTS = 64
 
 
 def _watched_terms(watchlist: DataFrame) -> DataFrame:
@@ -57,6 +59,16 @@ def _with_terms_found(
     return evaluate_once(records, **{result: found}).where(f"size({result}) > 0")
 
 
+def _join_pairs(shortlists: DataFrame, watched: DataFrame, listed: list[Row] | None) -> DataFrame:
+    """Repeat each shortlist for the pairs that watch it. Either way the work is divided by day, not by term."""
+    # Spark can't foresee how much the lists grow when they are exploded, so their count decides on the broadcast.
+    if listed is not None and sum(row.uses for row in listed if row.kind == "country") <= BROADCAST_COMBINATIONS:
+        return spread_by(shortlists, "file_date").join(F.broadcast(watched), ["country", "keyword"])
+    key = ["country", "keyword", "salt"]
+    salted = spread_by(extend(shortlists, salt=f"int(pmod(xxhash64(file_date), {_SALTS}))"), *key)
+    return salted.join(project(watched, "*", salt=f"explode(sequence(0, {_SALTS - 1}))").hint("merge"), key)
+
+
 def selection_per_pair(
     records: DataFrame, watchlist: DataFrame, limit: int = DAILY_LIMIT, inline_terms: int = INLINE_TERMS
 ) -> DataFrame:
@@ -66,17 +78,14 @@ def selection_per_pair(
     records = evaluate_once(records.where(is_business_day("file_date")), lowered="lower(themes)")
     records = _with_terms_found(records, "lowered", "keyword", watched, listed)
     records = _with_terms_found(records, "locations", "country", watched, listed)
-    # Spark can't foresee how much the lists grow when they are exploded, so the count decides on the broadcast.
-    few = listed is not None and sum(row.uses for row in listed if row.kind == "country") <= BROADCAST_COMBINATIONS
-    watched = watched.hint("broadcast" if few else "merge")
 
     record = ("record_id", "file_date", "tone_value")
     records = extend(records, tone_value=mean_tone("tone"))
     matched = project(records, *record, "keyword_list", country="explode(country_list)")
     matched = project(matched, *record, "country", keyword="explode(keyword_list)")
-    shortlists = spread_by(strongest(matched, ("file_date", "country", "keyword"), limit + 1), "file_date")
-    # A day's shortlists now lie together, so most records that a pair won't keep are dropped before the next shuffle.
+    shortlists = strongest(matched, ("file_date", "country", "keyword"), limit + 1)
+
     # Sorting by a hash first is much faster than sorting by a date that many rows share.
     group = ("xxhash64(file_date, pair)", "file_date", "pair")
-    placed = strongest(project(shortlists.join(watched, ["country", "keyword"]), "pair", *record), group, limit + 1)
+    placed = strongest(project(_join_pairs(shortlists, watched, listed), "pair", *record), group, limit + 1)
     return within_limit(placed.dropDuplicates(["file_date", "pair", "record_id"]), group, limit)

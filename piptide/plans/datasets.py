@@ -1,5 +1,7 @@
 """Jobs that turn the feature table into what models train on: samples, splits and scalers."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from piptide.errors import SettingError
@@ -17,22 +19,24 @@ SPLIT_SIZES = {f"{name}_samples": f"count_if(split = '{name}')" for name in ("tr
 _OVERLAPPING_WINDOWS = {"parquet.enable.dictionary": "false"}
 
 
-def read_features(spark: SparkSession, features: Source, *also_required: str) -> DataFrame:
+def read_features(spark: SparkSession, features: Source, also_required: Sequence[str] = ()) -> DataFrame:
     """The feature table, partitioned by pair."""
     rows = read_table(spark, features, FEATURE_TABLE, (*BAR_KEY, *MODEL_FEATURES, "label", *also_required))
     return spread_by(rows, "pair")
 
 
-def indexed_rows(spark: SparkSession, features: Source, window: int, *also_required: str) -> DataFrame:
+def indexed_rows(spark: SparkSession, features: Source, window: int, also_required: Sequence[str] = ()) -> DataFrame:
     if window < 1:
         raise SettingError(f"The window must hold at least one row, not {window}")
-    return samples.indexed(read_features(spark, features, *also_required), window)
+    return samples.indexed(read_features(spark, features, also_required), window)
 
 
-def split_rows(spark: SparkSession, features: Source, window: int, with_val: bool, *also_required: str) -> DataFrame:
+def split_rows(
+    spark: SparkSession, features: Source, window: int, with_val: bool, also_required: Sequence[str] = ()
+) -> DataFrame:
     """The indexed feature rows with their two-way or, `with_val`, three-way split."""
     split = samples.with_train_val_test_split if with_val else samples.with_train_test_split
-    return split(indexed_rows(spark, features, window, *also_required))
+    return split(indexed_rows(spark, features, window, also_required))
 
 
 def write_samples(

@@ -92,7 +92,8 @@ def train_tree(
     curve = [(number, *sizes, *losses) for number, losses in enumerate(zip(train_loss, test_loss), start=1)]
     write_table(small_table(spark, curve, LOSS_CURVE), f"{model_path}/loss_curve")
     history = {"test": {"mlogloss": test_loss}, "train": {"mlogloss": train_loss}}
-    store.save_model(model_path, store.SavedModel(TREE, trees, scaler, window, False), settings, history)
+    model = store.SavedModel(TREE, trees, scaler, window, has_val_split=False)
+    store.save_model(model_path, model, settings, history)
     return finished("train_tree", model_path, table, **counts, **accuracies, test_loss=test_loss[-1])
 
 
@@ -120,7 +121,8 @@ def train_sequence(
         network, history = fit_network(shards, len(MODEL_FEATURES), np.array(counts["train_classes"]), settings)
         table, accuracies = _write_predictions(_probabilities(shards, network), model_path)
 
-    store.save_model(model_path, store.SavedModel(SEQUENCE, network, scaler, window, True), settings, history)
+    model = store.SavedModel(SEQUENCE, network, scaler, window, has_val_split=True)
+    store.save_model(model_path, model, settings, history)
     epochs = {"epochs": len(history["val_loss"]), "best_epoch": int(np.argmin(history["val_loss"])) + 1}
     return finished("train_sequence", model_path, table, **counts, **accuracies, **epochs)
 
@@ -150,10 +152,12 @@ def train_linear(
         return untrainable(spark, "train_linear", counts)
 
     width = window * len(MODEL_FEATURES)
-    with cached(scaled_samples(rows, flat_scaler(rows, window), window)) as scaled:
+    scaler = write_table(scaling.fit_flat_scaler(samples.with_flat_windows(rows, window)), f"{output}/scaler")
+    with cached(scaled_samples(rows, scaler, window)) as scaled:
         model, fit = linear.fit_linear(scaled.where("split = 'train'"), width, counts["train_classes"], penalty)
         probabilities = predict(scaled, lambda shard: model.probabilities(shard.inputs), PROBABILITIES)
         table, accuracies = _write_predictions(probabilities, output)
+    store.save_weights(spark, output, model)
     return finished("train_linear", output, table, **counts, **accuracies, **fit)
 
 
@@ -173,7 +177,7 @@ def train_gaussian_process(
     """
     if not 1 <= recent_rows <= window:
         raise SettingError(f"recent_rows must lie between 1 and the window of {window}")
-    rows = split_rows(spark, features, window, False, "fwd_return")
+    rows = split_rows(spark, features, window, with_val=False, also_required=["fwd_return"])
     counts = sample_counts(rows)
     if not counts["train_samples"]:
         return untrainable(spark, "train_gaussian_process", counts, FORECASTS)
@@ -192,6 +196,7 @@ def train_gaussian_process(
 
         forecasts = shards.predict(forecast, ("forecast", "forecast_std", *PROBABILITIES))
         table, accuracies = _write_predictions(forecasts, output, "fwd_return", "forecast", "forecast_std")
+    store.save_weights(spark, output, process)
     errors = measure(
         table.where("split = 'test'"),
         test_rmse="sqrt(avg(pow(forecast - fwd_return, 2)))",

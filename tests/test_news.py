@@ -31,6 +31,11 @@ def test_daily_limit(tables):
     assert [row[1:] for row in coverage] == [(5, "ok"), (5, "ok"), (5, "ok"), (2, "ok"), (0, "no_data")]
 
 
+def test_a_large_limit_on_a_busy_day(tables):
+    records = tables.frame(NEWS_RECORDS, [record(n, 0, str(n // 2)) for n in range(3000)])
+    assert _ids(news.daily_selection(records, limit=1200)) == list(range(1800, 3000))
+
+
 def test_countries_match_anywhere_unless_asked_to_be_exact(tables):
     locations = ["1#Town#US#", "1#BRUSSELS#BE#", "1#Town#us#", None, "US;1#x#BE", "1#x#BE;2#y#US"]
     rows = [record(n, locations=value) for n, value in enumerate(locations)]
