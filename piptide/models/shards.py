@@ -101,6 +101,8 @@ def _sum_partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
 
 @dataclass(frozen=True)
 class Shards:
+    """Cached samples with this `schema`, cut into `count` shards; `packed` has one row per shard that isn't empty."""
+
     packed: DataFrame
     schema: T.StructType
     count: int

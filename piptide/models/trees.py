@@ -17,6 +17,8 @@ _CACHED_SAMPLES = 256
 
 @dataclass(frozen=True)
 class TreeSettings:
+    """The size and number of boosted trees, and how they are regularised."""
+
     max_depth: int = 6
     learning_rate: float = 0.1
     rounds: int = 100

@@ -27,6 +27,7 @@ WARM_UP_ROWS = SLOW_PERIOD + SIGNAL_PERIOD - 2
 
 
 def with_sentiment_features(series: DataFrame) -> DataFrame:
+    """Add the sentiment columns to a numbered series with sentiment."""
     return extend(series, **SENTIMENT_COLUMNS)
 
 

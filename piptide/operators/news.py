@@ -88,6 +88,7 @@ def relevant_records(records: DataFrame, interests: Interests = Interests()) ->
 
 
 def daily_candidates(records: DataFrame, interests: Interests = Interests()) -> DataFrame:
+    """The relevant records of business days."""
     return relevant_records(records.where(is_business_day("file_date")), interests)
 
 

@@ -26,6 +26,7 @@ def read_features(spark: SparkSession, features: Source, also_required: Sequence
 
 
 def indexed_rows(spark: SparkSession, features: Source, window: int, also_required: Sequence[str] = ()) -> DataFrame:
+    """The feature table with each row's place among its pair's samples."""
     if window < 1:
         raise SettingError(f"The window must hold at least one row, not {window}")
     return samples.indexed(read_features(spark, features, also_required), window)

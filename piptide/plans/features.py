@@ -1,5 +1,7 @@
 """Jobs that build the modelling table and keep it up to date."""
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from piptide.functions.classes import CLASS_NAMES, LABEL_THRESHOLD
@@ -60,12 +62,13 @@ def refresh_features(
 ) -> JobResult:
     """Extend `features` with newly arrived bars, and return the rows added. They equal those of a full rebuild.
 
-    A small `state` per pair continues the indicators, so only the first run needs the whole history. Bars that
-    aren't later than a pair's state are skipped as stale; to change the past, rebuild. The state moves on last
+    A small state per pair continues the indicators, so only the first refresh of a table needs all its bars. Bars
+    that aren't later than a pair's state are skipped as stale; to change the past, rebuild. The state moves on last
     and stored rows are never added again, so an interrupted refresh can simply be rerun.
     """
     path = f"{output}/features"
-    state = VersionedTable(spark, f"{output}/state", series_state.state_schema(_SERIES_VALUES), by_hash("pair"))
+    # The state lies hidden inside the table, so that a rebuild discards it too.
+    state = VersionedTable(spark, f"{path}/_state", series_state.state_schema(_SERIES_VALUES), by_hash("pair"))
     prices = valid_bars(read_table(spark, bars, schemas.BARS))
     arrived = series_state.after_state(state.read(), sentiment.with_sentiment(prices, _daily_sentiment(spark, logits)))
     arrived, arrivals = observed(arrived, new_bars="count_if(NOT (replayed OR stale))", stale_bars="count_if(stale)")
@@ -74,10 +77,13 @@ def refresh_features(
     rows = materialize(project(rows, *schemas.FEATURE_TABLE.names, *SMOOTHING_STATE, "bar_index", "settled"), "refresh")
 
     added, first_date = complete_rows(rows.where("NOT settled")), reach.get["first_date"]
-    if first_date and files.exists(spark, path):
-        recent = scan_parquet(spark, path, schemas.FEATURE_TABLE).where(f"bar_date >= {literal(first_date)}")
-        added = materialize(added.join(recent, list(schemas.BAR_KEY), "left_anti"), "added")
     claim_output(spark, path)
+    if files.exists(spark, path):
+        stored, key = scan_parquet(spark, path, schemas.FEATURE_TABLE), list(schemas.BAR_KEY)
+        if state.version == 0 and not stored.join(added, key, "left_anti").isEmpty():
+            raise InputError(f"The first refresh of {path} needs all the bars that the table was built from")
+        recent = stored.where(f"bar_date >= {literal(first_date or dt.date.max)}")
+        added = materialize(added.join(recent, key, "left_anti"), "added")
     appended, written = observed(added, added_rows="count(*)")
     appended.write.mode("append").parquet(path)
     state.replace(series_state.summarise(rows, _SERIES_VALUES))

@@ -44,6 +44,7 @@ def sample_counts(rows: DataFrame) -> dict:
 
 
 def untrainable(spark: SparkSession, job: str, counts: dict, schema: str = PREDICTIONS) -> JobResult:
+    """The result of a job that has no train samples, saying why."""
     return skipped(job, "empty_split" if counts["samples"] else "too_few_rows", no_rows(spark, schema), **counts)
 
 
@@ -53,6 +54,7 @@ def flat_scaler(rows: DataFrame, window: int) -> DataFrame:
 
 
 def in_shards(split_samples: DataFrame, counts: dict, seed: int) -> AbstractContextManager[Shards]:
+    """Cache split samples as shards, each sample with the `stage` of its part."""
     staged = extend(split_samples, stage=f"array_position({literal(STAGES)}, split) - 1")
     return sharded(staged, counts["samples"], seed)
 

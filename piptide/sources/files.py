@@ -31,6 +31,7 @@ def fingerprint(spark: SparkSession, path: str) -> str:
 
 
 def copy(spark: SparkSession, source: str, target: str) -> None:
+    """Copy a file, also between file systems. The source stays."""
     tools = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil")
     tools.copy(*_locate(spark, source), *_locate(spark, target), False, spark._jsc.hadoopConfiguration())
 

@@ -92,6 +92,7 @@ def write_partitioned(rows: DataFrame, path: str, column: str, keep_others: bool
 
 
 def no_rows(spark: SparkSession, schema: T.StructType | str) -> DataFrame:
+    """An empty table, as a scan of no files, which unlike an empty list needs no Python worker."""
     return spark.read.schema(schema).parquet()
 
 

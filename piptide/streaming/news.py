@@ -16,6 +16,7 @@ _RECORD = ("record_id", "file_date", "tone_value")
 
 
 def selection_table(spark: SparkSession, output: str) -> VersionedTable:
+    """The table that `maintain_daily_news` keeps."""
     schema = "record_id BIGINT, file_date DATE, tone_value DOUBLE, day_records BIGINT"
     return VersionedTable(spark, f"{output}/selection", schema, by_quarter("file_date"))
 

@@ -19,6 +19,7 @@ CURRENT_VALUES = ("close", "rsi", "macd", "macd_signal", "atr", "bb_pos")
 
 
 def bar_table(spark: SparkSession, output: str) -> VersionedTable:
+    """The table that `maintain_bars` keeps."""
     schema = f"{BARS.toDDL()}, payload_id BIGINT, deliveries BIGINT, fetched_at TIMESTAMP_NTZ"
     return VersionedTable(spark, f"{output}/bars", schema, by_quarter("bar_date"))
 

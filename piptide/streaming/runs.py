@@ -15,6 +15,7 @@ from piptide.streaming.runtime import first_occurrences, for_each_batch
 
 
 def weekly_table(spark: SparkSession, output: str) -> VersionedTable:
+    """The table that `monitor_runs` keeps."""
     schema = "run_id BIGINT, week_start DATE, outcomes BIGINT, accuracy DOUBLE, profit DOUBLE"
     return VersionedTable(spark, f"{output}/weekly", schema, by_quarter("week_start"))
 

@@ -9,6 +9,7 @@ from piptide.operators.pages import downloaded_pages, page_contents
 from piptide.operators.partitioning import spread
 from piptide.operators.sentiment import DAILY_FIGURES, TextModel, published_scores
 from piptide.plans.sentiment import text_model
+from piptide.sources.tables import write_table
 from piptide.sources.versioned import VersionedTable, by_quarter
 from piptide.streaming.runtime import first_occurrences, for_each_batch
 
@@ -25,12 +26,13 @@ def score_pages(pages: DataFrame, model: TextModel | str, output: str, interval:
     def score(batch: DataFrame, batch_id: int) -> None:
         texts = project(page_contents(spread(batch)), "fetch_id", "url", "method", text=strip(first_line("text")))
         scores = scorer.score(texts.where("text != ''")).drop("tokens")
-        scores.write.mode("overwrite").parquet(f"{output}/scores/batch={batch_id}")
+        write_table(scores, f"{output}/scores/batch={batch_id}")
 
     return for_each_batch(downloaded_pages(pages), score, output, interval)
 
 
 def daily_table(spark: SparkSession, output: str) -> VersionedTable:
+    """The table that `maintain_daily_sentiment` keeps."""
     schema = "news_date DATE, articles BIGINT, scored_articles BIGINT, late_articles BIGINT, sentiment DOUBLE"
     return VersionedTable(spark, f"{output}/daily", schema, by_quarter("news_date"))
 

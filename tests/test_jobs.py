@@ -148,6 +148,17 @@ def test_an_interrupted_refresh_ends_as_a_full_build(spark, tables, monkeypatch)
     assert_same_rows(spark.read.parquet(f"{output}/features").toArrow(), whole.toArrow())
 
 
+def test_the_first_refresh_after_a_build_needs_the_whole_history(spark, tables):
+    rows, output = bars_of("A", random_walk(50)), tables.path("out")
+    earlier, later = tables.frame(schemas.BARS, rows[:40]), tables.frame(schemas.BARS, rows[40:])
+    logits = tables.frame(schemas.ARTICLE_LOGITS, logits_of([1] * 50))
+    features.refresh_features(spark, earlier, logits, output)
+    features.build_features(spark, earlier, logits, output)
+    with pytest.raises(InputError, match="needs all the bars"):
+        features.refresh_features(spark, later, logits, output)
+    assert features.refresh_features(spark, earlier.union(later), logits, output).report["added_rows"] == 10
+
+
 def test_a_restarted_rebuild_skips_finished_stages_and_ignores_half_written_ones(spark, tables, monkeypatch):
     days = range(70)
     pages = [{"fetch_id": n, "url": f"http://{n}", "html": "<p>" + "gain " * (1 + n % 4)} for n in days]
