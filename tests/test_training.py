@@ -1,6 +1,7 @@
 """Training and evaluation jobs on a made-up feature table in which yesterday's sentiment decides the label."""
 
 import json
+import shutil
 from collections import Counter
 from pathlib import Path
 
@@ -156,16 +157,25 @@ def test_a_reloaded_model_predicts_as_before(spark, folder, jobs, model_type):
     assert result.report["history_steps"] == 16
 
 
-def test_a_broken_history_only_warns(spark, folder, jobs, caplog):
-    accuracy = jobs("tune").report["test_accuracy"]
-    Path(folder.path("tuned/history.json")).write_text('{"val": {"mlog')
-    Path(folder.path("tuned/.history.json.crc")).unlink()
-    result = evaluation.evaluate_model(
-        spark, folder.path("tuned"), "tree", folder.path("features"), folder.path("r2"), WINDOW
-    )
+@pytest.mark.parametrize("history", [None, '{"val": {"mlog'], ids=["missing", "cut off on purpose"])
+def test_an_unusable_history_only_warns(spark, folder, tables, jobs, caplog, history):
+    accuracy, model = jobs("tune").report["test_accuracy"], tables.path("model")
+    shutil.copytree(folder.path("tuned"), model, ignore=shutil.ignore_patterns("*history*"))
+    if history:
+        Path(f"{model}/history.json").write_text(history)
+    result = evaluation.evaluate_model(spark, model, "tree", folder.path("features"), tables.path("reports"), WINDOW)
     assert result.report["Accuracy"] == accuracy and "No usable training history" in caplog.text
 
 
+def test_refitting_the_scaler_shifts_the_probabilities_a_little(spark, folder, tables, jobs):
+    trained = _frame(jobs("sequence")).query("split == 'test'")
+    model, features = folder.path("sequence"), folder.path("features")
+    evaluation.evaluate_model(spark, model, "sequence", features, tables.path("reports"), WINDOW, refit_scaler=True)
+    predictions = spark.read.parquet(tables.path("reports/sequence/predictions"))
+    refitted = [row[-1] for row in collected(predictions, "pair", "target_date", "p_buy")]
+    assert 1e-6 < np.abs(refitted - trained.p_buy).mean() < 0.05
+
+
 @pytest.mark.parametrize(
     "path, model_type, window, message",
     [
