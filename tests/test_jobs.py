@@ -181,6 +181,10 @@ def test_a_restarted_rebuild_skips_finished_stages_and_ignores_half_written_ones
         restarted.table.toArrow(), rebuild.rebuild_dataset(spark, *inputs, tables.path("unbroken")).table.toArrow()
     )
 
+    other_model = "terms:" + tables.land("other-terms", schemas.TERM_WEIGHTS, WEIGHTS[1:])
+    rescored = rebuild.rebuild_dataset(spark, *inputs[:-1], other_model, tables.path("out"))
+    assert len(rescored.report["reused_stages"]) == 4 and set(collected(rescored.table, "sentiment")) == {(0,)}
+
 
 def test_each_stage_takes_the_output_of_the_one_before(spark, tables):
     at, days = tables.path, range(70)
@@ -229,6 +233,17 @@ def test_command_line(spark, tables, monkeypatch, capsys):
     assert "Input not found" in capsys.readouterr().err
 
 
+def test_command_line_runs_streams_and_checks_settings(spark, tables, monkeypatch):
+    monkeypatch.setattr(cli, "build_session", lambda master: spark)
+    records = tables.land("in", schemas.NEWS_RECORDS, [record(1, sourceurls="http://a")])
+    assert cli.main(["queue-links", "--records", records, "--output", tables.path("out")]) == 0
+    assert collected(spark.read.parquet(tables.path("out/queue"))) == [("http://a", "a")]
+
+    paths = ["--features", "unused", "--model-path", "unused"]
+    assert cli.main(["train-sequence", *paths, "--dropout", "1"]) == 2
+    assert cli.main(["tune", *paths, "--candidates", "3,0.1,50", "0,0.1,50"]) == 2
+
+
 @pytest.mark.parametrize("job", cli.JOBS, ids=lambda job: job.__name__)
 def test_every_job_explains_itself(job, capsys):
     with pytest.raises(SystemExit) as stopped:

@@ -5,6 +5,7 @@ import pytest
 
 from piptide.operators import feed_profile, news, watchlist
 from piptide.plans import news as jobs
+from piptide.sources.news_files import write_daily_files
 from piptide.sources.schemas import NEWS_RECORDS, PAIR_WATCHLIST
 from tests.builders import collected, day, moment, record
 
@@ -131,6 +132,15 @@ def test_backfill_replaces_only_days_with_late_records_and_repairs_itself(spark,
     assert jobs.backfill_selection(spark, everything, output, landed_since="2024-02-01").report["replaced_days"] == 0
 
 
+def test_loading_daily_files_flags_bad_dates_before_bad_tones(spark, tables):
+    rows = [record(1, sourceurls="a; ;b "), record(2, tone="n/a"), record(3, 5, None, raw_date="20240230")]
+    write_daily_files(tables.frame(NEWS_RECORDS, rows), tables.path("landed"))
+    table = jobs.load_daily_files(spark, tables.path("landed"), tables.path("out")).table
+    expected = [(1, ["a", "b "], "ok"), (2, [], "bad_tone"), (3, [], "bad_date")]
+    assert collected(table, "record_id", "url_list", "status") == expected
+    assert collected(spark.read.parquet(tables.path("out/flagged_per_day"))) == [(day(0), 2, 0, 1), (day(5), 1, 1, 0)]
+
+
 def test_coverage_names_the_first_three_days_without_data(spark, tables):
     records = tables.frame(NEWS_RECORDS, [record(1, -1), record(2, 1, themes=""), record(3, 8)])
     report = jobs.report_coverage(spark, records, tables.path("out")).report
