@@ -17,6 +17,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """The path with its scheme and authority spelled out, so that it means the same outside Spark."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toUri().toASCIIString()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside a folder; none if it doesn't exist."""
     system, location = _locate(spark, folder)
@@ -66,10 +72,15 @@ def write_json(spark: SparkSession, path: str, content: Any) -> None:
     write_bytes(spark, path, json.dumps(content, indent=2, default=str).encode())
 
 
+def publish(spark: SparkSession, draft: str, path: str) -> None:
+    """Give a finished file or folder its final name. Fails if that name is taken."""
+    system, location = _locate(spark, path)
+    if system.exists(location) or not system.rename(_locate(spark, draft)[1], location):
+        raise FileExistsError(f"{path} was written by another job")
+
+
 def publish_json(spark: SparkSession, path: str, content: Any) -> None:
     """Make a new file appear complete or not at all. Fails if the file exists."""
     draft = f"{path}.{uuid.uuid4().hex}.draft"
     write_json(spark, draft, content)
-    system, location = _locate(spark, path)
-    if system.exists(location) or not system.rename(_locate(spark, draft)[1], location):
-        raise FileExistsError(f"{path} was written by another job")
+    publish(spark, draft, path)
