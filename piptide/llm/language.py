@@ -13,10 +13,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from piptide.functions.sql import extend, project
+from piptide.functions.sql import aggregate, extend, project
 from piptide.llm.batches import as_bytes, map_texts, owners, places
 from piptide.llm.gru import PAD, ByteTagger
+from piptide.llm.joins import join_groups
 from piptide.llm.training_samples import DRAW, document_ids, with_texts
+from piptide.sources.workspace import materialize
 
 UNDETERMINED = "und"
 LEAST_SCORE = 0.4
@@ -30,7 +32,7 @@ class LanguageSettings:
 
     hidden_size: int = 16
     window_bytes: int = 64
-    # The sample: at most so many documents in all and per language, and an excerpt from a random place of each.
+    # The sample: at most so many documents, about so many per language, and an excerpt from a random place of each.
     training_rows: int = 50_000
     rows_per_language: int = 1000
     excerpt_bytes: int = 1024
@@ -46,10 +48,14 @@ def _windows(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, size: int)
 
 
 def _excerpts(docs: DataFrame, settings: LanguageSettings) -> pa.Table:
-    """The training sample. Where the overall bound cuts it, all languages keep equally many rows."""
+    """The training sample. Where the overall bound cuts it, all languages keep about equally many rows.
+
+    A random number below its language's size stands for a row's place in it, so no language is ranked in one task.
+    """
     ids = document_ids(docs.where("lang IS NOT NULL"), lang="min(lang)")
-    placed = extend(ids, place=f"row_number() OVER (PARTITION BY lang ORDER BY {DRAW}, doc_id)")
-    drawn = placed.where(f"place <= {settings.rows_per_language}").orderBy("place", "lang")
+    sizes = materialize(aggregate(ids, "lang", size="count(*)"), "languages")
+    placed = extend(join_groups(ids, sizes, "lang", "doc_id"), place=f"pmod({DRAW}, size)")
+    drawn = placed.where(f"place < {settings.rows_per_language}").orderBy("place", "doc_id")
     texts = with_texts(drawn.limit(settings.training_rows), docs).where(F.col("text").rlike(_LETTER))
     start = f"1 + pmod(xxhash64(text), greatest(octet_length(text) - {settings.excerpt_bytes}, 0) + 1)"
     sample = project(texts, "doc_id", "lang", text=f"substring(binary(text), int({start}), {settings.excerpt_bytes})")
