@@ -17,6 +17,9 @@ FREQUENCIES = 128
 LENGTH_SCALES = (1.0, 2.0, 4.0)
 _NOISE_TO_SIGNAL = np.logspace(-2, 4, 25)
 _LEAST_NOISE = 1e-12
+# The normal distribution function as a table, in which interpolation is right to 1e-7.
+_Z = np.linspace(-8.5, 8.5, 10_001)
+_SHARE_BELOW_Z = np.array([0.5 * math.erfc(-z / math.sqrt(2)) for z in _Z])
 
 
 def _basis(inputs: np.ndarray, frequencies: np.ndarray) -> np.ndarray:
@@ -72,6 +75,5 @@ def fit_gaussian_process(
 
 def direction_probabilities(mean: np.ndarray, deviation: np.ndarray, threshold: float) -> np.ndarray:
     """The chances that a normal return falls below, within and above the band around zero."""
-    below = np.vectorize(lambda z: 0.5 * math.erfc(-z / math.sqrt(2)), otypes=[float])
-    sell, not_buy = below((-threshold - mean) / deviation), below((threshold - mean) / deviation)
+    sell, not_buy = (np.interp((edge - mean) / deviation, _Z, _SHARE_BELOW_Z) for edge in (-threshold, threshold))
     return np.column_stack([sell, not_buy - sell, 1 - not_buy])

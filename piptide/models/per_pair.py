@@ -7,41 +7,23 @@ from pyspark.sql import types as T
 
 from piptide.functions.classes import PROBABILITIES
 from piptide.functions.sql import project
-from piptide.models.shards import Shard, output_schema
+from piptide.models.boosting import Fit, boost
+from piptide.models.shards import LocalShards, Shard, output_schema
 from piptide.models.store import from_bytes, to_bytes
-from piptide.models.trees import (
-    CLASSES,
-    BoostedTrees,
-    TreeSettings,
-    grow,
-    leaf_sums,
-    newton_step,
-    offered_columns,
-    residuals_of,
-)
+from piptide.models.trees import BoostedTrees, TreeSettings
 from piptide.models.windows import SAMPLE_COLUMNS, for_each_pair
 
 # One pair has a few hundred samples per year, which bear only small trees.
-PAIR_TREES = TreeSettings(max_depth=3, learning_rate=0.2, rounds=30, input_share=0.1)
-
-
-def boost(inputs: np.ndarray, y: np.ndarray, settings: TreeSettings) -> BoostedTrees:
-    """Plain gradient boosting on samples that fit in one task."""
-    model, scores = BoostedTrees.blank(settings), np.zeros((len(y), CLASSES))
-    for tree in model.trees:
-        columns = offered_columns(np.arange(inputs.shape[1]), tree, settings)
-        model.column[tree], model.threshold[tree] = grow(inputs, residuals_of(scores, y), columns, settings)
-        [leaf] = model.leaves(inputs, range(tree, tree + 1))
-        model.score[tree] = newton_step(leaf_sums(leaf, 2**settings.max_depth, scores, y), settings)
-        scores += model.score[tree, leaf]
-    return model
+PAIR_TREES = TreeSettings(max_depth=3, learning_rate=0.2, rounds=30)
 
 
 def fit_per_pair(rows: DataFrame, scaler: DataFrame, window: int, settings: TreeSettings = PAIR_TREES) -> DataFrame:
     """The scaler with each pair's `model` added. A class that a pair lacks simply gets a low probability."""
 
     def fit(train: Shard, own_scaler: pa.Table) -> pa.Table:
-        return own_scaler.append_column("model", [[to_bytes(boost(train.inputs, train.column("y"), settings))]])
+        count, width = train.inputs.shape
+        samples = LocalShards([Shard(0, train.inputs, train.rows.append_column("stage", [np.zeros(count)]))])
+        return own_scaler.append_column("model", [[to_bytes(boost(samples, Fit(settings), width))]])
 
     schema = T.StructType([*scaler.schema, T.StructField("model", T.BinaryType())])
     return for_each_pair(rows, scaler, window, ["train"], fit, schema)

@@ -5,14 +5,14 @@ and a shard that is recomputed after an executor's loss holds the same rows in t
 """
 
 import math
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Hashable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
-from typing import Self
+from dataclasses import dataclass, field, replace
+from typing import Any, Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
@@ -23,6 +23,8 @@ from piptide.sources.workspace import cached
 SHARD_ROWS = 32_768
 # A constant rather than the number of cores, so that a model doesn't depend on the cluster that trains it.
 LEAST_SHARDS = 8
+# Up to this many samples, 150 MB of flat windows, may be given to one task all together.
+ONE_TASK_ROWS = 65_536
 # At most this many partial sums meet in one place.
 _FAN_IN = 64
 
@@ -36,6 +38,7 @@ class Shard:
     number: int
     inputs: np.ndarray
     rows: pa.Table
+    _memory: dict = field(default_factory=dict, init=False, repr=False)
 
     @classmethod
     def of(cls, samples: pa.Table, number: int = 0) -> Self:
@@ -45,6 +48,17 @@ class Shard:
     def column(self, name: str) -> np.ndarray:
         return self.rows[name].to_numpy()
 
+    def remembered(self, key: Hashable, compute: Callable[[], np.ndarray]) -> np.ndarray:
+        """A derived value, kept until one with another key is asked for. Only passes within one task profit."""
+        if key not in self._memory:
+            self._memory.clear()
+            self._memory[key] = compute()
+        return self._memory[key]
+
+    def as_table(self) -> pa.Table:
+        starts = np.arange(len(self.inputs) + 1, dtype=np.int32) * self.inputs.shape[1]
+        return self.rows.append_column("features", pa.ListArray.from_arrays(starts, self.inputs.ravel()))
+
     def with_outputs(self, outputs: np.ndarray, names: Sequence[str]) -> pa.Table:
         return pa.table([*self.rows.columns, *outputs.astype(np.float64).T], names=[*self.rows.column_names, *names])
 
@@ -73,14 +87,17 @@ def predict(samples: DataFrame, predictor: Predictor, names: Sequence[str]) -> D
     return extend(samples, features=COMPACT_FEATURES).mapInArrow(run, output_schema(samples.schema, names))
 
 
+def _packed(samples: pa.Table, number: int) -> pa.RecordBatch:
+    """Samples as one binary value, which later passes hand to numpy without converting a single number."""
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, samples.schema) as writer:
+        writer.write_table(samples.combine_chunks())
+    return pa.record_batch({"number": [number], "content": [sink.getvalue().to_pybytes()]})
+
+
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A partition as one binary value, which later passes hand to numpy without converting a single number."""
-    received = [batch for batch in batches if len(batch)]
-    if received:
-        sink = pa.BufferOutputStream()
-        with pa.ipc.new_stream(sink, received[0].schema) as writer:
-            writer.write_table(pa.Table.from_batches(received).combine_chunks())
-        yield pa.record_batch({"number": [TaskContext.get().partitionId()], "content": [sink.getvalue().to_pybytes()]})
+    if received := [batch for batch in batches if len(batch)]:
+        yield _packed(pa.Table.from_batches(received), TaskContext.get().partitionId())
 
 
 def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[Shard]:
@@ -99,13 +116,39 @@ def _sum_partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
     return _summed(np.frombuffer(value.as_py()) for batch in batches for value in batch["total"])
 
 
+@dataclass(frozen=True)
+class LocalShards:
+    """Shards that one task already holds, with the passes of `Shards`."""
+
+    shards: Sequence[Shard]
+
+    @property
+    def count(self) -> int:
+        return len(self.shards)
+
+    def total(self, work: Callable[[Shard], Sequence[np.ndarray]], shapes: Sequence[tuple]) -> list[np.ndarray]:
+        totals = [np.zeros(shape) for shape in shapes]
+        for shard in self.shards:
+            for total, part in zip(totals, work(shard), strict=True):
+                total += np.reshape(part, total.shape)
+        return totals
+
+    def among(self, numbers: range) -> Self:
+        return type(self)([shard for shard in self.shards if shard.number in numbers])
+
+    @contextmanager
+    def mapped(self, change: Callable[[Shard], Shard]) -> Iterator[Self]:
+        yield type(self)([changed for changed in map(change, self.shards) if len(changed.inputs)])
+
+
 @dataclass(frozen=True)
 class Shards:
-    """Cached samples with this `schema`, cut into `count` shards; `packed` has one row per shard that isn't empty."""
+    """So many `rows` with this `schema`, cached as `count` shards; `packed` has one row per shard that isn't empty."""
 
     packed: DataFrame
     schema: T.StructType
     count: int
+    rows: int
 
     def total(self, work: Callable[[Shard], Sequence[np.ndarray]], shapes: Sequence[tuple]) -> list[np.ndarray]:
         """One Spark job: apply `work` to every shard and sum its arrays, which have the given shapes."""
@@ -121,6 +164,32 @@ class Shards:
         total = sum((np.frombuffer(row.total) for row in partial_sums.collect()), np.zeros(sum(sizes)))
         return [part.reshape(shape) for part, shape in zip(np.split(total, np.cumsum(sizes)[:-1]), shapes)]
 
+    def among(self, numbers: range) -> Self:
+        """Just the shards with these consecutive numbers."""
+        return replace(self, packed=self.packed.where(f"number >= {numbers.start} AND number < {numbers.stop}"))
+
+    @contextmanager
+    def mapped(self, change: Callable[[Shard], Shard]) -> Iterator[Self]:
+        """Cache a changed copy of every shard for further passes, for the length of a block."""
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return (_packed(each.as_table(), each.number) for each in map(change, _unpack(batches)) if len(each.inputs))
+
+        with cached(self.packed.mapInArrow(run, self.packed.schema)) as packed:
+            yield replace(self, packed=packed)
+
+    def each_in_a_task(self, trainings: Sequence[Callable[[LocalShards], Any]]) -> list:
+        """The model that each training makes of all samples, in a task of its own. The samples must be few."""
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            parts = [shard.as_table() for shard in _unpack(batches)]
+            samples = LocalShards([Shard.of(pa.concat_tables(parts))] if parts else [])
+            yield pa.record_batch({"model": [cloudpickle.dumps(trainings[TaskContext.get().partitionId()](samples))]})
+
+        copies = extend(self.packed, task=f"explode(sequence(0, {len(trainings) - 1}))")
+        models = copies.repartitionById(len(trainings), "task").mapInArrow(run, "model BINARY")
+        return [cloudpickle.loads(row.model) for row in models.collect()]
+
     def predict(self, predictor: Predictor, names: Sequence[str]) -> DataFrame:
         """As the function `predict`, from the cache."""
         schema = output_schema(self.schema, names)
@@ -128,10 +197,12 @@ class Shards:
 
 
 @contextmanager
-def sharded(samples: DataFrame, rows: int, seed: int = 0, shard_rows: int = SHARD_ROWS) -> Iterator[Shards]:
-    """Cache samples, of which there are `rows`, as shards for the length of a block."""
-    count = max(LEAST_SHARDS, 1 << (max(rows - 1, 0) // shard_rows).bit_length())
+def sharded(
+    samples: DataFrame, rows: int, seed: int = 0, shard_rows: int = SHARD_ROWS, multiple_of: int = LEAST_SHARDS
+) -> Iterator[Shards]:
+    """Cache samples, of which there are `rows`, as shards of up to about `shard_rows`, for the length of a block."""
+    count = multiple_of * max(math.ceil(rows / shard_rows / multiple_of), 1)
     drawn = extend(samples, features=COMPACT_FEATURES, draw=f"xxhash64({', '.join(SAMPLE_KEY)}, {seed})")
     ordered = drawn.repartition(count, "draw").sortWithinPartitions("draw", *SAMPLE_KEY).drop("draw")
     with cached(ordered.mapInArrow(_pack, "number BIGINT, content BINARY")) as packed:
-        yield Shards(packed, samples.schema, count)
+        yield Shards(packed, samples.schema, count, rows)

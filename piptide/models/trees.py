@@ -1,4 +1,4 @@
-"""The arithmetic of softmax boosting on one block of samples. Trees are complete and have a score per class."""
+"""Boosted trees and how they score samples. Trees are complete and have a score per class."""
 
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -10,8 +10,6 @@ from piptide.errors import SettingError
 from piptide.functions.classes import CLASS_NAMES, LEAST_PROBABILITY
 
 CLASSES = len(CLASS_NAMES)
-# Imaginary samples without residual in every node, which keep a split from chasing a handful of real ones.
-_SPLIT_SMOOTHING = 10
 _CACHED_SAMPLES = 256
 
 
@@ -24,7 +22,7 @@ class TreeSettings:
     rounds: int = 100
     seed: int = 42
     # The share of the inputs that each tree may split on.
-    input_share: float = 0.25
+    input_share: float = 1.0
     bins: int = 16
     # The L2 penalty on leaf scores.
     penalty: float = 1.0
@@ -56,8 +54,9 @@ class BoostedTrees:
 
     @classmethod
     def blank(cls, settings: TreeSettings) -> Self:
+        """Trees that split nothing and add nothing."""
         trees, leaves = settings.rounds, 2**settings.max_depth
-        column, threshold = np.zeros((trees, leaves - 1), np.int32), np.zeros((trees, leaves - 1), np.float32)
+        column, threshold = np.zeros((trees, leaves - 1), np.int32), np.full((trees, leaves - 1), np.inf, np.float32)
         return cls(column, threshold, np.zeros((trees, leaves, CLASSES), np.float32))
 
     @property
@@ -87,62 +86,3 @@ class BoostedTrees:
 
     def probabilities(self, inputs: np.ndarray) -> np.ndarray:
         return softmax(self.scores(inputs, self.trees))
-
-
-def offered_columns(usable: np.ndarray, tree: int, settings: TreeSettings) -> np.ndarray:
-    """The random share of the usable input columns that this tree may split on."""
-    count = max(1, round(settings.input_share * len(usable)))
-    return np.sort(np.random.default_rng([settings.seed, tree]).choice(usable, count, replace=False))
-
-
-def _binned(lines: np.ndarray, bins: int) -> tuple[np.ndarray, np.ndarray]:
-    """The quantiles of each line of values, and how many of them each value exceeds."""
-    edges = np.sort(lines)[:, np.arange(1, bins) * (lines.shape[1] - 1) // bins]
-    return edges, sum((lines > edge[:, None]).view(np.uint8) for edge in edges.T)
-
-
-def _explained(sums: np.ndarray) -> np.ndarray:
-    """The squared residuals that a node's means explain. Those of the last class are minus the sum of the others."""
-    count, residuals = sums[0], sums[1:]
-    return ((residuals**2).sum(axis=0) + residuals.sum(axis=0) ** 2) / (count + _SPLIT_SMOOTHING)
-
-
-def grow(
-    inputs: np.ndarray, residuals: np.ndarray, columns: np.ndarray, settings: TreeSettings
-) -> tuple[np.ndarray, np.ndarray]:
-    """Columns and thresholds of the tree that, level by level, explains most of the residuals' variance."""
-    width, samples = len(columns), np.arange(len(inputs))
-    edges, bin_of = _binned(np.ascontiguousarray(inputs.take(columns, axis=1).T), settings.bins)
-    cell = bin_of.astype(np.intp) * width + np.arange(width)[:, None]
-    summed = [None, *(np.tile(line, width) for line in residuals.T[:-1])]
-    node, chosen, thresholds = np.zeros(len(inputs), np.intp), [], []
-    for nodes in 2 ** np.arange(settings.max_depth):
-        # Sample counts and residual sums by bin, column and node; then the same up to and including each bin.
-        cells = (cell * nodes + node).ravel()
-        histograms = [np.bincount(cells, values, settings.bins * width * nodes) for values in summed]
-        running = np.array(histograms, np.float32).reshape(len(summed), settings.bins, -1).cumsum(axis=1)
-        below, whole = running[:, :-1], running[:, -1:]
-        gain = (_explained(below) + _explained(whole - below) - _explained(whole)).reshape(-1, nodes)
-        edge, line = np.divmod(gain.argmax(axis=0), width)
-        splits = gain.max(axis=0) > 0
-        chosen.append(columns[line])
-        thresholds.append(np.where(splits, edges[line, edge], np.inf))
-        node = 2 * node + (splits[node] & (bin_of[line[node], samples] > edge[node]))
-    return np.concatenate(chosen), np.concatenate(thresholds)
-
-
-def residuals_of(scores: np.ndarray, y: np.ndarray) -> np.ndarray:
-    return np.eye(CLASSES)[y] - softmax(scores)
-
-
-def leaf_sums(leaf: np.ndarray, leaves: int, scores: np.ndarray, y: np.ndarray) -> np.ndarray:
-    """The slope and the curvature of the log loss, summed per leaf and class."""
-    probabilities = softmax(scores)
-    terms = (np.eye(CLASSES)[y] - probabilities, 2 * probabilities * (1 - probabilities))
-    return np.array([np.column_stack([np.bincount(leaf, line, leaves) for line in term.T]) for term in terms])
-
-
-def newton_step(sums: np.ndarray, settings: TreeSettings) -> np.ndarray:
-    """The leaf scores for these `leaf_sums`."""
-    slope, curvature = sums
-    return settings.learning_rate * slope / (curvature + settings.penalty)

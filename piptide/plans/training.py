@@ -53,10 +53,10 @@ def flat_scaler(rows: DataFrame, window: int) -> DataFrame:
     return materialize(scaling.fit_flat_scaler(samples.with_flat_windows(rows, window)), "scaler")
 
 
-def in_shards(split_samples: DataFrame, counts: dict, seed: int) -> AbstractContextManager[Shards]:
+def in_shards(split_samples: DataFrame, counts: dict, seed: int, **layout: int) -> AbstractContextManager[Shards]:
     """Cache split samples as shards, each sample with the `stage` of its part."""
     staged = extend(split_samples, stage=f"array_position({literal(STAGES)}, split) - 1")
-    return sharded(staged, counts["samples"], seed)
+    return sharded(staged, counts["samples"], seed, **layout)
 
 
 def _write_predictions(probabilities: DataFrame, output: str, *other_columns: str) -> tuple[DataFrame, dict]:
@@ -86,7 +86,7 @@ def train_tree(
 
     scaler = flat_scaler(rows, window)
     with in_shards(scaled_samples(rows, scaler, window), counts, settings.seed) as shards:
-        [trees] = fit_boosted_trees(shards, [Fit(settings)])
+        [trees] = fit_boosted_trees(shards, [Fit(settings)], window * len(MODEL_FEATURES))
         train_loss, _, test_loss = loss_curves(shards, trees, len(STAGES)).T.tolist()
         table, accuracies = _write_predictions(_probabilities(shards, trees), model_path)
 
@@ -105,21 +105,18 @@ def train_sequence(
     model_path: str,
     window: int = WINDOW,
     settings: SequenceSettings = SequenceSettings(),
-    adapt_to_cluster: bool = True,
 ) -> JobResult:
-    """Train the recurrent network on the sequences of all pairs, and save its best epoch with scaler and settings.
-
-    `adapt_to_cluster` scales batch size and learning rate from one stream of batches to parallel shards.
-    """
+    """Train the recurrent network on the sequences of all pairs, and save its best epoch with scaler and settings."""
     rows = split_rows(spark, features, window, with_val=True)
     counts = sample_counts(rows)
     if not counts["train_samples"]:
         return untrainable(spark, "train_sequence", counts)
 
-    settings = settings.adapted_to_shards() if adapt_to_cluster else settings
+    settings = settings.completed()
+    layout = {"shard_rows": settings.averaging_steps * settings.batch_size, "multiple_of": settings.workers}
     scaler = materialize(scaling.fit_sequence_scaler(rows, window), "scaler")
     sequences = project(scaling.scaled_sequences(rows, scaler, window), *SAMPLE_COLUMNS, features="flatten(inputs)")
-    with in_shards(sequences, counts, settings.seed) as shards:
+    with in_shards(sequences, counts, settings.seed, **layout) as shards:
         network, history = fit_network(shards, len(MODEL_FEATURES), np.array(counts["train_classes"]), settings)
         table, accuracies = _write_predictions(_probabilities(shards, network), model_path)
 

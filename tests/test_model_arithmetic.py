@@ -1,32 +1,27 @@
 """The numerical cores against brute force, and the sharded fits against fits on all samples at once."""
 
 import math
-from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from piptide.models import gaussian, per_pair, recurrent, shards, trees
-from piptide.models.boosting import Fit, fit_boosted_trees, loss_curves
+from piptide.models import gaussian, recurrent, shards, trees
+from piptide.models.boosting import Fit, boost, fit_boosted_trees, loss_curves
 from piptide.models.lstm import Network
 from piptide.models.trees import TreeSettings
 from piptide.plans.experiments import mcnemar_p_value
 from tests.builders import day
 
 
-class LocalShards:
-    """Stands in for the Spark passes, which have a test of their own."""
+def dealt(count: int, inputs: np.ndarray, **columns: np.ndarray) -> shards.LocalShards:
+    parts = ((n, {name: values[n::count] for name, values in columns.items()}) for n in range(count))
+    return shards.LocalShards([shards.Shard(n, inputs[n::count], pa.table(part)) for n, part in parts])
 
-    def __init__(self, count: int, inputs: np.ndarray, **columns: np.ndarray):
-        self.count = count
-        parts = ((n, {name: values[n::count] for name, values in columns.items()}) for n in range(count))
-        self.shards = [shards.Shard(n, inputs[n::count], pa.table(part)) for n, part in parts]
 
-    def total(self, work, shapes):
-        totals = [sum(np.asarray(part, float) for part in parts) for parts in zip(*map(work, self.shards))]
-        assert [np.shape(total) for total in totals] == [tuple(shape) for shape in shapes]
-        return totals
+def assert_same_trees(one: trees.BoostedTrees, other: trees.BoostedTrees) -> None:
+    for part, other_part in zip(vars(one).values(), vars(other).values()):
+        np.testing.assert_array_equal(part, other_part)
 
 
 @pytest.fixture
@@ -60,7 +55,7 @@ def test_shards_that_are_lost_come_back_the_same(tables):
 
 def test_the_root_split_is_the_best_of_all_candidates(problem):
     inputs, y, _ = problem
-    residuals = trees.residuals_of(np.zeros((len(y), 3)), y)
+    residuals = np.eye(3)[y] - 1 / 3
 
     def gain(column: int, threshold: float) -> float:
         sides = (inputs[:, column] > threshold, inputs[:, column] <= threshold)
@@ -68,14 +63,13 @@ def test_the_root_split_is_the_best_of_all_candidates(problem):
 
     edges = np.quantile(inputs, np.arange(1, 16) / 16, axis=0, method="lower")
     best = max(((column, edge) for column in range(6) for edge in edges[:, column]), key=lambda split: gain(*split))
-    column, threshold = trees.grow(inputs, residuals, np.arange(6), TreeSettings(max_depth=2))
-    assert (column[0], threshold[0]) == best and set(column) == {1, 4}
+    model = boost(dealt(4, inputs, y=y, stage=0 * y), Fit(TreeSettings(max_depth=2, rounds=1)), 6)
+    assert (model.column[0, 0], model.threshold[0, 0]) == best and set(model.column[0]) == {1, 4}
 
 
 def test_leaf_scores_are_newton_steps_on_all_shards(problem):
     inputs, y, stage = problem
-    settings = TreeSettings(max_depth=2, rounds=5, input_share=0.5)
-    [model] = fit_boosted_trees(LocalShards(4, inputs, y=y, stage=stage), [Fit(settings)], trees_per_pass=1)
+    model = boost(dealt(4, inputs, y=y, stage=stage), Fit(), 6)
     inputs, y = inputs[stage == 0], y[stage == 0]
     for tree, leaf in enumerate(model.leaves(inputs, model.trees)):
         p = trees.softmax(model.scores(inputs, range(tree)))
@@ -87,7 +81,7 @@ def test_leaf_scores_are_newton_steps_on_all_shards(problem):
 
 def test_scores_equal_walking_each_tree_for_each_sample(problem):
     inputs, y, _ = problem
-    model = per_pair.boost(inputs, y, TreeSettings(max_depth=3, rounds=4, input_share=0.5))
+    model = boost(dealt(1, inputs, y=y, stage=0 * y), Fit(TreeSettings(max_depth=3, rounds=4, input_share=0.5)), 6)
 
     def walk(sample: np.ndarray, tree: int, node: int = 0) -> np.ndarray:
         while node < 7:
@@ -98,24 +92,41 @@ def test_scores_equal_walking_each_tree_for_each_sample(problem):
     np.testing.assert_allclose(model.scores(inputs, model.trees), expected, atol=1e-6)
 
 
-def test_one_shard_and_one_tree_per_pass_is_plain_boosting(problem):
-    inputs, y, _ = problem
-    settings = TreeSettings(max_depth=3, rounds=6, input_share=0.5)
-    [model] = fit_boosted_trees(LocalShards(1, inputs, y=y, stage=0 * y), [Fit(settings)], trees_per_pass=1)
-    np.testing.assert_array_equal(
-        model.probabilities(inputs), per_pair.boost(inputs, y, settings).probabilities(inputs)
-    )
+def test_the_default_model_is_the_same_for_any_number_of_shards(problem):
+    inputs, y, stage = problem
+    # A fifth of the classes are noise, and of 64 shards one has no train sample.
+    y, stage = np.where(np.arange(1200) % 5, y, np.arange(1200) % 3), np.where(np.arange(1200) % 64, stage, 1)
+    one, eight, many = (boost(dealt(count, inputs, y=y, stage=stage), Fit(), 6) for count in (1, 8, 64))
+    assert_same_trees(one, eight)
+    assert_same_trees(one, many)
+
 
+def test_a_job_per_pass_gives_the_same_trees_as_one_task(tables, problem):
+    rows = [("A", day(n), x.tolist(), int(y), int(stage)) for n, (x, y, stage) in enumerate(zip(*problem))]
+    samples = tables.frame("pair STRING, target_date DATE, features ARRAY<DOUBLE>, y INT, stage INT", rows)
+    fits = [Fit(TreeSettings(max_depth=2, rounds=11)), Fit(TreeSettings(max_depth=1, rounds=1), before_stage=0)]
+    with shards.sharded(samples, len(rows), multiple_of=3) as cut:
+        in_jobs, in_tasks = fit_boosted_trees(cut, fits, 6, one_task_rows=0), fit_boosted_trees(cut, fits, 6)
+    for pair in zip(in_jobs, in_tasks):
+        assert_same_trees(*pair)
+    assert (in_jobs[1].probabilities(problem[0]) == 1 / 3).all()
 
-def test_several_trees_per_pass_learn_as_well_as_one(problem):
+
+def test_more_samples_in_a_node_than_one_packed_sum_holds():
+    y = (np.arange(30_000) % 2).astype(int)
+    inputs = np.column_stack([np.ones(len(y)), y]).astype(np.float32)
+    model = boost(dealt(1, inputs, y=y, stage=0 * y), Fit(TreeSettings(max_depth=1, rounds=1)), 2)
+    assert (model.column[0, 0], model.threshold[0, 0]) == (1, 0)
+
+
+def test_every_tree_lowers_the_loss_and_only_the_given_columns_are_used(problem):
     inputs, y, stage = problem
-    data, settings = LocalShards(4, inputs, y=y, stage=stage), TreeSettings(max_depth=3, rounds=40, input_share=0.5)
-    [exact] = fit_boosted_trees(data, [Fit(settings)], trees_per_pass=1)
-    batched, blind = fit_boosted_trees(data, [Fit(settings), Fit(settings, columns=np.array([0, 2, 3]))])
-    curve = loss_curves(data, batched, 2)
-    assert (np.diff(curve[:, 0]) < 0).all() and curve[-1, 1] < 1.1 * loss_curves(data, exact, 2)[-1, 1]
-    assert (batched.probabilities(inputs).argmax(axis=1) == y)[stage == 1].mean() > 0.9
-    assert set(blind.column.ravel()) <= {0, 2, 3}
+    settings = TreeSettings(max_depth=3, rounds=40)
+    fits = Fit(settings), Fit(settings, columns=np.array([2, 3, 5]))
+    seeing, blind = (boost(dealt(4, inputs, y=y, stage=stage), fit, 6) for fit in fits)
+    assert (np.diff(loss_curves(dealt(4, inputs, y=y, stage=stage), seeing, 2)[:, 0]) < 0).all()
+    assert (seeing.probabilities(inputs).argmax(axis=1) == y)[stage == 1].mean() > 0.9
+    assert set(blind.column.ravel()) <= {2, 3, 5}
 
 
 def test_network_follows_the_textbook_equations():
@@ -149,29 +160,48 @@ def test_network_gradient_equals_finite_differences(sizes):
 
 def test_averaged_training_learns_a_sequence(problem):
     inputs, y, stage = problem
-    settings = recurrent.SequenceSettings(epochs=25, learning_rate=0.02, hidden_size=8)
-    network, _ = recurrent.fit_network(LocalShards(4, inputs, y=y, stage=stage), 2, np.bincount(y), settings)
+    settings = recurrent.SequenceSettings(epochs=25, batch_size=32, learning_rate=0.02, hidden_size=8)
+    network, _ = recurrent.fit_network(dealt(4, inputs, y=y, stage=stage), 2, np.bincount(y), settings)
     assert (network.probabilities(inputs).argmax(axis=1) == y)[stage == 1].mean() > 0.85
 
 
 def test_a_stalled_val_loss_halves_the_rate_then_stops_and_the_best_epoch_is_kept(problem):
     inputs, y, stage = problem
     contrary = np.where(stage == 1, 2 - y, y)
-    settings = recurrent.SequenceSettings(learning_rate=0.02, hidden_size=4)
+    settings = recurrent.SequenceSettings(batch_size=32, learning_rate=0.02, hidden_size=4)
     network, history = recurrent.fit_network(
-        LocalShards(2, inputs, y=contrary, stage=stage), 2, np.bincount(y), settings
+        dealt(2, inputs, y=contrary, stage=stage), 2, np.bincount(y), settings
     )
     assert history["learning_rate"] == [0.02] * 7 + [0.01] * 6 + [0.005] * 3
     val_loss = trees.log_losses(network.probabilities(inputs[stage == 1]), contrary[stage == 1]).mean()
     assert val_loss == pytest.approx(history["val_loss"][0]) and np.argmin(history["val_loss"]) == 0
-    assert settings.adapted_to_shards() == replace(settings, batch_size=128, learning_rate=0.64)
+
+
+def test_only_absent_settings_are_adapted_to_the_workers():
+    def chosen(**given):
+        settings = recurrent.SequenceSettings(**given).completed()
+        return settings.batch_size, settings.learning_rate
+
+    assert (chosen(workers=1), chosen()) == ((32, 1e-4), (128, 0.0032))
+    assert (chosen(learning_rate=0.02), chosen(batch_size=32, learning_rate=1e-4)) == ((128, 0.02), (32, 1e-4))
+
+
+def test_shards_beyond_the_number_of_workers_add_steps_to_an_epoch(problem):
+    inputs, y, stage = problem
+
+    def val_loss(workers: int) -> float:
+        settings = recurrent.SequenceSettings(3, 32, 0.02, hidden_size=8, workers=workers)
+        _, history = recurrent.fit_network(dealt(16, inputs, y=y, stage=stage), 2, np.bincount(y), settings)
+        return history["val_loss"][-1]
+
+    assert val_loss(2) < 0.8 * val_loss(16)
 
 
 def test_gaussian_process_is_close_to_the_exact_one(problem):
     inputs, _, stage = problem
     inputs = inputs[:, :2]
     target = np.sin(inputs[:, 0]) + 0.1 * np.random.default_rng(1).normal(size=len(inputs))
-    process = gaussian.fit_gaussian_process(LocalShards(3, inputs, target=target, stage=stage), width=2)
+    process = gaussian.fit_gaussian_process(dealt(3, inputs, target=target, stage=stage), width=2)
     mean, deviation = process.forecast(inputs[stage == 1])
 
     distances = ((inputs[:, None] - inputs[None, :900]) ** 2).sum(axis=2)
