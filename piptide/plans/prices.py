@@ -18,7 +18,7 @@ from piptide.sources.workspace import cached
 
 
 @contextmanager
-def _screened(spark: SparkSession, payloads: Source, output: str) -> Iterator[tuple[DataFrame, dict]]:
+def screened(spark: SparkSession, payloads: Source, output: str) -> Iterator[tuple[DataFrame, dict]]:
     """Parse the payloads once and write the rejected ones, with reason and body, to `quarantine`."""
     landed = read_table(spark, payloads, schemas.PRICE_PAYLOADS, ("payload_id", "pair", "fetched_at", "body"))
     with cached(parse_payloads(spread(landed))) as parsed:
@@ -31,7 +31,7 @@ def ingest_payloads(spark: SparkSession, payloads: Source, output: str) -> JobRe
 
     A rerun replaces the folders of the pairs that it has a good payload for. `rows_per_pair` says what was written.
     """
-    with _screened(spark, payloads, output) as (parsed, screening):
+    with screened(spark, payloads, output) as (parsed, screening):
         series = extend(price_bars.newest_series(accepted(parsed)), pair_name="replace(pair, '/', '_')")
         in_order = series.sortWithinPartitions("pair_name", "pair", "bar_date")
         table = write_partitioned(in_order, f"{output}/bars", "pair_name", keep_others=True)
@@ -43,7 +43,7 @@ def ingest_payloads(spark: SparkSession, payloads: Source, output: str) -> JobRe
 
 def audit_payloads(spark: SparkSession, payloads: Source, output: str) -> JobResult:
     """Write every payload's status to `audit`, so that the pairs of rejected ones can be fetched again."""
-    with _screened(spark, payloads, output) as (parsed, screening):
+    with screened(spark, payloads, output) as (parsed, screening):
         table, totals = write_measured(audit(parsed), f"{output}/audit", payloads="count(*)")
     return finished("audit_payloads", output, table, **totals, **screening)
 
@@ -61,7 +61,7 @@ def merge_payloads(spark: SparkSession, payloads: Source, output: str, initial_b
     history = price_history(spark, output)
     if initial_bars is not None and history.version == 0:
         history.replace(price_bars.as_history(read_table(spark, initial_bars, schemas.BARS)))
-    with _screened(spark, payloads, output) as (parsed, screening):
+    with screened(spark, payloads, output) as (parsed, screening):
         updates = price_bars.newest_deliveries(price_bars.delivered_bars(accepted(parsed)))
         history.merge(updates, price_bars.apply_updates)
     return finished("merge_payloads", output, history.read(), version=history.version, **screening)

@@ -1,7 +1,7 @@
 """Checks that turn a wrong input or output into a clear message before any work starts."""
 
 import posixpath
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 
 from piptide.errors import InputError, SettingError
 from piptide.sources import files
+from piptide.sources.schemas import FEED_NAMES
 
 
 def require_path(spark: SparkSession, path: str) -> None:
@@ -23,6 +24,12 @@ def require_columns(present: Iterable[str], required: Iterable[str], source: str
         raise InputError(f"{source} lacks the required columns {missing}; it has {present}")
 
 
+def feed_renames(present: Sequence[str], schema: T.StructType) -> dict[str, str]:
+    """The schema's name for each column that is present only under the news feed's."""
+    absent = [name for name in schema.names if name not in present]
+    return {FEED_NAMES[name]: name for name in absent if FEED_NAMES.get(name) in present}
+
+
 def claim_output(spark: SparkSession, path: str) -> None:
     """Make sure that replacing a table can only ever replace one of our own, which a hidden marker beside it proves."""
     folder, name = posixpath.split(path.rstrip("/"))

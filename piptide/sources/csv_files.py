@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from piptide.errors import InputError
-from piptide.sources.checks import claim_output, require_columns, require_path, with_absent_columns
+from piptide.sources.checks import claim_output, feed_renames, require_columns, require_path, with_absent_columns
 
 # Quotes are doubled inside values, as in RFC 4180, and padding belongs to the value.
 DIALECT = {
@@ -32,11 +32,16 @@ def write_csv(rows: DataFrame, path: str, delimiter: str = ",", partition_by: Se
 
 
 def scan_csv(
-    spark: SparkSession, path: str, schema: T.StructType, delimiter: str = ",", check_headers: bool = True
+    spark: SparkSession,
+    path: str | list[str],
+    schema: T.StructType,
+    delimiter: str = ",",
+    check_headers: bool = True,
+    **further: str,
 ) -> DataFrame:
     """Read files whose columns are those of `schema`. A malformed row or a different header fails the job."""
     options = {**DIALECT, "sep": delimiter, "multiLine": True, "mode": "FAILFAST", "enforceSchema": not check_headers}
-    return spark.read.schema(schema).options(**options).csv(path)
+    return spark.read.schema(schema).options(**options, **further).csv(path)
 
 
 def read_header(spark: SparkSession, path: str, delimiter: str = ",") -> list[str]:
@@ -64,6 +69,7 @@ def read_columns(
 def read_csv(spark: SparkSession, path: str, schema: T.StructType, required: Iterable[str] | None = None) -> DataFrame:
     """Read columns by name with declared types. Absent columns are null unless required; by default all are."""
     header = read_header(spark, path)
-    require_columns(header, schema.names if required is None else required, path)
-    rows = read_columns(spark, path, header, {field.name: field for field in schema if field.name in header})
+    names = {name: name for name in schema.names if name in header} | feed_renames(header, schema)
+    require_columns([names.get(name, name) for name in header], schema.names if required is None else required, path)
+    rows = read_columns(spark, path, header, {written: schema[name] for written, name in names.items()})
     return with_absent_columns(rows, schema).selectExpr(*schema.names)

@@ -30,10 +30,10 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 
 def fingerprint(spark: SparkSession, path: str) -> str:
-    """A text that changes when the file or folder is rewritten or grows."""
-    system, location = _locate(spark, path)
-    content, changed = system.getContentSummary(location), system.getFileStatus(location).getModificationTime()
-    return f"{path}:{content.getFileCount()}:{content.getLength()}:{changed}"
+    """A text that changes when a data file at this path, however deep, is added, removed or rewritten."""
+    listed = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    count, digest = listed.selectExpr("count(*)", "bit_xor(xxhash64(path, length, modificationTime))").first()
+    return f"{path}:{count}:{digest}"
 
 
 def copy(spark: SparkSession, source: str, target: str) -> None:

@@ -55,6 +55,7 @@ RAW_ARTICLES = _schema(
 )
 ARTICLE_LOGITS = _schema(article_id=_LONG, published_at=_TIME, scored_at=_TIME, logits=T.ArrayType(_DOUBLE))
 TERM_WEIGHTS = _schema(term=_TEXT, w_positive=_DOUBLE, w_negative=_DOUBLE, w_neutral=_DOUBLE)
+LANGUAGE_MODELS = _schema(model_id=_LONG, tokenizer_json=_TEXT, model_onnx=T.BinaryType())
 PRICE_BARS = _schema(**_BAR, loaded_at=_TIME)
 PRICE_PAYLOADS = _schema(payload_id=_LONG, pair=_TEXT, fetched_at=_TIME, output_size=_TEXT, body=_TEXT)
 PAIR_WATCHLIST = _schema(pair=_TEXT, countries=T.ArrayType(_TEXT), keywords=T.ArrayType(_TEXT))
@@ -68,6 +69,16 @@ RUN_PREDICTIONS = _schema(
     run_id=_LONG, pair=_TEXT, target_date=_DATE, p_sell=_DOUBLE, p_hold=_DOUBLE, p_buy=_DOUBLE, logged_at=_TIME
 )
 
+# The news feed's own names for our columns. Any input may use them instead.
+FEED_NAMES = {
+    "raw_date": "DATE",
+    "numarts": "NUMARTS",
+    "themes": "THEMES",
+    "locations": "LOCATIONS",
+    "tone": "TONE",
+    "sourceurls": "SOURCEURLS",
+}
+
 INPUT_TABLES = {
     "news_records": NEWS_RECORDS,
     "stored_pages": STORED_PAGES,

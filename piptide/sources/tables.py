@@ -10,7 +10,8 @@ from pyspark.sql import types as T
 
 from piptide.errors import InputError
 from piptide.session import configured
-from piptide.sources.checks import claim_output, require_columns, require_path, with_absent_columns
+from piptide.sources import files
+from piptide.sources.checks import claim_output, feed_renames, require_columns, require_path, with_absent_columns
 from piptide.sources.csv_files import read_csv
 from piptide.sources.schemas import INPUT_TABLES
 
@@ -49,26 +50,41 @@ def open_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return scan_parquet(spark, table_path(data_dir, name), INPUT_TABLES[name])
 
 
+def current_version(spark: SparkSession, path: str) -> dict | None:
+    """What the newest version of a `VersionedTable` consists of; None for any other path."""
+    published = [name for name in files.list_names(spark, f"{path}/versions") if name.endswith(".json")]
+    return files.read_json(spark, f"{path}/versions/{max(published)}") if published else None
+
+
 def read_table(
     spark: SparkSession, source: Source, schema: T.StructType, required: Iterable[str] | None = None
 ) -> DataFrame:
-    """Read and check a job's input: CSV if the path ends in '.csv', else Parquet.
+    """Read and check a job's input: CSV if the path ends in '.csv', else plain or versioned Parquet.
 
-    Columns that the input lacks are null unless they are `required`; by default all are.
+    Columns may have the news feed's names. Those that the input lacks are null unless they are `required`; by default
+    all are.
     """
     required = schema.names if required is None else required
     if isinstance(source, DataFrame):
+        renames = feed_renames(source.columns, schema)
+        for written, name in renames.items():
+            source = source.withColumn(written, source[written].try_cast(schema[name].dataType))
+        source = source.withColumnsRenamed(renames) if renames else source
         require_columns(source.columns, required, "The input")
         return with_absent_columns(source, schema)
     if source.rstrip("/").endswith(".csv"):
         return read_csv(spark, source, schema, required)
+    version = current_version(spark, source)
+    paths = [f"{source}/data/{folder}/{part}" for part, folder in version["folders"].items()] if version else [source]
     try:
         with folder_listing(spark):
-            stored = spark.read.parquet(source).columns
+            stored = spark.read.parquet(*paths)
     except AnalysisException as error:
         require_path(spark, source)
         raise InputError(f"{source} holds no Parquet files") from error
-    require_columns(stored, required, source)
+    if version or feed_renames(stored.columns, schema):
+        return read_table(spark, stored, schema, required).select(*schema.names)
+    require_columns(stored.columns, required, source)
     return scan_parquet(spark, source, schema)
 
 

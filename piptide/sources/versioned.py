@@ -11,9 +11,9 @@ from collections.abc import Callable, Iterable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from piptide.functions.sql import project
+from piptide.functions.sql import extend, project
 from piptide.sources import files
-from piptide.sources.tables import folder_listing
+from piptide.sources.tables import current_version, folder_listing
 from piptide.sources.workspace import cached
 
 _PARTITION = "part"
@@ -35,10 +35,7 @@ class VersionedTable:
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType | str, partition: str):
         self._spark, self._path, self._partition = spark, path, partition
         self._schema = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        published = [name for name in files.list_names(spark, f"{path}/versions") if name.endswith(".json")]
-        self._current = {"version": 0, "batch_id": None, "folders": {}}
-        if published:
-            self._current = files.read_json(spark, f"{path}/versions/{max(published)}")
+        self._current = current_version(spark, path) or {"version": 0, "batch_id": None, "folders": {}}
 
     @property
     def version(self) -> int:
@@ -55,15 +52,20 @@ class VersionedTable:
         with folder_listing(self._spark):
             return self._spark.read.schema(self._schema).parquet(*(self._folder(folders[name], name) for name in names))
 
-    def replace(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Make `rows` the whole content of the partitions that they fall in."""
+    def read_near(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of just the partitions that these rows fall in."""
+        return self.read(self._partitions_of(rows) if self.version else ())
+
+    def replace(self, rows: DataFrame, batch_id: int | None = None, emptied: Sequence[str] = ()) -> None:
+        """Make `rows` the whole content of the partitions that they fall in, and of the `emptied` ones."""
         folder = uuid.uuid4().hex
+        others = {name: stored for name, stored in self._current["folders"].items() if name not in emptied}
         laid_out = project(rows, *self._schema.names, **{_PARTITION: self._partition})
         laid_out.hint("rebalance", _PARTITION).write.partitionBy(_PARTITION).parquet(self._folder(folder))
         following = {
             "version": self.version + 1,
             "batch_id": self._current["batch_id"] if batch_id is None else batch_id,
-            "folders": self._current["folders"] | dict.fromkeys(self._partitions_in(folder), folder),
+            "folders": others | dict.fromkeys(self._partitions_in(folder), folder),
         }
         files.publish_json(self._spark, f"{self._path}/versions/{following['version']:012d}.json", following)
         self._current = following
@@ -74,14 +76,22 @@ class VersionedTable:
         """Replace the partitions that `changes` touch by `combine(their stored rows, changes)`."""
         with cached(changes):
             # A replayed batch is read all the same: a stream saves its state only for batches read to their end.
-            touched = [f"{_PARTITION}={row[0]}" for row in project(changes, self._partition).distinct().collect()]
+            touched = self._partitions_of(changes)
             if touched and not (batch_id is not None and self.has_applied(batch_id)):
-                self.replace(combine(self.read(touched), changes), batch_id)
+                self.replace(combine(self.read(touched), changes), batch_id, touched)
 
     def upsert(self, changes: DataFrame, key: Sequence[str], batch_id: int | None = None) -> None:
         """Add `changes`, dropping the stored rows that have one of their keys."""
         self.merge(changes, lambda stored, new: stored.join(new, list(key), "left_anti").unionByName(new), batch_id)
 
+    def exchange(self, outdated: DataFrame, current: DataFrame, key: Sequence[str]) -> None:
+        """In one version, drop the stored rows that have the key of an `outdated` row, and add the `current` ones."""
+
+        def combine(stored: DataFrame, changes: DataFrame) -> DataFrame:
+            return stored.join(changes, list(key), "left_anti").unionByName(changes.where("stays").drop("stays"))
+
+        self.merge(extend(current, stays="true").unionByName(outdated, allowMissingColumns=True), combine)
+
     def superseded_folders(self) -> list[str]:
         """Folders that the current version doesn't use. Their owner may remove them once older readers are done."""
         return [
@@ -94,6 +104,9 @@ class VersionedTable:
     def _folder(self, *names: str) -> str:
         return "/".join((self._path, "data", *names))
 
+    def _partitions_of(self, rows: DataFrame) -> list[str]:
+        return [f"{_PARTITION}={row[0]}" for row in project(rows, self._partition).distinct().collect()]
+
     def _partitions_in(self, folder: str) -> list[str]:
         names = files.list_names(self._spark, self._folder(folder))
         return [name for name in names if name.startswith(f"{_PARTITION}=")]
