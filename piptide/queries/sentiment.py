@@ -2,18 +2,21 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from piptide.models.language_model import LanguageModel
 from piptide.models.term_weights import TermWeightModel
 from piptide.operators import cleaning, sentiment
 from piptide.operators.bars import valid_bars
 from piptide.operators.partitioning import spread
 from piptide.plans import sentiment as jobs
 from piptide.queries.prices import valid_series
-from piptide.sources.tables import open_table, table_path
+from piptide.sources.schemas import RAW_ARTICLES
+from piptide.sources.tables import open_table, read_table, table_path
 from piptide.sources.workspace import new_folder
 
 
 def _archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(open_table(spark, data_dir, "raw_articles"))
+    required = ("article_id", "raw_date", "url", "text")
+    return spread(read_table(spark, table_path(data_dir, "raw_articles"), RAW_ARTICLES, required))
 
 
 def _term_model(spark: SparkSession, data_dir: str) -> TermWeightModel:
@@ -30,6 +33,11 @@ def score_article_texts(spark: SparkSession, data_dir: str, model: sentiment.Tex
     return jobs.score_articles(spark, cleaned, model or _term_model(spark, data_dir), new_folder(spark, "scores")).table
 
 
+def transformer_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sentiment of every cleaned article by the folder's newest language model, which reads 512 tokens."""
+    return score_article_texts(spark, data_dir, LanguageModel.newest(spark, table_path(data_dir, "language_model")))
+
+
 def score_and_merge_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bars of the days that have news, each with the mean score of that day's article texts."""
     cleaned, bars = cleaning.clean(_archive(spark, data_dir)), table_path(data_dir, "price_bars")
@@ -49,16 +57,14 @@ def whole_text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pair_daily_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pair's own daily sentiment, from the archived articles behind the news selected for it."""
-    records, watchlist, archive = (
-        open_table(spark, data_dir, name) for name in ("news_records", "pair_watchlist", "raw_articles")
-    )
+    records, watchlist = (table_path(data_dir, name) for name in ("news_records", "pair_watchlist"))
     model, output = _term_model(spark, data_dir), new_folder(spark, "pair-sentiment")
-    return jobs.score_pairs(spark, records, watchlist, cleaning.clean(archive), model, output).table
+    return jobs.score_pairs(spark, records, watchlist, cleaning.clean(_archive(spark, data_dir)), model, output).table
 
 
 def train_text_scorer(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language model's score per article beside that of a cheap model trained to imitate it."""
-    inputs = (open_table(spark, data_dir, name) for name in ("raw_articles", "article_logits"))
+    inputs = (table_path(data_dir, name) for name in ("raw_articles", "article_logits"))
     return jobs.train_text_scorer(spark, *inputs, new_folder(spark, "text-scorer")).table
 
 

@@ -26,7 +26,10 @@ SELECT article_id, piece, news_date::DATE AS news_date, url, tokens, sentiment_s
 FROM ({scored(CLEANED_ARTICLES)})"""
 
 _WHOLE_TEXTS = f"""
-SELECT c.* REPLACE (if(contains(r.url, chr(10)), c.text, r.text) AS text)
+SELECT c.* REPLACE (if(
+    piece + 1 < len(string_split(r.url, chr(10))), c.text,
+    array_to_string(string_split(r.text, chr(10))[piece + 1:], chr(10))
+) AS text)
 FROM ({CLEANED_ARTICLES}) c JOIN raw_articles r USING (article_id)"""
 WHOLE_TEXT_SCORES = f"""
 SELECT article_id, piece, news_date::DATE AS news_date, url, tokens, sentiment_score

@@ -4,14 +4,18 @@ import random
 from pathlib import Path
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from piptide.errors import InputError
 from piptide.models.language_model import NETWORK_FILE, TOKENIZER_FILE, LanguageModel
 from piptide.models.trees import softmax
 from piptide.plans.sentiment import text_model, train_text_scorer
+from piptide.queries.articles_sql import CLEANED_ARTICLES
+from piptide.queries.sentiment import transformer_sentiment
 from piptide.sources.schemas import ARTICLE_LOGITS, RAW_ARTICLES
 from tests.builders import collected, moment
+from tests.comparison import run_sql
 
 _FLOAT, _INT64 = 1, 7
 
@@ -99,3 +103,19 @@ def test_a_language_model_truncates_and_masks_its_padding(spark, tables):
     ]
     model = LanguageModel.load(spark, str(folder), max_tokens=4, batch_size=2)
     assert collected(model.score(tables.frame("id INT, text STRING", list(enumerate(texts))))) == expected
+
+
+def test_the_stored_transformer_scores_as_it_does_on_single_unpadded_texts(spark, data_dir):
+    onnxruntime, tokenizers = pytest.importorskip("onnxruntime"), pytest.importorskip("tokenizers")
+    stored = max(pq.read_table(f"{data_dir}/language_model.parquet").to_pylist(), key=lambda row: row["model_id"])
+    tokenizer = tokenizers.Tokenizer.from_str(stored["tokenizer_json"])
+    network = onnxruntime.InferenceSession(stored["model_onnx"])
+    texts = run_sql(CLEANED_ARTICLES, data_dir).to_pandas().query("text != ''")[["article_id", "piece", "text"]]
+    rows = transformer_sentiment(spark, data_dir).toArrow().to_pandas().merge(texts)
+    assert len(rows) == len(texts) and rows.tokens.max() == 512 and rows.sentiment_score.std() > 0.05
+    for row in rows.sort_values("tokens", ascending=False)[::25].itertuples():
+        *body, end = tokenizer.encode(row.text).ids
+        ids = np.array([[*body[:511], end]])
+        [logits] = network.run(None, {"input_ids": ids, "attention_mask": 0 * ids + 1, "token_type_ids": 0 * ids})
+        [[positive, negative, _]] = softmax(logits)
+        assert (row.tokens, row.sentiment_score) == (ids.size, pytest.approx(positive - negative, abs=1e-5))
