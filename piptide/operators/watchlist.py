@@ -3,20 +3,30 @@
 Pairs share their terms. Records are therefore matched against the distinct terms and cut to the few strongest per
 day, country and keyword; only those meet the pairs. Nothing is lost: a record that is among a pair's strongest is
 also among the strongest of the country and keyword through which it matches.
+
+An Aho-Corasick automaton finds all terms in one reading of a text, so the cost per record doesn't grow with their
+number. Executors need `pyahocorasick`.
 """
 
-from pyspark.sql import DataFrame, Row
+import math
+from collections.abc import Sequence
+
+import ahocorasick
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from piptide.functions.dates import is_business_day
 from piptide.functions.numbers import mean_tone
-from piptide.functions.sql import aggregate, evaluate_once, extend, literal, project
+from piptide.functions.sql import aggregate, extend, project
 from piptide.operators.news import DAILY_LIMIT, strongest, within_limit
-from piptide.operators.partitioning import spread_by
+from piptide.operators.partitioning import spread, spread_by
+from piptide.sources.workspace import materialize
 
-# A term list up to this size travels inside the plan. A longer one is joined as a table, on each term's start.
-INLINE_TERMS, _INLINE_TERM_LENGTH = 1_000, 200
-_ANCHOR_LENGTH = 4
+# About this many bytes of terms go into one automaton. More terms take more passes over the records.
+TERM_BYTES = 2_000_000
+# The column in which each kind of term is looked for.
+_SEARCHED = {"country": "locations", "keyword": "lowered"}
 # Up to this many combinations of pair, country and keyword are broadcast. More are shuffled, once per salt.
 BROADCAST_COMBINATIONS = 500_000
 _SALTS = 64
@@ -29,40 +39,36 @@ def _watched_terms(watchlist: DataFrame) -> DataFrame:
     return project(countries, "pair", "country", keyword=keyword).where("country != '' AND keyword != ''")
 
 
-def _join_terms(records: DataFrame, text: str, terms: DataFrame, result: str) -> DataFrame:
-    """Find any number of terms by joining their first characters to the short substrings of each text."""
-    substrings = (f"regexp_extract_all({text}, '(?s)(?=(.{{{size}}}))', 1)" for size in range(1, _ANCHOR_LENGTH + 1))
-    anchors = project(records, "record_id", text, anchor=f"explode(array_distinct(concat({', '.join(substrings)})))")
-    anchored_terms = extend(terms, anchor=f"left(term, {_ANCHOR_LENGTH})")
-    found = anchors.join(anchored_terms, "anchor").where(f"contains({text}, term)")
-    return records.join(aggregate(found, "record_id", **{result: "collect_list(term)"}), "record_id")
+def _terms_in(text: str, terms: Sequence[str]) -> Column:
+    """Those of the terms that occur anywhere in a text column."""
+    automaton = ahocorasick.Automaton()
+    for term in terms:
+        automaton.add_word(term, term)
+    automaton.make_automaton()
 
+    def find(texts: pa.Array) -> pa.Array:
+        found = (sorted({term for _, term in automaton.iter(each or "")}) for each in texts.to_pylist())
+        return pa.array(found, pa.list_(pa.string()))
 
-def _short_term_lists(watched: DataFrame, inline_terms: int) -> list[Row] | None:
-    """Every distinct country and keyword with the number of its `uses`; None if they are too many or too long."""
-    terms = project(watched, "stack(2, 'country', country, 'keyword', keyword) AS (kind, term)")
-    distinct = aggregate(terms, "kind", "term", uses="count(*)")
-    short = extend(distinct, term=f"if(length(term) <= {_INLINE_TERM_LENGTH}, term, NULL)")
-    listed = short.limit(inline_terms + 1).collect()
-    return listed if len(listed) <= inline_terms and all(row.term for row in listed) else None
+    # The flag keeps Spark from searching a second time for a filter on the result.
+    return F.arrow_udf(find, "ARRAY<STRING>").asNondeterministic()(F.make_valid_utf8(F.col(text)))
 
 
-def _with_terms_found(
-    records: DataFrame, text: str, kind: str, watched: DataFrame, listed: list[Row] | None
-) -> DataFrame:
-    """The records whose `text` column contains watched terms of a kind, with those terms as `<kind>_list`."""
-    result = f"{kind}_list"
-    if listed is None:
-        return _join_terms(records, text, project(watched, term=kind).distinct(), result)
-    terms = literal(sorted(row.term for row in listed if row.kind == kind))
-    found = f"filter(CAST({terms} AS ARRAY<STRING>), term -> contains({text}, term))"
-    return evaluate_once(records, **{result: found}).where(f"size({result}) > 0")
+def _with_terms_found(records: DataFrame, terms: DataFrame, passes: int) -> DataFrame:
+    """Add the `country_list` and `keyword_list` that each record contains. Terms are fetched a bounded share a time."""
+    found = extend(records, **{f"{kind}_list": "CAST(array() AS ARRAY<STRING>)" for kind in _SEARCHED})
+    for number in range(passes):
+        found = materialize(found, "terms-found") if number else found
+        share = aggregate(terms.where(f"pmod(xxhash64(term), {passes}) = {number}"), "kind", terms="collect_list(term)")
+        lists = {f"{kind}_list": _terms_in(_SEARCHED[kind], listed) for kind, listed in share.collect()}
+        found = found.withColumns({name: F.concat(name, more) for name, more in lists.items()})
+    return found
 
 
-def _join_pairs(shortlists: DataFrame, watched: DataFrame, listed: list[Row] | None) -> DataFrame:
+def _join_pairs(shortlists: DataFrame, watched: DataFrame, combinations: int) -> DataFrame:
     """Repeat each shortlist for the pairs that watch it. Either way the work is divided by day, not by term."""
     # Spark can't foresee how much the lists grow when they are exploded, so their count decides on the broadcast.
-    if listed is not None and sum(row.uses for row in listed if row.kind == "country") <= BROADCAST_COMBINATIONS:
+    if combinations <= BROADCAST_COMBINATIONS:
         return spread_by(shortlists, "file_date").join(F.broadcast(watched), ["country", "keyword"])
     key = ["country", "keyword", "salt"]
     salted = spread_by(extend(shortlists, salt=f"int(pmod(xxhash64(file_date), {_SALTS}))"), *key)
@@ -70,22 +76,23 @@ def _join_pairs(shortlists: DataFrame, watched: DataFrame, listed: list[Row] | N
 
 
 def selection_per_pair(
-    records: DataFrame, watchlist: DataFrame, limit: int = DAILY_LIMIT, inline_terms: int = INLINE_TERMS
+    records: DataFrame, watchlist: DataFrame, limit: int = DAILY_LIMIT, term_bytes: int = TERM_BYTES
 ) -> DataFrame:
     """For every pair and business day, the most strongly worded records that match the pair's own lists."""
     watched = _watched_terms(watchlist)
-    listed = _short_term_lists(watched, inline_terms)
-    records = evaluate_once(records.where(is_business_day("file_date")), lowered="lower(themes)")
-    records = _with_terms_found(records, "lowered", "keyword", watched, listed)
-    records = _with_terms_found(records, "locations", "country", watched, listed)
+    uses = project(watched, "stack(2, 'country', country, 'keyword', keyword) AS (kind, term)")
+    terms = aggregate(uses, "kind", "term", uses="count(*)")
+    size, combinations = aggregate(terms, size="sum(octet_length(term))", n="sum(uses) DIV 2").fillna(0).first()
 
     record = ("record_id", "file_date", "tone_value")
-    records = extend(records, tone_value=mean_tone("tone"))
+    read = spread(records.where(is_business_day("file_date")).select(*record[:2], "tone", "locations", "themes"))
+    texts = project(read, *record[:2], "locations", lowered="lower(themes)", tone_value=mean_tone("tone"))
+    records = _with_terms_found(texts, terms, math.ceil(size / term_bytes))
     matched = project(records, *record, "keyword_list", country="explode(country_list)")
     matched = project(matched, *record, "country", keyword="explode(keyword_list)")
     shortlists = strongest(matched, ("file_date", "country", "keyword"), limit + 1)
 
     # Sorting by a hash first is much faster than sorting by a date that many rows share.
     group = ("xxhash64(file_date, pair)", "file_date", "pair")
-    placed = strongest(project(_join_pairs(shortlists, watched, listed), "pair", *record), group, limit + 1)
+    placed = strongest(project(_join_pairs(shortlists, watched, combinations), "pair", *record), group, limit + 1)
     return within_limit(placed.dropDuplicates(["file_date", "pair", "record_id"]), group, limit)

@@ -65,8 +65,8 @@ def _select_by_hand(rows: list[dict], lists: list[tuple]) -> list[tuple]:
     return sorted(selected)
 
 
-@pytest.mark.parametrize("inline_terms", [watchlist.INLINE_TERMS, 0], ids=["short lists", "long lists"])
-def test_selection_per_pair_equals_testing_every_record_against_every_pair(tables, inline_terms):
+@pytest.mark.parametrize("term_bytes", [watchlist.TERM_BYTES, 3000], ids=["one pass", "several passes"])
+def test_selection_per_pair_equals_testing_every_record_against_every_pair(tables, term_bytes):
     chance = random.Random(5)
     countries, keywords = ["US", "FR", "us", "X", "", None], [
         "GDP",
@@ -90,8 +90,9 @@ def test_selection_per_pair_equals_testing_every_record_against_every_pair(table
     ]
     lists = [(f"P{n}", chance.choices(countries, k=n % 4), chance.choices(keywords, k=n % 5)) for n in range(40)]
     lists += [("NO COUNTRIES", None, ["gdp"]), ("NO KEYWORDS", ["US"], None)]
+    lists += [("MANY", ["X", "S;F"], ["p;", "x" * 300, *(f"gdp{n}" for n in range(1200))])]
     inputs = tables.frame(NEWS_RECORDS, rows), tables.frame(PAIR_WATCHLIST, lists)
-    selection = watchlist.selection_per_pair(*inputs, inline_terms=inline_terms)
+    selection = watchlist.selection_per_pair(*inputs, term_bytes=term_bytes)
     assert collected(selection, "pair", "record_id") == _select_by_hand(rows, lists)
 
 
@@ -101,6 +102,28 @@ def test_a_range_without_business_days_writes_nothing(spark, tables, period):
     assert not result.succeeded and result.table.isEmpty() and not Path(tables.path("out")).exists()
 
 
+def test_a_range_without_records_leaves_the_earlier_output(spark, tables):
+    records, output = tables.land("in", NEWS_RECORDS, [record(1)]), tables.path("out")
+    jobs.extract_daily_news(spark, records, output)
+    assert jobs.extract_daily_news(spark, records, output, "2030-01-01", "2030-01-31").report["status"] == "no_records"
+    assert _ids(spark.read.parquet(f"{output}/news")) == [1]
+
+
+def test_a_range_is_selected_from_daily_files_and_from_their_typed_table(spark, tables):
+    folder, period = tables.path("landed"), ("2024-01-02", "2024-01-08")
+    write_daily_files(tables.frame(NEWS_RECORDS, [record(n, n) for n in range(9) if n != 2]), folder)
+    jobs.load_daily_files(spark, folder, tables.path("typed"))
+    typed = jobs.extract_daily_news(spark, tables.path("typed/records"), tables.path("a"), *period)
+    assert collected(typed.table, "record_id", "news_date", "tone_value") == [(n, day(n), 1) for n in (1, 3, 4, 7)]
+
+    # Damaged on purpose, outside the range and inside it.
+    for offset in (0, 4):
+        Path(f"{folder}/file_date={day(offset)}/broken.csv").write_text("other\theader\nx\ty\n")
+    result = jobs.extract_daily_news(spark, folder, tables.path("b"), *period)
+    assert _ids(result.table) == [1, 3, 7]
+    assert (result.report["missing_days"], result.report["unreadable_days"]) == ([day(2)], [day(4)])
+
+
 def test_damaged_days_are_reported_and_do_not_stop_the_others(spark, tables):
     in_folder = type(NEWS_RECORDS)([field for field in NEWS_RECORDS if field.name != "file_date"])
     folders = [Path(tables.land(f"in/file_date={day(n)}", in_folder, [record(n, n)])) for n in range(9)]

@@ -13,10 +13,11 @@ from piptide.sources.tables import open_table
 
 @pytest.fixture
 def plan_of(capsys):
-    def explained(rows) -> str:
+    def explained(rows, python_steps: int = 0) -> str:
         rows.explain()
         plan = capsys.readouterr().out
-        assert not re.search("CartesianProduct|NestedLoop|EvalPython|InPandas|InArrow", plan)
+        assert not re.search("CartesianProduct|NestedLoop|BatchEvalPython|InPandas|InArrow", plan)
+        assert plan.count("ArrowEvalPython") == python_steps
         return plan
 
     return explained
@@ -56,6 +57,6 @@ def test_html_is_parsed_once_and_never_shuffled(spark, data_dir, plan_of):
     assert "Exchange" not in plan and plan.count("regexp_replace(coalesce(html") == 1
 
 
-@pytest.mark.parametrize("query", [news_queries.pair_news_selection, sentiment_queries.sentiment_to_next_bar])
-def test_substring_and_range_matches_are_equi_joins(spark, data_dir, plan_of, query):
-    assert "HashJoin" in plan_of(query(spark, data_dir))
+def test_substring_and_range_matches_are_equi_joins(spark, data_dir, plan_of):
+    assert "HashJoin" in plan_of(sentiment_queries.sentiment_to_next_bar(spark, data_dir))
+    assert "HashJoin" in plan_of(news_queries.pair_news_selection(spark, data_dir), python_steps=1)
