@@ -1,21 +1,26 @@
 """Streams over arriving prices."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from piptide.functions.sql import project
+from piptide.functions.dates import each_day
+from piptide.functions.sql import aggregate, extend, project
 from piptide.operators import series_state
 from piptide.operators.bars import delivered_bars, distinct_bars, newest_deliveries, valid_bars
 from piptide.operators.indicators import with_band, with_smoothed_indicators
 from piptide.operators.partitioning import spread
 from piptide.sources.payloads import accepted, parse_payloads, rejected
-from piptide.sources.schemas import BARS, PRICES
-from piptide.sources.tables import scan_parquet, write_table
+from piptide.sources.schemas import BAR_KEY, BARS, PRICES
+from piptide.sources.tables import write_table
 from piptide.sources.versioned import VersionedTable, by_hash, by_quarter
-from piptide.sources.workspace import cached
+from piptide.sources.workspace import cached, materialize
 from piptide.streaming.runtime import for_each_batch
 
 CURRENT_VALUES = ("close", "rsi", "macd", "macd_signal", "atr", "bb_pos")
+# A pair keeps its first state of so many months, to go back to when a bar comes late.
+SNAPSHOT_MONTHS = 6
+_RESUMED = ("bar_date", "bars", "carried", "recent")
 
 
 def bar_table(spark: SparkSession, output: str) -> VersionedTable:
@@ -41,7 +46,8 @@ def maintain_bars(payloads: DataFrame, output: str, interval: str | None = None)
 
 
 def _indicator_table(spark: SparkSession, output: str) -> VersionedTable:
-    schema = series_state.state_schema(PRICES, CURRENT_VALUES)
+    schema = T.StructType.fromDDL(f"{series_state.state_schema(PRICES, CURRENT_VALUES)}, days ARRAY<DATE>")
+    schema.add("snapshots", T.ArrayType(T.StructType([schema[name] for name in _RESUMED])))
     return VersionedTable(spark, f"{output}/indicators", schema, by_hash("pair"))
 
 
@@ -50,27 +56,56 @@ def current_indicators(spark: SparkSession, output: str) -> DataFrame:
     return project(_indicator_table(spark, output).read(), "pair", "bars", "bar_date", *CURRENT_VALUES)
 
 
+def _restart_points(unseen: DataFrame, state: DataFrame) -> DataFrame:
+    """Per pair with unseen bars: all its `days`, its `snapshots` that stay true, and the state to `start` from."""
+    arrived = aggregate(unseen, "pair", since="min(bar_date)", new_days="collect_list(bar_date)")
+    joined = extend(arrived.join(state, "pair", "left"), sound="filter(snapshots, kept -> kept.bar_date < since)")
+    return project(
+        joined,
+        "pair",
+        days="concat(coalesce(days, array()), new_days)",
+        snapshots="coalesce(sound, array())",
+        is_late="(since < bar_date) IS TRUE",
+        start=f"if(bar_date < since, struct({', '.join(_RESUMED)}), try_element_at(sound, -1))",
+    )
+
+
+def _bars_to_replay(history: VersionedTable, late: DataFrame) -> DataFrame:
+    """The stored bars of late pairs after their `start`. Only the quarters from the earliest start on are opened."""
+    ends = {"first": "min(coalesce(start.bar_date, array_min(days)))", "last": "max(array_max(days))"}
+    span = project(aggregate(late, **ends), bar_date=f"explode({each_day('first', 'last')})")
+    stored = history.read_near(span).join(project(late, "pair", resumed="start.bar_date"), "pair")
+    return stored.where("(bar_date <= resumed) IS NOT TRUE").drop("resumed")
+
+
 def maintain_indicators(bars: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
     """Keep each pair's current indicators in `indicators`.
 
-    A pair whose new bars all come after its latest one continues from its stored state. A late or repeated bar
-    makes its pair start over from `history`, the log of all bars received.
+    A pair's state lists its days, so a repeated bar is dropped without a look at any history. New bars continue the
+    state. A late bar sends its pair back to the last monthly snapshot before it, and only the bars since then are
+    read from `history`, which is kept by quarter. A bar older than all snapshots makes its pair start over.
     """
-    table = _indicator_table(bars.sparkSession, output)
+    spark = bars.sparkSession
+    table = _indicator_table(spark, output)
+    history = VersionedTable(spark, f"{output}/history", BARS, by_quarter("bar_date"))
 
     def advance(batch: DataFrame, batch_id: int) -> None:
         if table.has_applied(batch_id):
             return
-        arrived, state = write_table(valid_bars(batch), f"{output}/history/batch={batch_id}"), table.read()
-        dated = arrived.join(project(state, "pair", latest_date="bar_date"), "pair")
-        restarting = project(dated.where("bar_date <= latest_date"), "pair")
-        if not restarting.isEmpty():
-            history = scan_parquet(batch.sparkSession, f"{output}/history", BARS).join(restarting, "pair", "left_semi")
-            rows, state = distinct_bars(arrived.unionByName(history)), state.join(restarting, "pair", "left_anti")
-        else:
-            rows = arrived
-        series = series_state.resume(series_state.after_state(state.join(arrived, "pair", "left_semi"), rows))
+        state = table.read()
+        per_pair = aggregate(valid_bars(batch), "pair", new=f"collect_list(struct(bar_date, {', '.join(PRICES)}))")
+        fresh = "inline(filter(new, bar -> array_contains(days, bar.bar_date) IS NOT TRUE))"
+        unseen = materialize(project(per_pair.join(state, "pair", "left"), "pair", fresh), "unseen-bars")
+        pairs = materialize(_restart_points(unseen, state), "restart-points")
+
+        rows = distinct_bars(unseen.unionByName(_bars_to_replay(history, pairs.where("is_late"))))
+        starts = project(pairs.where("start IS NOT NULL"), "pair", "start.*")
+        series = series_state.resume(series_state.after_state(starts, rows))
         changed = series_state.summarise(with_smoothed_indicators(with_band(series)), PRICES, CURRENT_VALUES)
-        table.upsert(changed, ["pair"], batch_id)
+        month_covered = "exists(snapshots, kept -> kept.bar_date >= trunc(bar_date, 'month'))"
+        newest = f"filter(snapshots, (kept, n) -> size(snapshots) - n < {SNAPSHOT_MONTHS})"
+        snapshots = f"if({month_covered}, snapshots, concat({newest}, array(struct({', '.join(_RESUMED)}))))"
+        history.upsert(unseen, BAR_KEY, batch_id)
+        table.upsert(extend(changed.join(pairs, "pair"), snapshots=snapshots).select(state.columns), ["pair"], batch_id)
 
     return for_each_batch(bars, advance, output, interval)
