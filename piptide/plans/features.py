@@ -1,25 +1,16 @@
-"""Jobs that build the modelling table and keep it up to date."""
-
-import datetime as dt
+"""Jobs that build the modelling table."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from piptide.errors import InputError
 from piptide.functions.classes import CLASS_NAMES, LABEL_THRESHOLD
-from piptide.functions.sql import literal, project
-from piptide.operators import sentiment, series_state
-from piptide.operators.bars import VALID_PRICES, distinct_bars, invalid_bars, valid_bars
+from piptide.operators import sentiment
+from piptide.operators.bars import VALID_PRICES, distinct_bars, invalid_bars
 from piptide.operators.features import complete_rows, with_all_features
-from piptide.operators.indicators import SMOOTHING_STATE, numbered
+from piptide.operators.indicators import numbered
 from piptide.operators.partitioning import spread_by
 from piptide.plans.reporting import JobResult, finished, observed, write_measured
-from piptide.sources import files, schemas
-from piptide.sources.checks import claim_output
-from piptide.sources.tables import Source, read_table, scan_parquet
-from piptide.sources.versioned import VersionedTable, by_hash
-from piptide.sources.workspace import materialize
-
-_SERIES_VALUES = (*schemas.PRICES, "sentiment")
+from piptide.sources import schemas
+from piptide.sources.tables import Source, read_table
 
 
 def _daily_sentiment(spark: SparkSession, logits: Source) -> DataFrame:
@@ -56,36 +47,3 @@ def build_features_from_merged(
     prices = read_table(spark, merged, schemas.MERGED_SERIES)
     series = distinct_bars(prices.where(VALID_PRICES).fillna(0.0, "sentiment"), "sentiment")
     return _write_features("build_features_from_merged", prices, spread_by(series, "pair"), output, threshold)
-
-
-def refresh_features(
-    spark: SparkSession, bars: Source, logits: Source, output: str, threshold: float = LABEL_THRESHOLD
-) -> JobResult:
-    """Extend `features` with newly arrived bars, and return the rows added. They equal those of a full rebuild.
-
-    A small state per pair continues the indicators, so only the first refresh of a table needs all its bars. Bars
-    that aren't later than a pair's state are skipped as stale; to change the past, rebuild. The state moves on last
-    and stored rows are never added again, so an interrupted refresh can simply be rerun.
-    """
-    path = f"{output}/features"
-    # The state lies hidden inside the table, so that a rebuild discards it too.
-    state = VersionedTable(spark, f"{path}/_state", series_state.state_schema(_SERIES_VALUES), by_hash("pair"))
-    prices = valid_bars(read_table(spark, bars, schemas.BARS))
-    arrived = series_state.after_state(state.read(), sentiment.with_sentiment(prices, _daily_sentiment(spark, logits)))
-    arrived, arrivals = observed(arrived, new_bars="count_if(NOT (replayed OR stale))", stale_bars="count_if(stale)")
-    rows = with_all_features(series_state.resume(arrived), threshold)
-    rows, reach = observed(rows, first_date="min(if(settled OR fwd_return IS NULL, NULL, bar_date))")
-    rows = materialize(project(rows, *schemas.FEATURE_TABLE.names, *SMOOTHING_STATE, "bar_index", "settled"), "refresh")
-
-    added, first_date = complete_rows(rows.where("NOT settled")), reach.get["first_date"]
-    claim_output(spark, path)
-    if files.exists(spark, path):
-        stored, key = scan_parquet(spark, path, schemas.FEATURE_TABLE), list(schemas.BAR_KEY)
-        if state.version == 0 and not stored.join(added, key, "left_anti").isEmpty():
-            raise InputError(f"The first refresh of {path} needs all the bars that the table was built from")
-        recent = stored.where(f"bar_date >= {literal(first_date or dt.date.max)}")
-        added = materialize(added.join(recent, key, "left_anti"), "added")
-    appended, written = observed(added, added_rows="count(*)")
-    appended.write.mode("append").parquet(path)
-    state.replace(series_state.summarise(rows, _SERIES_VALUES))
-    return finished("refresh_features", output, added, **arrivals.get, **written.get)

@@ -22,20 +22,26 @@ def _with_sentiment_features(series: str) -> str:
     FROM ({series}) WINDOW {BY_DATE}"""
 
 
-def _feature_table(series: str) -> str:
+def feature_table(series: str) -> str:
     columns = ", ".join(name for name in STORED_COLUMNS.names if name != "label_date")
     rows = with_indicators(_with_sentiment_features(series))
     return f"SELECT * FROM (SELECT {columns} FROM ({rows})) WHERE COLUMNS(*) IS NOT NULL"
 
 
 SENTIMENT_FEATURES = f"SELECT * EXCLUDE (open, high, low, close) FROM ({_with_sentiment_features(MERGED_SERIES)})"
-FEATURE_TABLE = _feature_table(MERGED_SERIES)
+FEATURE_TABLE = feature_table(MERGED_SERIES)
 
-_REBUILT_BARS = f"""
+VALID_UPSERTED_BARS = f"""
 SELECT * EXCLUDE (payload_id, change) FROM ({UPSERTED_BARS})
 WHERE isfinite(open + high + low + close) AND least(open, high, low, close) > 0"""
-_REBUILT_ARTICLES = f"(SELECT *, url AS article_id FROM ({article_content(f'({strongest_five(RELEVANT_RECORDS)})')}))"
-REBUILT_FEATURE_TABLE = _feature_table(merged_with_text_scores(_REBUILT_BARS, cleaned(_REBUILT_ARTICLES)))
+
+
+def rebuilt_feature_table(bars: str, candidates: str) -> str:
+    articles = f"(SELECT *, url AS article_id FROM ({article_content(f'({strongest_five(candidates)})')}))"
+    return feature_table(merged_with_text_scores(bars, cleaned(articles)))
+
+
+REBUILT_FEATURE_TABLE = rebuilt_feature_table(VALID_UPSERTED_BARS, RELEVANT_RECORDS)
 
 LABEL_DISTRIBUTION = f"""
 SELECT pair, threshold_bp, wanted AS label,
