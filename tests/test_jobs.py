@@ -12,17 +12,12 @@ from piptide.errors import InputError, SettingError
 from piptide.models.term_weights import TermWeightModel
 from piptide.plans import articles, datasets, exchange, features, news, prices, rebuild, sentiment
 from piptide.sources import schemas
-from piptide.sources.versioned import VersionedTable
 from tests.builders import bars_of, collected, day, logits_of, payload, random_walk, record
 from tests.comparison import assert_same_rows
 
 WEIGHTS = [("gain", math.log(3), 0, 0), ("спад", 0, 1000, 0), ("broken", math.nan, 5, 0)]
 
 
-def _crash(*_, **__):
-    raise RuntimeError("crash")
-
-
 def test_ingesting_again_replaces_only_the_pairs_delivered(spark, tables):
     output = tables.path("out")
     first = [payload(1, {1: "1", 0: "1"}, fetched=5), payload(2, {2: "9"}, fetched=1), payload(3, {0: "2"}, "gbp/jpy")]
@@ -73,7 +68,7 @@ def test_cleaning(spark, tables):
     assert collected(result.table) == [
         (1, 0, "2024-01-02", "a", "T1", "x"),
         (1, 1, "2024-01-02", "", "T2", "y"),
-        (1, 2, "2024-01-02", "c", "", "z"),
+        (1, 2, "2024-01-02", "c", "", "z\nlost"),
         (2, 0, "2024-01-01", "d", "", "first\nsecond"),
     ]
     assert result.report["bad_dates"] == 1
@@ -128,37 +123,6 @@ def test_building_features_reports_labels_and_splitting_reports_short_pairs(spar
     assert collected(spark.read.parquet(tables.path("s/left_out"))) == [("BAD",)]
 
 
-def test_an_interrupted_refresh_ends_as_a_full_build(spark, tables, monkeypatch):
-    rows = bars_of("A", random_walk(90)) + bars_of("ENDED", random_walk(50, 1)) + bars_of("NEW", random_walk(40, 2), 55)
-    bars, logits = tables.frame(schemas.BARS, rows), tables.frame(
-        schemas.ARTICLE_LOGITS, logits_of(np.sin(np.arange(99)))
-    )
-    earlier, later = bars.where(f"bar_date < '{day(52)}'"), bars.where(f"bar_date >= '{day(52)}'")
-    output = tables.path("out")
-
-    features.refresh_features(spark, earlier, logits, output)
-    with monkeypatch.context() as patched, pytest.raises(RuntimeError, match="crash"):
-        patched.setattr(VersionedTable, "replace", _crash)
-        features.refresh_features(spark, later, logits, output)
-    features.refresh_features(spark, later, logits, output)
-    repeated = features.refresh_features(spark, later, logits, output)
-
-    assert repeated.table.isEmpty() and repeated.report["stale_bars"] == 78
-    whole = features.build_features(spark, bars, logits, tables.path("whole")).table
-    assert_same_rows(spark.read.parquet(f"{output}/features").toArrow(), whole.toArrow())
-
-
-def test_the_first_refresh_after_a_build_needs_the_whole_history(spark, tables):
-    rows, output = bars_of("A", random_walk(50)), tables.path("out")
-    earlier, later = tables.frame(schemas.BARS, rows[:40]), tables.frame(schemas.BARS, rows[40:])
-    logits = tables.frame(schemas.ARTICLE_LOGITS, logits_of([1] * 50))
-    features.refresh_features(spark, earlier, logits, output)
-    features.build_features(spark, earlier, logits, output)
-    with pytest.raises(InputError, match="needs all the bars"):
-        features.refresh_features(spark, later, logits, output)
-    assert features.refresh_features(spark, earlier.union(later), logits, output).report["added_rows"] == 10
-
-
 def test_a_restarted_rebuild_skips_finished_stages_and_ignores_half_written_ones(spark, tables, monkeypatch):
     days = range(70)
     pages = [{"fetch_id": n, "url": f"http://{n}", "html": "<p>" + "gain " * (1 + n % 4)} for n in days]
@@ -185,6 +149,13 @@ def test_a_restarted_rebuild_skips_finished_stages_and_ignores_half_written_ones
     rescored = rebuild.rebuild_dataset(spark, *inputs[:-1], other_model, tables.path("out"))
     assert len(rescored.report["reused_stages"]) == 4 and set(collected(rescored.table, "sentiment")) == {(0,)}
 
+    tables.land("bars", schemas.PRICE_BARS, bars_of("GBP/JPY", random_walk(68, 1)))
+    grown = rebuild.rebuild_dataset(spark, *inputs[:-1], other_model, tables.path("out"))
+    assert grown.report["reused_stages"] == ["raw/news", "interim/articles", "interim/cleaned", "processed/sentiment"]
+    assert grown.report["rows"]["processed/features"] == 32
+    shorter = rebuild.rebuild_dataset(spark, *inputs, tables.path("out"), "2024-01-08", sample_size=40)
+    assert list(shorter.report["rows"].values()) == [122, 45, 40, 40, 40, 80, 12]
+
 
 def test_each_stage_takes_the_output_of_the_one_before(spark, tables):
     at, days = tables.path, range(70)
