@@ -15,6 +15,7 @@ from piptide.errors import PiptideError
 from piptide.models.trees import TreeSettings
 from piptide.plans import (
     articles,
+    corrections,
     datasets,
     evaluation,
     exchange,
@@ -25,6 +26,7 @@ from piptide.plans import (
     rebuild,
     runs,
     sentiment,
+    study,
     training,
 )
 from piptide.plans.reporting import JobResult
@@ -55,8 +57,11 @@ JOBS = (
     sentiment.train_text_scorer,
     features.build_features,
     features.build_features_from_merged,
-    features.refresh_features,
+    corrections.refresh_features,
+    corrections.restate_features,
     rebuild.rebuild_dataset,
+    rebuild.build_period_dataset,
+    study.run_study,
     datasets.write_samples,
     datasets.split_samples,
     datasets.fit_flat_scaler,
@@ -73,6 +78,8 @@ JOBS = (
     experiments.walk_forward,
     evaluation.evaluate_model,
     evaluation.backtest_model,
+    evaluation.backtest_models,
+    evaluation.rank_features,
     evaluation.publish_signals,
     runs.match_outcomes,
     runs.report_classes,
@@ -108,7 +115,9 @@ def _tree_settings(text: str) -> TreeSettings:
 _OPTION_KINDS = {
     bool: {"action": argparse.BooleanOptionalAction},
     int: {"type": int},
+    int | None: {"type": int},
     float: {"type": float},
+    float | None: {"type": float},
     Sequence[str]: {"nargs": "+"},
     Sequence[TreeSettings]: {"nargs": "+", "type": _tree_settings, "metavar": "DEPTH,RATE,TREES"},
 }
@@ -131,7 +140,9 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="job")
     for job in JOBS:
         text = inspect.getdoc(job).replace("%", " percent")
-        command = commands.add_parser(job.__name__.replace("_", "-"), help=text.splitlines()[0], description=text)
+        # A field that two groups of settings share, such as the seed, is one option for both.
+        texts = {"help": text.splitlines()[0], "description": text}
+        command = commands.add_parser(job.__name__.replace("_", "-"), **texts, conflict_handler="resolve")
         command.set_defaults(job=job)
         for name, parameter in inspect.signature(job).parameters.items():
             if name != "spark":

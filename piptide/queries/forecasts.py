@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from piptide.operators import metrics, outcomes
-from piptide.plans import evaluation, experiments, training
+from piptide.plans import evaluation, experiments, study, training
 from piptide.queries.features import feature_rows
 from piptide.sources import files
 from piptide.sources.histories import SEQUENCE, TREE
@@ -77,6 +77,28 @@ def saved_tree_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return outcomes.backtest_summary(no_rows(spark, training.FORECASTS), ["pair"])
 
 
+def backtest_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Day by day, the profit and drawdown of trading the saved tree and sequence models over their test periods."""
+    features = _stored_features(spark, data_dir)
+    paths = (_saved_model(spark, data_dir, model_type, features) for model_type in (TREE, SEQUENCE))
+    return evaluation.backtest_models(spark, features, new_folder(spark, "backtests"), *paths).table
+
+
+def tree_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much the saved tree model's held-out forecasts rely on each feature."""
+    features = _stored_features(spark, data_dir)
+    if path := _saved_model(spark, data_dir, TREE, features):
+        return evaluation.rank_features(spark, path, features, new_folder(spark, "importance")).table
+    return no_rows(spark, evaluation.IMPORTANCE)
+
+
+def run_study_from_raw(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both models' results for every sample, starting from raw data that the newest language model scores."""
+    inputs = (table_path(data_dir, name) for name in ("price_bars", "price_payloads", "news_records", "stored_pages"))
+    model = f"newest:{table_path(data_dir, 'language_model')}"
+    return study.run_study(spark, *inputs, model, new_folder(spark, "study")).table
+
+
 def evaluate_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-class results of the saved tree and sequence models on their own test samples."""
     features, reports = _stored_features(spark, data_dir), new_folder(spark, "reports")

@@ -17,8 +17,8 @@ from piptide.sources.schemas import FEATURE_TABLE, MODEL_FEATURES
 from tests.builders import Tables, collected, day, side_by_side
 
 WINDOW, ROWS = 3, 303
-TREES = TreeSettings(max_depth=3, learning_rate=0.3, rounds=16, input_share=1)
-NETWORK = SequenceSettings(epochs=8, batch_size=8, learning_rate=0.02, hidden_size=8)
+TREES = TreeSettings(max_depth=3, learning_rate=0.3, rounds=16)
+NETWORK = SequenceSettings(epochs=8, batch_size=8, learning_rate=0.02, hidden_size=8, workers=4, averaging_steps=16)
 SENTIMENT = MODEL_FEATURES.index("sentiment")
 MOODS = {"A": [-1, 0, 1], "B": [-1, 0, 1], "NEVER SELL": [0, 1]}
 
@@ -67,10 +67,8 @@ def jobs(spark, folder):
     candidates = [TreeSettings(1, 0.01, 2), TREES]
     started = side_by_side(
         {
-            "sequence": lambda: training.train_sequence(spark, features, at("sequence"), WINDOW, NETWORK, False),
-            "sequence, other future": lambda: training.train_sequence(
-                spark, other_future, at("s2"), WINDOW, NETWORK, False
-            ),
+            "sequence": lambda: training.train_sequence(spark, features, at("sequence"), WINDOW, NETWORK),
+            "sequence, other future": lambda: training.train_sequence(spark, other_future, at("s2"), WINDOW, NETWORK),
             "linear": lambda: training.train_linear(spark, features, at("linear"), WINDOW),
             "tree": lambda: training.train_tree(spark, features, at("tree"), WINDOW, TREES),
             "tree, other future": lambda: training.train_tree(spark, other_future, at("t2"), WINDOW, TREES),
@@ -209,6 +207,29 @@ def test_backtest_of_a_saved_model(spark, folder, jobs):
     assert dict(collected(result.table, "pair", "total_profit")) == pytest.approx(expected)
 
 
+def test_daily_backtests_of_both_saved_models(spark, folder, jobs):
+    at = folder.path
+    days = _frame(evaluation.backtest_models(spark, at("features"), at("both"), at("tree"), at("sequence"), WINDOW))
+    worst = collected(spark.read.parquet(at("both/backtests")), "model_type", "pair", "max_drawdown")
+    assert len(worst) == 6
+    for model_type, pair, max_drawdown in worst:
+        own = days[(days.model_type == model_type) & (days.pair == pair)]
+        test = _frame(jobs(model_type)).query("split == 'test' and pair == @pair")
+        running = np.cumsum((test.predicted - 1) * (test.y - 1) / 100).to_numpy()
+        np.testing.assert_allclose(own.cumulative_profit, running, atol=1e-12)
+        np.testing.assert_allclose(own.drawdown, np.maximum.accumulate(running.clip(min=0)) - running, atol=1e-12)
+        assert max_drawdown == own.drawdown.max()
+
+
+def test_the_deciding_feature_is_the_most_important_and_an_unused_one_has_none(spark, folder, jobs):
+    at = folder.path
+    ranked = evaluation.rank_features(spark, at("tree"), at("features"), at("ranks"), window=WINDOW).table.collect()
+    assert [row.place for row in ranked] == list(range(1, 20)) and ranked[0].feature == "sentiment"
+    assert ranked[0].importance > 0.5 and ranked[0].base_loss == pytest.approx(jobs("tree").report["test_loss"])
+    unused = [row.feature for row in ranked if row.importance == 0]
+    assert "confluence" in unused and unused == [name for name in MODEL_FEATURES if name in unused]
+
+
 def test_every_pair_with_enough_samples_gets_a_model(spark, folder, jobs):
     assert collected(spark.read.parquet(folder.path("pairs/models")), "pair", "observations") == [
         (pair, 240) for pair in MOODS
