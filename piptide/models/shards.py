@@ -23,10 +23,8 @@ from piptide.sources.workspace import cached
 SHARD_ROWS = 32_768
 # A constant rather than the number of cores, so that a model doesn't depend on the cluster that trains it.
 LEAST_SHARDS = 8
-# Up to this many samples, 150 MB of flat windows, may be given to one task all together.
-ONE_TASK_ROWS = 65_536
-# At most this many partial sums meet in one place.
-_FAN_IN = 64
+# At most this many partial sums meet in one place, and only as many of them as fit in so many bytes.
+_FAN_IN, _MEETING_BYTES = 64, 64 << 20
 
 COMPACT_FEATURES = "CAST(features AS ARRAY<FLOAT>)"
 
@@ -156,11 +154,13 @@ class Shards:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return _summed(np.concatenate(work(shard), axis=None, dtype=np.float64) for shard in _unpack(batches))
 
-        partial_sums, count = self.packed.mapInArrow(run, "total BINARY"), self.count
-        while count > _FAN_IN:
-            count = math.ceil(count / _FAN_IN)
-            partial_sums = partial_sums.repartition(count).mapInArrow(_sum_partial_sums, "total BINARY")
         sizes = [math.prod(shape) for shape in shapes]
+        fan_in = min(max(_MEETING_BYTES // (8 * sum(sizes)), 2), _FAN_IN)
+        partial_sums, count = self.packed.mapInArrow(run, "total BINARY"), self.count
+        while count > fan_in:
+            count = math.ceil(count / fan_in)
+            met = extend(partial_sums, place=f"int(spark_partition_id() DIV {fan_in})").repartitionById(count, "place")
+            partial_sums = met.mapInArrow(_sum_partial_sums, "total BINARY")
         total = sum((np.frombuffer(row.total) for row in partial_sums.collect()), np.zeros(sum(sizes)))
         return [part.reshape(shape) for part, shape in zip(np.split(total, np.cumsum(sizes)[:-1]), shapes)]
 

@@ -1,6 +1,7 @@
 """The numerical cores against brute force, and the sharded fits against fits on all samples at once."""
 
 import math
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -31,8 +32,9 @@ def problem():
     return inputs, (inputs[:, 1] > 0).astype(int) + (inputs[:, 4] > 0), (np.arange(1200) >= 900).astype(int)
 
 
-def test_a_pass_sees_every_sample_once_also_with_a_hot_pair_and_many_shards(tables, monkeypatch):
-    monkeypatch.setattr(shards, "_FAN_IN", 4)
+@pytest.mark.parametrize("limit", [("_FAN_IN", 4), ("_MEETING_BYTES", 500)], ids=["many sums", "large sums"])
+def test_a_pass_sees_every_sample_once_also_with_a_hot_pair_and_many_shards(tables, monkeypatch, limit):
+    monkeypatch.setattr(shards, *limit)
     rows = [("HOT" if n < 900 else f"P{n}", day(n), [float(n), 1.0]) for n in range(1000)]
     samples = tables.frame("pair STRING, target_date DATE, features ARRAY<DOUBLE>", rows)
     with shards.sharded(samples, 1000, shard_rows=70) as cut:
@@ -105,13 +107,22 @@ def test_a_job_per_pass_gives_the_same_trees_as_one_task(tables, problem):
     rows = [("A", day(n), x.tolist(), int(y), int(stage)) for n, (x, y, stage) in enumerate(zip(*problem))]
     samples = tables.frame("pair STRING, target_date DATE, features ARRAY<DOUBLE>, y INT, stage INT", rows)
     fits = [Fit(TreeSettings(max_depth=2, rounds=11)), Fit(TreeSettings(max_depth=1, rounds=1), before_stage=0)]
+    always_in_jobs = [replace(fit, settings=replace(fit.settings, one_task_rows=0)) for fit in fits]
     with shards.sharded(samples, len(rows), multiple_of=3) as cut:
-        in_jobs, in_tasks = fit_boosted_trees(cut, fits, 6, one_task_rows=0), fit_boosted_trees(cut, fits, 6)
+        in_jobs, in_tasks = fit_boosted_trees(cut, always_in_jobs, 6), fit_boosted_trees(cut, fits, 6)
     for pair in zip(in_jobs, in_tasks):
         assert_same_trees(*pair)
     assert (in_jobs[1].probabilities(problem[0]) == 1 / 3).all()
 
 
+@pytest.mark.parametrize("columns, bins", [(5, 16), (1, 16), (6, 7), (6, 17)])
+def test_columns_summed_in_pairs_give_the_same_trees_as_one_by_one(problem, columns, bins):
+    inputs, y, _ = problem
+    fit = Fit(TreeSettings(max_depth=3, rounds=5, bins=bins), columns=np.arange(6)[-columns:])
+    # Only the single shard has enough samples for pairs.
+    assert_same_trees(*(boost(dealt(count, inputs, y=y, stage=0 * y), fit, 6) for count in (1, 4)))
+
+
 def test_more_samples_in_a_node_than_one_packed_sum_holds():
     y = (np.arange(30_000) % 2).astype(int)
     inputs = np.column_stack([np.ones(len(y)), y]).astype(np.float32)
