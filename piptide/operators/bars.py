@@ -83,6 +83,11 @@ def newest_series(good_payloads: DataFrame) -> DataFrame:
     )
 
 
+def newest_series_lengths(good_payloads: DataFrame) -> DataFrame:
+    """Per pair, how many `bars` `newest_series` has. No bar is shuffled."""
+    return aggregate(good_payloads, "pair", bars="bigint(max_by(size(bars), struct(fetched_at, payload_id)))")
+
+
 def delivered_bars(good_payloads: DataFrame) -> DataFrame:
     """Every entry of every payload, as one delivery of its bar."""
     return project(good_payloads, "pair", "inline(bars)", "payload_id", "fetched_at", deliveries="1L")
