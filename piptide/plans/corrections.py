@@ -40,7 +40,7 @@ class _Store(NamedTuple):
 
 def maintained_features(spark: SparkSession, output: str) -> VersionedTable:
     """The table that these jobs keep. Other jobs read it by its path, like any table."""
-    return VersionedTable(spark, f"{output}/features", schemas.FEATURE_TABLE, by_quarter("bar_date"))
+    return VersionedTable(spark, f"{output}/features", schemas.FEATURE_TABLE, by_quarter("bar_date"), "pair")
 
 
 def _open_store(spark: SparkSession, output: str) -> _Store:
@@ -51,7 +51,7 @@ def _open_store(spark: SparkSession, output: str) -> _Store:
     return _Store(
         maintained_features(spark, output),
         VersionedTable(spark, f"{path}/_state", series_state.state_schema(_SERIES_VALUES), by_hash("pair")),
-        VersionedTable(spark, f"{path}/_bars", schemas.PRICE_HISTORY, by_quarter("bar_date")),
+        VersionedTable(spark, f"{path}/_bars", schemas.PRICE_HISTORY, by_quarter("bar_date"), "pair"),
         VersionedTable(spark, f"{path}/_scores", _SCORES, by_quarter("news_date")),
     )
 

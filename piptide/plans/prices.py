@@ -5,7 +5,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from piptide.functions.sql import aggregate, extend
+from piptide.functions.sql import extend
 from piptide.operators import bars as price_bars
 from piptide.operators.partitioning import spread
 from piptide.plans.reporting import JobResult, finished, write_measured
@@ -35,7 +35,7 @@ def ingest_payloads(spark: SparkSession, payloads: Source, output: str) -> JobRe
         series = extend(price_bars.newest_series(accepted(parsed)), pair_name="replace(pair, '/', '_')")
         in_order = series.sortWithinPartitions("pair_name", "pair", "bar_date")
         table = write_partitioned(in_order, f"{output}/bars", "pair_name", keep_others=True)
-        per_pair = aggregate(series, "pair", written="count(*)")
+        per_pair = price_bars.newest_series_lengths(accepted(parsed)).withColumnRenamed("bars", "written")
         figures = {"pairs": "count(*)", "bars": "coalesce(sum(written), 0)"}
         _, totals = write_measured(per_pair, f"{output}/rows_per_pair", **figures)
     return finished("ingest_payloads", output, table.drop("pair_name"), **totals, **screening)
@@ -50,7 +50,7 @@ def audit_payloads(spark: SparkSession, payloads: Source, output: str) -> JobRes
 
 def price_history(spark: SparkSession, output: str) -> VersionedTable:
     """The table that `merge_payloads` maintains: one row per pair and day."""
-    return VersionedTable(spark, f"{output}/history", schemas.PRICE_HISTORY, by_quarter("bar_date"))
+    return VersionedTable(spark, f"{output}/history", schemas.PRICE_HISTORY, by_quarter("bar_date"), "pair")
 
 
 def merge_payloads(spark: SparkSession, payloads: Source, output: str, initial_bars: Source | None = None) -> JobResult:

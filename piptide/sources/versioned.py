@@ -13,10 +13,11 @@ from pyspark.sql import types as T
 
 from piptide.functions.sql import extend, project
 from piptide.sources import files
-from piptide.sources.tables import current_version, folder_listing
+from piptide.sources.tables import current_version, folder_listing, folder_writing
 from piptide.sources.workspace import cached
 
 _PARTITION = "part"
+KEY_BUCKETS = 4
 
 
 def by_quarter(date_column: str) -> str:
@@ -30,12 +31,25 @@ def by_hash(key: str, buckets: int = 8) -> str:
 
 
 class VersionedTable:
-    """One writer at a time. `partition` is a non-null integer expression with a bounded number of values."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType | str, partition: str):
-        self._spark, self._path, self._partition = spark, path, partition
+    """One writer at a time. `partition` is a non-null integer expression with a bounded number of values.
+
+    With a `bucket_key` column, each partition is cut by its hash, and a change rewrites only the buckets of its keys.
+    A table keeps the number of `buckets` that it was started with.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: T.StructType | str,
+        partition: str,
+        bucket_key: str | None = None,
+        buckets: int = KEY_BUCKETS,
+    ):
+        self._spark, self._path, self._partition, self._bucket_key = spark, path, partition, bucket_key
         self._schema = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self._current = current_version(spark, path) or {"version": 0, "batch_id": None, "folders": {}}
+        unwritten = {"version": 0, "batch_id": None, "folders": {}, "buckets": buckets if bucket_key else 1}
+        self._current = current_version(spark, path) or unwritten
 
     @property
     def version(self) -> int:
@@ -47,22 +61,25 @@ class VersionedTable:
         return self._current["batch_id"] is not None and batch_id <= self._current["batch_id"]
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
+        """All rows, or those of the named partitions or buckets."""
         folders = self._current["folders"]
-        names = folders if partitions is None else [name for name in partitions if name in folders]
+        wanted = set(folders if partitions is None else partitions)
+        names = [name for name in folders if name in wanted or name.partition("_")[0] in wanted]
         with folder_listing(self._spark):
             return self._spark.read.schema(self._schema).parquet(*(self._folder(folders[name], name) for name in names))
 
     def read_near(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of just the partitions that these rows fall in."""
+        """The stored rows of just the partitions that these rows fall in, and buckets too if they have the key."""
         return self.read(self._partitions_of(rows) if self.version else ())
 
     def replace(self, rows: DataFrame, batch_id: int | None = None, emptied: Sequence[str] = ()) -> None:
         """Make `rows` the whole content of the partitions that they fall in, and of the `emptied` ones."""
         folder = uuid.uuid4().hex
         others = {name: stored for name, stored in self._current["folders"].items() if name not in emptied}
-        laid_out = project(rows, *self._schema.names, **{_PARTITION: self._partition})
-        laid_out.hint("rebalance", _PARTITION).write.partitionBy(_PARTITION).parquet(self._folder(folder))
-        following = {
+        laid_out = project(rows, *self._schema.names, **{_PARTITION: self._place_of(rows)})
+        with folder_writing(self._spark):
+            laid_out.hint("rebalance", _PARTITION).write.partitionBy(_PARTITION).parquet(self._folder(folder))
+        following = self._current | {
             "version": self.version + 1,
             "batch_id": self._current["batch_id"] if batch_id is None else batch_id,
             "folders": others | dict.fromkeys(self._partitions_in(folder), folder),
@@ -104,8 +121,14 @@ class VersionedTable:
     def _folder(self, *names: str) -> str:
         return "/".join((self._path, "data", *names))
 
+    def _place_of(self, rows: DataFrame) -> str:
+        buckets = self._current.get("buckets", 1)
+        if buckets == 1 or self._bucket_key not in rows.columns:
+            return self._partition
+        return f"concat_ws('_', {self._partition}, {by_hash(self._bucket_key, buckets)})"
+
     def _partitions_of(self, rows: DataFrame) -> list[str]:
-        return [f"{_PARTITION}={row[0]}" for row in project(rows, self._partition).distinct().collect()]
+        return [f"{_PARTITION}={row[0]}" for row in project(rows, self._place_of(rows)).distinct().collect()]
 
     def _partitions_in(self, folder: str) -> list[str]:
         names = files.list_names(self._spark, self._folder(folder))

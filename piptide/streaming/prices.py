@@ -26,7 +26,7 @@ _RESUMED = ("bar_date", "bars", "carried", "recent")
 def bar_table(spark: SparkSession, output: str) -> VersionedTable:
     """The table that `maintain_bars` keeps."""
     schema = f"{BARS.toDDL()}, payload_id BIGINT, deliveries BIGINT, fetched_at TIMESTAMP_NTZ"
-    return VersionedTable(spark, f"{output}/bars", schema, by_quarter("bar_date"))
+    return VersionedTable(spark, f"{output}/bars", schema, by_quarter("bar_date"), "pair")
 
 
 def maintain_bars(payloads: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
@@ -87,7 +87,7 @@ def maintain_indicators(bars: DataFrame, output: str, interval: str | None = Non
     """
     spark = bars.sparkSession
     table = _indicator_table(spark, output)
-    history = VersionedTable(spark, f"{output}/history", BARS, by_quarter("bar_date"))
+    history = VersionedTable(spark, f"{output}/history", BARS, by_quarter("bar_date"), "pair")
 
     def advance(batch: DataFrame, batch_id: int) -> None:
         if table.has_applied(batch_id):
