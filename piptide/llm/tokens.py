@@ -1,6 +1,6 @@
 """Documents as pieces of token ids, from a `tokenizers` vocabulary file."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import chain
 
 import numpy as np
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from piptide.errors import SettingError
 from piptide.functions.sql import project
-from piptide.llm.batches import from_bytes, offsets_of, owners, places, spans, text_slices
+from piptide.llm.batches import as_bytes, from_bytes, offsets_of, owners, places, spans, text_slices
 from piptide.sources import files
 from piptide.sources.checks import require_path
 
@@ -24,13 +24,37 @@ _SLICE_BYTES = 8 << 20
 _DIVIDER = "\x01"
 # A text that shows whether a tokenizer keeps white space or looks across it.
 _PROBE = " It's  12 o'clock ,\tÉté\r\ńx \x0b- -\x0c中 文 New York. "
+# Letters that no Unicode normal form or change of case turns into marks, and the punctuation that may follow them.
+_PLAIN_WORD, _CLOSING = "^[A-Za-zÀ-ÖØ-öø-ÿ]+$", ".,;:!?"
+# Words that show whether a tokenizer minds their case, or joins them with their closing punctuation.
+_CLOSED_WORDS = "The THE, Mr. etc., Été! What?! Straße; Note: so... A. QUICKbrownFOXjumpsOVERlazyDOG?".split()
+
+
+def _stems_and_closings(words: pa.Array) -> pa.Array:
+    """Two strings per word: a plain one with A to Z in lower case and its punctuation; any other itself and ''."""
+    stems = pc.ascii_rtrim(words, _CLOSING)
+    stems = pc.if_else(pc.match_substring_regex(stems, _PLAIN_WORD), stems, None)
+    data, offsets = as_bytes(pc.if_else(stems.is_valid(), pc.ascii_lower(words), words))
+    bounds = offsets.repeat(2)[:-1]
+    bounds[1::2] += pc.binary_length(pc.coalesce(stems, words)).to_numpy()
+    return from_bytes(data, bounds).view(pa.string())
+
+
+def _word_ends(tokenizer: tokenizers.Tokenizer) -> np.ndarray | None:
+    """For every id, whether it ends a word; None unless the vocabulary can end a word on any byte."""
+    suffix = getattr(tokenizer.model, "end_of_word_suffix", None)
+    vocabulary = tokenizer.get_vocab() if suffix else {}
+    if not all(f"{byte}{suffix}" in vocabulary for byte in tokenizers.pre_tokenizers.ByteLevel.alphabet()):
+        return None
+    return np.bincount(list(vocabulary.values()), [token.endswith(suffix) for token in vocabulary]) > 0
 
 
 class _Encoder:
     """A tokenizer inside one task.
 
     If it drops white space and never looks across it, a text's ids are those of its words in a row. Each distinct
-    word is then encoded only once, which is several times faster and gives the same ids.
+    word is then encoded only once, which is several times faster and gives the same ids. If it also ignores case and
+    sets punctuation apart, 'Word', 'word' and 'word,' count as one.
     """
 
     def __init__(self, definition: str):
@@ -39,9 +63,9 @@ class _Encoder:
         self.tokenizer.no_padding()
         self.divider = self._ids(_DIVIDER)
         self.by_word = self._ids(_PROBE) == self._each(_PROBE.split()).values.to_pylist()
-        self._forget()
-
-    def _forget(self) -> None:
+        parts = _stems_and_closings(pa.array(_CLOSED_WORDS)).to_pylist()
+        self.by_stem = self._each(_CLOSED_WORDS).values == self._each(parts).values
+        self.word_ends = _word_ends(self.tokenizer)
         self.words, self.word_ids = pa.array([], pa.string()), self._each([])
 
     def _ids(self, text: str) -> list[int]:
@@ -59,26 +83,48 @@ class _Encoder:
         sizes = np.diff(ends, prepend=-1, append=len(ids)) - 1
         return pa.ListArray.from_arrays(offsets_of(sizes), np.delete(ids, ends))
 
+    def _plain_together(self, words: list[str]) -> pa.ListArray:
+        """As `_together` for plain words, whose last ids show their ends. Dividers would cost as much as the words."""
+        if self.word_ends is not None:
+            ids = np.array(self._ids(" ".join(words)), np.uint32)
+            ends = np.flatnonzero(self.word_ends[ids]) + 1
+            if len(ends) == len(words):
+                return pa.ListArray.from_arrays(np.append(0, ends), ids)
+        return self._together(words)
+
+    def _learn(self, words: pa.Array, encode: Callable[[list[str]], pa.ListArray]) -> np.ndarray:
+        """Remember the ids of new words, and return their places."""
+        listed = words.to_numpy(zero_copy_only=False).tolist()
+        calls = (listed[span] for span in spans(pc.binary_length(words).to_numpy(), _BYTES_PER_CALL))
+        self.word_ids = pa.concat_arrays(chain([self.word_ids], map(encode, calls)))
+        self.words = pa.concat_arrays([self.words, words])
+        return np.arange(len(self.words) - len(words), len(self.words))
+
     def _recall(self, words: pa.Array) -> pa.ListArray:
         """The ids of distinct words, of which only the new ones are encoded."""
-        if len(self.words) > _REMEMBERED_WORDS or self.words.nbytes > 2 * _SLICE_BYTES:
-            self._forget()
+        # Frequent words are met early, so it is the later ones that make room.
+        while len(self.words) > _REMEMBERED_WORDS or self.words.nbytes > 2 * _SLICE_BYTES:
+            self.words, self.word_ids = (each[: len(each) // 2] for each in (self.words, self.word_ids))
         # Looking the remembered words up among the present ones builds the smaller hash table.
         seen, place = pc.index_in(self.words, words).fill_null(-1).to_numpy(), np.full(len(words), -1)
         place[seen[seen >= 0]] = np.flatnonzero(seen >= 0)
-        new = words.filter(place < 0)
-        place[place < 0] = len(self.words) + np.arange(len(new))
-        calls = (new[span].to_pylist() for span in spans(pc.binary_length(new).to_numpy(), _BYTES_PER_CALL))
-        self.word_ids = pa.concat_arrays(chain([self.word_ids], map(self._together, calls)))
-        self.words = pa.concat_arrays([self.words, new])
+        new = np.flatnonzero(place < 0)
+        plain = pc.match_substring_regex(words.take(new), _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        place[new[plain]] = self._learn(words.take(new[plain]), self._plain_together)
+        place[new[~plain]] = self._learn(words.take(new[~plain]), self._together)
         return self.word_ids.take(place)
 
+    def _recall_by_stem(self, words: pa.Array) -> pa.ListArray:
+        parts = _stems_and_closings(words).dictionary_encode()
+        ids = self._recall(parts.dictionary).take(parts.indices)
+        return pa.ListArray.from_arrays(ids.offsets.to_numpy()[::2], ids.values)
+
     def encode(self, texts: pa.Array) -> pa.ListArray:
         if not self.by_word:
             return self._each(texts.to_pylist())
         split = pc.ascii_split_whitespace(texts.cast(pa.string()))
         words = split.values.dictionary_encode()
-        ids = self._recall(words.dictionary).take(words.indices)
+        ids = (self._recall_by_stem if self.by_stem else self._recall)(words.dictionary).take(words.indices)
         return pa.ListArray.from_arrays(ids.offsets.take(split.offsets), ids.values)
 
 

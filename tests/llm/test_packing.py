@@ -1,7 +1,11 @@
+import json
 import math
+import random
 from collections import defaultdict
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -38,6 +42,20 @@ def test_pieces_hold_the_ids_of_the_whole_text(tables, monkeypatch, vocabulary):
     assert collected(token_pieces(docs, vocabulary_path(vocabulary), limit=64)) == expected
 
 
+@pytest.mark.parametrize("change", [{}, {"normalizer": None}, {"pre_tokenizer": {"type": "WhitespaceSplit"}}])
+def test_remembered_words_and_stems_give_the_ids_of_the_tokenizer_itself(monkeypatch, change):
+    monkeypatch.setattr(tokens, "_REMEMBERED_WORDS", 300)
+    definition = json.dumps(json.loads(Path(vocabulary_path(WORD_VOCABULARY)).read_bytes()) | change)
+    # Made-up text from fragments that change with case, normal form or their neighbours.
+    fragments = [*"aAJsSÉéßÿİΣ中7'.,;:!?-     \n\x01\u00a0\u030c\u0958", "The", "'LL", "<|endoftext|>", "<|ENDOFTEXT|>"]
+    tokenizer, encoder, draw = Tokenizer.from_str(definition), tokens._Encoder(definition), random.Random(0)
+    assert encoder.by_stem == (not change)
+    for longest in (0, 3, 40, 40, 40, 0):
+        texts = ["".join(draw.choices(fragments, k=draw.randint(0, longest))) for _ in range(400)]
+        expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+        assert encoder.encode(pa.array(texts)).to_pylist() == expected
+
+
 def test_best_fit_takes_the_tightest_bin():
     bins, offsets = best_fit([6, 7, 3, 5, 4, 5, 10], 10)
     assert (bins.tolist(), offsets.tolist()) == ([0, 1, 1, 2, 0, 2, 3], [0, 0, 7, 0, 6, 5, 0])
