@@ -26,6 +26,7 @@ _LEAST_EVIDENCE = 6.0
 # ... and if it is among the strongest few terms of more than one positive text.
 _TERMS_PER_TEXT, _LEAST_BACKING = 8, 1.5
 
+_MATCHES = "place BIGINT, uses BIGINT, label DOUBLE, vouched BOOLEAN"
 _ASCII_LETTERS_ONLY = np.array([b if b > 0x7F or chr(b).isalpha() else ord(" ") for b in range(256)], np.uint8)
 
 
@@ -59,6 +60,11 @@ class Words:
         coded = split.values.dictionary_encode()
         return cls(split.value_lengths().to_numpy(), coded.indices.to_numpy(), coded.dictionary)
 
+    def without_repeats(self) -> Self:
+        """The same texts, each with every one of its words just once."""
+        text, codes, _ = _counted(owners(self.counts), self.codes)
+        return type(self)(np.bincount(text, minlength=len(self.counts)), codes, self.distinct)
+
     def forms(self) -> Iterator[pa.StringArray]:
         """The terms that each distinct word is an instance of, the most specific first; null where it is too short."""
         yield self.distinct
@@ -77,9 +83,9 @@ class Words:
 def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Every term's `uses`, and how many are `positive`. A word counts once per text, however often it is repeated."""
     for batch in text_slices(batches):
-        words = Words.of(batch["text"])
-        text, word, _ = _counted(owners(words.counts), words.codes)
-        per_word = {"positive": np.bincount(word, batch["label"].to_numpy()[text]), "uses": np.bincount(word)}
+        words = Words.of(batch["text"]).without_repeats()
+        labels = np.repeat(batch["label"].to_numpy(), words.counts)
+        per_word = {"positive": np.bincount(words.codes, labels), "uses": np.bincount(words.codes)}
         for form in words.forms():
             grouped = pa.table({"term": form, **per_word}).group_by("term", use_threads=False)
             summed = grouped.aggregate([(name, "sum") for name in per_word])
@@ -88,9 +94,9 @@ def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _matches(batches: Iterator[pa.RecordBatch], terms: Sequence[str]) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches):
-        hits = Words.of(batch["text"]).hits(terms)
-        vouched = places(np.bincount(hits.text)) < _TERMS_PER_TEXT
-        yield pa.record_batch({"place": hits.term, "label": batch["label"].take(hits.text), "vouched": vouched})
+        text, place, uses = Words.of(batch["text"]).without_repeats().hits(terms)
+        vouched = places(np.bincount(text)) < _TERMS_PER_TEXT
+        yield pa.record_batch({"place": place, "uses": uses, "label": batch["label"].take(text), "vouched": vouched})
 
 
 def telling_terms(sample: DataFrame, most_terms: int = MOST_TERMS) -> tuple[str, ...]:
@@ -112,7 +118,8 @@ def telling_terms(sample: DataFrame, most_terms: int = MOST_TERMS) -> tuple[str,
     strongest = likely.where(f"evidence >= {_LEAST_EVIDENCE}").orderBy(F.desc("evidence"), "term").limit(most_terms)
     terms = [row.term for row in strongest.collect()]
 
-    matches = sample.mapInArrow(partial(_matches, terms=terms), "place BIGINT, label DOUBLE, vouched BOOLEAN")
-    tried = aggregate(matches, "place", share="avg(label)", backing="sum(label) FILTER (WHERE vouched)")
+    matches = sample.mapInArrow(partial(_matches, terms=terms), _MATCHES)
+    record = {"share": "sum(label * uses) / sum(uses)", "backing": "sum(label) FILTER (WHERE vouched)"}
+    tried = aggregate(matches, "place", **record)
     proven = tried.where(f"share > {_LEAST_PRECISION} AND backing >= {_LEAST_BACKING}")
     return tuple(terms[place] for place in sorted(row.place for row in proven.collect()))

@@ -25,7 +25,7 @@ from piptide.sources.workspace import new_folder
 
 PIECE_VOCABULARY, WORD_VOCABULARY = "piece_bpe_32k.model", "word_bpe_49k.json"
 
-# Documents that no model learns from, so that its accuracy can be measured on them.
+# Documents whose labels no model learns from, so that its accuracy can be measured on them.
 LANGUAGE_HELD_OUT = "crc32(binary(string(doc_id))) % 3 = 1"
 LABELS_HELD_OUT = "crc32(binary(string(doc_id))) % 5 = 0"
 
@@ -61,9 +61,8 @@ def language_identifier(spark: SparkSession, data_dir: str) -> LanguageIdentifie
 
 
 def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
-    """The model that a folder's documents and labels teach, apart from the held-out fifth."""
-    docs = spread(_documents(spark, data_dir)).where(f"NOT {LABELS_HELD_OUT}")
-    return ToxicityModel.fit(docs, _training_labels(spark, data_dir, "toxic"))
+    """The model that all of a folder's texts teach, together with the labels outside the held-out fifth."""
+    return ToxicityModel.fit(spread(_documents(spark, data_dir)), _training_labels(spark, data_dir, "toxic"))
 
 
 def sentencepiece_ids(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

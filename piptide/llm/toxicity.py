@@ -51,11 +51,13 @@ PATTERNS = {
     "outburst": r"[!?]{3}",
 }
 _LEARNED_WORD_LISTS = 4
+# Any long text has a listed word somewhere. A tirade has at least so many, and this share of its different words.
+_TIRADE_WORDS, _TIRADE_SHARE = 2, 0.01
 
 # The classifier's first features are a constant and three that pool all terms: the logarithms of their occurrences
 # and of the text's length, and their density. Before any training, two hits make a text toxic.
 _POOLED_PRIOR = np.array([-4.0, 4.0, 0.0, 0.0])
-_POOLED_PENALTY, _TERM_PENALTY = 0.05, 2.0
+_POOLED_PENALTY, _TERM_PENALTY = 0.05, 8.0
 _DENSITY_SMOOTHING = 100
 
 
@@ -65,18 +67,21 @@ def _valid(text: Column) -> Column:
 
 @dataclass(frozen=True)
 class Voters:
-    """Named lists of terms and named patterns. Each fires on a text in which it finds anything."""
+    """Named lists of terms and named patterns. Each fires on a text in which it finds anything.
+
+    One more voter, 'tirade', reads all lists together and fires where their words are dense.
+    """
 
     lists: Mapping[str, Sequence[str]]
     patterns: Mapping[str, str]
 
     def __post_init__(self) -> None:
-        if not 1 <= len(self.names) <= MOST_VOTERS:
-            raise SettingError(f"Need 1 to {MOST_VOTERS} voters, learned ones included, not {len(self.names)}")
+        if not 1 <= (given := len(self.lists) + len(self.patterns)) < MOST_VOTERS:
+            raise SettingError(f"Need 1 to {MOST_VOTERS - 1} lists and patterns, learned ones included, not {given}")
 
     @property
     def names(self) -> list[str]:
-        return [*self.lists, *self.patterns]
+        return [*self.lists, *self.patterns, "tirade"]
 
     @property
     def terms(self) -> list[str]:
@@ -92,11 +97,14 @@ class Voters:
     def votes(self, texts: pa.Array) -> np.ndarray:
         """A line per text with a 1 for each voter that fires."""
         terms, votes = self.terms, np.zeros((len(texts), len(self.names)), np.int64)
-        hits = Words.of(texts).hits(terms)
+        words = Words.of(texts).without_repeats()
+        hits = words.hits(terms)
         for voter, own in enumerate(self.lists.values()):
             votes[hits.text[np.isin(terms, own)[hits.term]], voter] = 1
         for voter, pattern in enumerate(self.patterns.values(), start=len(self.lists)):
             votes[:, voter] = pc.match_substring_regex(texts, pattern).to_numpy(zero_copy_only=False)
+        listed_words = np.bincount(hits.text, hits.times, len(texts))
+        votes[:, -1] = listed_words >= np.maximum(_TIRADE_WORDS, _TIRADE_SHARE * words.counts)
         return votes
 
 
@@ -159,7 +167,7 @@ class ToxicityModel:
         Terms and weights are fitted on at most `training_rows` labelled documents and as many unlabelled ones. The
         label model sees all. A known label is its document's posterior. Without documents, the listed words decide.
         """
-        known, listed = known_labels(labels, "toxic"), voters.terms
+        known = known_labels(labels, "toxic")
         ids = document_ids(docs).join(known, "doc_id", "left")
         drawn = draw(ids.where("label IS NULL"), training_rows).union(draw(ids.dropna(), training_rows))
         sample = materialize(extend(with_texts(drawn, docs), text="make_valid_utf8(text)"), "toxicity-sample")
@@ -171,7 +179,7 @@ class ToxicityModel:
         guessed = sample.where("label IS NULL").select("doc_id", posterior.alias("guess"))
         guessed = F.broadcast(materialize(guessed, "posteriors"))
         taught = extend(sample.join(guessed, "doc_id", "left"), label="coalesce(label, guess)")
-        terms = tuple(dict.fromkeys([*telling_terms(taught), *listed]))
+        terms = tuple(dict.fromkeys([*telling_terms(taught), *voters.terms]))
         return cls(terms, _fit_classifier(taught, terms), voters, label_model)
 
     def _scores(self, texts: pa.Array) -> pa.Array:

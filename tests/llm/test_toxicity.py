@@ -1,5 +1,7 @@
 """The abusive texts here are made up, and so are the insults that no list knows."""
 
+from itertools import islice
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -39,6 +41,19 @@ def test_voters_fire_on_their_own_signs():
     assert fired == [{"stupidity", "name_calling", "outburst"}, {"dismissal", "masked_word"}, set()]
 
 
+def test_a_tirade_needs_different_listed_words_that_are_dense():
+    voters, diluted = Voters(WORD_LISTS, {}), f"idiot {prose(1, 5000)} moron"
+    votes = voters.votes(pa.array(["idiot, you scum", "idiot idiot idiot", diluted, "", "scum " * 900 + "moron"]))
+    assert votes[:, voters.names.index("tirade")].tolist() == [1, 0, 0, 0, 1]
+
+
+def test_a_stem_is_learned_although_as_many_clean_texts_have_a_stray_word_of_it(tables):
+    insults = iter(f"zorbni{a}{b}" for a in "abcdefgh" for b in "abcdefgh")
+    rows = [(prose(n), 0.0) for n in range(100)] + [(f"{prose(n)} {next(insults)}", 0.0) for n in range(6)]
+    rows += [(" ".join([prose(n), *islice(insults, 6)]), 1.0) for n in range(6)]
+    assert telling_terms(tables.frame("text STRING, label DOUBLE", rows)) == ("zorbni*",)
+
+
 def test_a_much_copied_text_vouches_for_only_a_few_of_its_words(tables):
     copied = " ".join(a + b + "x" for a in "bcdfg" for b in "aeiou")
     rows = [(prose(n), 0.0) for n in range(200)] + [(copied, 1.0)] * 30
