@@ -36,7 +36,8 @@ class Shard:
     number: int
     inputs: np.ndarray
     rows: pa.Table
-    _memory: dict = field(default_factory=dict, init=False, repr=False)
+    # Derived values by name, each with its version. They last as long as the task holds the shard.
+    memory: dict = field(default_factory=dict, init=False, repr=False)
 
     @classmethod
     def of(cls, samples: pa.Table, number: int = 0) -> Self:
@@ -46,12 +47,11 @@ class Shard:
     def column(self, name: str) -> np.ndarray:
         return self.rows[name].to_numpy()
 
-    def remembered(self, key: Hashable, compute: Callable[[], np.ndarray]) -> np.ndarray:
-        """A derived value, kept until one with another key is asked for. Only passes within one task profit."""
-        if key not in self._memory:
-            self._memory.clear()
-            self._memory[key] = compute()
-        return self._memory[key]
+    def remembered(self, name: str, compute: Callable[[], np.ndarray], version: Hashable = None) -> np.ndarray:
+        """A derived value, kept until another version of it is asked for. Only passes within one task profit."""
+        if name not in self.memory or self.memory[name][0] != version:
+            self.memory[name] = version, compute()
+        return self.memory[name][1]
 
     def as_table(self) -> pa.Table:
         starts = np.arange(len(self.inputs) + 1, dtype=np.int32) * self.inputs.shape[1]

@@ -103,6 +103,13 @@ def test_the_default_model_is_the_same_for_any_number_of_shards(problem):
     assert_same_trees(one, many)
 
 
+def test_shards_that_served_one_model_train_the_next_as_fresh_ones_do(problem):
+    inputs, y, stage = problem
+    used, settings = dealt(2, inputs, y=y, stage=stage), TreeSettings(max_depth=2, rounds=12)
+    for fit in (Fit(settings), Fit(settings, before_stage=2), Fit(settings, columns=np.array([4, 1]))):
+        assert_same_trees(boost(used, fit, 6), boost(dealt(2, inputs, y=y, stage=stage), fit, 6))
+
+
 def test_a_job_per_pass_gives_the_same_trees_as_one_task(tables, problem):
     rows = [("A", day(n), x.tolist(), int(y), int(stage)) for n, (x, y, stage) in enumerate(zip(*problem))]
     samples = tables.frame("pair STRING, target_date DATE, features ARRAY<DOUBLE>, y INT, stage INT", rows)
