@@ -85,6 +85,22 @@ def test_held_out_accuracy(results, data_dir, query, table, truth, guess, fold,
     assert (held_out[truth] == held_out[guess]).mean() >= least_accuracy
 
 
+def test_held_out_labels_change_no_toxicity_score(spark, tmp_path_factory):
+    # Made-up documents, of which every fourth has an invented insult that only labels can teach.
+    rows = [(n, with_words(prose(n), ["zorbnik"], n) if n % 4 == 0 else prose(n)) for n in range(120)]
+
+    def scores(flipped: set[int]) -> list[float]:
+        tables = Tables(spark, tmp_path_factory.mktemp("labels"))
+        tables.land("documents.parquet", DOCUMENTS, rows)
+        tables.land("labels.parquet", LABELS, [(n, 1, int((n % 4 == 0) != (n in flipped))) for n, _ in rows])
+        found = queries.toxicity_scores(spark, str(tables.folder))
+        return [score for _, score in collected(found, "doc_id", "score")]
+
+    honest = scores(set())
+    assert [score >= 0.5 for score in honest] == [n % 4 == 0 for n, _ in rows]
+    assert scores({n for n, _ in rows if zlib.crc32(str(n).encode()) % 5 == 0}) == pytest.approx(honest)
+
+
 def test_every_stage_drops_its_own_cases_and_nothing_else(spark, tables):
     # Made-up documents: clean ones, then abusive ones, letterless ones, exact copies and a near copy.
     clean = [(n, prose(n, 60, lang), lang) for n, lang in enumerate(["ka", "el"] * 50)]
