@@ -5,20 +5,19 @@ A word is a run of letters, in lower case. A term is a word, or a stem such as '
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
 from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from piptide.functions.sql import aggregate, extend, literal
-from piptide.llm.batches import as_bytes, from_bytes, owners, places, text_slices
+from piptide.functions.sql import aggregate, array, extend, literal
+from piptide.llm.batches import as_bytes, from_bytes, owners, text_slices
+from piptide.llm.joins import broadcast_if_small
+from piptide.sources.workspace import materialize
 
 STEM_LENGTHS = (6, 5, 4, 3)
-MOST_TERMS = 4096
 # A term is learned if at least this share of its uses are in positive texts ...
 _LEAST_PRECISION = 0.6
 # ... if the log-likelihood ratio against chance is at least this ...
@@ -26,7 +25,6 @@ _LEAST_EVIDENCE = 6.0
 # ... and if it is among the strongest few terms of more than one positive text.
 _TERMS_PER_TEXT, _LEAST_BACKING = 8, 1.5
 
-_MATCHES = "place BIGINT, uses BIGINT, label DOUBLE, vouched BOOLEAN"
 _ASCII_LETTERS_ONLY = np.array([b if b > 0x7F or chr(b).isalpha() else ord(" ") for b in range(256)], np.uint8)
 
 
@@ -80,46 +78,47 @@ class Words:
         return _counted(owners(self.counts), term[self.codes])
 
 
-def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Every term's `uses`, and how many are `positive`. A word counts once per text, however often it is repeated."""
+def _text_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row for each different `word` of each text, with the text's other columns."""
     for batch in text_slices(batches):
         words = Words.of(batch["text"]).without_repeats()
-        labels = np.repeat(batch["label"].to_numpy(), words.counts)
-        per_word = {"positive": np.bincount(words.codes, labels), "uses": np.bincount(words.codes)}
-        for form in words.forms():
-            grouped = pa.table({"term": form, **per_word}).group_by("term", use_threads=False)
-            summed = grouped.aggregate([(name, "sum") for name in per_word])
-            yield from summed.rename_columns(["term", *per_word]).to_batches()
+        rows = batch.drop_columns("text").take(owners(words.counts))
+        yield rows.append_column("word", words.distinct.take(words.codes))
 
 
-def _matches(batches: Iterator[pa.RecordBatch], terms: Sequence[str]) -> Iterator[pa.RecordBatch]:
-    for batch in text_slices(batches):
-        text, place, uses = Words.of(batch["text"]).without_repeats().hits(terms)
-        vouched = places(np.bincount(text)) < _TERMS_PER_TEXT
-        yield pa.record_batch({"place": place, "uses": uses, "label": batch["label"].take(text), "vouched": vouched})
+def _candidates(words: DataFrame, chance: float) -> DataFrame:
+    """Per `word`, the most specific of its terms that beat chance, if there is any, with that term's `evidence`."""
+    stems = (f"if(length(word) >= {length}, concat(left(word, {length}), '*'), NULL)" for length in STEM_LENGTHS)
+    counts = materialize(aggregate(words, "word", positive="sum(label)", uses="count(*)"), "word-counts")
+    forms = counts.selectExpr("*", f"posexplode({array(['word', *stems])}) AS (form, term)").where("term IS NOT NULL")
+    totals = aggregate(forms, "term", share="least(sum(positive) / sum(uses), 1 - 1e-9)", n="sum(uses)")
+    p = literal(chance)
+    evidence = f"round(n * (share * ln(share / {p}) + (1 - share) * ln((1 - share) / (1 - {p}))), 6)"
+    likely = extend(totals.where(f"share > greatest({_LEAST_PRECISION}D, {p})"), evidence=evidence)
+    strong = materialize(likely.where(f"evidence >= {_LEAST_EVIDENCE}").select("term", "evidence"), "candidate-terms")
+    matched = forms.join(broadcast_if_small(strong), "term")
+    return aggregate(matched, "word", term="min_by(term, form)", evidence="min_by(evidence, form)")
 
 
-def telling_terms(sample: DataFrame, most_terms: int = MOST_TERMS) -> tuple[str, ...]:
-    """The terms that mark the positive texts of a stored sample (text, and a `label` from 0 to 1), strongest first.
+def telling_terms(sample: DataFrame) -> tuple[str, ...]:
+    """All terms that mark the positive texts of a sample (text, and a `label` from 0 to 1), strongest first.
 
-    By chance, a term would fall into positive texts in proportion to their length. The terms that beat chance are
-    then tried together. A stem is judged there without the words that are terms themselves. And as all rare words of a
-    much-copied text beat chance, a text may vouch for only its strongest few terms.
+    Equal texts count as one, with their mean label, and a word counts once per text. By chance, a term would fall into
+    positive texts in proportion to their length. All terms that beat chance are then tried together. A stem is judged
+    there without the words that are terms themselves. And as all rare words of a text with many near copies beat
+    chance, a text may vouch for only its strongest few terms. Only the terms that pass are collected.
     """
-    sample = sample.selectExpr("text", "double(label) AS label")
-    chance = aggregate(sample, p="try_divide(sum(label * octet_length(text)), sum(octet_length(text)))").first().p
+    distinct = aggregate(sample, "text", label="avg(double(label))")
+    texts = materialize(extend(distinct, text_id="monotonically_increasing_id()"), "distinct-texts")
+    chance = aggregate(texts, p="try_divide(sum(label * octet_length(text)), sum(octet_length(text)))").first().p
     if not 0 < (chance or 0) < 1:
         return ()
-    counts = sample.mapInArrow(_term_counts, "term STRING, positive DOUBLE, uses BIGINT").where("term != ''")
-    totals = aggregate(counts, "term", share="least(sum(positive) / sum(uses), 1 - 1e-9)", n="sum(uses)")
-    p = literal(chance)
-    evidence = f"round(n * (share * ln(share / {p}) + (1 - share) * ln((1 - share) / (1 - {p}))), 6)"
-    likely = extend(totals.where(f"share > greatest({_LEAST_PRECISION}D, {p})"), evidence=evidence)
-    strongest = likely.where(f"evidence >= {_LEAST_EVIDENCE}").orderBy(F.desc("evidence"), "term").limit(most_terms)
-    terms = [row.term for row in strongest.collect()]
+    words = texts.mapInArrow(_text_words, "label DOUBLE, text_id BIGINT, word STRING").where("word != ''")
+    candidates = broadcast_if_small(materialize(_candidates(words, chance), "candidate-words"))
 
-    matches = sample.mapInArrow(partial(_matches, terms=terms), _MATCHES)
-    record = {"share": "sum(label * uses) / sum(uses)", "backing": "sum(label) FILTER (WHERE vouched)"}
-    tried = aggregate(matches, "place", **record)
+    matches = aggregate(words.join(candidates, "word"), "text_id", "label", "term", "evidence", uses="count(*)")
+    ranked = extend(matches, place="row_number() OVER (PARTITION BY text_id ORDER BY evidence DESC, term)")
+    backing = f"sum(label) FILTER (WHERE place <= {_TERMS_PER_TEXT})"
+    tried = aggregate(ranked, "term", "evidence", share="sum(label * uses) / sum(uses)", backing=backing)
     proven = tried.where(f"share > {_LEAST_PRECISION} AND backing >= {_LEAST_BACKING}")
-    return tuple(terms[place] for place in sorted(row.place for row in proven.collect()))
+    return tuple(row.term for row in sorted(proven.collect(), key=lambda row: (-row.evidence, row.term)))

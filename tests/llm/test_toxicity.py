@@ -1,6 +1,6 @@
 """The abusive texts here are made up, and so are the insults that no list knows."""
 
-from itertools import islice
+from itertools import islice, product
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +13,7 @@ from tests.builders import collected
 from tests.llm.corpora import LABELS, ODD_TEXTS, TEXTS, prose, with_clashing_columns, with_words
 
 LISTED, UNLISTED = ["idiot", "Loser!", "scum,", "moron", "bastard"], ["grumfle", "zorbnik", "blätz", "quoxx"]
+RARE_WORDS = ["".join(letters) for letters in product("bcdfghjkw", repeat=4)]
 
 
 def test_the_label_model_finds_accuracies_and_an_echo_without_any_label():
@@ -54,14 +55,39 @@ def test_a_stem_is_learned_although_as_many_clean_texts_have_a_stray_word_of_it(
     assert telling_terms(tables.frame("text STRING, label DOUBLE", rows)) == ("zorbni*",)
 
 
-def test_a_much_copied_text_vouches_for_only_a_few_of_its_words(tables):
+def test_a_much_copied_text_teaches_none_of_its_words(tables):
     copied = " ".join(a + b + "x" for a in "bcdfg" for b in "aeiou")
     rows = [(prose(n), 0.0) for n in range(200)] + [(copied, 1.0)] * 30
     rows += [(with_words(prose(n), ["zq"], n), 0.9) for n in range(8)]
+    assert telling_terms(tables.frame("text STRING, label DOUBLE", rows)) == ("zq",)
+
+
+def test_near_copies_vouch_for_only_a_few_of_their_words(tables):
+    copied = " ".join(a + b + "x" for a in "bcdfg" for b in "aeiou")
+    rows = [(prose(n), 0.0) for n in range(200)] + [(f"{copied} {n}", 1.0) for n in range(30)]
+    rows += [(with_words(prose(n), ["zq"], n), 0.9) for n in range(8)]
     terms = telling_terms(tables.frame("text STRING, label DOUBLE", rows))
     assert len(terms) == 9 and terms[-1] == "zq"
 
 
+def test_thousands_of_telling_terms_are_all_learned(tables):
+    rows = [(prose(n, 2000), 0.0) for n in range(200)]
+    rows += [(f"{' '.join(RARE_WORDS[first : first + 8])} {n}", 1.0) for first in range(0, 4800, 8) for n in range(4)]
+    terms = telling_terms(tables.frame("text STRING, label DOUBLE", rows))
+    assert len(terms) == 4800 and list(terms) == RARE_WORDS[:4800]
+
+
+@pytest.mark.parametrize("endings", [[""] * 30, range(30)], ids=["exact", "near"])
+def test_copies_of_a_long_toxic_text_do_not_hide_rarer_insults(tables, endings):
+    texts = [prose(n, 500) for n in range(600)] + [f"{' '.join(RARE_WORDS[:4500])} {ending}" for ending in endings]
+    texts += [f"{prose(n)} {' '.join(UNLISTED * 2)}" for n in range(20)]
+    labels = tables.frame(LABELS, [(n, None, int(n >= 600)) for n in range(len(texts))])
+    model = ToxicityModel.fit(tables.frame(TEXTS, list(enumerate(texts))), labels)
+    assert set(UNLISTED) <= set(model.voters.terms) & set(model.terms)
+    unseen = [(1, f"{prose(900)} {' '.join(UNLISTED * 2)}"), (2, prose(901))]
+    assert collected(score_toxicity(tables.frame(TEXTS, unseen), model), "doc_id", "predicted") == [(1, 1), (2, 0)]
+
+
 def test_without_labels_the_classifier_learns_insults_that_accompany_listed_ones(tables):
     rows = [(n, prose(n) if n % 6 else with_words(prose(n), LISTED + UNLISTED, n, 6)) for n in range(600)]
     model = ToxicityModel.fit(tables.frame(TEXTS, rows), tables.frame(LABELS, []))
