@@ -26,9 +26,9 @@ class TreeSettings:
     bins: int = 16
     # The L2 penalty on leaf scores.
     penalty: float = 1.0
-    # Up to so many samples, 150 MB of flat windows, a pass takes less time than starting a Spark job for it, so the
-    # passes run back to back in one task. With 0 every pass is a job. The trees are the same either way.
-    one_task_rows: int = 65_536
+    # With 0 every pass is a Spark job over all shards. Otherwise the passes over up to so many samples run back to back
+    # in one task, which spares a small table the start of all those jobs. The trees are the same either way.
+    one_task_rows: int = 0
 
     def __post_init__(self) -> None:
         if not (1 <= self.max_depth <= 14 and self.rounds >= 1 and self.learning_rate > 0 and 2 <= self.bins <= 256):

@@ -115,13 +115,25 @@ def test_a_job_per_pass_gives_the_same_trees_as_one_task(tables, problem):
     samples = tables.frame("pair STRING, target_date DATE, features ARRAY<DOUBLE>, y INT, stage INT", rows)
     fits = [Fit(TreeSettings(max_depth=2, rounds=11)), Fit(TreeSettings(max_depth=1, rounds=1), before_stage=0)]
     always_in_jobs = [replace(fit, settings=replace(fit.settings, one_task_rows=0)) for fit in fits]
+    in_one_task = [replace(fit, settings=replace(fit.settings, one_task_rows=65_536)) for fit in fits]
     with shards.sharded(samples, len(rows), multiple_of=3) as cut:
-        in_jobs, in_tasks = fit_boosted_trees(cut, always_in_jobs, 6), fit_boosted_trees(cut, fits, 6)
+        in_jobs, in_tasks = fit_boosted_trees(cut, always_in_jobs, 6), fit_boosted_trees(cut, in_one_task, 6)
     for pair in zip(in_jobs, in_tasks):
         assert_same_trees(*pair)
     assert (in_jobs[1].probabilities(problem[0]) == 1 / 3).all()
 
 
+def test_by_default_even_few_samples_are_not_gathered_in_one_task(tables, problem, monkeypatch):
+    inputs, y, stage = problem
+    rows = [("A", day(n), inputs[n].tolist(), int(y[n]), int(stage[n])) for n in range(len(y))]
+    samples = tables.frame("pair STRING, target_date DATE, features ARRAY<DOUBLE>, y INT, stage INT", rows)
+    fit = Fit(TreeSettings(max_depth=2, rounds=1))
+    monkeypatch.setattr(shards.Shards, "each_in_a_task", lambda *_: pytest.fail("All samples went into one task"))
+    with shards.sharded(samples, len(rows), multiple_of=3) as cut:
+        [model] = fit_boosted_trees(cut, [fit], 6)
+    assert_same_trees(model, boost(dealt(1, inputs, y=y, stage=stage), fit, 6))
+
+
 @pytest.mark.parametrize("columns, bins", [(5, 16), (1, 16), (6, 7), (6, 17)])
 def test_columns_summed_in_pairs_give_the_same_trees_as_one_by_one(problem, columns, bins):
     inputs, y, _ = problem
