@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from piptide.operators import metrics, outcomes
+from piptide.operators.samples import WINDOW
 from piptide.plans import evaluation, experiments, study, training
 from piptide.queries.features import feature_rows
 from piptide.sources import files
@@ -152,6 +153,6 @@ def linear_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gaussian_process_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecasts of the next-day return with their uncertainty, and the class probabilities that they imply."""
+    """Forecasts of the next-day return from whole windows, their uncertainty, and the implied class probabilities."""
     features = _stored_features(spark, data_dir)
-    return training.train_gaussian_process(spark, features, new_folder(spark, "gaussian")).table
+    return training.train_gaussian_process(spark, features, new_folder(spark, "gaussian"), recent_rows=WINDOW).table
