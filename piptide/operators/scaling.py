@@ -17,6 +17,10 @@ from piptide.sources.schemas import MODEL_FEATURES
 LEAST_SCALE = 1e-12
 
 
+def _usable(deviation: str) -> str:
+    return f"if({deviation} < {literal(LEAST_SCALE)}, 1D, {deviation})"
+
+
 def _fit(rows: DataFrame, values: str, copies: str, *keys: str) -> DataFrame:
     """Mean and population deviation at each position of `values`, where a row counts `copies` times."""
     weight = F.expr(f"double({copies})")
@@ -29,13 +33,49 @@ def _fit(rows: DataFrame, values: str, copies: str, *keys: str) -> DataFrame:
     lists = per_pair.withColumns({name: vector_to_array(F.expr(f"moments.{name}")) for name in ("mean", "variance")})
     # The summarizer's variance is the unbiased one for weighted rows; this factor takes the correction out.
     deviations = "transform(variance, unbiased -> sqrt(unbiased * (1 - squared_copies / pow(observations, 2))))"
-    scale = f"transform({deviations}, deviation -> if(deviation < {literal(LEAST_SCALE)}, 1D, deviation))"
+    scale = f"transform({deviations}, deviation -> {_usable('deviation')})"
     return project(lists, "pair", *keys, "observations", "mean", scale=scale)
 
 
-def fit_flat_scaler(samples: DataFrame) -> DataFrame:
-    """One mean and scale per position of the flat windows of the train samples."""
-    return _fit(samples.where("split = 'train'"), "features", "1")
+def _range_parts(rows: DataFrame, window: int) -> DataFrame:
+    """Per pair, step of the window and feature: what the rows at the start and the end of the step's range add to it.
+
+    With n train samples, step s takes its values from the n rows from row s on. If the rows are cut into blocks of n,
+    that range is the end of one block, its `head`, and the start of the next, its tail. Values count from the last
+    row of the head. As this `pivot` lies within the range, no digits cancel, and a constant range sums to exactly 0.
+    """
+    placed = project(rows, "pair", n="train_samples", place=f"sample_index + {window}", features=FEATURE_VECTOR)
+    sides = f"stack(2, true, least(place, {window - 1}), false, place - n + 1) AS (head, step)"
+    members = project(placed.where(f"n > 0 AND place < n + {window - 1}"), "*", sides)
+    members = extend(members, block="step DIV greatest(n, 1)")
+    members = members.where("step >= 0 AND head = (block = place DIV greatest(n, 1))")
+    pivoted = extend(members, pivots="max_by(features, if(head, place, NULL)) OVER (PARTITION BY pair, block)")
+    cells = project(pivoted, "* EXCEPT (features)", "posexplode(features) AS (feature, value)")
+    sums = {
+        f"{side}_{name}": f"sum(if({condition}, {term}, 0))"
+        for side, condition in (("head", "head"), ("tail", "NOT head"))
+        for name, term in (("sum", "offset"), ("squares", "offset * offset"))
+    }
+    offsets = extend(cells, pivot="pivots[feature]", offset="value - pivot")
+    return aggregate(offsets, "pair", "n", "block", "step", "feature", pivot="max(pivot)", **sums)
+
+
+def fit_flat_scaler(rows: DataFrame, window: int = WINDOW) -> DataFrame:
+    """One mean and scale per position of the flat windows of the train samples.
+
+    Takes all indexed rows with their split. No window is built: the moments of all steps are running sums over the
+    narrow rows, so the work doesn't grow with the window.
+    """
+
+    def moment(name: str) -> str:
+        steps = "PARTITION BY pair, feature, block ORDER BY step"
+        return f"(sum(head_{name}) OVER ({steps} DESC) + sum(tail_{name}) OVER ({steps})) / n"
+
+    moments = extend(_range_parts(rows, window), shift=moment("sum"), square=moment("squares"))
+    positions = extend(moments, mean="pivot + shift", scale=_usable("sqrt(greatest(square - shift * shift, 0))"))
+    cells = "sort_array(collect_list(struct(step, feature, mean, scale)))"
+    per_pair = aggregate(positions, "pair", observations="max(n)", cells=cells)
+    return project(per_pair, "pair", "observations", "cells.mean", "cells.scale")
 
 
 def _fit_stacked(rows: DataFrame, window: int, *keys: str) -> DataFrame:

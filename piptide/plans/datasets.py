@@ -73,8 +73,8 @@ def split_samples(
 
 def fit_flat_scaler(spark: SparkSession, features: Source, output: str, window: int = WINDOW) -> JobResult:
     """Fit the standardisation of flattened windows on each pair's first 80% of samples, and save it as `scaler`."""
-    flat = samples.with_flat_windows(split_rows(spark, features, window, with_val=False), window)
-    table, totals = write_measured(scaling.fit_flat_scaler(flat), f"{output}/scaler", pairs="count(*)")
+    scaler = scaling.fit_flat_scaler(split_rows(spark, features, window, with_val=False), window)
+    table, totals = write_measured(scaler, f"{output}/scaler", pairs="count(*)")
     return finished("fit_flat_scaler", output, table, **totals)
 
 

@@ -50,7 +50,7 @@ def untrainable(spark: SparkSession, job: str, counts: dict, schema: str = PREDI
 
 def flat_scaler(rows: DataFrame, window: int) -> DataFrame:
     """The scaler of the train part's flat windows, stored so that every use sees the same values."""
-    return materialize(scaling.fit_flat_scaler(samples.with_flat_windows(rows, window)), "scaler")
+    return materialize(scaling.fit_flat_scaler(rows, window), "scaler")
 
 
 def in_shards(split_samples: DataFrame, counts: dict, seed: int, **layout: int) -> AbstractContextManager[Shards]:
@@ -151,7 +151,7 @@ def train_linear(
         return untrainable(spark, "train_linear", counts)
 
     width = window * len(MODEL_FEATURES)
-    scaler = write_table(scaling.fit_flat_scaler(samples.with_flat_windows(rows, window)), f"{output}/scaler")
+    scaler = write_table(scaling.fit_flat_scaler(rows, window), f"{output}/scaler")
     with cached(scaled_samples(rows, scaler, window)) as scaled:
         model, fit = linear.fit_linear(scaled.where("split = 'train'"), width, counts["train_classes"], penalty)
         probabilities = predict(scaled, lambda shard: model.probabilities(shard.inputs), PROBABILITIES)
@@ -165,15 +165,17 @@ def train_gaussian_process(
     features: Source,
     output: str,
     window: int = WINDOW,
-    recent_rows: int = 1,
+    recent_rows: int | None = None,
     threshold: float = LABEL_THRESHOLD,
     seed: int = 42,
 ) -> JobResult:
-    """Forecast each sample's forward return, with its uncertainty, from the `recent_rows` at the end of its window.
+    """Forecast each sample's forward return, with its uncertainty, from its window.
 
     Samples and split are those of the tree model, and the forecast also gives class probabilities, so that the two
-    compare directly. Pairs are pooled with returns in units of their own volatility.
+    compare directly. Pairs are pooled with returns in units of their own volatility. On request, only so many
+    `recent_rows` at the end of the window are read.
     """
+    recent_rows = window if recent_rows is None else recent_rows
     if not 1 <= recent_rows <= window:
         raise SettingError(f"recent_rows must lie between 1 and the window of {window}")
     rows = split_rows(spark, features, window, with_val=False, also_required=["fwd_return"])

@@ -79,16 +79,34 @@ def _assert_fits(scaler, observations: np.ndarray) -> None:
 
 def test_scalers_equal_those_of_the_expanded_train_windows(rows, values):
     windows, three_way = _windows(values), samples.with_train_val_test_split(rows)
-    flat = samples.with_flat_windows(samples.with_train_test_split(rows), WINDOW)
-    _assert_fits(scaling.fit_flat_scaler(flat), windows[:16].reshape(16, -1))
+    _assert_fits(scaling.fit_flat_scaler(samples.with_train_test_split(rows), WINDOW), windows[:16].reshape(16, -1))
     _assert_fits(scaling.fit_sequence_scaler(three_way, WINDOW), np.vstack(windows[:14]))
     _assert_fits(scaling.fit_sequence_scaler(three_way, WINDOW, include_val=True), np.vstack(windows[:17]))
 
 
+@pytest.mark.parametrize("window", [1, 2, 7])
+def test_the_flat_scaler_is_exact_for_few_samples_and_for_ranges_that_are_constant_beside_an_outlier(tables, window):
+    lines = np.random.default_rng(1).normal(1e6, 1e-3, (30, len(MODEL_FEATURES)))
+    lines[:, MODEL_FEATURES.index("confluence")], lines[:, 0], lines[0, 0], lines[3:, 1] = 1, 150.1, 1e12, 0.1
+    features = [row for length in range(1, 31) for row in _feature_rows(f"{length:02}", lines[:length])]
+    split = samples.with_train_test_split(samples.indexed(tables.frame(FEATURE_TABLE, features), window))
+    scaler = scaling.fit_flat_scaler(split, window)
+    plan = scaler._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "flatten" not in plan
+    found = collected(scaler)
+    assert [int(row[0]) for row in found] == list(range(window + 2, 31))
+    for pair, count, mean, scale in found:
+        flat = np.array([lines[first : first + window].ravel() for first in range(int(0.8 * (int(pair) - window)))])
+        deviation = (flat - flat[0]).std(axis=0)
+        assert count == len(flat)
+        np.testing.assert_allclose(mean, flat.mean(axis=0), rtol=1e-13)
+        np.testing.assert_allclose(scale, np.where(deviation == 0, 1, deviation), rtol=1e-11)
+
+
 def test_models_get_the_same_windows_as_the_operators_make(rows):
     split = samples.with_train_test_split(rows)
     flat = samples.with_flat_windows(split, WINDOW)
-    scaler = materialize(scaling.fit_flat_scaler(flat), "scaler")
+    scaler = materialize(scaling.fit_flat_scaler(split, WINDOW), "scaler")
     found = collected(scaled_samples(split, scaler, WINDOW))
     expected = collected(scaling.scale_flat_windows(flat, scaler), "pair", "target_date", "split", "y", "features")
     assert [row[:-1] for row in found] == [row[:-1] for row in expected]

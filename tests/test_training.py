@@ -273,5 +273,10 @@ def test_too_little_data_is_reported_instead_of_training(spark, tables):
         training.train_sequence(spark, tables.path("absent"), tables.path("model"))
 
 
+def test_the_gaussian_process_reads_whole_windows_by_default(folder, jobs):
+    assert jobs("gaussian").succeeded
+    assert len(np.load(folder.path("gaussian/weights.npz"))["frequencies"]) == WINDOW * len(MODEL_FEATURES)
+
+
 def test_settings_are_saved_with_the_model(folder, jobs):
     assert json.loads(Path(folder.path("sequence/model.json")).read_text())["settings"] == vars(NETWORK)
