@@ -1,39 +1,153 @@
-"""A separate boosted-tree model for every pair. Spark fits them side by side; the calendar bounds each one's data."""
+"""A separate boosted-tree model for every pair, all grown in the same Spark jobs.
+
+A job grows one tree of every pair. On each level Spark groups the samples by pair and node, the group's histogram
+decides its split on the executor, and an expression sends each sample down. Residuals, Newton steps and scores are
+expressions and window sums. The binned samples stay cached where their pair lies; only the narrow table of scores
+and paths is written between jobs, and the trees are read off those tables. Nothing about a pair reaches the driver.
+"""
+
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from piptide.functions.classes import PROBABILITIES
-from piptide.functions.sql import project
-from piptide.models.boosting import Fit, boost
-from piptide.models.shards import LocalShards, Shard, output_schema
-from piptide.models.store import from_bytes, to_bytes
-from piptide.models.trees import BoostedTrees, TreeSettings
+from piptide.functions.sql import aggregate, array, extend, literal, project, struct
+from piptide.models import histograms
+from piptide.models.passes import task_count
+from piptide.models.quantiles import edge_ranks
+from piptide.models.shards import Shard, output_schema
+from piptide.models.trees import CLASSES, BoostedTrees, TreeSettings
 from piptide.models.windows import SAMPLE_COLUMNS, for_each_pair
+from piptide.operators.samples import SAMPLE_KEY
+from piptide.session import configured
+from piptide.sources.schemas import MODEL_FEATURES
+from piptide.sources.workspace import cached, materialize, new_folder
 
 # One pair has a few hundred samples per year, which bear only small trees.
 PAIR_TREES = TreeSettings(max_depth=3, learning_rate=0.2, rounds=30)
 
+_BINNED = "pair STRING, target_date DATE, y INT, line BINARY, edges ARRAY<FLOAT>"
+_SCORES = [f"score_{n}" for n in range(CLASSES)]
+# Lets a join by pair and date use a partitioning by pair alone.
+_JOIN_WITHIN_PAIRS = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
+
+
+def _binned_samples(rows: DataFrame, scaler: DataFrame, window: int, bins: int) -> DataFrame:
+    """The train samples with their `line` of bins. A pair's first one also holds the pair's bin `edges`."""
+
+    def cut(train: Shard, _: pa.Table) -> pa.Table:
+        edges = np.sort(train.inputs, axis=0)[edge_ranks(len(train.inputs), bins)].T
+        lines = pa.array(map(bytes, histograms.binned(train.inputs, edges)))
+        once = pa.array([edges.ravel(), *[None] * (len(lines) - 1)], pa.list_(pa.float32()))
+        return train.rows.drop_columns("split").append_column("line", lines).append_column("edges", once)
+
+    return materialize(for_each_pair(rows, scaler, window, ["train"], cut, T.StructType.fromDDL(_BINNED)), "binned")
+
+
+def _split_finder(bins: int, offered: np.ndarray) -> Callable[..., Column]:
+    """An aggregate of a node's samples: the place of its best split among the pair's edges, or null."""
+
+    def best_split(lines: pa.Array, sell: pa.Array, hold: pa.Array, buy: pa.Array) -> int:
+        matrix = np.frombuffer(b"".join(lines.to_pylist()), np.uint8).reshape(len(lines), -1)
+        sums = histograms.histogram(matrix, bins, histograms.packed(np.array([sell, hold, buy])))
+        split = histograms.best_split(histograms.unpacked(sums), offered)
+        return split and split.column * (bins - 1) + split.edge
+
+    return F.arrow_udf(best_split, "int")
+
+
+def _goes_right(split: str, bins: int) -> str:
+    column, per_byte = f"({split} DIV {bins - 1})", histograms.inputs_per_byte(bins)
+    byte = f"int(conv(hex(substr(line, {column} DIV {per_byte} + 1, 1)), 16, 10))"
+    own_bin = f"(shiftright({byte}, {column} % 2 * 4) & 15)" if per_byte == 2 else byte
+    return f"({own_bin} > {split} % {bins - 1}) IS TRUE"
+
+
+def _leaf_total(term: str) -> str:
+    """A sum in whole steps, which doesn't depend on the order of the samples."""
+    steps = literal(float(histograms.LEAF_STEPS**2))
+    return f"(sum(bigint(rint(({term}) * {steps}))) OVER (PARTITION BY pair, node) / {steps})"
+
+
+def with_next_tree(scored: DataFrame, settings: TreeSettings, offered: np.ndarray) -> DataFrame:
+    """Each sample's `splits` on its way through its pair's next tree, its leaf `node`, that leaf's `steps`, and the
+    scores that result."""
+    odds = [f"exp({score} - greatest({', '.join(_SCORES)}))" for score in _SCORES]
+    rows = extend(scored, node="0", **{f"chance_{n}": f"{own} / ({' + '.join(odds)})" for n, own in enumerate(odds)})
+    residuals = {f"residual_{n}": f"int(y = {n}) - chance_{n}" for n in range(CLASSES)}
+    rows, splits = extend(rows, **residuals), [f"split_{depth}" for depth in range(settings.max_depth)]
+    best = _split_finder(settings.bins, offered)("line", *residuals).over(Window.partitionBy("pair", "node"))
+    for split in splits:
+        rows = extend(rows.withColumn(split, best), node=f"2 * node + 1 + int({_goes_right(split, settings.bins)})")
+
+    def step(n: int) -> str:
+        slope, curvature = _leaf_total(f"residual_{n}"), _leaf_total(f"2 * chance_{n} * (1 - chance_{n})")
+        return f"float({literal(settings.learning_rate)} * {slope} / ({curvature} + {literal(settings.penalty)}))"
+
+    stepped = extend(rows, steps=array(map(step, range(CLASSES))))
+    scores = {score: f"{score} + steps[{n}]" for n, score in enumerate(_SCORES)}
+    return project(stepped, *SAMPLE_KEY, "node", "steps", splits=array(splits), **scores)
+
+
+def _paths(samples: DataFrame, width: int, settings: TreeSettings) -> DataFrame:
+    """Grow all trees. Returns every sample's way through each `tree` of its pair."""
+    spark = samples.sparkSession
+    tasks, folder = task_count(spark, samples.count() * settings.max_depth), new_folder(spark, "paths")
+    with cached(samples.repartition(tasks, "pair")) as placed, configured(spark, _JOIN_WITHIN_PAIRS):
+        scored = extend(placed, **dict.fromkeys(_SCORES, "0D"))
+        for tree in range(settings.rounds):
+            offered = histograms.offered_inputs(width, settings.input_share, settings.seed, tree)
+            grown = with_next_tree(scored, settings, offered)
+            grown.write.parquet(f"{folder}/tree={tree}")
+            scores = spark.read.schema(grown.schema).parquet(f"{folder}/tree={tree}").select(*SAMPLE_KEY, *_SCORES)
+            scored = placed.join(scores.repartition(tasks, "pair").hint("shuffle_hash"), list(SAMPLE_KEY))
+    return spark.read.schema(f"{grown.schema.toDDL()}, tree INT").parquet(folder)
+
+
+def pair_trees(rows: DataFrame, scaler: DataFrame, window: int, settings: TreeSettings = PAIR_TREES) -> DataFrame:
+    """A row per pair, `tree` and `node`, numbered as in `BoostedTrees`.
+
+    A node that splits has an input `column` and a `threshold`, and a leaf that holds samples has its class `steps`.
+    """
+    samples = _binned_samples(rows, scaler, window, settings.bins)
+    paths = _paths(samples.drop("edges"), window * len(MODEL_FEATURES), settings)
+    ancestor = struct(node=f"shiftright(node + 1, {settings.max_depth} - depth) - 1", split="split", steps="NULL")
+    leaf = struct(node="node", split="NULL", steps="steps")
+    passed = f"inline(concat(transform(splits, (split, depth) -> {ancestor}), array({leaf})))"
+    leaves = paths.select("pair", "tree", "node", "splits", "steps").distinct()
+    nodes = project(leaves, "pair", "tree", passed).where("split IS NOT NULL OR steps IS NOT NULL").distinct()
+    with_edges = nodes.join(samples.where("edges IS NOT NULL").select("pair", "edges"), "pair")
+    decision = {"column": f"int(split DIV {settings.bins - 1})", "threshold": "edges[split]"}
+    return project(with_edges, "pair", "tree", "node", "steps", **decision)
+
 
 def fit_per_pair(rows: DataFrame, scaler: DataFrame, window: int, settings: TreeSettings = PAIR_TREES) -> DataFrame:
-    """The scaler with each pair's `model` added. A class that a pair lacks simply gets a low probability."""
+    """The scaler with the `nodes` of each pair's trees. A class that a pair lacks simply gets a low probability."""
+    nodes = "sort_array(collect_list(struct(tree, node, column, threshold, steps)))"
+    return scaler.join(aggregate(pair_trees(rows, scaler, window, settings), "pair", nodes=nodes), "pair")
 
-    def fit(train: Shard, own_scaler: pa.Table) -> pa.Table:
-        count, width = train.inputs.shape
-        samples = LocalShards([Shard(0, train.inputs, train.rows.append_column("stage", [np.zeros(count)]))])
-        return own_scaler.append_column("model", [[to_bytes(boost(samples, Fit(settings), width))]])
 
-    schema = T.StructType([*scaler.schema, T.StructField("model", T.BinaryType())])
-    return for_each_pair(rows, scaler, window, ["train"], fit, schema)
+def as_model(nodes: pa.StructArray) -> BoostedTrees:
+    """One pair's `nodes` as a model."""
+    rows = pa.Table.from_struct_array(nodes)
+    inner, leaves = rows.drop_columns("steps").drop_null(), rows.select(["tree", "node", "steps"]).drop_null()
+    tree, node = leaves["tree"].to_numpy(), leaves["node"].to_numpy()
+    model = BoostedTrees.blank(TreeSettings(max_depth=int(node[0] + 1).bit_length() - 1, rounds=tree.max() + 1))
+    model.score[tree, node - model.column.shape[1]] = leaves["steps"].to_pylist()
+    at = inner["tree"].to_numpy(), inner["node"].to_numpy()
+    model.column[at], model.threshold[at] = inner["column"].to_numpy(), inner["threshold"].to_numpy()
+    return model
 
 
 def predict_per_pair(rows: DataFrame, models: DataFrame, window: int) -> DataFrame:
     """Every sample's class probabilities from its pair's own model. Pairs without one are left out."""
 
     def apply(samples: Shard, own_model: pa.Table) -> pa.Table:
-        model = from_bytes(BoostedTrees, own_model["model"][0].as_py())
+        model = as_model(own_model["nodes"][0].values)
         return samples.with_outputs(model.probabilities(samples.inputs), PROBABILITIES)
 
     schema = output_schema(project(rows, *SAMPLE_COLUMNS).schema, PROBABILITIES)

@@ -5,14 +5,14 @@ and a shard that is recomputed after an executor's loss holds the same rows in t
 """
 
 import math
-from collections.abc import Callable, Hashable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass, field, replace
-from typing import Any, Self
+from dataclasses import dataclass, replace
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext, cloudpickle
+from pyspark import RDD, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
@@ -36,8 +36,6 @@ class Shard:
     number: int
     inputs: np.ndarray
     rows: pa.Table
-    # Derived values by name, each with its version. They last as long as the task holds the shard.
-    memory: dict = field(default_factory=dict, init=False, repr=False)
 
     @classmethod
     def of(cls, samples: pa.Table, number: int = 0) -> Self:
@@ -47,12 +45,6 @@ class Shard:
     def column(self, name: str) -> np.ndarray:
         return self.rows[name].to_numpy()
 
-    def remembered(self, name: str, compute: Callable[[], np.ndarray], version: Hashable = None) -> np.ndarray:
-        """A derived value, kept until another version of it is asked for. Only passes within one task profit."""
-        if name not in self.memory or self.memory[name][0] != version:
-            self.memory[name] = version, compute()
-        return self.memory[name][1]
-
     def as_table(self) -> pa.Table:
         starts = np.arange(len(self.inputs) + 1, dtype=np.int32) * self.inputs.shape[1]
         return self.rows.append_column("features", pa.ListArray.from_arrays(starts, self.inputs.ravel()))
@@ -85,23 +77,23 @@ def predict(samples: DataFrame, predictor: Predictor, names: Sequence[str]) -> D
     return extend(samples, features=COMPACT_FEATURES).mapInArrow(run, output_schema(samples.schema, names))
 
 
-def _packed(samples: pa.Table, number: int) -> pa.RecordBatch:
-    """Samples as one binary value, which later passes hand to numpy without converting a single number."""
-    sink = pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, samples.schema) as writer:
-        writer.write_table(samples.combine_chunks())
-    return pa.record_batch({"number": [number], "content": [sink.getvalue().to_pybytes()]})
-
-
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A task's samples as one binary value, which later passes hand to numpy without converting a single number."""
     if received := [batch for batch in batches if len(batch)]:
-        yield _packed(pa.Table.from_batches(received), TaskContext.get().partitionId())
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, received[0].schema) as writer:
+            writer.write_table(pa.Table.from_batches(received).combine_chunks())
+        yield pa.record_batch({"number": [TaskContext.get().partitionId()], "content": [sink.getvalue().to_pybytes()]})
+
+
+def _unpacked(number: int, content: bytes | pa.Buffer) -> Shard:
+    return Shard.of(pa.ipc.open_stream(content).read_all(), number)
 
 
 def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[Shard]:
     for batch in batches:
         for number, content in zip(batch["number"], batch["content"]):
-            yield Shard.of(pa.ipc.open_stream(content.as_buffer()).read_all(), number.as_py())
+            yield _unpacked(number.as_py(), content.as_buffer())
 
 
 def _summed(vectors: Iterable[np.ndarray]) -> Iterator[pa.RecordBatch]:
@@ -114,31 +106,6 @@ def _sum_partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
     return _summed(np.frombuffer(value.as_py()) for batch in batches for value in batch["total"])
 
 
-@dataclass(frozen=True)
-class LocalShards:
-    """Shards that one task already holds, with the passes of `Shards`."""
-
-    shards: Sequence[Shard]
-
-    @property
-    def count(self) -> int:
-        return len(self.shards)
-
-    def total(self, work: Callable[[Shard], Sequence[np.ndarray]], shapes: Sequence[tuple]) -> list[np.ndarray]:
-        totals = [np.zeros(shape) for shape in shapes]
-        for shard in self.shards:
-            for total, part in zip(totals, work(shard), strict=True):
-                total += np.reshape(part, total.shape)
-        return totals
-
-    def among(self, numbers: range) -> Self:
-        return type(self)([shard for shard in self.shards if shard.number in numbers])
-
-    @contextmanager
-    def mapped(self, change: Callable[[Shard], Shard]) -> Iterator[Self]:
-        yield type(self)([changed for changed in map(change, self.shards) if len(changed.inputs)])
-
-
 @dataclass(frozen=True)
 class Shards:
     """So many `rows` with this `schema`, cached as `count` shards; `packed` has one row per shard that isn't empty."""
@@ -168,27 +135,9 @@ class Shards:
         """Just the shards with these consecutive numbers."""
         return replace(self, packed=self.packed.where(f"number >= {numbers.start} AND number < {numbers.stop}"))
 
-    @contextmanager
-    def mapped(self, change: Callable[[Shard], Shard]) -> Iterator[Self]:
-        """Cache a changed copy of every shard for further passes, for the length of a block."""
-
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return (_packed(each.as_table(), each.number) for each in map(change, _unpack(batches)) if len(each.inputs))
-
-        with cached(self.packed.mapInArrow(run, self.packed.schema)) as packed:
-            yield replace(self, packed=packed)
-
-    def each_in_a_task(self, trainings: Sequence[Callable[[LocalShards], Any]]) -> list:
-        """The model that each training makes of all samples, in a task of its own. The samples must be few."""
-
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            parts = [shard.as_table() for shard in _unpack(batches)]
-            samples = LocalShards([Shard.of(pa.concat_tables(parts))] if parts else [])
-            yield pa.record_batch({"model": [cloudpickle.dumps(trainings[TaskContext.get().partitionId()](samples))]})
-
-        copies = extend(self.packed, task=f"explode(sequence(0, {len(trainings) - 1}))")
-        models = copies.repartitionById(len(trainings), "task").mapInArrow(run, "model BINARY")
-        return [cloudpickle.loads(row.model) for row in models.collect()]
+    def dealt_to(self, tasks: int) -> RDD:
+        """The shards themselves, in at most so many partitions."""
+        return self.packed.coalesce(tasks).rdd.map(lambda row: _unpacked(*row))
 
     def predict(self, predictor: Predictor, names: Sequence[str]) -> DataFrame:
         """As the function `predict`, from the cache."""

@@ -26,14 +26,15 @@ class TreeSettings:
     bins: int = 16
     # The L2 penalty on leaf scores.
     penalty: float = 1.0
-    # With 0 every pass is a Spark job over all shards. Otherwise the passes over up to so many samples run back to back
-    # in one task, which spares a small table the start of all those jobs. The trees are the same either way.
-    one_task_rows: int = 0
 
     def __post_init__(self) -> None:
         if not (1 <= self.max_depth <= 14 and self.rounds >= 1 and self.learning_rate > 0 and 2 <= self.bins <= 256):
             raise SettingError(f"Need a depth of 1 to 14, 2 to 256 bins, and a positive rate and length: {self}")
 
+    def step(self, slope: np.ndarray, curvature: np.ndarray) -> np.ndarray:
+        """A leaf's score: the shrunken Newton step for the summed derivatives of its samples."""
+        return self.learning_rate * slope / (curvature + self.penalty)
+
 
 def softmax(scores: np.ndarray) -> np.ndarray:
     odds = np.exp(scores - scores.max(axis=-1, keepdims=True))

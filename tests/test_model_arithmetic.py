@@ -1,23 +1,17 @@
 """The numerical cores against brute force, and the sharded fits against fits on all samples at once."""
 
 import math
-from dataclasses import replace
 
 import numpy as np
-import pyarrow as pa
 import pytest
 
-from piptide.models import gaussian, recurrent, shards, trees
-from piptide.models.boosting import Fit, boost, fit_boosted_trees, loss_curves
+from piptide.models import gaussian, histograms, recurrent, shards, trees
+from piptide.models.boosting import Fit, loss_curves
 from piptide.models.lstm import Network
 from piptide.models.trees import TreeSettings
 from piptide.plans.experiments import mcnemar_p_value
 from tests.builders import day
-
-
-def dealt(count: int, inputs: np.ndarray, **columns: np.ndarray) -> shards.LocalShards:
-    parts = ((n, {name: values[n::count] for name, values in columns.items()}) for n in range(count))
-    return shards.LocalShards([shards.Shard(n, inputs[n::count], pa.table(part)) for n, part in parts])
+from tests.plain_boosting import HeldBlocks, assert_like_plain, boost, dealt, plain_trees
 
 
 def assert_same_trees(one: trees.BoostedTrees, other: trees.BoostedTrees) -> None:
@@ -110,36 +104,40 @@ def test_shards_that_served_one_model_train_the_next_as_fresh_ones_do(problem):
         assert_same_trees(boost(used, fit, 6), boost(dealt(2, inputs, y=y, stage=stage), fit, 6))
 
 
-def test_a_job_per_pass_gives_the_same_trees_as_one_task(tables, problem):
-    rows = [("A", day(n), x.tolist(), int(y), int(stage)) for n, (x, y, stage) in enumerate(zip(*problem))]
-    samples = tables.frame("pair STRING, target_date DATE, features ARRAY<DOUBLE>, y INT, stage INT", rows)
-    fits = [Fit(TreeSettings(max_depth=2, rounds=11)), Fit(TreeSettings(max_depth=1, rounds=1), before_stage=0)]
-    always_in_jobs = [replace(fit, settings=replace(fit.settings, one_task_rows=0)) for fit in fits]
-    in_one_task = [replace(fit, settings=replace(fit.settings, one_task_rows=65_536)) for fit in fits]
-    with shards.sharded(samples, len(rows), multiple_of=3) as cut:
-        in_jobs, in_tasks = fit_boosted_trees(cut, always_in_jobs, 6), fit_boosted_trees(cut, in_one_task, 6)
-    for pair in zip(in_jobs, in_tasks):
-        assert_same_trees(*pair)
-    assert (in_jobs[1].probabilities(problem[0]) == 1 / 3).all()
+@pytest.mark.parametrize("columns, bins", [(5, 16), (1, 16), (6, 7), (6, 17), (3, 2), (2, 256)])
+def test_trees_equal_a_search_of_every_node_whether_or_not_columns_share_bytes(problem, columns, bins):
+    inputs, y, _ = problem
+    settings = TreeSettings(max_depth=4, rounds=8, bins=bins)
+    one, four = (boost(dealt(count, inputs[:, :columns], y=y, stage=0 * y), Fit(settings), columns) for count in (1, 4))
+    assert_same_trees(one, four)
+    assert_like_plain(four, plain_trees(inputs[:, :columns], y, settings))
 
 
-def test_by_default_even_few_samples_are_not_gathered_in_one_task(tables, problem, monkeypatch):
-    inputs, y, stage = problem
-    rows = [("A", day(n), inputs[n].tolist(), int(y[n]), int(stage[n])) for n in range(len(y))]
-    samples = tables.frame("pair STRING, target_date DATE, features ARRAY<DOUBLE>, y INT, stage INT", rows)
-    fit = Fit(TreeSettings(max_depth=2, rounds=1))
-    monkeypatch.setattr(shards.Shards, "each_in_a_task", lambda *_: pytest.fail("All samples went into one task"))
-    with shards.sharded(samples, len(rows), multiple_of=3) as cut:
-        [model] = fit_boosted_trees(cut, [fit], 6)
-    assert_same_trees(model, boost(dealt(1, inputs, y=y, stage=stage), fit, 6))
+def test_a_misleading_draft_of_the_root_changes_no_tree(problem, monkeypatch):
+    inputs, y, _ = problem
+    honest, settings = HeldBlocks.total, TreeSettings(max_depth=3, rounds=12)
 
+    def with_shifted_drafts(blocks, orders, size):
+        totals = honest(blocks, orders, size)
+        return totals | {(0, 0): np.roll(totals[0, 0], 1, axis=-1)} if {(0, -1), (0, 0)} <= totals.keys() else totals
 
-@pytest.mark.parametrize("columns, bins", [(5, 16), (1, 16), (6, 7), (6, 17)])
-def test_columns_summed_in_pairs_give_the_same_trees_as_one_by_one(problem, columns, bins):
-    inputs, y, _ = problem
-    fit = Fit(TreeSettings(max_depth=3, rounds=5, bins=bins), columns=np.arange(6)[-columns:])
-    # Only the single shard has enough samples for pairs.
-    assert_same_trees(*(boost(dealt(count, inputs, y=y, stage=0 * y), fit, 6) for count in (1, 4)))
+    monkeypatch.setattr(HeldBlocks, "total", with_shifted_drafts)
+    assert_like_plain(boost(dealt(2, inputs, y=y, stage=0 * y), Fit(settings), 6), plain_trees(inputs, y, settings))
+
+
+def test_constant_inputs_give_trees_that_only_learn_the_class_shares():
+    y, settings = np.arange(90) % 3 // 2, TreeSettings(max_depth=2, rounds=3)
+    inputs = np.ones((90, 2), np.float32)
+    assert_like_plain(boost(dealt(2, inputs, y=y, stage=0 * y), Fit(settings), 2), plain_trees(inputs, y, settings))
+
+
+def test_histograms_stay_packed_only_while_no_figure_can_overflow():
+    lines, extreme = np.zeros((5000, 1), np.uint8), histograms.packed(np.tile([[1.0], [-1.0], [0.0]], 5000))
+    few, many = histograms.histogram(lines[:3191], 16, extreme[:3191]), histograms.histogram(lines, 16, extreme)
+    for other, count, axes in ((few, 8191, 2), (many, 10_000, 3)):
+        total = histograms.added(many, other)
+        assert total.ndim == axes
+        assert histograms.unpacked(total)[:, 0, 0].tolist() == [count, 2047 * count, -2047 * count]
 
 
 def test_more_samples_in_a_node_than_one_packed_sum_holds():
