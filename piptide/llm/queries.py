@@ -1,18 +1,22 @@
 """Every corpus operator as a ready-made query over a folder of tables."""
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from piptide.errors import SettingError
-from piptide.functions.sql import extend, project
+from piptide.functions.sql import extend, literal, project
 from piptide.llm.chat import format_chats
+from piptide.llm.clustering import cluster_vectors, with_inertia
 from piptide.llm.exact_dedup import exact_duplicates
 from piptide.llm.language import LanguageIdentifier, identify_languages
 from piptide.llm.packing import pack
+from piptide.llm.periodic_runs import find_runs
 from piptide.llm.quality import TextClassifier, host_of, path_of, score_quality
 from piptide.llm.search import top_inner_products
+from piptide.llm.secrets import RULES, find_secrets
 from piptide.llm.simhash import near_duplicates
 from piptide.llm.tokens import token_pieces
 from piptide.llm.toxicity import ToxicityModel, score_toxicity
@@ -126,3 +130,39 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, the one of equal text that stays."""
     return exact_duplicates(_documents(spark, data_dir)).drop("repeats")
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each 64-component vector's place among 40 clusters after five rounds, with inertias and its centroid's digest."""
+    vectors = corpus_table(spark, data_dir, "embeddings", "vec_id", "embedding")
+    found = cluster_vectors(vectors, dimensions=64, clusters=40, rounds=5, seed=2)
+    digests = [hashlib.sha256(",".join(map(str, centroid)).encode()).hexdigest() for centroid in found.history[-1]]
+    columns = "vec_id", "cluster", "distance", "cluster_inertia", "inertia"
+    return project(with_inertia(found.assignments), *columns, centroid_sha256=f"string({literal(digests)}[cluster])")
+
+
+def secret_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: the number of openly written secrets of each kind, a digest of their spans, and all spans."""
+
+    def listed(spans: str) -> str:
+        return f"array_join(transform({spans}, span -> concat_ws(':', span.kind, span.start, span.end)), ',')"
+
+    found = find_secrets(spread(_documents(spark, data_dir)))
+    found = extend(found, plain="filter(spans, span -> size(span.encodings) = 0)")
+    counts = {f"n_{rule.kind}": f"bigint(size(filter(plain, span -> span.kind = '{rule.kind}')))" for rule in RULES}
+    return project(found, "doc_id", **counts, base_sha256=f"sha2({listed('plain')}, 256)", spans=listed("spans"))
+
+
+def run_summary(docs: DataFrame) -> DataFrame:
+    """Per document: its number of periodic runs, the first longest one, and digests of all and of what they leave."""
+    found = extend(find_runs(docs), longest="get(runs, int(array_position(runs.length, array_max(runs.length))) - 1)")
+    lines = r"transform(runs, run -> concat(run.start, ',', run.length, ',', run.period, '\n'))"
+    return project(
+        found,
+        "doc_id",
+        "bigint(size(runs)) AS n_runs",
+        "longest.*",
+        exponent_milli="1000 * longest.length DIV longest.period",
+        runs_sha256=f"sha2(array_join({lines}, ''), 256)",
+        collapsed_sha256="sha2(collapsed, 256)",
+    )

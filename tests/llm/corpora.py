@@ -32,6 +32,7 @@ ODD_TEXTS = [
 CLASHING = """
     bin bucket bytes content count counts digest fingerprint found group_id hash held_out host item keep_id kept key
     label listed_id mask node original part path place predicted preference rank repeats row salt score shard size v
+    cell cluster collapsed distance distances effort inertia longest plain rounds runs spans
 """.split()
 
 

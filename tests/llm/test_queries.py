@@ -34,6 +34,8 @@ ROWS_FROM_NULLS = {
     queries.predicted_languages: 2,
     queries.toxicity_scores: 2,
     queries.exact_copies: 2,
+    queries.vector_clusters: 0,
+    queries.secret_summary: 2,
     corpus_pipeline.run: 0,
 }
 SQL = {queries.exact_copies: queries_sql.EXACT_COPIES, queries.nearest_vectors: queries_sql.NEAREST_VECTORS}
