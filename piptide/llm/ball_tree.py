@@ -4,17 +4,49 @@ from dataclasses import dataclass
 from typing import Self
 
 import numpy as np
+import pyarrow as pa
+
+from piptide.llm.batches import runs
+from piptide.llm.distance_bounds import as_integers
 
 LEAF_ROWS = 256
+# Scores of this size or more, with either sign, are cut to it.
+SATURATED = 2**63 - 1
 # Radii grow by this share of a ball's reach from the origin, so rounding can never make a bound too low.
 _ROUNDING_MARGIN = 1e-9
 # Sums of whole numbers below this are exact in double precision.
 _EXACT_DOUBLES = 2.0**52
 
 
+def lengths(vectors: np.ndarray, origin: np.ndarray | float = 0.0) -> np.ndarray:
+    """How far vectors lie from an origin; infinite beyond the range of doubles."""
+    with np.errstate(all="ignore"):
+        return np.nan_to_num(np.linalg.norm(vectors - origin, axis=-1), nan=np.inf, posinf=np.inf)
+
+
+def widened(radius: np.ndarray, centre: np.ndarray) -> np.ndarray:
+    return radius + _ROUNDING_MARGIN * (radius + lengths(centre))
+
+
+def _bounds(products: np.ndarray, spread: np.ndarray) -> np.ndarray:
+    """An overflow rules nothing out, and no bound lies below a saturated score."""
+    bounds = np.floor(products + spread)
+    return np.where(np.isfinite(bounds), bounds.clip(min=-SATURATED / 2), np.inf)
+
+
+def upper_bounds(queries: np.ndarray, centres: np.ndarray, radii: np.ndarray) -> np.ndarray:
+    """For each query (lines) and ball (columns), a score that nothing in the ball exceeds."""
+    with np.errstate(all="ignore"):
+        return _bounds(queries @ centres.T, lengths(queries)[:, None] * radii)
+
+
+def beats(score: np.ndarray, vec_id: np.ndarray, other_score: np.ndarray, other_id: np.ndarray) -> np.ndarray:
+    return (score > other_score) | ((score == other_score) & (vec_id < other_id))
+
+
 @dataclass(frozen=True)
 class Ball:
-    """Vectors within `radius` of `centre`: two `children`, or in a leaf the `ids` and integer `vectors` themselves."""
+    """Vectors within `radius` of `centre`: two `children`, or in a leaf the `ids` and whole-numbered `vectors`."""
 
     centre: np.ndarray
     radius: float
@@ -26,20 +58,43 @@ class Ball:
     @classmethod
     def of(cls, ids: np.ndarray, vectors: np.ndarray, leaf_rows: int = LEAF_ROWS) -> Self:
         """Halve the vectors along the line between two that lie far apart. Equal ones are halved by id."""
-        points = vectors.astype(np.float64)
-        centre = points.mean(axis=0)
-        distances = np.linalg.norm(points - centre, axis=1)
-        radius = distances.max() + _ROUNDING_MARGIN * (distances.max() + np.linalg.norm(centre))
-        if len(ids) <= leaf_rows:
-            return cls(centre, radius, ids.min(), ids=ids, vectors=vectors)
-        points -= points[distances.argmax()]
-        order = np.lexsort((ids, points @ points[np.linalg.norm(points, axis=1).argmax()]))
+        with np.errstate(all="ignore"):
+            points = vectors.astype(np.float64)
+            centre = points.mean(axis=0)
+            distances = lengths(points, centre)
+            radius = widened(distances.max(), centre)
+            if len(ids) <= leaf_rows:
+                return cls(centre, radius, ids.min(), ids=ids, vectors=points)
+            points -= points[distances.argmax()]
+            order = np.lexsort((ids, points @ points[lengths(points).argmax()]))
         halves = tuple(cls.of(ids[half], vectors[half], leaf_rows) for half in np.array_split(order, 2))
         return cls(centre, radius, ids.min(), halves)
 
+    def as_rows(self, node: int = 1) -> pa.Table:
+        """A row per ball, whose children are the nodes 2n and 2n + 1, and one without a radius per vector of a leaf."""
+        ids, vectors = np.array([self.least_id]), self.centre[None]
+        if not self.children:
+            ids, vectors = np.concatenate([ids, self.ids]), np.vstack([vectors, self.vectors])
+        own = {
+            "node": np.full(len(ids), node),
+            "vec_id": ids,
+            "radius": pa.array(np.full(len(ids), self.radius), mask=np.arange(len(ids)) > 0),
+            "vector": pa.ListArray.from_arrays(np.arange(len(ids) + 1) * len(self.centre), vectors.ravel()),
+        }
+        below = (child.as_rows(2 * node + side) for side, child in enumerate(self.children))
+        return pa.concat_tables([pa.table(own), *below])
 
-def _beats(score: np.ndarray, vec_id: np.ndarray, other_score: np.ndarray, other_id: np.ndarray) -> np.ndarray:
-    return (score > other_score) | ((score == other_score) & (vec_id < other_id))
+    @classmethod
+    def from_rows(cls, rows: pa.Table) -> Self:
+        """The inverse of `as_rows`, for rows in any order."""
+        rows = rows.sort_by([("node", "ascending"), ("radius", "ascending")])
+        nodes, ids, radii = (rows[name].to_numpy() for name in ("node", "vec_id", "radius"))
+        vectors, balls = rows["vector"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1), {}
+        for own in reversed(list(runs(nodes))):
+            node, ball, members = nodes[own.start], own.start, slice(own.start + 1, own.stop)
+            children = tuple(balls[child] for child in (2 * node, 2 * node + 1) if child in balls)
+            balls[node] = cls(vectors[ball], radii[ball], ids[ball], children, ids[members], vectors[members])
+        return balls[1]
 
 
 class Search:
@@ -49,22 +104,23 @@ class Search:
     """
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, floors: np.ndarray, floor_ids: np.ndarray, k: int):
-        self.query_ids, self.vectors, self.points = ids, vectors, vectors.astype(np.float64)
-        self.norms, self.floors, self.scored = np.linalg.norm(self.points, axis=1), (floors, floor_ids), 0
+        self.query_ids, self.points = ids, vectors.astype(np.float64)
+        self.norms, self.floors, self.scored = lengths(self.points), (floors, floor_ids), 0
         self.scores, self.ids = (np.repeat(floor[:, None], k, axis=1) for floor in self.floors)
 
     def run(self, tree: Ball) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Query id, candidate id and score of up to k finds per query. A query never finds its own id."""
         everyone = np.arange(len(self.query_ids))
-        self._visit(tree, everyone, self._bounds(tree, everyone))
-        query, place = np.nonzero(_beats(self.scores, self.ids, *(floor[:, None] for floor in self.floors)))
+        with np.errstate(all="ignore"):
+            self._visit(tree, everyone, self._bounds(tree, everyone))
+        query, place = np.nonzero(beats(self.scores, self.ids, *(floor[:, None] for floor in self.floors)))
         return self.query_ids[query], self.ids[query, place], self.scores[query, place]
 
     def _bounds(self, ball: Ball, queries: np.ndarray) -> np.ndarray:
-        return np.floor(self.points[queries] @ ball.centre + self.norms[queries] * ball.radius)
+        return _bounds(self.points[queries] @ ball.centre, self.norms[queries] * ball.radius)
 
     def _visit(self, ball: Ball, queries: np.ndarray, bounds: np.ndarray) -> None:
-        queries = queries[_beats(bounds, ball.least_id, self.scores[queries, -1], self.ids[queries, -1])]
+        queries = queries[beats(bounds, ball.least_id, self.scores[queries, -1], self.ids[queries, -1])]
         if len(queries) and not ball.children:
             self._scan(ball, queries)
         elif len(queries):
@@ -77,10 +133,15 @@ class Search:
             self._visit(left, queries[~left_first], left_bounds[~left_first])
 
     def _products(self, leaf: Ball, queries: np.ndarray) -> np.ndarray:
+        """In doubles, and again in Python's integers for the pairs that are too long for that to be exact."""
         self.scored += len(queries) * len(leaf.ids)
-        if self.norms[queries].max() * (np.linalg.norm(leaf.centre) + leaf.radius) < _EXACT_DOUBLES:
-            return (self.points[queries] @ leaf.vectors.T.astype(np.float64)).astype(np.int64)
-        return self.vectors[queries] @ leaf.vectors.T
+        products = (self.points[queries] @ leaf.vectors.T).astype(np.int64)
+        norms, reach = self.norms[queries], lengths(leaf.vectors)
+        for row in np.flatnonzero(norms * reach.max() >= _EXACT_DOUBLES):
+            long = norms[row] * reach >= _EXACT_DOUBLES
+            exact = as_integers(leaf.vectors[long]) @ as_integers(self.points[queries[row]])
+            products[row, long] = exact.clip(-SATURATED, SATURATED)
+        return products
 
     def _scan(self, leaf: Ball, queries: np.ndarray) -> None:
         products, k = self._products(leaf, queries), self.scores.shape[1]

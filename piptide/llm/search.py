@@ -1,21 +1,29 @@
 """Exact top-k search by inner product over quantised vectors.
 
-Candidates are dealt into shards and queries into blocks, both of bounded size, and a task searches one shard's ball
-tree for one block. The search runs in waves: a query visits one shard, then sixteen times as many as so far. Between
-waves its results are merged, and its kth score goes with it to every further shard, which prunes against it from the
-start and returns only what beats it. Nothing is broadcast, so the queries may be as many as the candidates.
+Candidates go to the nearest of a bounded number of centres, a large cell is cut into shards of bounded size, and each
+shard's ball tree is built once and stored. The search runs in waves: a query visits its most promising shard, then
+sixteen times as many as so far. Between waves its results are merged, and its kth score decides everything further:
+the query is sent only to cells whose ball can beat that score, and their trees prune against it from the start.
+
+Only the cells' balls are broadcast, so the queries may be as many as the candidates. On vectors without clusters no
+ball rules anything out, and every query still meets every shard.
 """
 
 import math
+from collections.abc import Callable
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from piptide.errors import SettingError
+from piptide.errors import InputError, SettingError
 from piptide.functions.sql import aggregate, evaluate_once, extend, literal, project
-from piptide.llm.ball_tree import Ball, Search
-from piptide.llm.batches import owners, places
+from piptide.llm.ball_tree import SATURATED, Ball, Search, widened
+from piptide.llm.batches import offsets_of, owners, places
+from piptide.llm.cells import Cells, farthest_first, nearest_cells
+from piptide.llm.joins import join_groups
 from piptide.operators.partitioning import spread_by
 from piptide.sources.tables import no_rows
 from piptide.sources.workspace import materialize
@@ -23,44 +31,88 @@ from piptide.sources.workspace import materialize
 SCALE = 256
 # A shard holds about this many vector components, 16 MB, and a block about this many queries.
 SHARD_VALUES, BLOCK_ROWS = 1 << 21, 4096
-LEAST_SHARDS = 16
-_WAVE_GROWTH = 16
+# There are about as many cells as shards, within these limits. Their centres come from a sample of so many components.
+LEAST_CELLS, MOST_CELLS, SAMPLE_VALUES = 16, 1024, 1 << 19
+_WAVE_GROWTH, _ROUTED_AT_ONCE = 16, 1024
 _FOUND = "query_id BIGINT, vec_id BIGINT, score BIGINT"
-# Two vectors whose squared lengths are below this have a product that fits 64 bits.
-_LONGEST_SQUARED = 9.2e18
-_NO_FLOOR = -(2**63)
+_TREES = "node BIGINT, vec_id BIGINT, radius DOUBLE, vector ARRAY<DOUBLE>, shard BIGINT"
 
 
 def _quantised(rows: DataFrame, scale: float) -> DataFrame:
-    """The usable rows' `vec_id` and integer `vector`, stored. A null or NaN component fails the test of length."""
+    """The usable rows' `vec_id` and `vector` of whole numbers, as doubles, which hold them however large they are."""
     scaled = evaluate_once(rows.select("vec_id", "embedding"), v=f"transform(embedding, x -> x * {literal(scale)})")
-    squared_length = "aggregate(v, 0D, (total, x) -> total + pow(abs(x) + 1, 2))"
-    usable = scaled.where(f"vec_id IS NOT NULL AND {squared_length} < {literal(_LONGEST_SQUARED)}")
-    whole = project(usable, vec_id="bigint(vec_id)", vector="transform(v, x -> floor(x))")
-    return materialize(aggregate(whole, "vec_id", vector="max(vector)"), "vectors")
+    usable = scaled.where("vec_id IS NOT NULL AND forall(v, x -> abs(x) < double('inf'))")
+    floors = f"transform(v, x -> if(abs(x) < {2**52}D, double(floor(x)), x))"
+    return aggregate(project(usable, vec_id="bigint(vec_id)", vector=floors), "vec_id", vector="max(vector)")
 
 
-def _matrix(rows: pa.Table, width: int) -> np.ndarray:
-    lists = rows["vector"].combine_chunks()
-    sizes, matrix = lists.value_lengths().to_numpy(), np.zeros((len(rows), width), np.int64)
+def _matrix(lists: pa.ListArray, width: int) -> np.ndarray:
+    sizes, matrix = lists.value_lengths().to_numpy(), np.zeros((len(lists), width))
     matrix[owners(sizes), places(sizes)] = lists.flatten().to_numpy()
     return matrix
 
 
-def _wave(asking: DataFrame, sharded: DataFrame, blocks: int, width: int, k: int) -> DataFrame:
-    """What queries find in the shards that they name, each shard's queries being cut into so many blocks."""
+def _of_vectors(function: Callable[..., pa.Array], result_type: str, width: int, *others: str) -> Column:
+    """A column that `function` makes of some rows' `vector`, as a matrix, and of their other columns."""
+
+    def run(*columns: pa.Array) -> pa.Array:
+        firsts = range(0, len(columns[0]), _ROUTED_AT_ONCE)
+        lots = ([column.slice(first, _ROUTED_AT_ONCE) for column in columns] for first in firsts)
+        return pa.concat_arrays([function(_matrix(lists, width), *map(np.asarray, rest)) for lists, *rest in lots])
+
+    return F.arrow_udf(run, result_type).asNondeterministic()("vector", *others)
+
+
+def _index(candidates: DataFrame, count: int, width: int) -> tuple[Cells, DataFrame]:
+    """The cells of so many candidates, and the stored rows of every shard's tree."""
+    sample = candidates.orderBy(F.xxhash64("vec_id")).limit(max(SAMPLE_VALUES // width, LEAST_CELLS)).toArrow()
+    wanted = min(max(math.ceil(count * width / SHARD_VALUES), LEAST_CELLS), MOST_CELLS)
+    centres = farthest_first(_matrix(sample["vector"].combine_chunks(), width), wanted)
+    home = _of_vectors(partial(nearest_cells, centres=centres), "cell BIGINT, distance DOUBLE", width)
+    placed = materialize(candidates.withColumn("home", home).select("vec_id", "vector", "home.*"), "cells")
+
+    balls = aggregate(placed, "cell", size="count(*)", reach="max(distance)", least_id="min(vec_id)")
+    cell, size, reach, least_id = (column.to_numpy() for column in balls.toArrow().sort_by("cell").columns)
+    shards = np.bincount(cell, np.ceil(size * width / SHARD_VALUES), len(centres)).astype(np.int64)
+    base, own = (f"{literal(values.tolist())}[int(cell)]" for values in (offsets_of(shards), shards))
+    sharded = project(placed, "vec_id", "vector", shard=f"{base} + pmod(xxhash64(vec_id), {own})")
+
+    def build(shard: pa.Table) -> pa.Table:
+        rows = Ball.of(shard["vec_id"].to_numpy(), _matrix(shard["vector"].combine_chunks(), width)).as_rows()
+        return rows.append_column("shard", pa.repeat(shard["shard"][0], len(rows))).combine_chunks()
 
-    def search(block: pa.Table, shard: pa.Table) -> pa.Table:
-        if not (len(block) and len(shard)):
+    trees = materialize(spread_by(sharded, "shard").groupBy("shard").applyInArrow(build, _TREES), "trees")
+    return Cells(centres[cell], widened(reach, centres[cell]), least_id, shards[cell]), trees
+
+
+def _routed(queries: DataFrame, kth: DataFrame, cells: Cells, turns: range) -> DataFrame:
+    """A row for each query and `shard` that it visits at these turns, with its `kth` best so far as the floor."""
+    floors = {"floor": f"coalesce(score, {-SATURATED - 1}L)", "floor_id": "coalesce(vec_id, 0)"}
+    known = project(queries.join(kth, "query_id", "left"), "query_id", "vector", **floors)
+    ranges = "ARRAY<STRUCT<base: BIGINT, count: BIGINT, first: BIGINT, last: BIGINT>>"
+    visits = _of_vectors(partial(cells.visits, turns=turns), ranges, cells.centres.shape[1], *floors)
+    by_cell = materialize(known.withColumn("visits", visits), "visits").selectExpr(*known.columns, "inline(visits)")
+    # Queries begin at different shards of a cell, so that the first wave spreads over all of them.
+    shard = "base + (pmod(xxhash64(query_id), count) + step) % count"
+    return project(extend(by_cell, step="explode(sequence(first, last))"), *known.columns, shard=shard)
+
+
+def _wave(asking: DataFrame, trees: DataFrame, width: int, k: int) -> DataFrame:
+    """What queries find in the shards that they name. A shard's queries are cut into blocks, each with the tree."""
+
+    def search(block: pa.Table, tree: pa.Table) -> pa.Table:
+        if not (len(block) and len(tree)):
             return pa.table({})
         ids, floors, floor_ids = (block[name].to_numpy() for name in ("query_id", "floor", "floor_id"))
-        tree = Ball.of(shard["vec_id"].to_numpy(), _matrix(shard, width))
-        found = Search(ids, _matrix(block, width), floors, floor_ids, k).run(tree)
-        return pa.table(list(found), names=["query_id", "vec_id", "score"])
+        searching = Search(ids, _matrix(block["vector"].combine_chunks(), width), floors, floor_ids, k)
+        return pa.table(list(searching.run(Ball.from_rows(tree))), names=["query_id", "vec_id", "score"])
 
-    queries = spread_by(extend(asking, block=f"pmod(xxhash64(query_id, shard), {blocks})"), "shard", "block")
-    candidates = spread_by(extend(sharded, block=f"explode(sequence(0L, {blocks - 1}))"), "shard", "block")
-    return queries.groupBy("shard", "block").cogroup(candidates.groupBy("shard", "block")).applyInArrow(search, _FOUND)
+    blocks = aggregate(asking, "shard", size="count(*)", blocks=f"ceil(count(*) / {BLOCK_ROWS})")
+    blocks = materialize(blocks, "blocks")
+    queries = extend(join_groups(asking, blocks, "shard", "query_id"), block="pmod(xxhash64(query_id, shard), blocks)")
+    copies = extend(trees.join(blocks, "shard"), block="explode(sequence(0L, blocks - 1))")
+    queries, copies = (spread_by(rows.drop("size", "blocks"), "shard", "block") for rows in (queries, copies))
+    return queries.groupBy("shard", "block").cogroup(copies.groupBy("shard", "block")).applyInArrow(search, _FOUND)
 
 
 def top_inner_products(queries: DataFrame, candidates: DataFrame, k: int = 5, scale: float = SCALE) -> DataFrame:
@@ -69,29 +121,31 @@ def top_inner_products(queries: DataFrame, candidates: DataFrame, k: int = 5, sc
     A component x counts as floor(scale * x), and the score is the exact integer inner product. Ties go to the smaller
     id. The candidate with the query's own id is skipped, and with fewer than k others all are returned.
 
-    Rows take no part if their id or vector is null, a component is null or not finite, or the vector is so long that
-    a score might not fit 64 bits. Shorter vectors, empty ones too, are padded with zeros. Rows that share an id count
-    once, with the greatest vector. No queries or no candidates give no rows.
+    Rows take no part if their id or vector is null, or if a component is null or, once scaled, not finite. Components
+    may be of any size; it is an error only if a score that is to be returned doesn't fit 64 bits. Shorter vectors,
+    empty ones too, are padded with zeros. Rows that share an id count once, with the greatest vector. No queries or no
+    candidates give no rows. Other columns are ignored, whatever their names.
     """
     if k < 1:
         raise SettingError(f"Need at least 1 result per query, not {k}")
-    queries, candidates = (_quantised(rows, float(scale)) for rows in (queries, candidates))
+    queries = materialize(_quantised(queries, float(scale)).withColumnRenamed("vec_id", "query_id"), "queries")
+    # Of equal vectors only the first k can win, or the next in place of the query's own. Each task keeps no more.
+    turn = "row_number() OVER (PARTITION BY xxhash64(vector), vector ORDER BY vec_id)"
+    candidates = extend(_quantised(candidates, float(scale)), turn=turn).where(f"turn <= {k + 1}").drop("turn")
+    candidates = materialize(candidates, "candidates")
     (asked, query_width), (stored, width) = (
         aggregate(rows, n="count(*)", width="coalesce(max(size(vector)), 0)").first() for rows in (queries, candidates)
     )
-    width = max(width, query_width, 1)
-    shards = max(math.ceil(stored * width / SHARD_VALUES), LEAST_SHARDS)
-    sharded = extend(candidates, shard=f"pmod(xxhash64(vec_id), {shards})")
-
-    best, visited = no_rows(candidates.sparkSession, f"{_FOUND}, rank INT"), 0
-    while visited < shards:
-        reached = min(max(visited * _WAVE_GROWTH, 1), shards)
-        kth = project(queries, "vector", query_id="vec_id").join(best.where(f"rank = {k}"), "query_id", "left")
-        floors = {"floor": f"coalesce(score, {_NO_FLOOR}L)", "floor_id": "coalesce(vec_id, 0)"}
-        asking = project(kth, "query_id", "vector", **floors, step=f"explode(sequence({visited}, {reached - 1}))")
-        asking = extend(asking, shard=f"(pmod(xxhash64(query_id), {shards}) + step) % {shards}")
-        blocks = max(math.ceil(asked * (reached - visited) / shards / BLOCK_ROWS), 1)
-        found = best.drop("rank").unionByName(_wave(asking, sharded, blocks, width, k))
-        ranked = extend(found, rank="row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)")
-        best, visited = materialize(ranked.where(f"rank <= {k}"), "best"), reached
+
+    best, turns, width = no_rows(queries.sparkSession, f"{_FOUND}, rank INT"), range(1), max(width, query_width, 1)
+    if asked and stored:
+        cells, trees = _index(candidates, stored, width)
+        while turns.start < cells.shards.sum():
+            asking = _routed(queries, best.where(f"rank = {k}"), cells, turns)
+            found = best.drop("rank").unionByName(_wave(asking, trees, width, k))
+            ranked = extend(found, rank="row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)")
+            best = materialize(ranked.where(f"rank <= {k}"), "best")
+            turns = range(turns.stop, turns.stop * _WAVE_GROWTH)
+        if beyond := best.where(f"abs(score) = {SATURATED}").first():
+            raise InputError(f"A score of query {beyond.query_id} doesn't fit 64 bits; choose a smaller scale")
     return best.select("query_id", "rank", "vec_id", "score")
