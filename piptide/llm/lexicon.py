@@ -18,16 +18,23 @@ from piptide.llm.joins import broadcast_if_small
 from piptide.sources.workspace import materialize
 
 STEM_LENGTHS = (6, 5, 4, 3)
+TERMS_PER_TEXT = 8
 # A term is learned if at least this share of its uses are in positive texts ...
 _LEAST_PRECISION = 0.6
 # ... if the log-likelihood ratio against chance is at least this ...
 _LEAST_EVIDENCE = 6.0
-# ... and if it is among the strongest few terms of more than one positive text.
-_TERMS_PER_TEXT, _LEAST_BACKING = 8, 1.5
+# ... and if more than one positive text backs it.
+_LEAST_BACKING = 1.5
 
 _ASCII_LETTERS_ONLY = np.array([b if b > 0x7F or chr(b).isalpha() else ord(" ") for b in range(256)], np.uint8)
 
 
+def letters_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes and offsets of texts in lower case, with a space for every character that is no letter."""
+    data, offsets = as_bytes(pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\x00-\x7F\pL\pM]", " "))
+    return _ASCII_LETTERS_ONLY[data], offsets
+
+
 class Hits(NamedTuple):
     """How often each text has each term, for the pairs that occur, ordered by text and term."""
 
@@ -52,8 +59,7 @@ class Words:
 
     @classmethod
     def of(cls, texts: pa.Array) -> Self:
-        data, offsets = as_bytes(pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\x00-\x7F\pL\pM]", " "))
-        spaced = from_bytes(_ASCII_LETTERS_ONLY[data], offsets).view(pa.string())
+        spaced = from_bytes(*letters_of(texts)).view(pa.string())
         split = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(spaced))
         coded = split.values.dictionary_encode()
         return cls(split.value_lengths().to_numpy(), coded.indices.to_numpy(), coded.dictionary)
@@ -100,25 +106,29 @@ def _candidates(words: DataFrame, chance: float) -> DataFrame:
     return aggregate(matched, "word", term="min_by(term, form)", evidence="min_by(evidence, form)")
 
 
-def telling_terms(sample: DataFrame) -> tuple[str, ...]:
+def telling_terms(sample: DataFrame, terms_per_text: int | None = TERMS_PER_TEXT) -> tuple[str, ...]:
     """All terms that mark the positive texts of a sample (text, and a `label` from 0 to 1), strongest first.
 
     Equal texts count as one, with their mean label, and a word counts once per text. By chance, a term would fall into
     positive texts in proportion to their length. All terms that beat chance are then tried together. A stem is judged
-    there without the words that are terms themselves. And as all rare words of a text with many near copies beat
-    chance, a text may vouch for only its strongest few terms. Only the terms that pass are collected.
+    there without the words that are terms themselves. Only the terms that pass are collected.
+
+    All rare words of a text with many near copies beat chance, so a text backs only its `terms_per_text` strongest
+    terms. With None it backs them all. The number of terms learned is unlimited either way.
     """
     distinct = aggregate(sample, "text", label="avg(double(label))")
     texts = materialize(extend(distinct, text_id="monotonically_increasing_id()"), "distinct-texts")
     chance = aggregate(texts, p="try_divide(sum(label * octet_length(text)), sum(octet_length(text)))").first().p
     if not 0 < (chance or 0) < 1:
         return ()
-    words = texts.mapInArrow(_text_words, "label DOUBLE, text_id BIGINT, word STRING").where("word != ''")
+    split = texts.mapInArrow(_text_words, "label DOUBLE, text_id BIGINT, word STRING").where("word != ''")
+    words = materialize(split, "words")
     candidates = broadcast_if_small(materialize(_candidates(words, chance), "candidate-words"))
 
     matches = aggregate(words.join(candidates, "word"), "text_id", "label", "term", "evidence", uses="count(*)")
-    ranked = extend(matches, place="row_number() OVER (PARTITION BY text_id ORDER BY evidence DESC, term)")
-    backing = f"sum(label) FILTER (WHERE place <= {_TERMS_PER_TEXT})"
-    tried = aggregate(ranked, "term", "evidence", share="sum(label * uses) / sum(uses)", backing=backing)
+    place = "row_number() OVER (PARTITION BY text_id ORDER BY evidence DESC, term)"
+    matches = extend(matches, backs="true" if terms_per_text is None else f"{place} <= {terms_per_text}")
+    figures = {"share": "sum(label * uses) / sum(uses)", "backing": "sum(label) FILTER (WHERE backs)"}
+    tried = aggregate(matches, "term", "evidence", **figures)
     proven = tried.where(f"share > {_LEAST_PRECISION} AND backing >= {_LEAST_BACKING}")
     return tuple(row.term for row in sorted(proven.collect(), key=lambda row: (-row.evidence, row.term)))

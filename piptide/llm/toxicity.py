@@ -5,7 +5,7 @@
 2. Spark counts the patterns of votes over the whole corpus. From these counts the label model estimates each voter's
    accuracy and the correlations between voters.
 3. The label model gives a sample of the corpus posterior labels, and a logistic classifier is trained on those. It
-   picks up terms that no voter knew, and it alone scores texts.
+   sees the voters' terms and patterns, picks up terms that no voter knew, and alone scores texts.
 """
 
 from collections.abc import Mapping, Sequence
@@ -22,9 +22,10 @@ from piptide.errors import SettingError
 from piptide.functions.sql import extend
 from piptide.llm.batches import map_texts, offsets_of
 from piptide.llm.label_model import LabelModel
-from piptide.llm.lexicon import Hits, Words, telling_terms
+from piptide.llm.lexicon import TERMS_PER_TEXT, Hits, Words, telling_terms
 from piptide.llm.logistic import Features, fit_logistic, sigmoid
 from piptide.llm.training_samples import document_ids, draw, known_labels, with_texts
+from piptide.operators.partitioning import spread
 from piptide.sources.workspace import materialize
 
 TRAINING_ROWS, THRESHOLD = 10_000, 0.5
@@ -50,12 +51,15 @@ PATTERNS = {
     "shouting": r"[A-Z]{4}!* [A-Z]{3,}!* [A-Z]{4}",
     "outburst": r"[!?]{3}",
 }
+# For the classifier, a match of these patterns counts as so many abusive words, even if the corpus never showed one.
+WORDS_PER_MATCH = {"threat": 4, "name_calling": 2, "dismissal": 2, "masked_word": 1}
 _LEARNED_WORD_LISTS = 4
 # Any long text has a listed word somewhere. A tirade has at least so many, and this share of its different words.
 _TIRADE_WORDS, _TIRADE_SHARE = 2, 0.01
 
 # The classifier's first features are a constant and three that pool all terms: the logarithms of their occurrences
-# and of the text's length, and their density. Before any training, two hits make a text toxic.
+# and of the text's length, and their density. Before any training, two hits make a text toxic. Each pattern and each
+# term then has a feature of its own, which corrects what the pool makes of it.
 _POOLED_PRIOR = np.array([-4.0, 4.0, 0.0, 0.0])
 _POOLED_PENALTY, _TERM_PENALTY = 0.05, 8.0
 _DENSITY_SMOOTHING = 100
@@ -94,6 +98,11 @@ class Voters:
         learned["learned_stems"] = [term for term in terms if term.endswith("*")]
         return type(self)({**self.lists, **{name: own for name, own in learned.items() if own}}, self.patterns)
 
+    def matches(self, texts: pa.Array) -> np.ndarray:
+        """A line per text with how often each pattern matches."""
+        counts = [pc.count_substring_regex(texts, pattern).to_numpy() for pattern in self.patterns.values()]
+        return np.array(counts, np.int32).reshape(len(counts), len(texts)).T
+
     def votes(self, texts: pa.Array) -> np.ndarray:
         """A line per text with a 1 for each voter that fires."""
         terms, votes = self.terms, np.zeros((len(texts), len(self.names)), np.int64)
@@ -101,8 +110,7 @@ class Voters:
         hits = words.hits(terms)
         for voter, own in enumerate(self.lists.values()):
             votes[hits.text[np.isin(terms, own)[hits.term]], voter] = 1
-        for voter, pattern in enumerate(self.patterns.values(), start=len(self.lists)):
-            votes[:, voter] = pc.match_substring_regex(texts, pattern).to_numpy(zero_copy_only=False)
+        votes[:, len(self.lists) : -1] = self.matches(texts) > 0
         listed_words = np.bincount(hits.text, hits.times, len(texts))
         votes[:, -1] = listed_words >= np.maximum(_TIRADE_WORDS, _TIRADE_SHARE * words.counts)
         return votes
@@ -112,37 +120,44 @@ def fit_label_model(docs: DataFrame, known: DataFrame, voters: Voters) -> LabelM
     """Fit on the votes of all docs (doc_id, text), with the `known` labels of some."""
     bits = np.arange(len(voters.names))
     pattern = map_texts(lambda texts: pa.array(voters.votes(texts) @ (1 << bits)), "BIGINT", _valid(F.col("text")))
-    voted = docs.where("doc_id IS NOT NULL").select("doc_id", pattern.alias("pattern")).join(known, "doc_id", "left")
+    texts = spread(docs.select("doc_id", "text").where("doc_id IS NOT NULL"))
+    voted = texts.select("doc_id", pattern.alias("pattern")).join(known, "doc_id", "left")
     counted = voted.groupBy("pattern", "label").count().toArrow()
     counted = counted.sort_by([("pattern", "ascending"), ("label", "ascending")])
     patterns, labels, counts = (column.to_numpy() for column in counted.columns)
     return LabelModel.fit(patterns[:, None] >> bits & 1, counts, labels.astype(np.float64))
 
 
-def _features(lengths: np.ndarray, hits: Hits, terms: int) -> Features:
-    total = np.bincount(hits.text, hits.times, len(lengths))
+def _features(lengths: np.ndarray, hits: Hits, terms: int, matches: np.ndarray, voters: Voters) -> Features:
+    worth = np.array([WORDS_PER_MATCH.get(name, 0) for name in voters.patterns])
+    total = np.bincount(hits.text, hits.times, len(lengths)) + matches @ worth
     density = np.sqrt(_DENSITY_SMOOTHING * total / (lengths + _DENSITY_SMOOTHING))
-    pooled = np.column_stack([np.ones(len(lengths)), np.log1p(total), np.log1p(lengths / _DENSITY_SMOOTHING), density])
-    return Features.of(pooled).beside(Features(hits.text, hits.term, np.log1p(hits.times), (len(lengths), terms)))
+    pooled = [np.ones(len(lengths)), np.log1p(total), np.log1p(lengths / _DENSITY_SMOOTHING), density]
+    dense = Features.of(np.column_stack([*pooled, matches > 0]))
+    return dense.beside(Features(hits.text, hits.term, np.log1p(hits.times), (len(lengths), terms)))
 
 
-def _fit_classifier(sample: DataFrame, terms: Sequence[str]) -> np.ndarray:
-    """Weights from a bounded sample (doc_id, text, label), of which only the counts of the terms are collected."""
+def _fit_classifier(sample: DataFrame, terms: Sequence[str], voters: Voters) -> np.ndarray:
+    """Weights from a bounded sample (doc_id, text, label), of which only counts of terms and matches are collected."""
 
     def count(texts: pa.Array) -> pa.StructArray:
         words = Words.of(texts)
         hits = words.hits(terms)
         offsets = offsets_of(np.bincount(hits.text, minlength=len(texts)))
         lists = [pa.ListArray.from_arrays(offsets, values.astype(np.int32)) for values in (hits.term, hits.times)]
-        return pa.StructArray.from_arrays([words.counts, *lists], ["words", "term", "times"])
+        matches = pa.array(list(voters.matches(texts).copy()), pa.list_(pa.int32()))
+        return pa.StructArray.from_arrays([words.counts, *lists, matches], ["words", "term", "times", "matches"])
 
-    counts = map_texts(count, "words INT, term ARRAY<INT>, times ARRAY<INT>", F.col("text"))
+    counts = map_texts(count, "words INT, term ARRAY<INT>, times ARRAY<INT>, matches ARRAY<INT>", F.col("text"))
     rows = sample.withColumn("counts", counts).select("doc_id", "label", "counts.*").toArrow().sort_by("doc_id")
-    term, times = (rows[name].combine_chunks() for name in ("term", "times"))
+    term, times, matches = (rows[name].combine_chunks() for name in ("term", "times", "matches"))
     hits = Hits(*(part.to_numpy() for part in (term.value_parent_indices(), term.flatten(), times.flatten())))
-    prior = np.concatenate([_POOLED_PRIOR, np.zeros(len(terms))])
-    penalty = np.repeat([_POOLED_PENALTY, _TERM_PENALTY], [len(_POOLED_PRIOR), len(terms)])
-    return fit_logistic(_features(rows["words"].to_numpy(), hits, len(terms)), rows["label"].to_numpy(), prior, penalty)
+    matches = matches.flatten().to_numpy().reshape(len(rows), len(voters.patterns))
+    features = _features(rows["words"].to_numpy(), hits, len(terms), matches, voters)
+    own = len(voters.patterns) + len(terms)
+    prior = np.concatenate([_POOLED_PRIOR, np.zeros(own)])
+    penalty = np.repeat([_POOLED_PENALTY, _TERM_PENALTY], [len(_POOLED_PRIOR), own])
+    return fit_logistic(features, rows["label"].to_numpy(), prior, penalty)
 
 
 @dataclass(frozen=True)
@@ -161,30 +176,34 @@ class ToxicityModel:
         labels: DataFrame,
         voters: Voters = Voters(WORD_LISTS, PATTERNS),
         training_rows: int = TRAINING_ROWS,
+        terms_per_text: int | None = TERMS_PER_TEXT,
     ) -> Self:
         """Learn from the docs (doc_id, text) that have an id, and from labels (doc_id, toxic) for any or none of them.
 
         Terms and weights are fitted on at most `training_rows` labelled documents and as many unlabelled ones. The
         label model sees all. A known label is its document's posterior. Without documents, the listed words decide.
+        `terms_per_text` is that of `telling_terms`.
         """
         known = known_labels(labels, "toxic")
         ids = document_ids(docs).join(known, "doc_id", "left")
         drawn = draw(ids.where("label IS NULL"), training_rows).union(draw(ids.dropna(), training_rows))
         sample = materialize(extend(with_texts(drawn, docs), text="make_valid_utf8(text)"), "toxicity-sample")
 
-        voters = voters.with_learned(telling_terms(sample.where("label IS NOT NULL")))
+        voters = voters.with_learned(telling_terms(sample.where("label IS NOT NULL"), terms_per_text))
         label_model = fit_label_model(docs, known, voters)
 
         posterior = map_texts(lambda texts: pa.array(label_model.posterior(voters.votes(texts))), "DOUBLE", sample.text)
         guessed = sample.where("label IS NULL").select("doc_id", posterior.alias("guess"))
         guessed = F.broadcast(materialize(guessed, "posteriors"))
         taught = extend(sample.join(guessed, "doc_id", "left"), label="coalesce(label, guess)")
-        terms = tuple(dict.fromkeys([*telling_terms(taught), *voters.terms]))
-        return cls(terms, _fit_classifier(taught, terms), voters, label_model)
+        terms = tuple(dict.fromkeys([*telling_terms(taught, terms_per_text), *voters.terms]))
+        return cls(terms, _fit_classifier(taught, terms, voters), voters, label_model)
 
     def _scores(self, texts: pa.Array) -> pa.Array:
         words = Words.of(texts)
-        return pa.array(sigmoid(_features(words.counts, words.hits(self.terms), len(self.terms)).times(self.weights)))
+        hits, matches = words.hits(self.terms), self.voters.matches(texts)
+        features = _features(words.counts, hits, len(self.terms), matches, self.voters)
+        return pa.array(sigmoid(features.times(self.weights)))
 
     def score(self, text: Column) -> Column:
         """The probability that a text is toxic, from all its words. A null text scores as an empty one does."""
@@ -194,12 +213,13 @@ class ToxicityModel:
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
     """Per row (doc_id, text): doc_id, score, and `predicted`, which is 1 from the threshold on.
 
-    Rows are independent, so null ids and repeats pass through, and no rows give no rows.
+    A null text scores as an empty one, and texts of any length are read whole. Rows are independent, so null ids and
+    repeats pass through, and no rows give no rows. Other columns are ignored, whatever their names.
     """
     scored = docs.select("doc_id", model.score(F.col("text")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
-    """The unchanged rows whose `text` scores below the threshold."""
+    """The unchanged rows whose `text` scores below the threshold, with all their columns, whatever their names."""
     return docs.where(model.score(F.col("text")) < threshold)

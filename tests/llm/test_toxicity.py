@@ -1,5 +1,8 @@
 """The abusive texts here are made up, and so are the insults that no list knows."""
 
+import math
+import re
+from collections import Counter
 from itertools import islice, product
 
 import numpy as np
@@ -8,7 +11,15 @@ import pytest
 
 from piptide.llm.label_model import LabelModel
 from piptide.llm.lexicon import Words, telling_terms
-from piptide.llm.toxicity import PATTERNS, WORD_LISTS, ToxicityModel, Voters, drop_toxic, score_toxicity
+from piptide.llm.toxicity import (
+    PATTERNS,
+    WORD_LISTS,
+    WORDS_PER_MATCH,
+    ToxicityModel,
+    Voters,
+    drop_toxic,
+    score_toxicity,
+)
 from tests.builders import collected
 from tests.llm.corpora import LABELS, ODD_TEXTS, TEXTS, prose, with_clashing_columns, with_words
 
@@ -30,6 +41,45 @@ def test_the_label_model_finds_accuracies_and_an_echo_without_any_label():
     assert model.posterior(np.array([[0, 0, 0, 1, 0, 1], [1, 0, 1, 0, 0, 0]])).round().tolist() == [0, 1]
 
 
+def test_the_posterior_equals_enumerating_every_class_and_vote():
+    random = np.random.default_rng(1)
+    votes = np.array(list(product([0, 1], repeat=4)))
+    counts = random.integers(1, 50, 16) * np.where(votes[:, 0] == votes[:, 3], 200, 1)
+    model = LabelModel.fit(votes, counts, np.where(np.arange(16) % 5, np.nan, votes[:, 1]))
+
+    def chance(label: int, line: np.ndarray) -> float:
+        firing = [model.firing[label, voter, line[parent]] for voter, parent in enumerate(model.parents)]
+        return [1 - model.rate, model.rate][label] * math.prod(p if vote else 1 - p for p, vote in zip(firing, line))
+
+    joint = np.array([[chance(label, line) for label in (0, 1)] for line in votes])
+    assert joint.sum() == pytest.approx(1) and (model.parents != np.arange(4)).any()
+    assert model.posterior(votes) == pytest.approx(joint[:, 1] / joint.sum(axis=1))
+
+
+def plain_score(model: ToxicityModel, text: str) -> float:
+    words, hits = re.findall(r"[^\W\d_]+", text.lower()), Counter()
+    for word in words:
+        forms = [word, *(f"{word[:length]}*" for length in (6, 5, 4, 3) if len(word) >= length)]
+        hits.update([form for form in forms if form in model.terms][:1])
+    matches = {name: len(re.findall(pattern, text)) for name, pattern in PATTERNS.items()}
+    total = hits.total() + sum(worth * matches[name] for name, worth in WORDS_PER_MATCH.items())
+    length = max(len(words), 1)
+    features = [1, math.log1p(total), math.log1p(length / 100), math.sqrt(100 * total / (length + 100))]
+    features += [count > 0 for count in matches.values()] + [math.log1p(hits[term]) for term in model.terms]
+    return 1 / (1 + math.exp(-np.dot(features, model.weights)))
+
+
+def test_scores_equal_a_plain_recount_and_a_threat_needs_no_listed_word(tables):
+    rows = [(n, prose(n) if n % 6 else with_words(prose(n), LISTED + UNLISTED, n)) for n in range(300)]
+    labels = tables.frame(LABELS, [(n, 1, int(n % 6 == 0)) for n in range(99)])
+    model = ToxicityModel.fit(tables.frame(TEXTS, rows), labels)
+    hostile = ["I will find you and kill you.", f"{prose(1)} I hope you die.", "Shut up, nobody likes you, f**k off"]
+    texts = [*hostile, "WHAT LOVELY WEATHER!!!", "", *(text for _, text in rows[:20])]
+    found = collected(score_toxicity(tables.frame(TEXTS, list(enumerate(texts))), model))
+    assert [row[1] for row in found] == pytest.approx([plain_score(model, text) for text in texts])
+    assert [row[2] for row in found[:5]] == [1, 1, 1, 0, 0]
+
+
 def test_terms_match_whole_words_and_stems_in_any_case():
     hits = Words.of(pa.array(["IDIOT, idiots—“idiot”", "", "an antidiot ÉTÉ"])).hits(["idiot", "idi*", "été"])
     assert np.array(hits).T.tolist() == [[0, 0, 2], [0, 1, 1], [2, 2, 1]]
@@ -62,12 +112,13 @@ def test_a_much_copied_text_teaches_none_of_its_words(tables):
     assert telling_terms(tables.frame("text STRING, label DOUBLE", rows)) == ("zq",)
 
 
-def test_near_copies_vouch_for_only_a_few_of_their_words(tables):
+def test_near_copies_vouch_for_only_a_few_of_their_words_unless_the_limit_is_lifted(tables):
     copied = " ".join(a + b + "x" for a in "bcdfg" for b in "aeiou")
     rows = [(prose(n), 0.0) for n in range(200)] + [(f"{copied} {n}", 1.0) for n in range(30)]
     rows += [(with_words(prose(n), ["zq"], n), 0.9) for n in range(8)]
     terms = telling_terms(tables.frame("text STRING, label DOUBLE", rows))
     assert len(terms) == 9 and terms[-1] == "zq"
+    assert telling_terms(tables.frame("text STRING, label DOUBLE", rows), None) == (*copied.split(), "zq")
 
 
 def test_thousands_of_telling_terms_are_all_learned(tables):
