@@ -1,10 +1,10 @@
 """Language identification: a recurrent network labels every byte, and a text's label probabilities are averaged.
 
 The network reads a text as consecutive windows, forwards and backwards within each, as it was trained. All windows
-of a batch advance together, so a book costs no more per byte than a line.
+of a batch advance together, so a book costs no more per byte than a line. As the network can only choose among
+the languages it has learned, texts in any other are recognised by their unfamiliar spelling.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import Self
 
@@ -13,15 +13,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from piptide.functions.sql import aggregate, extend, project
+from piptide.functions.sql import aggregate, extend, literal, project
 from piptide.llm.batches import as_bytes, map_texts, owners, places
 from piptide.llm.gru import PAD, ByteTagger
 from piptide.llm.joins import join_groups
+from piptide.llm.spelling import familiar_triples, novelty
 from piptide.llm.training_samples import DRAW, document_ids, with_texts
 from piptide.sources.workspace import materialize
 
 UNDETERMINED = "und"
-LEAST_SCORE = 0.4
+LEAST_SCORE, MOST_NOVELTY = 0.4, 1 / 3
 _LETTER = r"\p{L}"
 _WINDOWS_AT_ONCE = 512
 
@@ -32,10 +33,9 @@ class LanguageSettings:
 
     hidden_size: int = 16
     window_bytes: int = 64
-    # The sample: at most so many documents, about so many per language, and an excerpt from a random place of each.
+    # The sample: at most so many whole documents, and about so many per language.
     training_rows: int = 50_000
     rows_per_language: int = 1000
-    excerpt_bytes: int = 1024
     steps_per_language: int = 60
     batch_size: int = 64
     learning_rate: float = 0.03
@@ -47,8 +47,8 @@ def _windows(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, size: int)
     return np.where(at < ends, data.take(at, mode="clip"), np.intp(PAD))
 
 
-def _excerpts(docs: DataFrame, settings: LanguageSettings) -> pa.Table:
-    """The training sample. Where the overall bound cuts it, all languages keep about equally many rows.
+def _sample(docs: DataFrame, settings: LanguageSettings) -> DataFrame:
+    """The stored training sample. Where the overall bound cuts it, all languages keep about equally many rows.
 
     A random number below its language's size stands for a row's place in it, so no language is ranked in one task.
     """
@@ -57,40 +57,50 @@ def _excerpts(docs: DataFrame, settings: LanguageSettings) -> pa.Table:
     placed = extend(join_groups(ids, sizes, "lang", "doc_id"), place=f"pmod({DRAW}, size)")
     drawn = placed.where(f"place < {settings.rows_per_language}").orderBy("place", "doc_id")
     texts = with_texts(drawn.limit(settings.training_rows), docs).where(F.col("text").rlike(_LETTER))
-    start = f"1 + pmod(xxhash64(text), greatest(octet_length(text) - {settings.excerpt_bytes}, 0) + 1)"
-    sample = project(texts, "doc_id", "lang", text=f"substring(binary(text), int({start}), {settings.excerpt_bytes})")
-    return sample.toArrow().sort_by("doc_id")
+    return materialize(project(texts, "doc_id", "lang", text="make_valid_utf8(text)"), "language-sample")
 
 
-def _training_batches(
-    texts: pa.Array, classes: np.ndarray, settings: LanguageSettings, random: np.random.Generator
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Windows from random places of the texts. A quarter are shorter, as short texts and the ends of all are."""
-    (data, offsets), size = as_bytes(texts), settings.window_bytes
-    while True:
-        chosen = random.integers(len(classes), size=settings.batch_size)
-        lengths = np.minimum(random.integers(1, 4 * size, len(chosen)).clip(max=size), np.diff(offsets)[chosen])
-        starts = random.integers(offsets[chosen], offsets[chosen + 1] - lengths, endpoint=True)
-        yield _windows(data, starts, starts + lengths, size), classes[chosen]
+def _training_windows(sample: DataFrame, chosen: pa.Table, size: int, random: np.random.Generator) -> np.ndarray:
+    """A window from anywhere in the whole text for each `chosen` row (doc_id, bytes). Only these reach the driver.
+
+    A quarter are shorter, as short texts and the ends of all are.
+    """
+    available = chosen["bytes"].to_numpy()
+    lengths = np.minimum(random.integers(1, 4 * size, len(chosen)).clip(max=size), available)
+    starts = random.integers(available - lengths, endpoint=True)
+    draws = pa.table({"doc_id": chosen["doc_id"], "draw": np.arange(len(chosen)), "start": starts, "length": lengths})
+    drawn = sample.join(F.broadcast(sample.sparkSession.createDataFrame(draws)), "doc_id")
+    cut = project(drawn, "draw", window="substring(binary(text), int(start) + 1, int(length))").toArrow()
+    data, offsets = as_bytes(cut.sort_by("draw")["window"].combine_chunks())
+    return _windows(data, offsets[:-1], offsets[1:], size)
 
 
 @dataclass(frozen=True)
 class LanguageIdentifier:
-    """A trained network and the languages, in alphabetical order, that its classes stand for."""
+    """A trained network, the languages that its classes stand for in alphabetical order, and their spelling."""
 
     languages: tuple[str, ...]
     network: ByteTagger
     window_bytes: int
+    familiar: np.ndarray
 
     @classmethod
     def fit(cls, docs: DataFrame, settings: LanguageSettings = LanguageSettings()) -> Self:
         """Learn from a bounded sample of the rows (doc_id, text, lang) that have an id, a language and a letter."""
-        sample, random = _excerpts(docs, settings), np.random.default_rng(settings.seed)
-        languages, classes = np.unique(sample["lang"].to_numpy(), return_inverse=True)
-        batches = _training_batches(sample["text"].combine_chunks(), classes, settings, random)
+        sample, random = _sample(docs, settings), np.random.default_rng(settings.seed)
+        rows = project(sample, "doc_id", "lang", bytes="octet_length(text)").toArrow().sort_by("doc_id")
+        languages, classes, sizes = np.unique(rows["lang"].to_numpy(), return_inverse=True, return_counts=True)
+        network = ByteTagger.initial(settings.hidden_size, len(languages), random)
+        if not len(languages):
+            return cls((), network, settings.window_bytes, np.zeros(0, np.int32))
+
         rates = np.linspace(settings.learning_rate, 0, settings.steps_per_language * len(languages), endpoint=False)
-        network = ByteTagger.initial(settings.hidden_size, len(languages), random).trained(batches, rates)
-        return cls(tuple(languages), network, settings.window_bytes)
+        chosen = random.integers(len(rows), size=(len(rates), settings.batch_size))
+        windows = _training_windows(sample, rows.take(chosen.ravel()), settings.window_bytes, random)
+        network = network.trained(zip(np.split(windows, len(rates), axis=1), classes[chosen]), rates)
+        number = f"array_position({literal(languages.tolist())}, lang) - 1"
+        shares = project(sample, "text", language=number, share=f"1 / {literal(sizes.tolist())}[int(language)]")
+        return cls(tuple(languages), network, settings.window_bytes, familiar_triples(shares))
 
     def shares(self, texts: pa.Array) -> np.ndarray:
         """Per text (lines) and language (columns), the mean probability over all its bytes; zero without any."""
@@ -109,29 +119,42 @@ class LanguageIdentifier:
         if self.languages:
             shares[:, 1:] = self.shares(texts)
         names = pa.array([UNDETERMINED, *self.languages]).take(shares.argmax(axis=1))
-        return pa.StructArray.from_arrays([names, shares.max(axis=1).clip(max=1)], ["lang_pred", "score"])
+        verdict = [names, shares.max(axis=1).clip(max=1), novelty(texts, self.familiar)]
+        return pa.StructArray.from_arrays(verdict, ["lang_pred", "score", "novelty"])
 
     def identify(self, text: Column) -> Column:
-        """A struct of the likeliest language, `lang_pred`, and its mean probability, `score`.
+        """A struct of the likeliest language, `lang_pred`, its mean probability, `score`, and the spelling's `novelty`.
 
         Every byte counts, however long the text, and a tie goes to the first language. A text that is null or has
         no letter is 'und' with score 0, and so is every text if there was nothing to learn from.
         """
-        lettered = F.when(text.rlike(_LETTER), text).cast("binary")
-        return map_texts(self._verdicts, "lang_pred STRING, score DOUBLE", lettered)
+        lettered = F.when(text.rlike(_LETTER), F.make_valid_utf8(text))
+        return map_texts(self._verdicts, "lang_pred STRING, score DOUBLE, novelty DOUBLE", lettered)
 
 
 def identify_languages(docs: DataFrame, identifier: LanguageIdentifier) -> DataFrame:
-    """Per row (doc_id, text): doc_id, lang_pred and score. Null ids and repeats pass through; no rows give none."""
-    return docs.select("doc_id", identifier.identify(F.col("text")).alias("found")).select("doc_id", "found.*")
+    """Per row (doc_id, text): doc_id, and the lang_pred and score of `LanguageIdentifier.identify`.
+
+    Null ids and repeats pass through, and no rows give none. Other columns are ignored, whatever their names.
+    """
+    found = docs.select("doc_id", identifier.identify(F.col("text")).alias("found"))
+    return found.select("doc_id", "found.lang_pred", "found.score")
 
 
-def drop_unidentified(docs: DataFrame, identifier: LanguageIdentifier, least_score: float = LEAST_SCORE) -> DataFrame:
-    """The unchanged rows whose `text` has a letter and is in a learned language with at least this score.
+def drop_unidentified(
+    docs: DataFrame,
+    identifier: LanguageIdentifier,
+    least_score: float = LEAST_SCORE,
+    most_novelty: float = MOST_NOVELTY,
+) -> DataFrame:
+    """The unchanged rows, with all their columns, whose `text` has a letter and is in a learned language.
 
-    An identifier that has learned no language has nothing against any text that has a letter.
+    That takes a score of `least_score`, and at most the share `most_novelty` of unfamiliar spelling, which other
+    scripts, other languages and random letters exceed. An identifier that has learned no language has nothing against
+    any text that has a letter.
     """
     lettered = docs.where(F.col("text").rlike(_LETTER))
     if not identifier.languages:
         return lettered
-    return lettered.where(identifier.identify(F.col("text"))["score"] >= least_score)
+    verdict = F.array(identifier.identify(F.col("text")))
+    return lettered.where(F.exists(verdict, lambda it: (it["score"] >= least_score) & (it["novelty"] <= most_novelty)))

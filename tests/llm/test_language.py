@@ -1,8 +1,14 @@
+import random
+import re
+import string
+
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from piptide.llm.gru import PAD, ByteTagger
 from piptide.llm.language import LanguageIdentifier, LanguageSettings, drop_unidentified, identify_languages
+from piptide.llm.spelling import novelty
 from tests.builders import Tables, collected
 from tests.llm.corpora import DOCUMENTS, ODD_TEXTS, SYLLABLES, TEXTS, prose, with_clashing_columns
 
@@ -49,13 +55,65 @@ def test_unseen_texts_are_identified_by_all_their_bytes(tables, identifier):
     assert min(scores[:-1]) > 0.9 and 0.7 < scores[-1] < 0.85
 
 
+def plain_shares(network: ByteTagger, text: str, window_bytes: int) -> np.ndarray:
+    """The textbook equations byte by byte, in both directions of each window, and the mean of all probabilities."""
+    content, chances = text.encode(), []
+    for first in range(0, len(content), window_bytes):
+        window = content[first : first + window_bytes]
+        logits = np.tile(network.bias.T.astype(float), (len(window), 1))
+        for direction, order in enumerate([range(len(window)), reversed(range(len(window)))]):
+            state = np.zeros(network.outputs.shape[-1])
+            for place in order:
+                given, recalled = network.inputs[direction, :, window[place]], state @ network.recurrent[direction]
+                reset, update = 1 / (1 + np.exp(-2 * (given[:2] + recalled[:2])))
+                state = (1 - update) * state + update * np.tanh(given[2] + reset * recalled[2])
+                logits[place] += network.outputs[direction] @ state
+        chances += [np.exp(line) / np.exp(line).sum() for line in logits]
+    return np.mean(chances, axis=0)
+
+
+def test_verdicts_equal_a_plain_network_with_pooling(tables, identifier):
+    texts = [*ODD_TEXTS[4:], *(prose(n, n, "ka") + prose(n, 30 - n, "zh") for n in range(1, 30, 4)), "a" * 64, "a" * 65]
+    found = collected(identify_languages(tables.frame(TEXTS, list(enumerate(texts))), identifier))
+    for (_, lang, score), text in zip(found, texts, strict=True):
+        shares = plain_shares(identifier.network, text, identifier.window_bytes)
+        assert (lang, score) == (identifier.languages[shares.argmax()], pytest.approx(shares.max(), abs=1e-5))
+
+
+def test_novelty_is_the_share_of_unfamiliar_triples(identifier):
+    texts, familiar = ["", "Kaki, ROMU x", "12", "жук-qq…ta", prose(1) + " zzz"], set(identifier.familiar.tolist())
+    for found, text in zip(novelty(pa.array(texts), identifier.familiar), texts, strict=True):
+        words = [f" {word} ".encode() for word in re.findall(r"[^\W\d]+", text.lower())]
+        novel = [int.from_bytes(word[n : n + 3]) not in familiar for word in words for n in range(len(word) - 2)]
+        assert found == sum(novel) / max(len(novel), 1)
+
+
+def test_unlearned_scripts_and_languages_go_and_unseen_texts_of_learned_ones_stay(tables, identifier):
+    draw = random.Random(0)
+    foreign = ["中央银行提高了利率", "رفع البنك المركزي الفائدة", "Η τράπεζα αύξησε τα επιτόκια", "Банк повысил ставку"]
+    foreign += ["Keskuspankki nosti korkoa", "".join(draw.choices(string.ascii_lowercase + "    ", k=40))]
+    own = [prose(500 + n, 1 + n, lang) for n, lang in enumerate(list(SYLLABLES) * 20)]
+    own += [prose(1).upper(), f"{prose(2)} Copyright 2024 🙂🙂", prose(3, 40, "ka") + " " + prose(3, 20, "el")]
+    kept = drop_unidentified(tables.frame(TEXTS, list(enumerate(own + foreign))), identifier)
+    assert collected(kept) == list(enumerate(own))
+
+
+def test_training_reaches_every_part_of_a_long_text(tables):
+    # Each language has one text, whose ten parts use a letter each. An excerpt would show at most two of them.
+    alphabets = {"low": "abcdefghij", "high": "qrstuvwxyz"}
+    rows = [(n, "".join(letter * 5000 for letter in own), lang) for n, (lang, own) in enumerate(alphabets.items())]
+    taught = LanguageIdentifier.fit(tables.frame(DOCUMENTS, rows), LanguageSettings(steps_per_language=15))
+    shares = taught.shares(pa.array([letter * 50 for letter in alphabets["high"] + alphabets["low"]]))
+    assert shares[:10, 0].min() > 0.9 and shares[10:, 1].min() > 0.9
+
+
 def test_odd_rows(tables, identifier):
     rows = [*enumerate([*ODD_TEXTS, "12 + 3 🙂"]), (None, prose(1)), (50, prose(2)), (50, prose(2))]
     docs = with_clashing_columns(tables.frame(TEXTS, rows))
     found = collected(identify_languages(docs, identifier))
     assert len(found) == len(rows) and all(0 <= score <= 1 for *_, score in found)
     assert [(n, score) for n, lang, score in found if lang == "und"] == [(n, 0) for n in (0, 1, 2, 3, len(ODD_TEXTS))]
-    kept = drop_unidentified(docs, identifier, least_score=0.8)
+    kept = drop_unidentified(docs, identifier, least_score=0.8, most_novelty=1)
     assert kept.columns == docs.columns
     assert collected(kept, "doc_id") == [(n,) for n, _, score in found if score >= 0.8]
 
