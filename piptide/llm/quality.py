@@ -149,10 +149,13 @@ def with_site_priors(evidence: DataFrame) -> DataFrame:
     paths = extend(paths, weight=f"size * {path_strength} / (size + {path_strength})", good="weight * total / size")
     hosts = aggregate(paths, "host", size="count(*)", host_weight="sum(weight)", host_good="sum(good)")
     paths = join_groups(paths.withColumnRenamed("size", "members"), materialize(hosts, "hosts"), "host", "path")
-    host_prior = f"({host_strength} * {rate} + host_good - good) / ({host_strength} + host_weight - weight)"
-    paths = materialize(project(paths, "path", "total", size="members", host_prior=host_prior), "path-priors")
+    host_knowledge = f"({host_strength} + host_weight - weight)"
+    host_prior = f"({host_strength} * {rate} + host_good - good) / {host_knowledge}"
+    # A path differs from its host, and the host from what its other paths suggest: the two variances add up.
+    priors = {"host_prior": host_prior, "strength": f"1 / (1 / {path_strength} + 1 / {host_knowledge})"}
+    paths = materialize(project(paths, "path", "total", size="members", **priors), "path-priors")
 
-    path_prior = f"({path_strength} * host_prior + total - text_score) / ({path_strength} + size - 1)"
+    path_prior = "(strength * host_prior + total - text_score) / (strength + size - 1)"
     rows = extend(join_groups(rows, paths, "path", "doc_id, log_odds"), path_prior=path_prior)
     score = f"1 / (1 + exp({_log_odds(rate)} - {_log_odds('path_prior')} - log_odds))"
     return project(rows, "doc_id", "text_score", "host_prior", "path_prior", score=score)
@@ -163,6 +166,7 @@ def score_quality(docs: DataFrame, classifier: TextClassifier, host: Column, pat
 
     A null text is empty, and texts of any length are read whole. A score of exactly 0.5 is good. Rows without an id
     are scored like any other, repeated rows each get a result and each count for their site, and no rows give none.
+    Columns that `host` and `path` don't read are ignored, whatever their names.
     """
     site = (host.cast("string").alias("host"), path.cast("string").alias("path"))
     evidence = docs.select("doc_id", *site, classifier.log_odds(F.col("text")).alias("log_odds"))

@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from piptide.llm.logistic import Features, fit_logistic, sigmoid
 from piptide.llm.quality import Hierarchy, TextClassifier, host_of, path_of, score_quality, with_site_priors
+from piptide.llm.queries import quality_scores
 from tests.builders import collected
 from tests.llm.corpora import DOCUMENTS, LABELS, ODD_TEXTS, prose, with_clashing_columns
 
@@ -52,6 +53,37 @@ def test_sites_decide_doubtful_texts_and_sparse_sites_are_shrunk(tables, as_if_h
     assert all((row.score > 0.5) == (row.text_score > 0.5) for row in found if row.doc_id is None)
 
 
+def test_the_query_equals_conditioning_on_all_other_documents_of_the_host(spark, tables, monkeypatch):
+    # Made-up sites, whose share of texts that are corrupted on purpose depends on host and path.
+    random, rows, labels, estimated, estimate = np.random.default_rng(2), [], [], [], Hierarchy.estimate
+    sites = [(host, path) for host in range(8) for path in range(1 + host % 4) for _ in range(random.integers(1, 30))]
+    for n, (host, path) in enumerate(sites):
+        good = random.random() < 0.1 + 0.07 * host + 0.4 * (path % 2)
+        text = prose(n).replace(" ", " " if good else "$$$ ")
+        rows.append((n, text, "ka", f"https://www.h{host}.example/p{path}/{n}"))
+        labels.append((n, int(good) if n % 9 else 1 - int(good)))
+    tables.land("documents.parquet", DOCUMENTS, rows)
+    tables.land("labels.parquet", LABELS, labels)
+    monkeypatch.setattr(Hierarchy, "estimate", lambda paths: estimated.append(estimate(paths)) or estimated[0])
+    found = quality_scores(spark, str(tables.folder)).toArrow().sort_by("doc_id").to_pandas()
+
+    # The best linear predictor, from the covariances of all documents in units of the variance within a path.
+    (rate, host_strength, path_strength), (host, path) = vars(estimated[0]).values(), np.array(sites).T
+    of_hosts = (host[:, None] == host) / host_strength
+    of_sites = of_hosts + ((host[:, None] == host) & (path[:, None] == path)) / path_strength
+    covariance, deviations = of_sites + np.eye(len(sites)), found.text_score.to_numpy() - rate
+
+    def predicted(related: np.ndarray, seen: np.ndarray) -> float:
+        return rate + related[seen] @ np.linalg.solve(covariance[np.ix_(seen, seen)], deviations[seen])
+
+    assert host_strength < 100 and path_strength < 100
+    for n, row in found.iterrows():
+        prior = predicted(of_sites[n], (host == host[n]) & (np.arange(len(sites)) != n))
+        good, bad = row.text_score * prior / rate, (1 - row.text_score) * (1 - prior) / (1 - rate)
+        expected = predicted(of_hosts[n], (host == host[n]) & (path != path[n])), prior, good / (good + bad)
+        assert (row.host_prior, row.path_prior, row.score) == pytest.approx(expected)
+
+
 def test_unseen_junk_is_rejected_and_odd_rows_get_a_score(tables):
     # Every fourth text is corrupted on purpose.
     texts = [prose(n, 20 + n).replace(" ", " " if n % 4 else ("$$$ ", " | ", "!! ")[n % 3]) for n in range(200)]
