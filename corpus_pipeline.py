@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in five stages that each store what they keep.
 
 Every stage takes the session, the documents that the stage before it kept, and the folder of tables. The two filters
-learn their models from that folder's labelled rows, and all but the last stage return their input's columns.
+learn their models from that folder's labelled rows, and all but the last stage return their input's columns,
+whatever their names.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,27 +20,44 @@ from piptide.sources.workspace import materialize
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the texts that are null, have no letter, or are in no learned language. Repeats share their fate."""
+    """Drop the texts that are null, have no letter, or are in no learned language by their score or their spelling.
+
+    Every byte of a text counts, however long it is. Repeats share their fate, and no rows give no rows.
+    """
     return drop_unidentified(spread(docs), queries.language_identifier(spark, sf_dir))
 
 
 def keep_civil(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the texts that score 0.5 or more for toxicity, null being empty. Repeats share their fate."""
+    """Drop the texts that score 0.5 or more for toxicity, null being empty.
+
+    Texts of any length are read whole. Repeats share their fate, and no rows give no rows.
+    """
     return drop_toxic(spread(docs), queries.toxicity_model(spark, sf_dir))
 
 
 def keep_one_exact_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of equal texts, null being empty, keep one row with the smallest id. Rows without an id stay."""
+    """Of equal texts, null being empty, keep one row with the smallest id. Rows without an id stay.
+
+    Texts of any length are compared whole. A repeated row stays once, and no rows give no rows.
+    """
     return drop_exact_duplicates(docs)
 
 
 def keep_one_near_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts linked by fingerprints within two bits, keep one row with the smallest id. Rows without an id stay."""
+    """Of texts linked by fingerprints within two bits, keep one row with the smallest id. Rows without an id stay.
+
+    Null and empty texts are linked to each other, and texts of any length are read whole. A repeated row stays once,
+    and no rows give no rows.
+    """
     return drop_near_duplicates(spread(docs), shingle_words=3, radius=2)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every row's token pieces with their sequence and offset. `piptide.llm.packing.sequences` strings them up."""
+    """Every row's token pieces with their sequence and offset. `piptide.llm.packing.sequences` strings them up.
+
+    A null or empty text is one piece, its end token, and a long one is cut into as many as it needs. Pieces of equal
+    length are placed by id. Repeated rows and rows without an id are packed too, and no rows give no rows.
+    """
     pieces = token_pieces(spread(docs), queries.vocabulary_path(queries.WORD_VOCABULARY))
     packed = pack(extend(pieces, ids_crc32="crc32(ids)"))
     return packed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "ids")

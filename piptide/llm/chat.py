@@ -12,12 +12,14 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from piptide.errors import SettingError
 from piptide.functions.sql import aggregate, extend, project
+from piptide.llm.batches import SLICE_BYTES, spans
 from piptide.llm.joins import broadcast_if_small
 from piptide.llm.turn_automaton import CLOSED, START, Automaton, TurnRules, combined
 from piptide.operators.ranking import with_rank
@@ -32,7 +34,8 @@ _MESSAGE = pa.struct({"role": pa.string(), "start": pa.int64(), "end": pa.int64(
 _RENDERED = pa.schema(
     {**dict.fromkeys((*_PART, *_COUNTS), pa.int64()), "text": pa.string(), "messages": pa.list_(_MESSAGE)}
 )
-_PARTS_AT_ONCE = 256
+# What a turn takes as Python objects, beside its text.
+_BYTES_PER_TURN = 400
 
 
 @dataclass(frozen=True)
@@ -88,8 +91,10 @@ def _render(part: dict, automaton: Automaton, template: ChatTemplate) -> dict:
 
 def _render_all(batches: Iterator[pa.RecordBatch], **how: Automaton | ChatTemplate) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for first in range(0, len(batch), _PARTS_AT_ONCE):
-            parts = batch.slice(first, _PARTS_AT_ONCE).to_pylist()
+        turns = batch["turns"]
+        sizes = pc.binary_length(turns.flatten().field("text")).to_numpy() + _BYTES_PER_TURN
+        for span in spans(np.bincount(turns.value_parent_indices(), sizes, len(batch)), SLICE_BYTES):
+            parts = batch[span].to_pylist()
             yield pa.RecordBatch.from_pylist([_render(part, **how) for part in parts], _RENDERED)
 
 
@@ -147,7 +152,7 @@ def format_chats(
 
     Turns are ordered by `turn`, null first, then by role and a digest of the text. Repeated rows count once. A null
     text is empty, a null or unknown role becomes the one that fits best, and rows without a conv_id belong to no
-    conversation. No rows give no rows.
+    conversation. No rows give no rows. Other columns are ignored, whatever their names.
     """
     if part_turns < 2:
         raise SettingError(f"A part needs room for at least 2 turns, not {part_turns}")

@@ -52,6 +52,7 @@ def exact_duplicates(docs: DataFrame, hash_bits: int = 128) -> DataFrame:
 
     A null text is empty, and texts of any length are read whole. Rows without an id get no verdict. Rows that share
     an id are one document; should their texts differ, that with the smallest digest counts. No rows give no rows.
+    Other columns are ignored, whatever their names.
     """
     if hash_bits % 8 or not 0 <= hash_bits <= 256:
         raise SettingError(f"The hash must have whole bytes and at most 256 bits, not {hash_bits}")
@@ -69,6 +70,9 @@ def exact_duplicates(docs: DataFrame, hash_bits: int = 128) -> DataFrame:
 
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
-    """One unchanged row for every document that `exact_duplicates` keeps, and the rows without an id."""
+    """One unchanged row for every document that `exact_duplicates` keeps, and the rows without an id.
+
+    All their columns are kept, whatever their names.
+    """
     digest = F.expr(f"sha2(coalesce({_CONTENT}, X''), 256)")
     return survivors(docs, exact_duplicates(docs), digest)

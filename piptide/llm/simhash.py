@@ -123,7 +123,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius:
 
     Texts of any length are read whole. Null and empty ones have fingerprint 0 and are linked like any other. Rows
     without an id get no verdict. Rows that share an id are one document; should their texts differ, that with the
-    least fingerprint counts. No rows give no rows.
+    least fingerprint counts. No rows give no rows. Other columns are ignored, whatever their names.
     """
     hashed = identified_texts(docs).select("doc_id", fingerprint(F.col("text"), shingle_words).alias("fingerprint"))
     documents = aggregate(hashed, "doc_id", fingerprint="min(fingerprint)", repeats="count(*)")
@@ -131,7 +131,10 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius:
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
-    """One unchanged row for the smallest id of every component, and the rows without an id."""
+    """One unchanged row for the smallest id of every component, and the rows without an id.
+
+    All their columns are kept, whatever their names.
+    """
     verdicts = extend(near_duplicates(docs, shingle_words, radius), kept="doc_id = component_id")
     exceptions = materialize(verdicts.where("NOT kept OR repeats > 1"), "near-copies")
     return survivors(docs, exceptions, fingerprint(F.col("text"), shingle_words))

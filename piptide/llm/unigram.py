@@ -149,7 +149,7 @@ def encode_documents(docs: DataFrame, model: UnigramModel) -> DataFrame:
     `round_trip` tells whether decoding the ids gave the text back, byte for byte. It should always: a space marker
     that is part of the text is spelled in bytes. A null text has null ids, an empty one has none, and both score 0.
     Texts of any length are encoded whole. Of equally good endings the longest piece wins. Rows are independent, so
-    null ids and repeats pass through, and no rows give no rows.
+    null ids and repeats pass through, and no rows give no rows. Other columns are ignored, whatever their names.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

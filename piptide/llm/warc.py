@@ -146,7 +146,7 @@ def write_archive(pages: DataFrame, folder: str, settings: ArchiveSettings = Arc
 
     A null payload is empty, a null or empty URL is `about:blank`, and a null page_id is left out of the header and
     ranks after all others. Payloads of any length are stored whole. Rows that are equal in all three columns make
-    one record. No rows give a manifest without files.
+    one record. No rows give a manifest without files. Other columns are ignored, whatever their names.
     """
     spark = pages.sparkSession
     if files.exists(spark, f"{folder}/manifest"):

@@ -61,6 +61,39 @@ def test_best_fit_takes_the_tightest_bin():
     assert (bins.tolist(), offsets.tolist()) == ([0, 1, 1, 2, 0, 2, 3], [0, 0, 7, 0, 6, 5, 0])
 
 
+def plain_bins(items: list[list[tuple[int, int]]], capacity: int) -> list[list[tuple[int, int]]]:
+    """Best fit by looking at every bin. Items and bins are lists of (doc_id, length); ties go to the bin used last."""
+    bins, used = [], []
+    for turn, item in enumerate(items):
+        fitting = [(size_of(own), used[n], n) for n, own in enumerate(bins) if size_of(own + item) <= capacity]
+        if not fitting:
+            bins, used = [*bins, []], [*used, turn]
+        chosen = max(fitting)[2] if fitting else -1
+        bins[chosen], used[chosen] = bins[chosen] + item, turn
+    return bins
+
+
+def size_of(item: list[tuple[int, int]]) -> int:
+    return sum(length for _, length in item)
+
+
+def test_every_place_equals_a_plain_tree_of_best_fits(tables):
+    lengths = np.random.default_rng(1).lognormal(3, 0.9, 400).astype(int).clip(1, 100).tolist()
+    pieces = tables.frame(PIECES, [(n, 0, length) for n, length in enumerate(lengths)])
+    dealt = collected(pieces.selectExpr("doc_id", "length", "pmod(xxhash64(doc_id, piece), 8)"))
+    groups, expected = [[[row[:2]] for row in dealt if row[2] == group] for group in range(8)], []
+    while groups:
+        packed = [plain_bins(sorted(items, key=size_of, reverse=True), 100) for items in groups]
+        moving = [[own for own in bins if size_of(own) < 97 and len(groups) > 1] for bins in packed]
+        expected += [own for bins, handed_up in zip(packed, moving) for own in bins if own not in handed_up]
+        groups = [left + right for left, right in zip(moving[::2], moving[1::2])]
+
+    placed, found = pack(pieces, PackingSettings(100, 0.97, 50, 2)), defaultdict(list)
+    for sequence_id, _, *piece in collected(placed, "sequence_id", "offset", "doc_id", "length"):
+        found[sequence_id].append(tuple(piece))
+    assert sorted(found.values()) == sorted(expected) and len(fills(placed, 100)) == len(expected)
+
+
 def test_a_tree_of_groups_packs_tightly_whatever_the_order(tables, as_if_huge):
     lengths = sorted(np.random.default_rng(0).lognormal(3, 0.8, 3000).astype(int).clip(1, 100).tolist())
     rows, settings = [(n, 0, length) for n, length in enumerate(lengths)], PackingSettings(100, 0.99, 200, 4)
