@@ -95,15 +95,17 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def write_partitioned(rows: DataFrame, path: str, column: str, keep_others: bool = False) -> DataFrame:
-    """Write one folder per value of a column, and return the whole table as stored.
-
-    With `keep_others`, only the folders of the values in `rows` are replaced.
-    """
+def write_folders(rows: DataFrame, path: str, columns: Sequence[str], keep_others: bool = False) -> None:
+    """Write one folder per value of the columns. With `keep_others`, only the folders that `rows` need are replaced."""
     claim_output(rows.sparkSession, path)
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic" if keep_others else "static")
     with folder_writing(rows.sparkSession):
-        writer.partitionBy(column).parquet(path)
+        writer.partitionBy(*columns).parquet(path)
+
+
+def write_partitioned(rows: DataFrame, path: str, column: str, keep_others: bool = False) -> DataFrame:
+    """As `write_folders` for one column. Returns the whole table as stored."""
+    write_folders(rows, path, [column], keep_others)
     return scan_parquet(rows.sparkSession, path, rows.schema)
 
 

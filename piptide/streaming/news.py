@@ -1,20 +1,15 @@
 """Streams over arriving news records."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from piptide.functions.sql import aggregate, extend, is_among, project
-from piptide.functions.text import filled_parts, host, is_web_link
+from piptide.functions.sql import aggregate, extend, project
+from piptide.functions.text import host, is_web_link
 from piptide.operators import news
 from piptide.operators.links import citations
-from piptide.sources import files
 from piptide.sources.versioned import VersionedTable, by_quarter
 from piptide.streaming.runtime import append_to, first_occurrences, for_each_batch
 
-MATCH_HOURS = 48
 _RECORD = ("record_id", "file_date", "tone_value")
 
 
@@ -53,68 +48,3 @@ def queue_links(records: DataFrame, output: str, interval: str | None = None) ->
     """Append every web link to the download `queue` exactly once, with its host."""
     links = project(citations(records).where(is_web_link("url")), "url")
     return append_to(extend(first_occurrences(links, ["url"]), host=host("url")), output, "queue", interval)
-
-
-def _as_instant(utc_time: str) -> str:
-    return f"timestamp_micros(timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01 00:00:00', {utc_time}))"
-
-
-def match_downloads(
-    records: DataFrame,
-    pages: DataFrame,
-    output: str,
-    hours: int = MATCH_HOURS,
-    max_delay: str | None = None,
-    hot_links: Sequence[str] = (),
-    salts: int = 64,
-    interval: str | None = None,
-) -> StreamingQuery:
-    """Append to `matches` every download of a record's link that follows the record within `hours`.
-
-    Either side may arrive first. Both are remembered for good unless `max_delay`, such as '30 days', promises how
-    late rows can be. An ordinary link is its own join key, and its downloads are held once. The `hot_links`, which
-    `links.much_cited` finds in past records, are spread by period of time and by salt. As the stream's state is laid
-    out by them, the first start's `hot_links` and `salts` are saved and hold for all later ones.
-    """
-    spark, saved = records.sparkSession, f"{output}/spreading.json"
-    if not files.exists(spark, saved):
-        files.publish_json(spark, saved, [list(hot_links), salts])
-    hot_links, salts = files.read_json(spark, saved)
-    hot = is_among("url", hot_links)
-
-    def period_of(instant: str) -> str:
-        return f"floor(unix_seconds({instant}) / {hours * 3600})"
-
-    link = f"explode(array_distinct({filled_parts('sourceurls')}))"
-    cited = extend(
-        project(records, "record_id", landed=_as_instant("landed_at"), url=link),
-        period=f"if({hot}, {period_of('landed')}, 0)",
-        salt=f"if({hot}, int(pmod(xxhash64(record_id), {salts})), 0)",
-    )
-    downloads = project(
-        pages.where("url IS NOT NULL"),
-        "fetch_id",
-        page_url="url",
-        fetched=_as_instant("fetched_at"),
-        has_html="html IS NOT NULL",
-        is_hot=hot,
-        page_salt=f"explode(sequence(0, if({hot}, {salts - 1}, 0)))",
-    )
-    # A record that this download can match landed in the same period or the one before.
-    own = period_of("fetched")
-    downloads = project(downloads, "*", page_period=f"explode(if(is_hot, array({own}, {own} - 1), array(0L)))")
-    if max_delay:
-        cited, downloads = cited.withWatermark("landed", max_delay), downloads.withWatermark("fetched", max_delay)
-
-    same_key = "url = page_url AND period = page_period AND salt = page_salt"
-    # A plain INTERVAL would be added as calendar days of the session's time zone, which may have 23 or 25 hours.
-    in_time = f"fetched >= landed AND fetched <= landed + make_interval(0, 0, 0, 0, {hours})"
-    matches = project(
-        cited.join(downloads, F.expr(f"{same_key} AND {in_time}")),
-        "record_id",
-        "fetch_id",
-        "url",
-        wait_seconds="(unix_micros(fetched) - unix_micros(landed)) DIV 1000000",
-        has_html="has_html",
-    )
-    return append_to(matches, output, "matches", interval)

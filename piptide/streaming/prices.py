@@ -14,7 +14,7 @@ from piptide.sources.payloads import accepted, parse_payloads, rejected
 from piptide.sources.schemas import BAR_KEY, BARS, PRICES
 from piptide.sources.tables import write_table
 from piptide.sources.versioned import VersionedTable, by_hash, by_quarter
-from piptide.sources.workspace import cached, materialize
+from piptide.sources.workspace import cached
 from piptide.streaming.runtime import for_each_batch
 
 CURRENT_VALUES = ("close", "rsi", "macd", "macd_signal", "atr", "bb_pos")
@@ -95,9 +95,15 @@ def maintain_indicators(bars: DataFrame, output: str, interval: str | None = Non
         state = table.read()
         per_pair = aggregate(valid_bars(batch), "pair", new=f"collect_list(struct(bar_date, {', '.join(PRICES)}))")
         fresh = "inline(filter(new, bar -> array_contains(days, bar.bar_date) IS NOT TRUE))"
-        unseen = materialize(project(per_pair.join(state, "pair", "left"), "pair", fresh), "unseen-bars")
-        pairs = materialize(_restart_points(unseen, state), "restart-points")
-
+        with (
+            cached(project(per_pair.join(state, "pair", "left"), "pair", fresh)) as unseen,
+            cached(_restart_points(unseen, state)) as pairs,
+        ):
+            changed = continued(unseen, pairs).select(state.columns)
+            history.upsert(unseen, BAR_KEY, batch_id)
+            table.upsert(changed, ["pair"], batch_id)
+
+    def continued(unseen: DataFrame, pairs: DataFrame) -> DataFrame:
         rows = distinct_bars(unseen.unionByName(_bars_to_replay(history, pairs.where("is_late"))))
         starts = project(pairs.where("start IS NOT NULL"), "pair", "start.*")
         series = series_state.resume(series_state.after_state(starts, rows))
@@ -105,7 +111,6 @@ def maintain_indicators(bars: DataFrame, output: str, interval: str | None = Non
         month_covered = "exists(snapshots, kept -> kept.bar_date >= trunc(bar_date, 'month'))"
         newest = f"filter(snapshots, (kept, n) -> size(snapshots) - n < {SNAPSHOT_MONTHS})"
         snapshots = f"if({month_covered}, snapshots, concat({newest}, array(struct({', '.join(_RESUMED)}))))"
-        history.upsert(unseen, BAR_KEY, batch_id)
-        table.upsert(extend(changed.join(pairs, "pair"), snapshots=snapshots).select(state.columns), ["pair"], batch_id)
+        return extend(changed.join(pairs, "pair"), snapshots=snapshots)
 
     return for_each_batch(bars, advance, output, interval)
