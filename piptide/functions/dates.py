@@ -54,6 +54,12 @@ def each_day(first: str, last: str) -> str:
     return f"if({first} <= {last}, {days}, NULL)"
 
 
+def each_quarter(first: str, last: str) -> str:
+    """The first days of the quarters from that of `first` to that of `last`."""
+    numbers = (f"year({day}) * 4 + quarter({day}) - 1" for day in (first, last))
+    return f"transform(sequence({', '.join(numbers)}), n -> make_date(int(floor(n / 4)), pmod(n, 4) * 3 + 1, 1))"
+
+
 def each_business_day(first: str, last: str) -> str:
     return f"filter({each_day(first, last)}, listed -> {is_business_day('listed')})"
 

@@ -24,6 +24,17 @@ def state_schema(values: Sequence[str], latest: Sequence[str] = ()) -> str:
     return ", ".join(["pair STRING", "bars BIGINT", "bar_date DATE", *_doubles(latest), carried, recent])
 
 
+def _states(recent: DataFrame, values: Sequence[str], latest: Sequence[str], *keys: str) -> DataFrame:
+    newest = ["bar_index + 1L AS bars", "bar_date", *latest, f"struct({', '.join(SMOOTHING_STATE)}) AS carried"]
+    states = aggregate(
+        recent,
+        *keys,
+        newest=f"max_by(struct({', '.join(newest)}), bar_index)",
+        recent=f"sort_array(collect_list(struct(bar_date, {', '.join(values)})))",
+    )
+    return project(states, "pair", "newest.*", "recent")
+
+
 def summarise(rows: DataFrame, values: Sequence[str], latest: Sequence[str] = ()) -> DataFrame:
     """One state row per pair, from rows that have the smoothed indicators.
 
@@ -31,14 +42,14 @@ def summarise(rows: DataFrame, values: Sequence[str], latest: Sequence[str] = ()
     of the most recent rows.
     """
     recent = extend(rows, far_ahead=f"lead(bar_date, {RECENT_ROWS}) OVER ({BY_DATE})").where("far_ahead IS NULL")
-    newest = ["bar_index + 1L AS bars", "bar_date", *latest, f"struct({', '.join(SMOOTHING_STATE)}) AS carried"]
-    per_pair = aggregate(
-        recent,
-        "pair",
-        newest=f"max_by(struct({', '.join(newest)}), bar_index)",
-        recent=f"sort_array(collect_list(struct(bar_date, {', '.join(values)})))",
-    )
-    return project(per_pair, "pair", "newest.*", "recent")
+    return _states(recent, values, latest, "pair")
+
+
+def summarise_at(rows: DataFrame, condition: str, values: Sequence[str]) -> DataFrame:
+    """For each row that meets the condition, the state that `summarise` would give if the pair ended there."""
+    marked = extend(rows, marks=f"collect_list(if({condition}, bar_index, NULL)) OVER ({WHOLE_SERIES})")
+    holders = f"explode(filter(marks, mark -> mark - bar_index BETWEEN 0 AND {RECENT_ROWS - 1}))"
+    return _states(extend(marked, mark=holders), values, (), "pair", "mark")
 
 
 def after_state(state: DataFrame, arrived: DataFrame) -> DataFrame:

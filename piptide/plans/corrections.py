@@ -1,62 +1,34 @@
 """Jobs that keep a modelling table equal to a full rebuild while bars, revisions and scores arrive in any order.
 
-Hidden inside the table lie the bars and scores received so far and a small state per pair. A pair whose changes all
-come after its newest row continues from that state. Any other changed pair is computed again from its stored bars.
-The table is written first and the receipts last, so an interrupted run leaves a readable table and can be repeated.
+A changed pair is computed again from its last snapshot before the change, which for ordinary new bars is its newest
+row. New scores are added to the stored daily sums. Of the bars, scores, snapshots and feature rows, only the quarters
+that the delivery can reach are opened. The table is written first and the receipts last, so an interrupted run leaves
+a readable table and can be repeated.
 """
 
-from typing import NamedTuple
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from piptide.errors import SettingError
 from piptide.functions.classes import LABEL_THRESHOLD
+from piptide.functions.dates import each_quarter
 from piptide.functions.sql import aggregate, all_of, extend, literal, project
 from piptide.operators import bars as price_bars
 from piptide.operators import sentiment, series_state
 from piptide.operators.features import complete_rows, with_all_features
 from piptide.operators.indicators import SMOOTHING_STATE
+from piptide.plans.feature_store import SERIES_VALUES, FeatureStore
 from piptide.plans.prices import screened
 from piptide.plans.reporting import JobResult, finished, measure
-from piptide.sources import files, schemas
-from piptide.sources.checks import claim_output
+from piptide.sources import schemas
 from piptide.sources.payloads import accepted
 from piptide.sources.tables import Source, no_rows, read_table
-from piptide.sources.versioned import VersionedTable, by_hash, by_quarter
+from piptide.sources.versioned import by_quarter
 from piptide.sources.workspace import materialize
 
 _KEY = list(schemas.BAR_KEY)
-_SERIES_VALUES = (*schemas.PRICES, "sentiment")
-_SCORES = "article_id BIGINT, news_date DATE, sentiment_score DOUBLE"
-
-
-class _Store(NamedTuple):
-    features: VersionedTable
-    state: VersionedTable
-    bars: VersionedTable
-    scores: VersionedTable
-
-
-def maintained_features(spark: SparkSession, output: str) -> VersionedTable:
-    """The table that these jobs keep. Other jobs read it by its path, like any table."""
-    return VersionedTable(spark, f"{output}/features", schemas.FEATURE_TABLE, by_quarter("bar_date"), "pair")
 
 
-def _open_store(spark: SparkSession, output: str) -> _Store:
-    path = f"{output}/features"
-    claim_output(spark, path)
-    if any(name.endswith(".parquet") for name in files.list_names(spark, path)):
-        raise SettingError(f"{path} was built in one go and has no record of its bars; start in a new output folder")
-    return _Store(
-        maintained_features(spark, output),
-        VersionedTable(spark, f"{path}/_state", series_state.state_schema(_SERIES_VALUES), by_hash("pair")),
-        VersionedTable(spark, f"{path}/_bars", schemas.PRICE_HISTORY, by_quarter("bar_date"), "pair"),
-        VersionedTable(spark, f"{path}/_scores", _SCORES, by_quarter("news_date")),
-    )
-
-
-def _received_bars(store: _Store, bars: DataFrame, updates: DataFrame) -> DataFrame:
+def _received_bars(store: FeatureStore, bars: DataFrame, updates: DataFrame) -> DataFrame:
     """Each delivered bar as it now stands, with its `kind`: new, revised or repeated."""
     keys = bars.select(*_KEY).union(updates.select(*_KEY))
     stored = store.bars.read_near(keys).join(keys.distinct(), _KEY, "left_semi")
@@ -67,51 +39,17 @@ def _received_bars(store: _Store, bars: DataFrame, updates: DataFrame) -> DataFr
     return materialize(extend(compared, kind=kind).drop("old"), "received-bars")
 
 
-def _received_scores(store: _Store, logged: DataFrame) -> DataFrame:
+def _received_scores(store: FeatureStore, logged: DataFrame) -> DataFrame:
     scores = sentiment.logged_scores(logged)
     known = project(store.scores.read_near(scores), "article_id", repeated="true")
     return materialize(scores.join(known, "article_id", "left").fillna(False), "received-scores")
 
 
-def _recomputed(store: _Store, history: DataFrame, daily: DataFrame, pairs: DataFrame, threshold: float) -> DataFrame:
-    """All columns for the `pairs`, at least from the row before the day `since` which each has changed."""
-    first_day = measure(pairs, day="if(bool_or(restarts), NULL, min(since))")["day"]
-    recent = history.where(f"bar_date >= {literal(first_day)}") if first_day else history
-    needed = recent.where(price_bars.VALID_PRICES).join(pairs, "pair").where("restarts OR bar_date >= since")
-    state = store.state.read().join(pairs.where("NOT restarts"), "pair", "left_semi")
-    series = series_state.resume(series_state.after_state(state, sentiment.with_sentiment(needed, daily)))
-    rows = with_all_features(series, threshold)
-    return materialize(project(rows, *schemas.FEATURE_TABLE.names, *SMOOTHING_STATE, "bar_index"), "recomputed")
-
-
-def _apply(store: _Store, bars: Source, logits: Source, updates: DataFrame, threshold: float) -> tuple[DataFrame, dict]:
-    """Take in a delivery. Returns the rows that it adds to the table, and counts of what it held and did."""
-    spark = updates.sparkSession
-    received = _received_bars(store, price_bars.as_history(read_table(spark, bars, schemas.BARS)), updates)
-    logged = read_table(spark, logits, schemas.ARTICLE_LOGITS, ("article_id", "published_at", "logits"))
-    scores = _received_scores(store, logged)
-    new_scores = scores.where("NOT repeated").drop("repeated")
-    history = store.bars.read().join(received, _KEY, "left_anti").unionByName(received.drop("kind"))
-    daily = sentiment.daily_means(store.scores.read().unionByName(new_scores))
-
-    # One row per calendar day.
-    rescored_days = F.broadcast(project(new_scores, bar_date="news_date").distinct())
-    rescored = store.bars.read_near(rescored_days).join(rescored_days, "bar_date").select(*_KEY)
-    repriced = received.where("kind != 'repeated'").select(*_KEY)
-    changed = aggregate(repriced.union(rescored), "pair", since="min(bar_date)")
-    newest = project(store.state.read(), "pair", newest="bar_date")
-    pairs = materialize(extend(changed.join(newest, "pair", "left"), restarts="(since <= newest) IS TRUE"), "pairs")
-    rows = _recomputed(store, history, daily, pairs, threshold)
-
-    def dependent(features: DataFrame) -> DataFrame:
-        return features.join(pairs, "pair").where("label_date >= since").select(*schemas.FEATURE_TABLE.names)
-
-    outdated, current = dependent(store.features.read()), dependent(complete_rows(rows))
-    added = materialize(current.join(outdated, _KEY, "left_anti"), "added")
-    last_day = measure(newest, day="max(newest)")["day"]
+def _delivery_figures(received: DataFrame, scores: DataFrame, newest: DataFrame) -> dict:
+    last_day = measure(newest, day="max(bar_date)")["day"]
     in_the_past = f"news_date <= {literal(last_day)}" if last_day else "false"
-    figures = measure(
-        received.join(newest, "pair", "left"),
+    return measure(
+        received.join(project(newest, "pair", newest="bar_date"), "pair", "left"),
         new_bars="count_if(kind = 'new' AND (bar_date <= newest) IS NOT TRUE)",
         late_bars="count_if(kind = 'new' AND bar_date <= newest)",
         **{f"{kind}_bars": f"count_if(kind = '{kind}')" for kind in ("revised", "repeated")},
@@ -122,11 +60,76 @@ def _apply(store: _Store, bars: Source, logits: Source, updates: DataFrame, thre
         repeated_scores="count_if(repeated)",
     )
 
+
+def _changed_pairs(store: FeatureStore, received: DataFrame, new_scores: DataFrame) -> DataFrame:
+    """Per changed pair, the day `since` which it has changed, and the `first` and `last` day that this can reach.
+
+    `resumed` is the date of its last snapshot before the change, if any, and `earlier_ends` those of the ones before.
+    """
+    # One row per calendar day.
+    rescored_days = project(new_scores, bar_date="news_date").distinct()
+    rescored = store.bars.read_near(rescored_days).join(F.broadcast(rescored_days), "bar_date").select(*_KEY)
+    repriced = received.where("kind != 'repeated'").select(*_KEY)
+    changed = aggregate(repriced.union(rescored), "pair", since="min(bar_date)", until="max(bar_date)")
+    pairs = project(
+        changed.join(store.newest_snapshots().select("pair", "ends"), "pair", "left"),
+        "pair",
+        "since",
+        resumed="array_max(filter(ends, day -> day < since))",
+        first="coalesce(resumed, least(since, trunc(array_min(ends), 'quarter')))",
+        last="greatest(until, array_max(ends))",
+        earlier_ends="coalesce(array_remove(filter(ends, day -> day < since), resumed), array())",
+    )
+    return materialize(pairs, "pairs")
+
+
+def _reached_quarters(pairs: DataFrame) -> list[int]:
+    days = project(pairs, day=f"explode({each_quarter('first', 'last')})")
+    return sorted(row[0] for row in project(days, by_quarter("day")).distinct().collect())
+
+
+def _recomputed(bars: DataFrame, daily: DataFrame, pairs: DataFrame, starts: DataFrame, threshold: float) -> DataFrame:
+    """All columns for the changed pairs, from their snapshots in `starts` on, or without one from their start."""
+    needed = bars.where(price_bars.VALID_PRICES).join(pairs, "pair").where("(bar_date <= resumed) IS NOT TRUE")
+    series = series_state.resume(series_state.after_state(starts, sentiment.with_sentiment(needed, daily)))
+    columns = *schemas.FEATURE_TABLE.names, *SMOOTHING_STATE, "bar_index", "settled"
+    return materialize(with_all_features(series, threshold).select(*columns), "recomputed")
+
+
+def _snapshots(rows: DataFrame, pairs: DataFrame) -> DataFrame:
+    ends_quarter = "NOT settled AND trunc(label_date, 'quarter') IS DISTINCT FROM trunc(bar_date, 'quarter')"
+    states = series_state.summarise_at(rows, ends_quarter, SERIES_VALUES)
+    dated = extend(states, dates=f"collect_list(bar_date) OVER ({price_bars.WHOLE_SERIES})").join(pairs, "pair")
+    return project(dated, *states.columns, ends="if(bar_date = array_max(dates), concat(earlier_ends, dates), NULL)")
+
+
+def _apply(
+    store: FeatureStore, bars: Source, logits: Source, updates: DataFrame, threshold: float
+) -> tuple[DataFrame, dict]:
+    """Take in a delivery. Returns the rows that it adds to the table, and counts of what it held and did."""
+    received = _received_bars(store, price_bars.as_history(read_table(store.spark, bars, schemas.BARS)), updates)
+    logged = read_table(store.spark, logits, schemas.ARTICLE_LOGITS, ("article_id", "published_at", "logits"))
+    scores, newest = _received_scores(store, logged), store.newest_snapshots()
+    figures, new_scores = _delivery_figures(received, scores, newest), scores.where("NOT repeated").drop("repeated")
+    daily = store.daily_sentiment(new_scores if figures["new_scores"] + figures["late_scores"] else None)
+
+    pairs = _changed_pairs(store, received, new_scores)
+    quarters = _reached_quarters(pairs)
+    reached = [f"part={quarter}" for quarter in quarters]
+    history = store.bars.read(reached).join(received, _KEY, "left_anti").unionByName(received.drop("kind"))
+    superseded = store.snapshots.read(reached).union(newest).join(pairs, "pair").where("bar_date >= first")
+    rows = _recomputed(history, daily, pairs, superseded.where("bar_date = resumed"), threshold)
+
+    def dependent(features: DataFrame) -> DataFrame:
+        return features.join(pairs, "pair").where("label_date >= since").select(*schemas.FEATURE_TABLE.names)
+
+    outdated, current = dependent(store.features.read(reached)), dependent(complete_rows(rows))
+    added = materialize(current.join(outdated, _KEY, "left_anti"), "added")
     store.features.exchange(outdated, current, _KEY)
-    store.state.exchange(pairs.select("pair"), series_state.summarise(rows, _SERIES_VALUES), ["pair"])
+    store.snapshots.exchange(superseded.select(*_KEY, "ends"), _snapshots(rows, pairs), _KEY)
     store.bars.upsert(received.where("kind != 'repeated' OR payload_id IS NOT NULL").drop("kind"), _KEY)
     store.scores.upsert(new_scores, ["article_id"])
-    return added, figures | {"added_rows": added.count()}
+    return added, figures | {"added_rows": added.count(), "quarters": [f"{n // 10}Q{n % 10}" for n in quarters]}
 
 
 def refresh_features(
@@ -136,7 +139,8 @@ def refresh_features(
 
     Rows that were delivered before are ignored. A late bar or score corrects the stored rows that depend on it.
     """
-    added, figures = _apply(_open_store(spark, output), bars, logits, no_rows(spark, schemas.PRICE_HISTORY), threshold)
+    no_updates = no_rows(spark, schemas.PRICE_HISTORY)
+    added, figures = _apply(FeatureStore(spark, output), bars, logits, no_updates, threshold)
     return finished("refresh_features", output, added, **figures)
 
 
@@ -158,7 +162,7 @@ def restate_features(
 
     The newest payload decides a bar, whenever it arrives. Rejected payloads go to `quarantine`.
     """
-    store = _open_store(spark, output)
+    store = FeatureStore(spark, output)
     before = store.features.read()
     with screened(spark, payloads, output) as (parsed, screening):
         updates = materialize(price_bars.newest_deliveries(price_bars.delivered_bars(accepted(parsed))), "updates")
