@@ -50,6 +50,8 @@ NEWS_RECORDS = _schema(
     sourceurls=_TEXT,
 )
 STORED_PAGES = _schema(fetch_id=_LONG, url=_TEXT, fetched_at=_TIME, html=_TEXT)
+# Downloads as they came over the wire, in whatever character encoding.
+PAGE_BYTES = _schema(fetch_id=_LONG, url=_TEXT, fetched_at=_TIME, content=T.BinaryType())
 RAW_ARTICLES = _schema(
     article_id=_LONG, raw_date=_TEXT, url=_TEXT, title=_TEXT, text=_TEXT, success=_BOOLEAN, numarts=_LONG, tone=_TEXT
 )
