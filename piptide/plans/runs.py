@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from piptide.functions.classes import PROBABILITIES, class_name, probability_of
-from piptide.functions.sql import extend, project
-from piptide.operators import metrics, outcomes
+from piptide.functions.sql import extend, literal, project
+from piptide.operators import metrics, outcomes, significance
 from piptide.operators.outcomes import PREDICTION_KEY, USABLE_PROBABILITIES
 from piptide.plans.reporting import JobResult, finished, observed, write_measured
 from piptide.sources import schemas
 from piptide.sources.histories import history_rows, runs_without_history
 from piptide.sources.tables import Source, read_table
+from piptide.sources.workspace import materialize
 
 
 def _inputs(spark: SparkSession, predictions: Source, bars: Source) -> tuple[DataFrame, DataFrame]:
@@ -54,6 +55,25 @@ def report_backtests(spark: SparkSession, predictions: Source, bars: Source, rep
     return finished("report_backtests", report_dir, table, **totals)
 
 
+def report_significance(
+    spark: SparkSession, predictions: Source, bars: Source, report_dir: str, level: float = 0.05
+) -> JobResult:
+    """Write to `significance` how likely each run's profit on each pair would be with random timing.
+
+    `p_value` judges a backtest on its own, and `q_value` allows for how many were tried. The report counts the
+    backtests that pass `level` by either.
+    """
+    tests = materialize(significance.rotation_test(outcomes.outcomes(*_inputs(spark, predictions, bars))), "tests")
+    table, totals = write_measured(
+        significance.with_q_values(tests),
+        f"{report_dir}/significance",
+        backtests="count(*)",
+        significant_alone=f"count_if(p_value <= {literal(level)})",
+        discoveries=f"count_if(q_value <= {literal(level)})",
+    )
+    return finished("report_significance", report_dir, table, **totals)
+
+
 def load_histories(spark: SparkSession, runs: Source, output: str) -> JobResult:
     """Write all loss curves to `history`, and the runs that have none, with the reason, to `unreadable`."""
     logged = read_table(spark, runs, schemas.MODEL_RUNS, ("run_id", "model_type", "history"))

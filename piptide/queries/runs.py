@@ -53,6 +53,11 @@ def backtest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.report_backtests(spark, *_inputs(spark, data_dir), new_folder(spark, "reports")).table
 
 
+def backtest_significance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each run's profit on each pair comes from timing or could be luck, given how many were tried."""
+    return jobs.report_significance(spark, *_inputs(spark, data_dir), new_folder(spark, "reports")).table
+
+
 def run_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pair's runs ranked by accuracy, with their settings and the majority-class benchmark."""
     return metrics.leaderboard(_outcomes(spark, data_dir), open_table(spark, data_dir, "model_runs"))

@@ -61,6 +61,21 @@ FROM (
     FROM ({CUMULATIVE_PROFIT})
 ) GROUP BY run_id, pair"""
 
+BACKTEST_SIGNIFICANCE = f"""
+WITH numbered AS (
+    SELECT *, row_number() OVER (w ORDER BY target_date) AS i, count(*) OVER w AS n
+    FROM ({CUMULATIVE_PROFIT}) WINDOW w AS (PARTITION BY run_id, pair)
+), rotations AS (
+    SELECT run_id, pair, (b.i - a.i + a.n) % a.n AS k, sum(a.position * b.fwd_return) AS profit, sum(a.profit) AS actual
+    FROM numbered a JOIN numbered b USING (run_id, pair) GROUP BY ALL
+), tests AS (
+    SELECT run_id, pair, count(*) AS outcomes, max(profit) FILTER (k = 0) AS total_profit, avg(profit) AS chance_profit,
+        count(*) FILTER (profit >= actual - 1e-12) / count(*) AS p_value
+    FROM rotations GROUP BY ALL
+)
+SELECT * EXCLUDE (adjusted), min(adjusted) OVER (ORDER BY p_value DESC) AS q_value
+FROM (SELECT *, p_value / cume_dist() OVER (ORDER BY p_value) AS adjusted FROM tests)"""
+
 RUN_LEADERBOARD = f"""
 SELECT pair, run_id, model_type, params.window_size, params.learning_rate, outcomes, accuracy, majority_share,
     (row_number() OVER (PARTITION BY pair ORDER BY accuracy DESC, outcomes DESC, run_id))::INT AS place

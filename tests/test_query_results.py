@@ -86,6 +86,7 @@ EXPECTED = {
     runs.best_training_step: (runs_sql.BEST_TRAINING_STEP, 1e-12),
     runs.backtest_cumulative_profit: (runs_sql.CUMULATIVE_PROFIT, 1e-12),
     runs.backtest_summary: (runs_sql.BACKTEST_SUMMARY, 1e-12),
+    runs.backtest_significance: (runs_sql.BACKTEST_SIGNIFICANCE, 1e-12),
     runs.run_leaderboard: (runs_sql.RUN_LEADERBOARD, 1e-12),
 }
 
