@@ -6,6 +6,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PythonException
 
 from piptide.errors import InputError
 from piptide.models.language_model import NETWORK_FILE, TOKENIZER_FILE, LanguageModel
@@ -13,7 +14,7 @@ from piptide.models.trees import softmax
 from piptide.plans.sentiment import text_model, train_text_scorer
 from piptide.queries.articles_sql import CLEANED_ARTICLES
 from piptide.queries.sentiment import transformer_sentiment
-from piptide.sources.schemas import ARTICLE_LOGITS, RAW_ARTICLES
+from piptide.sources.schemas import ARTICLE_LOGITS, LANGUAGE_MODELS, RAW_ARTICLES
 from tests.builders import collected, moment
 from tests.comparison import run_sql
 
@@ -105,6 +106,13 @@ def test_a_language_model_truncates_and_masks_its_padding(spark, tables):
     assert collected(model.score(tables.frame("id INT, text STRING", list(enumerate(texts))))) == expected
 
 
+def test_a_model_that_cannot_be_loaded_fails_clearly(spark, tables):
+    # Both files are corrupted on purpose.
+    models = tables.frame(LANGUAGE_MODELS, [(1, "{", b"no network")])
+    with pytest.raises(PythonException, match="model or its tokenizer can't be loaded"):
+        LanguageModel.newest(spark, models).score(tables.frame("id INT, text STRING", [(1, "up")])).collect()
+
+
 def test_the_stored_transformer_scores_as_it_does_on_single_unpadded_texts(spark, data_dir):
     onnxruntime, tokenizers = pytest.importorskip("onnxruntime"), pytest.importorskip("tokenizers")
     stored = max(pq.read_table(f"{data_dir}/language_model.parquet").to_pylist(), key=lambda row: row["model_id"])
