@@ -31,6 +31,7 @@ from piptide.plans import (
 )
 from piptide.plans.reporting import JobResult
 from piptide.session import build_session
+from piptide.streaming import downloads
 from piptide.streaming import news as news_streams
 from piptide.streaming import prices as price_streams
 from piptide.streaming import runs as run_streams
@@ -44,12 +45,14 @@ JOBS = (
     prices.load_price_files,
     news.load_daily_files,
     news.extract_daily_news,
+    news.select_from_archives,
     news.select_from_exports,
     news.store_selection,
     news.backfill_selection,
     news.report_coverage,
     articles.list_pending_links,
     articles.extract_content,
+    articles.extract_downloads,
     articles.clean_archive,
     sentiment.score_articles,
     sentiment.score_and_merge,
@@ -84,11 +87,12 @@ JOBS = (
     runs.match_outcomes,
     runs.report_classes,
     runs.report_backtests,
+    runs.report_significance,
     runs.load_histories,
     exchange.export_csv,
     news_streams.maintain_daily_news,
     news_streams.queue_links,
-    news_streams.match_downloads,
+    downloads.match_downloads,
     sentiment_streams.score_pages,
     sentiment_streams.maintain_daily_sentiment,
     price_streams.maintain_bars,
