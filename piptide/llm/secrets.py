@@ -2,7 +2,7 @@
 
 A worklist starts with the text. Every layer taken from it is scanned, and whatever can be decoded in it joins the list,
 until nothing new turns up. A find is mapped back through all its layers to the characters that hide it. Texts are
-independent, so nothing is shuffled, and one vectorised search clears those that show no sign of a secret or an encoding.
+independent, so nothing is shuffled, and one vectorised search clears those without a sign of a secret or an encoding.
 """
 
 import hashlib
@@ -90,8 +90,10 @@ def secret_spans(text: str, rules: Sequence[Rule] = RULES, most_inflated_bytes:
 
 def _scan(texts: pa.Array, rules: Sequence[Rule], most_inflated_bytes: int) -> pa.ListArray:
     signs = "|".join([*(f"(?:{rule.pattern})" for rule in rules), ENCODING_SIGNS])
-    suspects = pc.if_else(pc.match_substring_regex(texts, signs), texts, None).to_pylist()
-    return pa.array([secret_spans(text, rules, most_inflated_bytes) if text else [] for text in suspects], _ARROW_SPANS)
+    suspects, found = pc.indices_nonzero(pc.match_substring_regex(texts, signs)), [[]] * len(texts)
+    for number in suspects.to_pylist():
+        found[number] = secret_spans(texts[number].as_py(), rules, most_inflated_bytes)
+    return pa.array(found, _ARROW_SPANS)
 
 
 def find_secrets(

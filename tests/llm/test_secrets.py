@@ -10,7 +10,6 @@ import zlib
 from urllib.parse import quote
 
 import pyarrow.parquet as pq
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -128,6 +127,12 @@ def test_odd_rows_long_texts_and_every_encoding_in_spark(tables):
     assert find_secrets(tables.frame(TEXTS, [])).isEmpty()
 
 
+def test_texts_in_the_later_slices_of_a_large_batch(tables):
+    rows = [(n, f"{'é ' * (200_000 + n)}{KEY if n % 3 else ''}") for n in range(20)]
+    expected = [(n, [("access", len(text) - 18, len(text), [])] if n % 3 else []) for n, text in rows]
+    assert collected(find_secrets(tables.frame(TEXTS, rows))) == expected
+
+
 def test_rules_of_ones_own(tables):
     found = find_secrets(tables.frame(TEXTS, [(1, "pin%201234, pin 12")]), [Rule("pin", r"pin (\d+)", 4)])
     assert collected(found) == [(1, [("pin", 0, 10, ["url"])])]
