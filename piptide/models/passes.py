@@ -8,13 +8,16 @@ back from there and a task carries only a few steps of lineage.
 import gc
 import math
 import pickle
+import socket
+from base64 import b64decode, b64encode
 from collections.abc import Callable, Hashable, Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from functools import partial
+from itertools import chain, pairwise
 from typing import Any
 
 import numpy as np
-from pyspark import RDD, StorageLevel, cloudpickle
+from pyspark import RDD, StorageLevel, TaskContext
 from pyspark.sql import SparkSession
 
 from piptide.sources.workspace import shared_folder
@@ -24,6 +27,7 @@ _LEAST_TASK_SAMPLES, _MOST_TASK_SAMPLES = 10_000, 1 << 20
 # At most this many partial sums of a key meet in one place, and on the driver only as many as fit in so many bytes.
 _FAN_IN, _DRIVER_BYTES = 32, 256 << 20
 _CHANGES_PER_CHECKPOINT = 5
+_ORDERS = "piptide.orders"
 
 Sums = Iterable[tuple[Hashable, np.ndarray]]
 Work = Callable[[Any, Any], Sums]
@@ -43,41 +47,67 @@ def task_count(spark: SparkSession, samples: int) -> int:
     return max(useful, math.ceil(samples / _MOST_TASK_SAMPLES), 2)
 
 
-def _task_totals(work: Work, add: Add, orders: Any, task: int, blocks: Iterator) -> Sums:
-    # A worker collects garbage after every task. Sparing its modules that search saves more than a short pass costs.
-    if gc.get_freeze_count() < 1000:
+def _prepare_process() -> None:
+    """Spare a process the fixed costs that would each exceed the work of a short pass. No result depends on this."""
+    # Once it has freed a block this large, the C allocator reuses smaller ones instead of mapping fresh pages for each.
+    np.empty(30 << 20, np.uint8)
+    if TaskContext.get() and gc.get_freeze_count() < 1000:
+        # TCP would often hold back the last few bytes of a result for 40 ms.
+        for connection in [each for each in gc.get_objects() if type(each) is socket.socket]:
+            with suppress(OSError):
+                connection.setsockopt(socket.IPPROTO_TCP, socket.TCP_NODELAY, True)
+        # A worker collects garbage after every task, which needn't search its modules again and again.
         gc.freeze()
-    totals = totals_of((entry for block in blocks for entry in work(block, orders)), add)
-    return (((key, task), value) for key, value in totals.items())
+
+
+def _with_last_marked(blocks: Iterator) -> Iterator[tuple[bool, Any]]:
+    return ((following is None, block) for block, following in pairwise(chain(blocks, [None])))
+
+
+def _task_totals(work: Work, add: Add, task: int, blocks: Iterator[tuple[bool, Any]]) -> Sums:
+    """Answers as soon as it has its last block, without waiting to be told that there is no other."""
+    _prepare_process()
+    orders, totals = pickle.loads(b64decode(TaskContext.get().getLocalProperty(_ORDERS))), {}
+    for is_last, block in blocks:
+        totals = totals_of(chain(totals.items(), work(block, orders)), add)
+        if is_last:
+            yield from (((key, task), value) for key, value in totals.items())
 
 
 class Blocks:
     """What the tasks keep between passes. `work` gives a block's sums for a pass's orders, and `add` joins two sums."""
 
     def __init__(self, blocks: RDD, work: Work, add: Add):
-        self._cached, self._changes, self._tasks, self._add = [], 0, blocks.getNumPartitions(), add
-        # The code is the same in every pass, so it is pickled once.
-        self._code = cloudpickle.dumps(partial(_task_totals, work, add))
-        self._keep(blocks)
+        self._cached, self._changes, self._tasks = [], 0, blocks.getNumPartitions()
+        self._work, self._add = work, add
+        self._keep(blocks.mapPartitions(_with_last_marked))
+        _prepare_process()
 
     def _keep(self, blocks: RDD) -> None:
         self._cached.append(blocks.persist(StorageLevel.MEMORY_AND_DISK))
         if self._changes % _CHANGES_PER_CHECKPOINT == 0:
             blocks.checkpoint()
+        self._sums = blocks.mapPartitionsWithIndex(partial(_task_totals, self._work, self._add))
 
     def change(self, changed: Callable[[Any], Any]) -> None:
         """Replace every block. That takes no job of its own: the next pass does it on its way."""
         self._changes += 1
-        self._keep(self._cached[-1].map(changed))
+        self._keep(self._cached[-1].mapValues(changed))
 
     def total(self, orders: Any, most_bytes: int) -> dict[Hashable, np.ndarray]:
-        """One Spark job: the totals by key of all blocks' sums, which take up to `most_bytes`."""
-        code, add, groups, fan_in = self._code, self._add, self._tasks, _FAN_IN
-        sums = self._cached[-1].mapPartitionsWithIndex(lambda task, blocks: pickle.loads(code)(orders, task, blocks))
+        """One Spark job: the totals by key of all blocks' sums, which take up to `most_bytes`.
+
+        The orders, which must be plain data, travel as a property of the job, so the same RDD serves many passes.
+        """
+        sums, add, groups, fan_in = self._sums, self._add, self._tasks, _FAN_IN
         while groups > min(max(_DRIVER_BYTES // most_bytes, 1), fan_in):
             met = sums.map(lambda entry: ((entry[0][0], entry[0][1] // fan_in), entry[1]))
             sums, groups = met.reduceByKey(add, groups), math.ceil(groups / fan_in)
-        totals = totals_of(((key, value) for (key, _), value in sums.collect()), add)
+        sums.context.setLocalProperty(_ORDERS, b64encode(pickle.dumps(orders)).decode())
+        try:
+            totals = totals_of(((key, value) for (key, _), value in sums.collect()), add)
+        finally:
+            sums.context.setLocalProperty(_ORDERS, None)
         self.release(but=1)
         return totals
 
