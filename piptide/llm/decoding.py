@@ -18,7 +18,7 @@ import numpy as np
 _PERCENT = re.compile(rb"%(?:25)*([0-9A-Fa-f]{2})")
 _UNICODE = re.compile(
     rb"""(?<!\\)\\++(?: [xu]\{(?P<braced>[0-9A-Fa-f]{1,6})\} | (?P<hex>x[0-9A-Fa-f]{2}|u[0-9A-Fa-f]{4}|U[0-9A-Fa-f]{8})
-                      | (?P<plain>["'/]) )
+                      | (?P<short>["'/nr]) )
       | &(?:amp;)*(?P<reference>\#[0-9]{1,7};|\#[xX][0-9A-Fa-f]{1,6};|(?:quot|apos|equals|colon|plus|sol|nbsp);)
       # In UTF-8: the no-break space and the full-width forms of ASCII.
       | (?P<lookalike>\xC2\xA0|\xEF\xBC[\x81-\xBF]|\xEF\xBD[\x80-\x9E])
@@ -44,7 +44,7 @@ _FED_AT_ONCE = 64
 
 # As an RE2 pattern, something that every valid text holds from which a layer can be taken off.
 ENCODING_SIGNS = (
-    r"%[0-9A-Fa-f]{2}|\\[xuU\"'/]|&[#a-z]|[\w+/-]{15}|x[\x01^]|BZh"
+    r"%[0-9A-Fa-f]{2}|\\[xuU\"'/nr]|&[#a-z]|[\w+/-]{15}|x[\x01^]|BZh"
     r"|[\x00\x{A0}\x{AD}\x{200B}-\x{200D}\x{2060}\x{FEFF}\x{FF01}-\x{FF5E}]"
 )
 
@@ -76,6 +76,8 @@ def _character(escape: re.Match) -> bytes:
     written = escape[escape.lastgroup].decode()
     if escape.lastgroup in ("braced", "hex"):
         written = chr(min(int(written.lstrip("xuU"), 16), 0x10FFFF))
+    elif escape.lastgroup == "short":
+        written = {"n": "\n", "r": "\r"}.get(written, written)
     elif escape.lastgroup == "reference":
         written = html.unescape(f"&{written}")
     return unicodedata.normalize("NFKC", written).encode(errors="replace")
@@ -105,19 +107,24 @@ def unescaped(layer: Layer) -> Iterator[Layer]:
             return
 
 
-def _before_base64(places: np.ndarray, start: int, end: int) -> Span:
-    return places[start * 4 // 3], places[-(-end * 4 // 3) - 1] + 1
+def _before_base64(first: int, skipped: int, breaks: np.ndarray, start: int, end: int) -> Span:
+    """Map a span back to a stretch that begins at `first`. `breaks` counts the digits before each line break in it."""
+    digits = np.array([start * 4 // 3, -(-end * 4 // 3) - 1]) + skipped
+    start, last = first + digits + breaks.searchsorted(digits, "right")
+    return start, last + 1
 
 
 def from_base64(layer: Layer) -> Iterator[Layer]:
     """Every stretch that could be Base64, read from each of its first four characters, as other text may adjoin it."""
     for stretch in _BASE64.finditer(layer.content):
-        written = np.frombuffer(stretch[0].rstrip(b"=").translate(_STANDARD_ALPHABET), np.uint8)
-        digits = np.flatnonzero(written > ord(" "))
+        digits = stretch[0].translate(_STANDARD_ALPHABET, b"\r\n=")
+        breaks = np.flatnonzero(np.frombuffer(stretch[0], np.uint8) < ord(" "))
+        breaks -= np.arange(len(breaks))
         for skipped in range(4):
-            places = digits[skipped:] if (len(digits) - skipped) % 4 != 1 else digits[skipped:-1]
-            content = binascii.a2b_base64(written[places].tobytes() + b"==")
-            yield Layer(content, "base64", layer, partial(_before_base64, places + stretch.start()))
+            # A single digit left over holds no whole byte.
+            usable = digits[skipped : len(digits) - ((len(digits) - skipped) % 4 == 1)]
+            source = partial(_before_base64, stretch.start(), skipped, breaks)
+            yield Layer(binascii.a2b_base64(usable + b"=="), "base64", layer, source)
 
 
 def decompressed(layer: Layer, allowance: Callable[[], int]) -> Iterator[Layer]:

@@ -4,6 +4,7 @@ import base64
 import bz2
 import gzip
 import hashlib
+import json
 import lzma
 import re
 import zlib
@@ -36,6 +37,7 @@ WRAPPERS = {
     "base64": lambda text: base64.b64encode(text.encode()).decode(),
     "url-safe, glued": lambda text: "v1/" + base64.urlsafe_b64encode(f"~~~{text}".encode()).decode().rstrip("="),
     "wrapped": lambda text: base64.encodebytes(f"{'.' * 50} {text}".encode()).decode().strip(),
+    "wrapped in JSON": lambda text: json.dumps(base64.encodebytes(f"{'.' * 50} {text}".encode()).decode()),
     "utf-16": lambda text: base64.b64encode(text.encode("utf-16-le")).decode() if text.isascii() else text,
     **{
         module.__name__: lambda text, module=module: base64.b64encode(module.compress(text.encode())).decode()
@@ -92,6 +94,8 @@ def test_spans_cover_just_the_characters_that_encode_the_secret():
     # Six bytes come before the key, which are eight characters; its 18 bytes are 24 characters.
     blob = base64.b64encode(f"see:  {KEY} and more".encode()).decode()
     assert secret_spans(f"🙂 {blob} {blob}") == [("access", at, at + 24, ["base64"]) for at in (10, 11 + len(blob))]
+    wrapped = base64.encodebytes(f"{'.' * 108}{KEY}".encode()).decode()
+    assert secret_spans(wrapped) == [("access", 144 + 1, 168 + 2, ["base64"])]
     packed = base64.b64encode(b"abc" + zlib.compress(f"{KEY} {'filler ' * 50}".encode()) + b"\xff" * 30).decode()
     [(_, start, end, encodings)] = secret_spans(packed)
     assert (start, encodings) == (4, ["base64", "zlib"]) and end <= len(packed) - 39
