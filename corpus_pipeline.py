@@ -2,7 +2,7 @@
 
 Every stage takes the session, the documents that the stage before it kept, and the folder of tables. The two filters
 learn their models from that folder's labelled rows, and all but the last stage return their input's columns,
-whatever their names.
+whatever their names. Only the first stage spreads a small input over the cores; the others inherit its files.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,7 +32,7 @@ def keep_civil(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Texts of any length are read whole. Repeats share their fate, and no rows give no rows.
     """
-    return drop_toxic(spread(docs), queries.toxicity_model(spark, sf_dir))
+    return drop_toxic(docs, queries.toxicity_model(spark, sf_dir))
 
 
 def keep_one_exact_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,7 +49,7 @@ def keep_one_near_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     Null and empty texts are linked to each other, and texts of any length are read whole. A repeated row stays once,
     and no rows give no rows.
     """
-    return drop_near_duplicates(spread(docs), shingle_words=3, radius=2)
+    return drop_near_duplicates(docs, shingle_words=3, radius=2)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,7 +58,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     A null or empty text is one piece, its end token, and a long one is cut into as many as it needs. Pieces of equal
     length are placed by id. Repeated rows and rows without an id are packed too, and no rows give no rows.
     """
-    pieces = token_pieces(spread(docs), queries.vocabulary_path(queries.WORD_VOCABULARY))
+    pieces = token_pieces(docs, queries.vocabulary_path(queries.WORD_VOCABULARY))
     packed = pack(extend(pieces, ids_crc32="crc32(ids)"))
     return packed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "ids")
 

@@ -66,7 +66,7 @@ def language_identifier(spark: SparkSession, data_dir: str) -> LanguageIdentifie
 
 def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
     """The model that all of a folder's texts teach, together with the labels outside the held-out fifth."""
-    return ToxicityModel.fit(spread(_documents(spark, data_dir)), _training_labels(spark, data_dir, "toxic"))
+    return ToxicityModel.fit(_documents(spark, data_dir), _training_labels(spark, data_dir, "toxic"))
 
 
 def sentencepiece_ids(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
