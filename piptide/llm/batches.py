@@ -9,6 +9,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SLICE_BYTES = 4 << 20
+# For work that makes several numbers of every byte.
+SMALL_SLICE_BYTES = 1 << 20
 
 
 def offsets_of(sizes: np.ndarray) -> np.ndarray:
@@ -65,7 +67,9 @@ def map_texts(function: Callable[[pa.Array], pa.Array], result_type: str, text:
     """A column of one result per text. Only the texts go to Python, and only the results come back."""
 
     def run(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(texts[span]) for span in _text_spans(texts, SLICE_BYTES)])
+        # Workers are reused, and would otherwise keep what Arrow took for earlier tasks while numpy takes more.
+        pa.default_memory_pool().release_unused()
+        return pa.concat_arrays([function(texts[span]) for span in _text_spans(texts, SMALL_SLICE_BYTES)])
 
     # The flag keeps Spark from copying the call into filters and moving it below the shuffle that balances it.
     return F.arrow_udf(run, result_type).asNondeterministic()(text)

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from piptide.functions.sql import aggregate
-from piptide.llm.batches import owners, text_slices
+from piptide.llm.batches import SMALL_SLICE_BYTES, owners, text_slices
 from piptide.llm.lexicon import letters_of
 
 # A triple is familiar if this share of some language's texts has it.
@@ -29,7 +29,7 @@ def _triples(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _weights(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in text_slices(batches):
+    for batch in text_slices(batches, SMALL_SLICE_BYTES):
         codes, offsets = _triples(batch["text"])
         pairs = np.sort(owners(np.diff(offsets)) << 24 | codes)
         pairs = pairs[np.diff(pairs, prepend=-1) != 0]

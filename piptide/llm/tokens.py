@@ -17,9 +17,9 @@ from piptide.sources.checks import require_path
 
 SEQUENCE_TOKENS, END_ID = 2048, 0
 _ID = np.dtype("<u4")
-_REMEMBERED_WORDS = 1_000_000
+_REMEMBERED_WORDS, _REMEMBERED_BYTES = 1_000_000, 16 << 20
 _BYTES_PER_CALL = 4096
-_SLICE_BYTES = 8 << 20
+_SLICE_BYTES = 4 << 20
 # A word that is put between others to find their ends again among the ids.
 _DIVIDER = "\x01"
 # A text that shows whether a tokenizer keeps white space or looks across it.
@@ -103,7 +103,7 @@ class _Encoder:
     def _recall(self, words: pa.Array) -> pa.ListArray:
         """The ids of distinct words, of which only the new ones are encoded."""
         # Frequent words are met early, so it is the later ones that make room.
-        while len(self.words) > _REMEMBERED_WORDS or self.words.nbytes > 2 * _SLICE_BYTES:
+        while len(self.words) > _REMEMBERED_WORDS or self.words.nbytes > _REMEMBERED_BYTES:
             self.words, self.word_ids = (each[: len(each) // 2] for each in (self.words, self.word_ids))
         # Looking the remembered words up among the present ones builds the smaller hash table.
         seen, place = pc.index_in(self.words, words).fill_null(-1).to_numpy(), np.full(len(words), -1)
