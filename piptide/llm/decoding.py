@@ -5,6 +5,7 @@ import bz2
 import html
 import lzma
 import re
+import struct
 import unicodedata
 import zlib
 from collections.abc import Callable, Iterator
@@ -13,6 +14,7 @@ from functools import partial
 from typing import Self
 
 import numpy as np
+import zstandard
 
 # An escape whose own sign has been escaped, however often, is read in one go.
 _PERCENT = re.compile(rb"%(?:25)*([0-9A-Fa-f]{2})")
@@ -26,21 +28,29 @@ _UNICODE = re.compile(
       | \xC2\xAD | \xE2\x80[\x8B-\x8D] | \xE2\x81\xA0 | \xEF\xBB\xBF | \x00+""",
     re.VERBOSE,
 )
+# A form writes spaces as plus signs. Only those beside a separator are read so, as others may be part of a value.
+_FORM_SPACES = re.compile(rb"\+(?:(?<=[:=]\+)\+*|(?<![+ ]\+)\+*+(?=[:=]))")
 # Either alphabet, on one line or wrapped as in mail and key files.
 _BASE64 = re.compile(rb"(?:[\w+/-]{60,}+\r?\n)+[\w+/-]*={0,2}|[\w+/-]{15,}={0,2}")
 _STANDARD_ALPHABET = bytes.maketrans(b"-_", b"+/")
-# How the streams of each format begin.
+# How the streams of each format begin. For ZIP it is the header of a deflated member; stored ones stand in the open.
 _COMPRESSED = re.compile(
     rb"(?P<gzip>\x1F\x8B\x08)|(?P<zlib>\x78[\x01\x5E\x9C\xDA])|(?P<bzip2>BZh[1-9]1AY&SY)|(?P<xz>\xFD7zXZ\x00)"
+    rb"|(?P<zstd>\x28\xB5\x2F\xFD)|(?P<zip>PK\x03\x04.{4}\x08\x00.{20})",
+    re.DOTALL,
 )
 _DECOMPRESSORS = {
     "gzip": partial(zlib.decompressobj, 31),
     "zlib": zlib.decompressobj,
     "bzip2": bz2.BZ2Decompressor,
     "xz": lzma.LZMADecompressor,
+    "zstd": lambda: zstandard.ZstdDecompressor().decompressobj(),
+    "zip": partial(zlib.decompressobj, -zlib.MAX_WBITS),
 }
 # A stream is fed in pieces of so many bytes, so that damage late in it doesn't lose what came before.
 _FED_AT_ONCE = 64
+# Bytes that are no deflate stream break its rules long before they have given so many bytes.
+_BEYOND_CHANCE = 1 << 16
 
 # As an RE2 pattern, something that every valid text holds from which a layer can be taken off.
 ENCODING_SIGNS = (
@@ -91,8 +101,10 @@ def _before_escapes(written: np.ndarray, read: np.ndarray, start: int, end: int)
 
 
 def unescaped(layer: Layer) -> Iterator[Layer]:
-    """The layer with its percent escapes read, or if it has none, its Unicode escapes and disguises."""
-    readers = ("url", _PERCENT, lambda escape: binascii.unhexlify(escape[1])), ("unicode", _UNICODE, _character)
+    """The layer with its percent escapes read; else its Unicode escapes and disguises; else the spaces of a form."""
+    readers = [("url", _PERCENT, lambda escape: binascii.unhexlify(escape[1])), ("unicode", _UNICODE, _character)]
+    if layer.encoding in ("url", "unicode"):
+        readers.append(("form", _FORM_SPACES, lambda _: b" "))
     for encoding, pattern, read_escape in readers:
         content, written, read = bytearray(), [0, 0], [0, 0]
         for escape in pattern.finditer(layer.content):
@@ -127,18 +139,40 @@ def from_base64(layer: Layer) -> Iterator[Layer]:
             yield Layer(binascii.a2b_base64(usable + b"=="), "base64", layer, source)
 
 
+def _bare_deflate(layer: Layer, most: int) -> Iterator[Layer]:
+    """A stream without a header, as in sign-on links. Nothing marks it, so it must end exactly where the layer does."""
+    reader, enough = zlib.decompressobj(-zlib.MAX_WBITS), max(most + 1, _BEYOND_CHANCE)
+    try:
+        content = reader.decompress(layer.content, enough)
+    except zlib.error:
+        return
+    if len(content) == enough or (reader.eof and not reader.unused_data):
+        yield Layer(content[: most + 1], "deflate", layer, lambda *_: (0, len(layer.content)))
+
+
 def decompressed(layer: Layer, allowance: Callable[[], int]) -> Iterator[Layer]:
     """Every compressed stream, as far as it is intact. All its bytes come from the whole of it.
 
-    A stream that holds more bytes than `allowance` gives at that time is cut off one byte beyond.
+    A stream that holds more bytes than `allowance` gives at that time is cut off one byte beyond. Its end is then
+    unknown, so it stands for all the rest of the layer.
     """
     for mark in _COMPRESSED.finditer(layer.content):
         reader, content, end, most = _DECOMPRESSORS[mark.lastgroup](), bytearray(), mark.start(), allowance()
+        if mark.lastgroup == "zip":
+            # The header ends with the lengths of the member's name and extra field, which come before its stream.
+            end = mark.end() + sum(struct.unpack("<HH", mark[0][-4:]))
         try:
             while end < len(layer.content) and len(content) <= most and not reader.eof:
                 piece = layer.content[end : end + _FED_AT_ONCE]
-                content += reader.decompress(piece, most + 1 - len(content))
+                # Zstandard takes no limit, but one piece of it holds at most a few megabytes.
+                limit = () if mark.lastgroup == "zstd" else (most + 1 - len(content),)
+                content += reader.decompress(piece, *limit)
                 end += len(piece) - len(reader.unused_data)
-        except (zlib.error, lzma.LZMAError, OSError):
+        except (zlib.error, lzma.LZMAError, zstandard.ZstdError, OSError):
             end += len(piece)
-        yield Layer(bytes(content), mark.lastgroup, layer, lambda *_, whole=(mark.start(), end): whole)
+        whole = mark.start(), min(end, len(layer.content)) if len(content) <= most else len(layer.content)
+        yield Layer(bytes(content[: most + 1]), mark.lastgroup, layer, lambda *_, whole=whole: whole)
+        if len(content) > most:
+            return
+    if layer.encoding == "base64":
+        yield from _bare_deflate(layer, allowance())

@@ -38,9 +38,11 @@ RULES = (
     Rule("access", r"AKIA[A-Z0-9]+", 18),
     Rule("hex", r"[0-9a-f]{16,}", 16),
 )
-# The kind of a compressed stream that was too large to be read to its end, and so can't be cleared.
+# The kind of a stretch that unfolds too far to be read to its end, and so can't be cleared.
 UNREAD = "unread"
 MOST_INFLATED_BYTES = 64 << 20
+# Deeper layers are charged for, as escapes that each complete the next, like '%3%3%30', copy the text once apiece.
+_FREE_DEPTH = 32
 
 _SPANS = "ARRAY<STRUCT<kind: STRING, start: BIGINT, end: BIGINT, encodings: ARRAY<STRING>>>"
 _ARROW_SPANS = pa.list_(
@@ -60,12 +62,20 @@ def _finds(text: bytes, rules: Sequence[Rule], allowance: int) -> Iterator[tuple
     waiting, seen = deque([Layer(text)]), set()
     while waiting:
         layer = waiting.popleft()
+        if not layer.content:
+            continue
+        place, encodings = layer.origin(0, len(layer.content))
         # Equal bytes from the same place have been here before: by another order of decoding, or in a cycle.
-        identity = layer.content and (hashlib.blake2b(layer.content).digest(), layer.origin(0, len(layer.content))[0])
-        if not identity or identity in seen:
+        identity = hashlib.blake2b(layer.content).digest(), place
+        if identity in seen:
             continue
         seen.add(identity)
         yield from ((number, *layer.origin(*span)) for number, span in _matches(layer.content, rules))
+        if len(encodings) > _FREE_DEPTH:
+            allowance = max(allowance - len(encodings) * len(layer.content), 0)
+            if not allowance:
+                yield len(rules), place, encodings
+                continue
         waiting += [*unescaped(layer), *from_base64(layer)]
         for inflated in decompressed(layer, lambda: allowance):
             if len(inflated.content) > allowance:
@@ -81,6 +91,11 @@ def secret_spans(text: str, rules: Sequence[Rule] = RULES, most_inflated_bytes:
         found.setdefault((start, number, end), encodings)
     if not found:
         return []
+    unread_until = 0
+    for start, number, end in sorted(span for span in found if span[1] == len(rules)):
+        if end <= unread_until:
+            del found[start, number, end]
+        unread_until = max(unread_until, end)
     characters = np.flatnonzero(np.frombuffer(content, np.uint8) & 0xC0 != 0x80)
     return [
         (kinds[number], *characters.searchsorted([start, end]).tolist(), encodings)
@@ -105,8 +120,9 @@ def find_secrets(
     secret, outermost first; none if it stands in the open. In each layer a rule takes its leftmost matches that don't
     overlap, and then drops those that are too short. A span that several layers show is listed once.
 
-    Texts are read whole and layers to any depth. Only a decompression bomb is stopped: once a text has given
-    `most_inflated_bytes`, the stream at hand and all further ones are reported as spans of the kind 'unread'.
+    Texts are read whole, and only a bomb is stopped. Decompressed bytes count towards `most_inflated_bytes`, and so do
+    layers under more than 32 encodings, once for each. When a text has given that much, the stream or deep layer at
+    hand and all further ones outside it are reported as spans of the kind 'unread'.
 
     A null or empty text has no spans. Rows are independent, so null ids and repeats pass through, and no rows give
     no rows. Other columns are ignored, whatever their names.

@@ -4,13 +4,18 @@ import base64
 import bz2
 import gzip
 import hashlib
+import io
 import json
 import lzma
+import random
 import re
+import zipfile
 import zlib
-from urllib.parse import quote
+from urllib.parse import quote, quote_plus
 
 import pyarrow.parquet as pq
+import pytest
+import zstandard
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -27,9 +32,25 @@ PLAIN_RULES = {
     "access": (r"AKIA[A-Z0-9]+", 0, 18),
     "hex": (r"[0-9a-f]+", 0, 16),
 }
+
+
+def zipped(content: bytes) -> bytes:
+    archive = io.BytesIO()
+    with zipfile.ZipFile(archive, "w") as members:
+        for name, own in ("readme.txt", b"nothing here"), ("settings.env", content):
+            members.writestr(zipfile.ZipInfo(name), own, zipfile.ZIP_DEFLATED)
+    return archive.getvalue()
+
+
+COMPRESSORS = {
+    **{module.__name__: module.compress for module in (gzip, zlib, bz2, lzma, zstandard)},
+    "zip": zipped,
+    "bare deflate": lambda content: zlib.compress(content, wbits=-15),
+}
 WRAPPERS = {
     "percent": lambda text: "".join(f"%{byte:02X}" for byte in text.encode()),
     "quoted": lambda text: quote(f"<{text}>", safe=""),
+    "form": lambda text: quote_plus(f"<{text}>"),
     "backslash": lambda text: "".join(f"\\u{ord(char):04X}" for char in text),
     "references": lambda text: "".join(f"&#{ord(char)};" for char in text),
     "full width": lambda text: "".join(chr(ord(char) + 0xFEE0) if "!" <= char <= "~" else char for char in text),
@@ -40,8 +61,8 @@ WRAPPERS = {
     "wrapped in JSON": lambda text: json.dumps(base64.encodebytes(f"{'.' * 50} {text}".encode()).decode()),
     "utf-16": lambda text: base64.b64encode(text.encode("utf-16-le")).decode() if text.isascii() else text,
     **{
-        module.__name__: lambda text, module=module: base64.b64encode(module.compress(text.encode())).decode()
-        for module in (gzip, zlib, bz2, lzma)
+        name: lambda text, compress=compress: base64.b64encode(compress(text.encode())).decode()
+        for name, compress in COMPRESSORS.items()
     },
 }
 
@@ -115,12 +136,36 @@ def test_a_layer_that_decodes_to_itself_ends_the_search(monkeypatch):
     assert secret_spans(f"{KEY[::-1]} .") == [("access", 0, 18, ["mirror"])]
 
 
-def test_a_decompression_bomb_is_reported_as_unread():
-    bomb = base64.b64encode(bz2.compress(f"{KEY} ".encode() + b" " * 5_000_000)).decode()
-    assert [span[0] for span in secret_spans(bomb, most_inflated_bytes=1000)] == ["access", "unread"]
+@pytest.mark.parametrize("name", COMPRESSORS)
+def test_a_decompression_bomb_is_reported_as_unread(name):
+    bomb = WRAPPERS[name](f"{KEY} {prose(1, 500)}" + " " * 5_000_000)
+    # The archive's first member takes 54 bytes, which are 72 characters.
+    whole = 72 if name == "zip" else 0, len(bomb.rstrip("="))
+    stopped = secret_spans(bomb, most_inflated_bytes=1000)
+    assert [span[:3] for span in stopped] == [("access", *whole), ("unread", *whole)]
     assert [span[0] for span in secret_spans(bomb)] == ["access"]
 
 
+def test_a_form_has_spaces_beside_its_separator_and_keeps_the_plus_signs_of_a_value():
+    once = quote_plus("token = made+up+for+tests")
+    for hidden in once, quote_plus(once):
+        assert secret_spans(f"é {hidden} ü") == [("assign", 2, 2 + len(hidden), ["url", "form"])]
+    assert secret_spans("a%20b; token += another_variable") == []
+
+
+def test_a_chain_of_escapes_is_followed_to_its_end_unless_it_is_a_bomb():
+    assert [span[:3] for span in secret_spans(f"%4{'%3' * 200}1{KEY[1:]}")] == [("access", 0, 420)]
+    bomb = f"{KEY} {'%3' * 50_000}0"
+    assert [span[:3] for span in secret_spans(bomb)] == [("access", 0, 18), ("unread", 0, len(bomb))]
+
+
+def test_noise_and_damaged_streams_hold_no_secrets():
+    chance = random.Random(0)
+    starts = [compress(b"nothing here")[:size] for compress in COMPRESSORS.values() for size in (0, 4, 10, 30)]
+    blobs = (start + chance.randbytes(chance.randrange(60)) for start in starts for _ in range(100))
+    assert secret_spans(b" ".join(map(base64.b64encode, blobs)).decode()) == []
+
+
 def test_odd_rows_long_texts_and_every_encoding_in_spark(tables):
     deep = "%" + "25" * 50_000 + "41" + KEY[1:]
     hiding = [*(wrap(KEY) for wrap in WRAPPERS.values()), f"{prose(1, 200_000)} {KEY}", deep, "\\" * 100_000 + KEY]
