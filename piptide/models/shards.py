@@ -108,7 +108,7 @@ def _sum_partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
 
 @dataclass(frozen=True)
 class Shards:
-    """So many `rows` with this `schema`, cached as `count` shards; `packed` has one row per shard that isn't empty."""
+    """So many `rows` with this `schema`, in `count` partitions; `packed` has one row per shard that isn't empty."""
 
     packed: DataFrame
     schema: T.StructType
@@ -135,9 +135,12 @@ class Shards:
         """Just the shards with these consecutive numbers."""
         return replace(self, packed=self.packed.where(f"number >= {numbers.start} AND number < {numbers.stop}"))
 
-    def dealt_to(self, tasks: int) -> RDD:
-        """The shards themselves, in at most so many partitions."""
-        return self.packed.coalesce(tasks).rdd.map(lambda row: _unpacked(*row))
+    def dealt_to(self, tasks: int) -> Self:
+        """The same shards in at most so many partitions instead of one each. A task sends one sum for all its own."""
+        return replace(self, packed=self.packed.coalesce(tasks), count=min(tasks, self.count))
+
+    def as_rdd(self) -> RDD:
+        return self.packed.rdd.map(lambda row: _unpacked(*row))
 
     def predict(self, predictor: Predictor, names: Sequence[str]) -> DataFrame:
         """As the function `predict`, from the cache."""
