@@ -3,20 +3,24 @@
 import numpy as np
 import pytest
 
-from piptide.functions.sql import aggregate
+from piptide.functions.sql import aggregate, project
 from piptide.models import stretches
-from piptide.models.shards import Shards
+from piptide.models.recurrent import SequenceSettings
+from piptide.models.shards import Shard, Shards, sharded
 from piptide.models.trees import TreeSettings
-from piptide.models.windows import scaled_samples
+from piptide.models.windows import SAMPLE_COLUMNS, scaled_samples
+from piptide.operators import scaling
 from piptide.plans import training
 from piptide.plans.datasets import split_rows
 from piptide.sources.schemas import FEATURE_TABLE, MODEL_FEATURES
+from piptide.sources.workspace import materialize
 from tests.builders import collected, day
 
 LENGTHS = {"LONG": 400, "SHORT": 40, "ONE SAMPLE": 31, "NO SAMPLE": 3}
 STUMP = TreeSettings(max_depth=1, rounds=1)
 JOBS = {
     "tree": (training.train_tree, {"settings": STUMP}),
+    "sequence": (training.train_sequence, {"settings": SequenceSettings(epochs=1)}),
 }
 
 
@@ -56,3 +60,25 @@ def test_training_keeps_feature_rows_rather_than_windows(spark, tables, features
     job, settings = JOBS[name]
     assert job(spark, features, tables.path("out"), 30, **settings).succeeded
     assert kept[0] < (LENGTHS["LONG"] - 30) * 30 * len(MODEL_FEATURES) * 4 / 5
+
+
+def _placed_samples(shards: Shards) -> list[tuple]:
+    """Every sample with its inputs, its shard's number and its place in that shard."""
+
+    def placed(shard: Shard) -> np.ndarray:
+        return np.column_stack([shard.inputs, np.full(len(shard.rows), shard.number), np.arange(len(shard.rows))])
+
+    return collected(shards.predict(placed, [f"x{n}" for n in range(3 * len(MODEL_FEATURES) + 2)]))
+
+
+def test_pools_hold_every_sequence_once_and_a_single_pool_is_dealt_as_finished_sequences_are(spark, features):
+    rows = split_rows(spark, features, 3, with_val=True)
+    scaler = materialize(scaling.fit_sequence_scaler(rows, 3), "scaler")
+    finished = project(scaling.scaled_sequences(rows, scaler, 3), *SAMPLE_COLUMNS, features="flatten(inputs)")
+    with sharded(finished, 462, seed=7, multiple_of=3) as shards:
+        expected = _placed_samples(shards)
+    steps = scaling.scaled_steps(rows, scaler)
+    with stretches.shuffled_shards(steps, 3, SAMPLE_COLUMNS, 462, seed=7, shard_rows=200, workers=3) as shards:
+        assert _placed_samples(shards) == expected
+    with stretches.shuffled_shards(steps, 3, SAMPLE_COLUMNS, 462, seed=7, shard_rows=40, workers=3) as shards:
+        assert [row[:-2] for row in _placed_samples(shards)] == [row[:-2] for row in expected]
