@@ -82,3 +82,13 @@ def test_pools_hold_every_sequence_once_and_a_single_pool_is_dealt_as_finished_s
         assert _placed_samples(shards) == expected
     with stretches.shuffled_shards(steps, 3, SAMPLE_COLUMNS, 462, seed=7, shard_rows=40, workers=3) as shards:
         assert [row[:-2] for row in _placed_samples(shards)] == [row[:-2] for row in expected]
+
+
+def test_a_pass_over_one_pool_takes_a_task_per_worker_however_many_pools_there_are(spark, features, monkeypatch):
+    monkeypatch.setattr(stretches, "_STRETCH_SAMPLES", 5)
+    steps = project(split_rows(spark, features, 3, with_val=True), "*", features="array(sentiment)")
+    with stretches.shuffled_shards(steps, 3, SAMPLE_COLUMNS, 462, seed=7, shard_rows=40, workers=3) as shards:
+        second = shards.among(range(3, 6))
+        assert (shards.count, second.count, second.packed.rdd.getNumPartitions()) == (12, 3, 3)
+        [seen] = second.total(lambda shard: [np.eye(12)[shard.number]], [(12,)])
+    assert seen.tolist() == [0] * 3 + [1] * 3 + [0] * 6
