@@ -10,7 +10,7 @@ from piptide.models.shards import Shard, Shards, sharded
 from piptide.models.trees import TreeSettings
 from piptide.models.windows import SAMPLE_COLUMNS, scaled_samples
 from piptide.operators import scaling
-from piptide.plans import training
+from piptide.plans import experiments, training
 from piptide.plans.datasets import split_rows
 from piptide.sources.schemas import FEATURE_TABLE, MODEL_FEATURES
 from piptide.sources.workspace import materialize
@@ -21,6 +21,7 @@ STUMP = TreeSettings(max_depth=1, rounds=1)
 JOBS = {
     "tree": (training.train_tree, {"settings": STUMP}),
     "sequence": (training.train_sequence, {"settings": SequenceSettings(epochs=1)}),
+    "ablation": (experiments.ablate_sentiment, {"settings": STUMP}),
 }
 
 
