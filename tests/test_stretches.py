@@ -22,6 +22,7 @@ JOBS = {
     "tree": (training.train_tree, {"settings": STUMP}),
     "sequence": (training.train_sequence, {"settings": SequenceSettings(epochs=1)}),
     "ablation": (experiments.ablate_sentiment, {"settings": STUMP}),
+    "walk": (experiments.walk_forward, {"settings": STUMP}),
 }
 
 
