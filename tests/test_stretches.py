@@ -24,6 +24,7 @@ JOBS = {
     "ablation": (experiments.ablate_sentiment, {"settings": STUMP}),
     "walk": (experiments.walk_forward, {"settings": STUMP}),
     "folds": (experiments.cross_validate, {"settings": STUMP}),
+    "tune": (experiments.tune, {"candidates": [STUMP]}),
 }
 
 
