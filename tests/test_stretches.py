@@ -25,6 +25,7 @@ JOBS = {
     "walk": (experiments.walk_forward, {"settings": STUMP}),
     "folds": (experiments.cross_validate, {"settings": STUMP}),
     "tune": (experiments.tune, {"candidates": [STUMP]}),
+    "linear": (training.train_linear, {}),
 }
 
 
