@@ -13,7 +13,7 @@ from piptide.models.boosting import Fit, fit_boosted_trees, loss_curves
 from piptide.models.passes import task_count
 from piptide.models.per_pair import PAIR_TREES, fit_per_pair, predict_per_pair
 from piptide.models.recurrent import SequenceSettings, fit_network
-from piptide.models.shards import Shard, Shards, sharded
+from piptide.models.shards import Shard, Shards
 from piptide.models.stretches import shuffled_shards, window_shards
 from piptide.models.trees import TreeSettings
 from piptide.models.windows import SAMPLE_COLUMNS
@@ -57,12 +57,6 @@ def flat_scaler(rows: DataFrame, window: int) -> DataFrame:
     return materialize(scaling.fit_flat_scaler(rows, window), "scaler")
 
 
-def in_shards(split_samples: DataFrame, counts: dict, seed: int, **layout: int) -> AbstractContextManager[Shards]:
-    """Cache split samples as shards, each sample with the `stage` of its part."""
-    staged = extend(split_samples, stage=f"array_position({literal(STAGES)}, split) - 1")
-    return sharded(staged, counts["samples"], seed, **layout)
-
-
 def scaled_shards(rows: DataFrame, scaler: DataFrame, window: int, counts: dict) -> AbstractContextManager[Shards]:
     """Cache the samples of split rows as shards of standardised flat windows, each with the `stage` of its part."""
     return window_shards(extend(rows, stage=_STAGE), window, _STAGED_COLUMNS, counts["samples"], scaler)
@@ -194,10 +188,11 @@ def train_gaussian_process(
 
     scaler = write_table(scaling.fit_sequence_scaler(rows, window), f"{output}/scaler")
     volatility = project(scaler, "pair", volatility=f"scale[{MODEL_FEATURES.index('log_return')}]")
-    recent = scaling.scaled_sequences(rows, scaler, recent_rows).join(volatility, "pair")
-    kept = (*SAMPLE_COLUMNS, "fwd_return", "volatility")
-    regression = project(recent, *kept, target="fwd_return / volatility", features="flatten(inputs)")
-    with in_shards(regression, counts, seed) as shards:
+    steps = scaling.scaled_steps(rows, scaler).join(volatility, "pair")
+    regression = extend(steps, target="fwd_return / volatility", stage=_STAGE)
+    kept = (*_STAGED_COLUMNS, "fwd_return", "volatility", "target")
+    with window_shards(regression, recent_rows, kept, counts["samples"]) as cut:
+        shards = cut.dealt_to(task_count(spark, cut.rows))
         process = gaussian.fit_gaussian_process(shards, recent_rows * len(MODEL_FEATURES), seed)
 
         def forecast(shard: Shard) -> np.ndarray:

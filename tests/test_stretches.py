@@ -26,6 +26,7 @@ JOBS = {
     "folds": (experiments.cross_validate, {"settings": STUMP}),
     "tune": (experiments.tune, {"candidates": [STUMP]}),
     "linear": (training.train_linear, {}),
+    "gaussian": (training.train_gaussian_process, {}),
 }
 
 
@@ -97,3 +98,10 @@ def test_a_pass_over_one_pool_takes_a_task_per_worker_however_many_pools_there_a
         assert (shards.count, second.count, second.packed.rdd.getNumPartitions()) == (12, 3, 3)
         [seen] = second.total(lambda shard: [np.eye(12)[shard.number]], [(12,)])
     assert seen.tolist() == [0] * 3 + [1] * 3 + [0] * 6
+
+
+def test_windows_of_only_the_recent_rows_end_just_before_their_target(spark, features):
+    steps = project(split_rows(spark, features, 30, with_val=False), "*", features="array(sample_index)")
+    with stretches.window_shards(steps, 2, ["pair", "sample_index"], 381) as shards:
+        found = collected(shards.predict(lambda shard: shard.inputs, ["older", "newer"]))
+    assert found == sorted((pair, n, n - 2, n - 1) for pair, length in LENGTHS.items() for n in range(length - 30))
