@@ -123,8 +123,9 @@ def _apply(
     def dependent(features: DataFrame) -> DataFrame:
         return features.join(pairs, "pair").where("label_date >= since").select(*schemas.FEATURE_TABLE.names)
 
-    outdated, current = dependent(store.features.read(reached)), dependent(complete_rows(rows))
-    added = materialize(current.join(outdated, _KEY, "left_anti"), "added")
+    outdated, current = dependent(store.features.read(reached)).select(*_KEY), dependent(complete_rows(rows))
+    # Both sides are read from files that no later version changes, so the added rows need no copy of their own.
+    added = current.join(outdated, _KEY, "left_anti")
     store.features.exchange(outdated, current, _KEY)
     store.snapshots.exchange(superseded.select(*_KEY, "ends"), _snapshots(rows, pairs), _KEY)
     store.bars.upsert(received.where("kind != 'repeated' OR payload_id IS NOT NULL").drop("kind"), _KEY)
