@@ -63,3 +63,10 @@ def test_the_tree_loss_curve_gets_one_sum_per_task_rather_than_per_shard(spark,
     with training.scaled_shards(rows, training.flat_scaler(rows, 3), 3, training.sample_counts(rows)) as shards:
         losses = loss_curves(shards, BoostedTrees.blank(TreeSettings(max_depth=1, rounds=1)), 3)
     assert (shards.count, answers) == (40, [2]) and losses[0] == pytest.approx([np.log(3), 0, np.log(3)])
+
+
+def test_tree_predictions_are_written_by_a_few_tasks_rather_than_one_per_shard(spark, tables, features, monkeypatch):
+    monkeypatch.setattr(stretches, "_SHARD_SAMPLES", 10)
+    monkeypatch.setattr(stretches, "_STRETCH_SAMPLES", 10)
+    result = training.train_tree(spark, features, tables.path("model"), 3, TreeSettings(max_depth=1, rounds=1))
+    assert result.table.count() == PAIRS * (DAYS - 3) and len(result.table.inputFiles()) == 2
