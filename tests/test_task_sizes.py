@@ -6,7 +6,6 @@ import pytest
 from piptide.models import stretches
 from piptide.models.boosting import loss_curves
 from piptide.models.recurrent import SequenceSettings
-from piptide.models.shards import Shards
 from piptide.models.trees import BoostedTrees, TreeSettings
 from piptide.operators import scaling
 from piptide.plans import datasets, evaluation, training
@@ -51,18 +50,19 @@ def test_evaluation_builds_sequences_only_from_the_rows_of_test_windows(spark, t
     assert report.succeeded and found == [(*row[:2], pytest.approx(row[2], abs=1e-12)) for row in expected]
 
 
-def test_the_tree_loss_curve_gets_one_sum_per_task_rather_than_per_shard(spark, features, monkeypatch):
+def test_the_tree_loss_curve_gets_one_sum_per_task_rather_than_per_shard(spark, tables, features, monkeypatch):
     monkeypatch.setattr(stretches, "_SHARD_SAMPLES", 10)
-    rows, total, answers = datasets.split_rows(spark, features, 3, with_val=False), Shards.total, []
+    answers = []
 
     def counted(shards, *arguments):
         answers.append(shards.packed.rdd.getNumPartitions())
-        return total(shards, *arguments)
+        untrained = loss_curves(shards, BoostedTrees.blank(TreeSettings(max_depth=1, rounds=1)), 3)
+        assert untrained[0] == pytest.approx([np.log(3), 0, np.log(3)])
+        return loss_curves(shards, *arguments)
 
-    monkeypatch.setattr(Shards, "total", counted)
-    with training.scaled_shards(rows, training.flat_scaler(rows, 3), 3, training.sample_counts(rows)) as shards:
-        losses = loss_curves(shards, BoostedTrees.blank(TreeSettings(max_depth=1, rounds=1)), 3)
-    assert (shards.count, answers) == (40, [2]) and losses[0] == pytest.approx([np.log(3), 0, np.log(3)])
+    monkeypatch.setattr(training, "loss_curves", counted)
+    training.train_tree(spark, features, tables.path("model"), 3, TreeSettings(max_depth=1, rounds=1))
+    assert answers == [2]
 
 
 def test_tree_predictions_are_written_by_a_few_tasks_rather_than_one_per_shard(spark, tables, features, monkeypatch):
