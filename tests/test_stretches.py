@@ -1,6 +1,9 @@
 """Shards of narrow rows give the samples that finished windows would, in a fraction of the room."""
 
+import tracemalloc
+
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from piptide.functions.sql import aggregate, project
@@ -105,3 +108,28 @@ def test_windows_of_only_the_recent_rows_end_just_before_their_target(spark, fea
     with stretches.window_shards(steps, 2, ["pair", "sample_index"], 381) as shards:
         found = collected(shards.predict(lambda shard: shard.inputs, ["older", "newer"]))
     assert found == sorted((pair, n, n - 2, n - 1) for pair, length in LENGTHS.items() for n in range(length - 30))
+
+
+def test_a_worker_builds_only_the_sequences_of_the_batch_that_it_asks_for():
+    size, width = 4030, len(MODEL_FEATURES)
+    steps = np.arange(size * width, dtype=np.float32).reshape(size, width)
+    rows = pa.table({"place": np.arange(size) - 30, "share": np.zeros(size, int), "draw": -np.arange(size)})
+    pool = Shard(0, steps, rows).as_table()
+    tracemalloc.start()
+    shard = stretches._drawn_samples(pool, 0, 30, ["place"], shares=1)
+    batch = shard.inputs[np.array([0, 3999])]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert batch.tolist() == [steps[-31:-1].ravel().tolist(), steps[:30].ravel().tolist()]
+    assert len(shard.inputs) == 4000 and peak < 4000 * 30 * width * 4 / 10
+
+
+def test_pools_travel_in_small_pieces_that_make_up_the_same_shards(spark, features, monkeypatch):
+    rows = split_rows(spark, features, 3, with_val=True)
+    steps = scaling.scaled_steps(rows, materialize(scaling.fit_sequence_scaler(rows, 3), "scaler"))
+    with stretches.shuffled_shards(steps, 3, SAMPLE_COLUMNS, 462, seed=7, shard_rows=40, workers=3) as shards:
+        expected = _placed_samples(shards)
+    monkeypatch.setattr(stretches, "_PIECE_BYTES", 1000, raising=False)
+    with stretches.shuffled_shards(steps, 3, SAMPLE_COLUMNS, 462, seed=7, shard_rows=40, workers=3) as shards:
+        assert aggregate(shards.packed, size="max(length(content))").first().size == 1000
+        assert _placed_samples(shards) == expected
